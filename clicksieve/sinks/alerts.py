@@ -99,7 +99,7 @@ class ConnectorSink(AlertSink):
         rows = alerts.select(*self.columns)
         if self.max_writers:
             rows = rows.repartition(self.max_writers)
-        rows.write.format(self.source).options(**options).mode("append").save()
+        rows.write.save(format=self.source, mode="append", **options)
 
 
 class CassandraSink(ConnectorSink):
