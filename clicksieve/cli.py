@@ -19,7 +19,7 @@ from clicksieve.jobs import alert_tables
 from clicksieve.operators.alerts import MICRO_BATCH_TTL, STREAM_TTL
 from clicksieve.session import build_session
 from clicksieve.sinks.alerts import AlertLog, AlertSink, AlertStore, CassandraSink, ConsoleSink
-from clicksieve.sinks.table import Table
+from clicksieve.sinks.table import SnapshotTable
 from clicksieve.sources.spool import Spool
 from clicksieve.sources.topics import open_topic
 from clicksieve.streaming import chains, closed_windows, ingest, micro_batch
@@ -113,7 +113,7 @@ def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Drop the overwritten and expired rows of an alert store."""
-    _deliver(alert_tables.compact(Table(spark, args.table), F.current_timestamp()), args.output)
+    _deliver(alert_tables.compact(SnapshotTable(spark, args.table), F.current_timestamp()), args.output)
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:

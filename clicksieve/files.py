@@ -2,15 +2,23 @@
 
 from __future__ import annotations
 
+import json
+import uuid
+from typing import Any
+
 from pyspark.sql import SparkSession
 
 
+def draft_name() -> str:
+    """A new name for something that is still being written. Spark's readers skip it."""
+    return f"_draft-{uuid.uuid4().hex}"
+
+
 class Folder:
     """A folder on local disk, HDFS or an object store. Names are relative to it."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._jvm = spark._jvm
-        self._new_path = self._jvm.org.apache.hadoop.fs.Path
+        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         root = self._new_path(str(path))
         self._fs = root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self.uri: str = self._fs.makeQualified(root).toString()
@@ -41,20 +49,22 @@ class Folder:
     def make(self, name: str = "") -> None:
         self._fs.mkdirs(self._path(name))
 
-    def read_text(self, name: str) -> str:
+    def read_json(self, name: str) -> Any:
         stream = self._fs.open(self._path(name))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return json.loads(bytes(stream.readAllBytes()))
         finally:
             stream.close()
 
-    def write_text(self, name: str, text: str) -> None:
-        """Write a new file; an existing one is an error."""
-        stream = self._fs.create(self._path(name), False)
+    def write_json(self, name: str, value: Any) -> None:
+        """Write a new file, which appears whole or not at all. An existing one is an error."""
+        draft = draft_name()
+        stream = self._fs.create(self._path(draft), False)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(json.dumps(value).encode()))
         finally:
             stream.close()
+        self.move(draft, self / name)
 
     def move(self, name: str, destination: str) -> None:
         """Rename an entry to a full path on the same file system, never over an existing one."""

@@ -19,6 +19,12 @@ ACTION_FIELDS = tuple(ACTION_SCHEMA.names)
 # Epoch seconds must lie strictly between 0 and this. It rules out milliseconds and overflows.
 TIME_LIMIT = 2**32
 
+# The layout in which senders write nearly every line: a plausible time, a numeric category, no escapes.
+_USUAL_LINE = (
+    r'\A\[?\{"unix_time": [1-3][0-9]{9}, "category_id": [1-9][0-9]{0,17}+, '
+    r'"ip": "[0-9a-f.:]*+", "type": "[a-z]*+"\}[,\]]?\z'
+)
+
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # Spark's JSON reader stops after the first value and ignores what follows. Text is therefore read
@@ -32,6 +38,22 @@ def is_plausible_time(unix_time: Column) -> Column:
     return (unix_time > 0) & (unix_time < TIME_LIMIT)
 
 
+def is_usual_line(line: Column) -> Column:
+    """Whether a line is a valid action in the senders' own layout, which ``cut_usual_line`` can read."""
+    return line.isNotNull() & line.rlike(_USUAL_LINE)
+
+
+def cut_usual_line(line: Column) -> Column:
+    """The action in a usual line. Cutting the fields out costs a fraction of starting a JSON reader."""
+
+    def between(before: str, after: str) -> Column:
+        return F.substring_index(F.substring_index(line, before, -1), after, 1)
+
+    numbers = [between(f'"{name}": ', ",") for name in ("unix_time", "category_id")]
+    texts = [between(f'"{name}": "', '"') for name in ("ip", "type")]
+    return F.struct(*numbers, *texts).cast(ACTION_SCHEMA)
+
+
 def without_array_punctuation(line: Column) -> Column:
     """A line without one leading ``[``, any trailing ``]`` and ``,``, and the white space around them."""
     return F.regexp_extract(line, r"(?s)\A\s*+\[?+\s*+(.*[^\],\s])?", 1)

@@ -16,7 +16,7 @@ from clicksieve.operators.profile import FIVE_MINUTES, Windowing
 from clicksieve.operators.rules import CombinedRule
 from clicksieve.plans.workspace import materialize, scratch_folder
 from clicksieve.sinks.alerts import AlertStore
-from clicksieve.sinks.table import Layout, Table
+from clicksieve.sinks.table import AppendTable, Layout, SnapshotTable
 from clicksieve.sources.topics import open_topic
 
 
@@ -29,18 +29,18 @@ def backfill(
     windowing: Windowing = FIVE_MINUTES,
     days: Collection[date] | None = None,
     quarantine: str | None = None,
-) -> Table:
+) -> SnapshotTable:
     """Run the streaming job's detector over the stored messages of a topic, into a table of ``ip`` and ``date``.
 
     Every UTC day on which the input has an action is replaced, even by nothing; other days stay.
     Name the ``days`` to keep stragglers in a partial input from replacing their own days.
-    The latest run's unusable messages are kept in the table ``quarantine``, by default ``<output>/quarantine``.
+    Each run appends its unusable messages to the table ``quarantine``, by default ``<output>/quarantine``.
     """
     actions, rejects = load_messages(open_topic(source).read(spark), scratch_folder(spark, "backfill") / "messages")
-    Table.ensure(spark, quarantine or f"{output}/quarantine", rejects.schema).replace(rejects, ["all"])
+    AppendTable(spark, quarantine or f"{output}/quarantine", rejects.schema).append(rejects)
 
     alerts = detect(actions, rule, windowing).select("ip", F.col("window_start").alias("date"))
-    table = Table.ensure(spark, output, alerts.schema, Layout("date"))
+    table = SnapshotTable(spark, output, alerts.schema, Layout("date"))
     if days is None:
         table.replace(alerts, table.partitions_of(actions.select(windowing.window()["start"].alias("date"))))
     else:
@@ -68,22 +68,23 @@ def merge_new_alerts(
     return store.read().join(outcomes, list(ALERT_KEY), "left").fillna({"outcome": "untouched"})
 
 
-def apply_corrections(table: Table, corrections: DataFrame) -> None:
+def apply_corrections(table: SnapshotTable, corrections: DataFrame) -> None:
     """Insert the ``added`` and delete the ``retracted`` alerts in a table of ``ip`` and ``window_start``."""
     added = F.col("correction") == "added"
     table.upsert(corrections.where(added), ["ip", "window_start"], delete=corrections.where(~added))
 
 
-def compact(log: Table, now: Column | datetime | None = None) -> DataFrame:
+def compact(log: SnapshotTable, now: Column | datetime | None = None) -> DataFrame:
     """Rewrite a table of alert writes with only those that are in force at ``now``, by default the last write.
 
-    Days left without rows leave the table. The switch is one step, so an interrupted run changes
-    nothing. Returns, per UTC day of ``datets``, what became of the writes.
+    Days left without rows leave the table. Each day switches to its new rows in one step, so an
+    interrupted run loses no live alert. Returns, per UTC day of ``datets``, what became of the writes.
     """
     writes = log.read()
     alive = is_alive(last_write_time(writes) if now is None else now)
     winners = materialize(winning_writes(writes).withColumn("alive", alive))
     log.replace(winners.where("alive"), log.partitions())
+    log.tidy_up()
     return winners.groupBy(utc_day("datets").alias("alert_day")).agg(
         F.sum("writes").alias("writes"),
         F.sum(F.col("writes") - 1).alias("overwritten"),

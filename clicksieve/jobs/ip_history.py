@@ -2,17 +2,15 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clicksieve.files import Folder
 from clicksieve.functions.time import slot_start
-from clicksieve.operators.profile import COUNTS, action_counts, measures, summed
+from clicksieve.operators.profile import COUNTS, WINDOW_KEY, action_counts, before_and_after, measures, summed
 from clicksieve.operators.rules import CombinedRule
-from clicksieve.sinks.table import Layout, Table, WriteId
+from clicksieve.sinks.table import AppendTable, Layout, SnapshotTable, write_name
 
-_WINDOW_KEY = ("ip", "window_start")
 _TALLIES = (
     "ip string, window_start timestamp, category_id string, actions bigint, clicks bigint, views bigint, "
     "first_ts timestamp, last_ts timestamp"
@@ -31,72 +29,74 @@ class IpHistory:
     contribute now. The known pairs of ip and category keep that count exact.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, rule: CombinedRule = CombinedRule(), window_seconds: int = 300):
+    def __init__(
+        self, spark: SparkSession, folder: str, rule: CombinedRule = CombinedRule(), window_seconds: int = 300
+    ):
         self._rule = rule
         self._window_seconds = window_seconds
-        self._tallies = Table.ensure(spark, f"{folder}/tallies", _TALLIES, Layout("window_start"))
-        self._visited = Table.ensure(spark, f"{folder}/visited", "ip string, category_id string")
-        self._profiles = Table.ensure(spark, f"{folder}/profiles", _PROFILES)
+        self._loads = Folder(spark, f"{folder}/loads")
+        self._tallies = AppendTable(spark, f"{folder}/tallies", _TALLIES, Layout("window_start"))
+        self._visited = AppendTable(spark, f"{folder}/visited", "ip string, category_id string")
+        self._profiles = SnapshotTable(spark, f"{folder}/profiles", _PROFILES)
 
     def read(self) -> DataFrame:
+        """One row per ip, over all finished loads."""
         return self._profiles.read()
 
     def load(self, actions: DataFrame, name: str) -> None:
         """Merge in new actions. A ``name`` that was loaded is skipped; one that was interrupted is finished."""
-        write = WriteId(name)
-        if self._profiles.has(write):
+        finished = self._loads.names("finished")
+        if write_name(name) in finished:
             return
-        unfinished = set(self._tallies.writes()) - {*self._profiles.writes(), write}
-        if unfinished:
-            raise RuntimeError(f"repeat the interrupted load {unfinished.pop().writer!r} first")
+        if interrupted := set(self._loads.names("started")) - {*finished, name}:
+            raise RuntimeError(f"repeat the interrupted load {interrupted.pop()!r} first")
+        self._loads.make(f"started/{name}")
 
-        fresh = self._tallies.append(self._tally(actions), write)
+        fresh, earlier = self._tallies.extend_groups(self._tally(actions), WINDOW_KEY, name)
         pairs = fresh.where(F.col("category_id").isNotNull()).select("ip", "category_id").distinct()
-        first_visits = self._visited.append(pairs.join(self._visited.read(), pairs.columns, "left_anti"), write)
-        earlier = self._tallies.read_groups(fresh.select(*_WINDOW_KEY).distinct(), without=write)
-
-        changes = [
-            self._profiles.read(),
-            self._contribution(earlier, sign=-1),
-            self._contribution(earlier.unionByName(fresh), sign=1),
-            first_visits.select("ip", F.lit(1).alias("categories")),
-        ]
+        first_visits = self._visited.append(pairs.join(self._visited.read(), pairs.columns, "left_anti"), name)
         merged = (
-            reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), changes)
+            self._profiles.read()
+            .unionByName(self._changes(fresh, earlier))
+            .unionByName(first_visits.select("ip", F.lit(1).alias("categories")), allowMissingColumns=True)
             .groupBy("ip")
             .agg(
-                *_time_span("first_ts", "last_ts"),
+                *_time_span(),
                 *summed("actions", "clicks", "categories", "active_windows", "flagged_windows"),
                 F.max("peak_actions").alias("peak_actions"),
             )
         )
-        self._profiles.replace(merged, write=write)
+        self._profiles.replace(merged, write=name)
+        self._loads.make(f"finished/{name}")
 
     def _tally(self, actions: DataFrame) -> DataFrame:
         window_start = slot_start("ts", self._window_seconds).alias("window_start")
         return actions.groupBy("ip", window_start, "category_id").agg(*action_counts(), *_time_span("ts", "ts"))
 
-    def _contribution(self, tallies: DataFrame, sign: int) -> DataFrame:
-        """What whole windows add to their ips' profiles, or, with a negative sign, take away."""
-        span = _time_span("first_ts", "last_ts")
-        windows = (
-            tallies.groupBy(*_WINDOW_KEY, "category_id")
-            .agg(*summed(*COUNTS), *span)
-            .groupBy(*_WINDOW_KEY)
-            .agg(*measures(), *span)
-        )
-        return windows.select(
-            "ip",
-            "first_ts",
-            "last_ts",
-            (sign * F.col("actions")).alias("actions"),
-            (sign * F.col("clicks")).alias("clicks"),
-            F.lit(0).alias("categories"),
-            F.lit(sign).alias("active_windows"),
-            (sign * self._rule.is_broken().cast("int")).alias("flagged_windows"),
-            F.col("actions").alias("peak_actions"),
+    def _changes(self, fresh: DataFrame, earlier: DataFrame | None) -> DataFrame:
+        """What the touched windows add to their ips' profiles now, less what they added before."""
+        if earlier is None:
+            tallies = fresh.withColumn("sign", F.lit(1))
+        else:
+            both = before_and_after(earlier, fresh).groupBy("sign", *WINDOW_KEY, "category_id")
+            tallies = both.agg(*summed(*COUNTS), *_time_span())
+        sign = F.col("sign")
+        return (
+            tallies.groupBy("sign", *WINDOW_KEY)
+            .agg(*measures(), *_time_span())
+            .select(
+                "ip",
+                "first_ts",
+                "last_ts",
+                (sign * F.col("actions")).alias("actions"),
+                (sign * F.col("clicks")).alias("clicks"),
+                F.lit(0).alias("categories"),
+                sign.alias("active_windows"),
+                (sign * self._rule.is_broken().cast("int")).alias("flagged_windows"),
+                F.col("actions").alias("peak_actions"),
+            )
         )
 
 
-def _time_span(first: str, last: str) -> list:
+def _time_span(first: str = "first_ts", last: str = "last_ts") -> list[Column]:
     return [F.min(first).alias("first_ts"), F.max(last).alias("last_ts")]

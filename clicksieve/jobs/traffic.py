@@ -8,7 +8,7 @@ from clicksieve.operators.reports import mark_suspect
 from clicksieve.operators.rules import CombinedRule
 from clicksieve.operators.sketches import merge_reach_summaries, reach_summaries
 from clicksieve.sinks.parquet import write_parquet
-from clicksieve.sinks.table import Layout, Table, WriteId
+from clicksieve.sinks.table import Layout, SnapshotTable
 
 
 def separate_suspect_traffic(
@@ -21,10 +21,13 @@ def separate_suspect_traffic(
     return write_parquet(mark_suspect(actions, rule, window_seconds), output, "verdict")
 
 
-def store_reach_summaries(actions: DataFrame, table: str, write: WriteId | None = None) -> DataFrame:
-    """Fold new actions into a table with one summary per category and day, and return all summaries."""
+def store_reach_summaries(actions: DataFrame, table: str, write: str | None = None) -> DataFrame:
+    """Fold new actions into a table with one summary per category and day, and return all summaries.
+
+    Name the ``write`` to be able to repeat it after an interruption.
+    """
     fresh = reach_summaries(actions)
-    summaries = Table.ensure(actions.sparkSession, table, fresh.schema, Layout("day_start"))
+    summaries = SnapshotTable(actions.sparkSession, table, fresh.schema, Layout("day_start"))
     days = actions.select(actions["ts"].alias("day_start"))
     summaries.rewrite(days, lambda stored: merge_reach_summaries(stored.unionByName(fresh)), write)
     return summaries.read()

@@ -7,7 +7,6 @@ text is never a feature, and the labels of held-out ips are used for evaluation
 
 from __future__ import annotations
 
-import json
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from itertools import combinations_with_replacement
@@ -75,11 +74,11 @@ class BotModel:
         return F.round(1 / (1 + F.exp(-margin)), _SCORE_DIGITS)
 
     def save(self, spark: SparkSession, path: str) -> None:
-        Folder(spark, path).write_text("model.json", json.dumps(asdict(self)))
+        Folder(spark, path).write_json("model.json", asdict(self))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> BotModel:
-        saved = json.loads(Folder(spark, path).read_text("model.json"))
+        saved = Folder(spark, path).read_json("model.json")
         return cls(tuple(saved["features"]), tuple(saved["weights"]), saved["intercept"])
 
 
@@ -127,7 +126,7 @@ def classify_ips(profile: DataFrame, labels: DataFrame, model_path: str) -> Data
     model = BotModel.fit(ips.where(F.col("split") == "train").withColumn("weight", F.lit(1)), IP_FEATURES)
     model.save(spark, model_path)
     scored = ips.withColumn("score", model.score())
-    Folder(spark, model_path).write_text("quality.json", json.dumps(quality(scored.where(F.col("split") == "test"))))
+    Folder(spark, model_path).write_json("quality.json", quality(scored.where(F.col("split") == "test")))
     return scored.select("ip", "split", "score")
 
 

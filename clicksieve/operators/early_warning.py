@@ -6,11 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicksieve.functions.time import slot_start
-from clicksieve.operators.profile import COUNTS, action_counts, summed
+from clicksieve.operators.profile import COUNTS, WINDOW_KEY, action_counts, summed
 from clicksieve.operators.rules import CombinedRule
 
-WINDOW_KEY = ("ip", "window_start")
-
 
 def second_tallies(actions: DataFrame, window_seconds: int = 300) -> DataFrame:
     """The counts per ip, second and category. Tallies of different deliveries can simply be put together."""

@@ -29,29 +29,33 @@ def valid_actions(rows: DataFrame) -> DataFrame:
 
 
 def inspect_messages(messages: DataFrame) -> DataFrame:
-    """Add to each message the action fields read from its ``value``, and its ``problem`` if any.
+    """Add to each message the fields of ``ACTION_SCHEMA`` read from its ``value``, and its ``problem`` if any.
 
     The problem is the first that applies of ``empty``, ``malformed`` (not one UTF-8 JSON object),
     ``bad_time`` and ``no_ip``. No value can fail the job. Only messages with a problem keep their
     ``value``; for the others the fields say it all.
     """
-    text = F.try_validate_utf8(F.col("value").cast("string"))
-    body, reading = F.col("_body"), F.col("_reading")
-    action = wire.action_of(reading)
+    value, cut, body, reading = F.col("value"), F.col("_cut"), F.col("_body"), F.col("_reading")
+    line = value.cast("string")
+    read = wire.action_of(reading)
     problem = (
-        F.when(F.col("value").isNull() | (body == ""), "empty")
+        F.when(cut.isNotNull(), None)
+        .when(value.isNull() | (body == ""), "empty")
         .when(~wire.is_flawless(reading) & ~wire.is_whole_json(body, "{"), "malformed")
-        .when(~F.coalesce(is_plausible_time(action["unix_time"]), F.lit(False)), "bad_time")
-        .when(action["ip"].isNull(), "no_ip")
+        .when(~F.coalesce(is_plausible_time(read["unix_time"]), F.lit(False)), "bad_time")
+        .when(read["ip"].isNull(), "no_ip")
     )
+    # A usual line gives up its value once it is cut, so that the JSON reader sees a null for it.
     inspected = (
-        messages.withColumn("_body", wire.without_array_punctuation(text))
+        messages.withColumn("_cut", F.when(wire.is_usual_line(line), wire.cut_usual_line(line)))
+        .withColumn("value", F.when(cut.isNull(), value))
+        .withColumn("_body", wire.without_array_punctuation(F.try_validate_utf8(line)))
         .withColumn("_reading", wire.read_action(body))
-        .select(*messages.columns, *[action[name].alias(name) for name in ACTION_FIELDS], problem.alias("problem"))
+        .select(*messages.columns, F.coalesce(cut, read).alias("_action"), problem.alias("problem"))
     )
     # Without the fence, each later filter on a field would parse the message once more.
-    parsed_once = fence(inspected, [*ACTION_FIELDS, "problem"])
-    return with_event_time(parsed_once).withColumn("value", F.when(F.col("problem").isNotNull(), F.col("value")))
+    parsed_once = fence(inspected, ["_action", "problem"]).select(*messages.columns, "_action.*", "problem")
+    return with_event_time(parsed_once).withColumn("value", F.when(F.col("problem").isNotNull(), value))
 
 
 def accepted(inspected: DataFrame) -> DataFrame:
@@ -67,3 +71,8 @@ def rejected(inspected: DataFrame) -> DataFrame:
 def parse_actions(messages: DataFrame) -> DataFrame:
     """The actions in raw messages, with the messages' other columns."""
     return accepted(inspect_messages(messages))
+
+
+def unusable_messages(messages: DataFrame) -> DataFrame:
+    """The raw messages that ``parse_actions`` skips, each with its ``problem``."""
+    return rejected(inspect_messages(messages.where(~wire.is_usual_line(F.col("value").cast("string")))))

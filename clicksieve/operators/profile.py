@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from clicksieve.functions.ratio import is_click, is_view
 
 COUNTS = ("actions", "clicks", "views")
+WINDOW_KEY = ("ip", "window_start")
 
 
 @dataclass(frozen=True)
@@ -75,6 +76,14 @@ def merge_tallies(tallies: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return tallies.groupBy(*by, "ip", "window", "category_id").agg(*summed(*COUNTS))
 
 
+def before_and_after(earlier: DataFrame, fresh: DataFrame) -> DataFrame:
+    """The tallies as they were, with ``sign`` -1, and as they are with the fresh ones, with ``sign`` 1.
+
+    Whatever is derived for each sign and then summed with it gives the change that the fresh tallies make.
+    """
+    return earlier.withColumn("sign", F.explode(F.lit([-1, 1]))).unionByName(fresh.withColumn("sign", F.lit(1)))
+
+
 def profile_of(tallies: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The profile that follows from category tallies; see ``window_profile``."""
     return with_window_bounds(tallies.groupBy(*by, "ip", "window").agg(*measures()))

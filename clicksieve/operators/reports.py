@@ -8,19 +8,17 @@ from pyspark.sql import functions as F
 from clicksieve.functions.ratio import is_click, is_view
 from clicksieve.functions.time import HOUR, slot_start, utc_day, utc_text
 from clicksieve.operators.detectors import detect
-from clicksieve.operators.profile import Windowing, summed
+from clicksieve.operators.profile import WINDOW_KEY, Windowing, summed
 from clicksieve.operators.rules import CombinedRule
 from clicksieve.plans.skew import skew_join
 from clicksieve.plans.workspace import materialize
 
-_WINDOW_KEY = ["ip", "window_start"]
-
 
 def mark_suspect(actions: DataFrame, rule: CombinedRule = CombinedRule(), window_seconds: int = 300) -> DataFrame:
     """Add to each action its ``window_start`` and the window's ``verdict``: ``clean`` or ``suspect``."""
-    flagged = detect(actions, rule, Windowing(window_seconds)).select(*_WINDOW_KEY, F.lit("suspect").alias("verdict"))
+    flagged = detect(actions, rule, Windowing(window_seconds)).select(*WINDOW_KEY, F.lit("suspect").alias("verdict"))
     windowed = actions.withColumn("window_start", slot_start("ts", window_seconds))
-    return skew_join(windowed, flagged, _WINDOW_KEY, "left").fillna({"verdict": "clean"})
+    return skew_join(windowed, flagged, WINDOW_KEY, "left").fillna({"verdict": "clean"})
 
 
 def category_split(marked: DataFrame) -> DataFrame:
@@ -41,7 +39,7 @@ def episodes(actions: DataFrame, rule: CombinedRule = CombinedRule(), window_sec
     number = F.row_number().over(Window.partitionBy("ip").orderBy("window_start")).cast("long")
     windows = materialize(
         detect(actions, rule, Windowing(window_seconds))
-        .select(*_WINDOW_KEY, "window_end", "actions")
+        .select(*WINDOW_KEY, "window_end", "actions")
         .withColumn("run", F.unix_seconds("window_start") - number * window_seconds)
     )
     totals = windows.groupBy("ip", "run").agg(
@@ -53,7 +51,7 @@ def episodes(actions: DataFrame, rule: CombinedRule = CombinedRule(), window_sec
     )
     visits = actions.select("ip", slot_start("ts", window_seconds).alias("window_start"), "category_id")
     categories = (
-        skew_join(visits, windows.select(*_WINDOW_KEY, "run"), _WINDOW_KEY)
+        skew_join(visits, windows.select(*WINDOW_KEY, "run"), WINDOW_KEY)
         .groupBy("ip", "run")
         .agg(F.count_distinct("category_id").alias("categories"))
     )

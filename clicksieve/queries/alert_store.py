@@ -21,7 +21,7 @@ from clicksieve.queries.common import (
     streamed_actions,
 )
 from clicksieve.sinks.alerts import AlertStore
-from clicksieve.sinks.table import Layout, Table
+from clicksieve.sinks.table import AppendTable, Layout, SnapshotTable
 from clicksieve.sinks.text import export_alerts
 from clicksieve.sources.tables import read_table, stream_table
 from clicksieve.streaming.enforcement import start_alert_upserts, start_blocklist_filter
@@ -81,8 +81,8 @@ FROM ranked GROUP BY alert_day
 def compact_alert_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """What compacting a stored copy of the alert writes removes and keeps, per day."""
     writes = _writes(spark, data_dir)
-    copy = Table.ensure(spark, new_output(spark), writes.schema, Layout("datets"))
-    copy.append(writes)
+    copy = SnapshotTable(spark, new_output(spark), writes.schema, Layout("datets"))
+    copy.replace(writes)
     return alert_tables.compact(copy)
 
 
@@ -174,7 +174,7 @@ def blocklist_filter_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     passed, blocked = f"{output}/passed", f"{output}/blocked"
     actions = streamed_actions(spark, data_dir)
     start_blocklist_filter(actions, _writes(spark, data_dir), checkpoint, passed, blocked).wait()
-    return Table(spark, passed).read().select(*ACTION_FIELDS)
+    return AppendTable(spark, passed).read().select(*ACTION_FIELDS)
 
 
 BLOCKLIST_SIZE_BY_TTL_SQL = f"""
@@ -208,8 +208,8 @@ def late_data_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inserts and deletes that bring an alert table built from timely actions up to date."""
     verdicts = materialize(lateness.timely_and_final_verdicts(stored_actions(spark, data_dir)))
     timely = verdicts.where("flagged_in_time").select("ip", "window_start")
-    table = Table.ensure(spark, new_output(spark), timely.schema, Layout("window_start"))
-    table.append(timely)
+    table = SnapshotTable(spark, new_output(spark), timely.schema, Layout("window_start"))
+    table.replace(timely)
     corrections = lateness.corrections(verdicts)
     alert_tables.apply_corrections(table, corrections)
     return corrections

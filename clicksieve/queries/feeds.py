@@ -19,7 +19,7 @@ from clicksieve.queries.common import (
     new_output,
     stored_actions,
 )
-from clicksieve.sinks.table import Table
+from clicksieve.sinks.table import AppendTable
 from clicksieve.sources.tables import read_table, stream_table
 from clicksieve.sources.topics import FolderTopic
 from clicksieve.streaming.ingest import MESSAGE_KEY, start_ingest
@@ -103,7 +103,7 @@ def ingest_once_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The action table that the topic lands in, with each message once however often it was fetched."""
     checkpoint, table = new_checkpoint_and_output(spark)
     start_ingest(stream_table(spark, data_dir, "topic_messages"), checkpoint, table).wait()
-    return Table(spark, table).read().select(*MESSAGE_KEY, "category_id", "ip", "type", "ts")
+    return AppendTable(spark, table).read().select(*MESSAGE_KEY, "category_id", "ip", "type", "ts")
 
 
 TOPIC_OFFSET_GAPS_SQL = f"""

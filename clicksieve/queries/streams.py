@@ -16,7 +16,7 @@ from clicksieve.queries.common import (
     profile,
     streamed_actions,
 )
-from clicksieve.sinks.table import Table
+from clicksieve.sinks.table import SnapshotTable
 from clicksieve.streaming import closed_windows, live_tables
 from clicksieve.streaming.runner import Job
 
@@ -102,7 +102,7 @@ SELECT ip, {instant("w")} AS window_start, actions, clicks, views, categories, f
 
 def profile_update_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live table of every ip's activity and verdict per window, open windows included."""
-    return Table(spark, _drain(spark, data_dir, live_tables.start_live_profile)).read()
+    return SnapshotTable(spark, _drain(spark, data_dir, live_tables.start_live_profile)).read()
 
 
 EARLY_WARNING_STREAM_SQL = f"""
@@ -118,7 +118,7 @@ FROM so_far JOIN profile USING (ip, w) WHERE so_far.flagged GROUP BY ip, w, prof
 
 def early_warning_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The second at which each ip first broke a limit in a window, and whether the window bore it out."""
-    return Table(spark, _drain(spark, data_dir, live_tables.start_early_warnings)).read()
+    return SnapshotTable(spark, _drain(spark, data_dir, live_tables.start_early_warnings)).read()
 
 
 UNVIEWED_CLICKS_STREAM_SQL = f"""
@@ -133,7 +133,7 @@ WHERE type = 'click' AND NOT EXISTS (
 
 def unviewed_clicks_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clicks on a category that their ip had not viewed in the five minutes before."""
-    return Table(spark, _drain(spark, data_dir, live_tables.start_unviewed_clicks)).read().drop("bucket")
+    return SnapshotTable(spark, _drain(spark, data_dir, live_tables.start_unviewed_clicks)).read().drop("bucket")
 
 
 TOP_CLICKERS_STREAM_SQL = f"""
@@ -146,4 +146,4 @@ FROM profile WHERE clicks > 0 QUALIFY place <= 10
 
 def top_clickers_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten ips that click most in each hour."""
-    return Table(spark, _drain(spark, data_dir, live_tables.start_leaderboard)).read()
+    return SnapshotTable(spark, _drain(spark, data_dir, live_tables.start_leaderboard)).read()

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from clicksieve.operators.alerts import ALERT_KEY, WRITE_COLUMNS, is_alive, winning_writes
 from clicksieve.plans.workspace import cached
-from clicksieve.sinks.table import Layout, Table, WriteId
+from clicksieve.sinks.table import AppendTable, Layout, SnapshotTable
 from clicksieve.sinks.text import echo_alerts
 
 ALERT_SCHEMA = "ip string, datets timestamp, reason string, written_at timestamp, ttl_seconds int, expires_at timestamp"
@@ -22,27 +22,29 @@ ALERT_SCHEMA = "ip string, datets timestamp, reason string, written_at timestamp
 class AlertSink(ABC):
     """Takes each micro-batch's alerts, which have at least the columns of ``ALERT_SCHEMA``.
 
-    After a crash the last batch comes again under the same ``write``.
+    After a crash the last batch comes again, with the same name as its ``write``.
     """
 
     @abstractmethod
-    def add(self, alerts: DataFrame, write: WriteId | None = None) -> None:
+    def add(self, alerts: DataFrame, write: str | None = None) -> None:
         """Store alerts."""
 
-    def withdraw(self, alerts: DataFrame, write: WriteId | None = None) -> None:
+    def withdraw(self, alerts: DataFrame, write: str | None = None) -> None:
         """Take back alerts that the rest of their batch disproved. By default they are left to expire."""
+        return None
 
 
 class AlertStore(AlertSink):
     """A table keyed by (ip, datets) and divided by day, in which the latest write wins and rows expire."""
 
     def __init__(self, spark: SparkSession, path: str, layout: Layout = Layout("datets")):
-        self.table = Table.ensure(spark, path, ALERT_SCHEMA, layout)
+        self.table = SnapshotTable(spark, path, ALERT_SCHEMA, layout)
         self._one_writer = threading.Lock()
 
-    def add(self, alerts: DataFrame, write: WriteId | None = None) -> None:
+    def add(self, alerts: DataFrame, write: str | None = None) -> None:
         """Merge writes in, in any order. Only the partitions that they touch are rewritten."""
-        with self._one_writer, cached(alerts.select(*WRITE_COLUMNS)) as fresh:
+        with self._one_writer, cached(alerts):
+            fresh = alerts.select(*WRITE_COLUMNS)
             self.table.rewrite(fresh, lambda stored: winning_writes(stored.select(*WRITE_COLUMNS).union(fresh)), write)
 
     def read(self) -> DataFrame:
@@ -58,6 +60,7 @@ class AlertLog(AlertSink):
     """A table to which every alert is appended once, with further columns named in ``details``.
 
     The defaults suit the micro-batch jobs. The main job offers the columns of a window profile instead.
+    Withdrawals are appended to the subfolder ``_withdrawn``; ``read`` applies them.
     """
 
     def __init__(
@@ -67,20 +70,21 @@ class AlertLog(AlertSink):
         details: str = "batch_start timestamp",
         layout: Layout = Layout("batch_start"),
     ):
-        self.table = Table.ensure(spark, path, f"{details}, {ALERT_SCHEMA}", layout)
+        self._raised = AppendTable(spark, path, f"{details}, {ALERT_SCHEMA}", layout)
+        self._withdrawn = AppendTable(spark, f"{path}/_withdrawn", self._raised.schema, self._raised.layout)
 
-    def add(self, alerts: DataFrame, write: WriteId | None = None) -> None:
-        self.table.append(alerts, write)
+    def add(self, alerts: DataFrame, write: str | None = None) -> None:
+        self._raised.append(alerts, write)
 
-    def withdraw(self, alerts: DataFrame, write: WriteId | None = None) -> None:
-        def without_them(stored: DataFrame) -> DataFrame:
-            same = [stored[name].eqNullSafe(alerts[name]) for name in alerts.columns]
-            return stored.join(alerts, same, "left_anti")
-
-        self.table.rewrite(alerts, without_them, write)
+    def withdraw(self, alerts: DataFrame, write: str | None = None) -> None:
+        self._withdrawn.append(alerts, write)
 
     def read(self) -> DataFrame:
-        return self.table.read()
+        """The alerts, expired or not, that were not withdrawn after they were raised."""
+        raised, withdrawn = self._raised.read(), self._withdrawn.read()
+        identity = [name for name in raised.columns if name not in ("written_at", "ttl_seconds", "expires_at")]
+        same = [raised[name].eqNullSafe(withdrawn[name]) for name in identity]
+        return raised.join(withdrawn, [*same, raised["written_at"] <= withdrawn["written_at"]], "left_anti")
 
 
 @dataclass
@@ -92,7 +96,7 @@ class ConnectorSink(AlertSink):
     columns: Sequence[str] = ("*",)
     max_writers: int | None = None
 
-    def add(self, alerts: DataFrame, write: WriteId | None = None) -> None:
+    def add(self, alerts: DataFrame, write: str | None = None) -> None:
         self._save(alerts, self.options)
 
     def _save(self, alerts: DataFrame, options: Mapping[str, str]) -> None:
@@ -114,7 +118,7 @@ class CassandraSink(ConnectorSink):
             raise ValueError(f"a Cassandra table is named keyspace.table, not {table!r}")
         super().__init__("org.apache.spark.sql.cassandra", {"keyspace": keyspace, "table": name}, columns, max_writers)
 
-    def add(self, alerts: DataFrame, write: WriteId | None = None) -> None:
+    def add(self, alerts: DataFrame, write: str | None = None) -> None:
         """The connector takes one time to live per write, and a job gives all its alerts the same."""
         ttl = F.greatest(F.col("ttl_seconds"), F.lit(0))
         with cached(alerts):
@@ -132,12 +136,12 @@ class ConsoleSink(AlertSink):
     then: AlertSink | None = None
     rows: int = 20
 
-    def add(self, alerts: DataFrame, write: WriteId | None = None) -> None:
+    def add(self, alerts: DataFrame, write: str | None = None) -> None:
         with cached(alerts):
             echo_alerts(alerts, self.rows)
             if self.then:
                 self.then.add(alerts, write)
 
-    def withdraw(self, alerts: DataFrame, write: WriteId | None = None) -> None:
+    def withdraw(self, alerts: DataFrame, write: str | None = None) -> None:
         if self.then:
             self.then.withdraw(alerts, write)

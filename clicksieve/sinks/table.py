@@ -1,40 +1,36 @@
-"""A partitioned Parquet table whose writes are all-or-nothing and safe to repeat.
+"""Partitioned Parquet tables that a job can safely write to again after a crash.
 
-Overwriting Parquet in place loses rows if the job dies halfway. Here Spark writes the new rows of
-the affected partitions to a fresh folder, and a small version file then names the folders that make
-up the table. Readers are never disturbed, and a write that was interrupted has simply not happened.
-A table takes one writer at a time.
+Spark writes the rows to a hidden draft, and each partition is then renamed into a folder of its own::
 
-    <table>/data/<write>/day=2025-03-04/part-*.parquet
-    <table>/_versions/000000000007.json
+    <table>/day=2025-03-04/write=<name>/part-*.parquet
+
+Nothing is overwritten, so an interrupted write loses no rows, and repeating it under the same name
+fills in just the partitions that it had not reached. A table takes one writer at a time. Its owner
+may drop old partitions by deleting their folders.
 """
 
 from __future__ import annotations
 
-import json
+import re
 import uuid
 from collections import deque
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from clicksieve.files import Folder
+from clicksieve.files import Folder, draft_name
 from clicksieve.functions.time import DAY, floor_to, utc_day
 from clicksieve.plans.skew import skew_join
 from clicksieve.plans.workspace import cached
 
-# How many of its own versions a long-running writer keeps readable.
-KEPT_VERSIONS = 100
-
+_DESCRIPTION = "_table.json"
 
-class WriteId(NamedTuple):
-    """Names a write so that repeating it changes nothing. A writer's numbers must rise."""
-
-    writer: str
-    number: int = 0
+# For how many further writes a replaced snapshot stays, so that readers at work on it can finish.
+GRACE_WRITES = 100
 
 
 class Layout(NamedTuple):
@@ -56,163 +52,180 @@ class Layout(NamedTuple):
         return floor_to(F.unix_seconds(self.time_column), self.span_seconds).cast("string")
 
 
-class Table:
-    """An existing table. Use ``Table.ensure`` for one that may be missing."""
+def write_name(write: str | None) -> str:
+    """The given name of a write if it can be part of a path, or a new one if none is given."""
+    if write is not None and not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9_.-]*", write):
+        raise ValueError(f"a write is named with letters, digits, '_', '.' and '-', not {write!r}")
+    return write or uuid.uuid4().hex
+
 
-    def __init__(self, spark: SparkSession, path: str):
+class _Table:
+    """Opens the table at a path. A missing one is created empty if a schema is given."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str | None = None, layout: Layout = Layout()):
         self.spark = spark
         self._folder = Folder(spark, path)
-        self._version = -1
-        self._own_versions: deque[tuple[int, set[str]]] = deque()
-        self._own_folders: set[str] = set()
-        self.schema = StructType.fromJson(self._current()["schema"])
-        self.layout = Layout(*self._state["layout"])
-
-    @classmethod
-    def ensure(cls, spark: SparkSession, path: str, schema: StructType | str, layout: Layout = Layout()) -> Table:
-        """Open the table at a path, after creating it empty if there is none."""
-        folder = Folder(spark, path)
-        if not folder.names("_versions"):
+        kind = type(self).__name__
+        if not self._folder.exists(_DESCRIPTION):
+            if schema is None:
+                raise FileNotFoundError(f"no table at {path}")
             declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
             plain = StructType([StructField(field.name, field.dataType) for field in declared.toNullable()])
-            folder.make("_versions")
-            _publish(folder, 0, {"schema": plain.jsonValue(), "layout": layout, "parts": {}, "writes": {}})
-        return cls(spark, path)
+            self._folder.write_json(_DESCRIPTION, {"kind": kind, "schema": plain.jsonValue(), "layout": layout})
+        description = self._folder.read_json(_DESCRIPTION)
+        if description["kind"] != kind:
+            raise ValueError(f"{path} must be opened as {description['kind']}, not as {kind}")
+        self.schema = StructType.fromJson(description["schema"])
+        self.layout = Layout(*description["layout"])
 
     def partitions(self) -> list[str]:
-        """The partitions that hold rows."""
-        return sorted(self._current()["parts"])
+        """The partitions that have a folder."""
+        prefix = self._place("")
+        return [name.removeprefix(prefix) for name in self._folder.names() if name.startswith(prefix)]
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The stored partitions into which some of the given rows fall."""
         stored = self.partitions()
         if not stored or self.layout.time_column is None:
             return stored
-        names = rows.select(self.layout.partition().alias("name")).where(F.col("name").isin(stored))
-        return [row.name for row in names.distinct().collect()]
-
-    def writes(self) -> list[WriteId]:
-        """The last write of each writer."""
-        return [WriteId(writer, last["number"]) for writer, last in self._current()["writes"].items()]
-
-    def has(self, write: WriteId | None) -> bool:
-        """Whether a write was made already."""
-        return write is not None and write.number <= dict(self.writes()).get(write.writer, -1)
-
-    def read(self, partitions: Iterable[str] | None = None, without: WriteId | None = None) -> DataFrame:
-        """The rows of all or some partitions, optionally without those of a writer's last append."""
-        return self._read(self._folders(partitions) - self._folders_of(without))
-
-    def read_write(self, write: WriteId) -> DataFrame:
-        """The rows of a writer's last write."""
-        return self._read(self._folders_of(write))
-
-    def read_groups(self, groups: DataFrame, without: WriteId | None = None) -> DataFrame:
-        """The rows that equal one of ``groups`` in all its columns. Other partitions are not opened."""
-        if not self._folders() - self._folders_of(without):
-            return self._read(())
-        return skew_join(self.read(self.partitions_of(groups), without), groups, groups.columns, "left_semi")
-
-    def append(self, rows: DataFrame, write: WriteId | None = None) -> DataFrame:
+        names = rows.select(self.layout.partition()).distinct().collect()
+        return sorted({name for (name,) in names}.intersection(stored))
+
+    def _place(self, partition: str) -> str:
+        return f"{self.layout.label}={partition}"
+
+    def _load(self, places: Iterable[str]) -> DataFrame:
+        """The rows below some folders, each with the name of its ``write``."""
+        schema = StructType(list(self.schema)).add("write", "string")
+        reader = self.spark.read.schema(schema).option("basePath", self._folder.uri)
+        paths = [self._folder / place for place in places]
+        return reader.parquet(*paths).select(*schema.names) if paths else self.spark.createDataFrame([], schema).limit(0)
+
+    @contextmanager
+    def _drafted(self, rows: DataFrame) -> Iterator[dict[str, str]]:
+        """Write rows to a draft, and tell the folder in which each of their partitions waits."""
+        draft, label = draft_name(), self.layout.label
+        typed = [F.col(field.name).cast(field.dataType) for field in self.schema]
+        try:
+            rows.select(*typed, self.layout.partition().alias(label)).write.parquet(self._folder / draft, partitionBy=label)
+            yield {name.partition("=")[2]: f"{draft}/{name}" for name in self._folder.names(draft) if "=" in name}
+        finally:
+            self._folder.remove(draft)
+
+
+class AppendTable(_Table):
+    """A table to which every write adds rows. Any Parquet reader can read its folder."""
+
+    def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
+        """The rows of all stored partitions, or of some."""
+        return self._load(map(self._place, self.partitions() if partitions is None else partitions)).drop("write")
+
+    def append(self, rows: DataFrame, write: str | None = None) -> DataFrame:
         """Add rows, and return them as stored, so that later steps need not compute them again."""
-        return self.read_write(write) if self.has(write) else self._read(self._commit(rows, write, None))
+        return self._load(self._append(rows, write_name(write)).values()).drop("write")
 
-    def replace(self, rows: DataFrame, partitions: Iterable[str] = (), write: WriteId | None = None) -> None:
-        """Replace the partitions that the rows fall into, and remove those named that get no rows."""
-        if not self.has(write):
-            self._commit(rows, write, set(partitions))
+    def extend_groups(self, rows: DataFrame, group: Sequence[str], write: str) -> tuple[DataFrame, DataFrame | None]:
+        """Like ``append``, and also return the rows that other writes gave to the same groups.
 
-    def rewrite(self, near: DataFrame, change: Callable[[DataFrame], DataFrame], write: WriteId | None = None) -> None:
+        ``group`` includes the layout's time column, so only the rows' own partitions are searched.
+        If those are all new there is nothing to search, and the second result is ``None``.
+        """
+        known = set(self.partitions())
+        places = self._append(rows, write_name(write))
+        fresh = self._load(places.values()).drop("write")
+        if known.isdisjoint(places):
+            return fresh, None
+        nearby = self._load(map(self._place, known.intersection(places))).where(F.col("write") != write).drop("write")
+        return fresh, skew_join(nearby, fresh.select(*group).distinct(), group, "left_semi")
+
+    def _append(self, rows: DataFrame, write: str) -> dict[str, str]:
+        with self._drafted(rows) as drafts:
+            places = {partition: f"{self._place(partition)}/write={write}" for partition in drafts}
+            for partition, place in places.items():
+                if not self._folder.exists(place):
+                    self._folder.make(self._place(partition))
+                    self._folder.move(drafts[partition], self._folder / place)
+        return places
+
+
+class SnapshotTable(_Table):
+    """A table whose writes replace whole partitions. Its folders are numbered, and only the newest counts."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str | None = None, layout: Layout = Layout()):
+        super().__init__(spark, path, schema, layout)
+        self._made: set[str] = set()
+        self._obsolete: deque[list[str]] = deque()
+
+    def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
+        """The rows of all partitions, or of some, as they are now. Later writes do not change the result."""
+        chosen = self.partitions() if partitions is None else partitions
+        return self._load(place for partition in chosen for place in self._snapshots(partition)[-1:]).drop("write")
+
+    def replace(self, rows: DataFrame, partitions: Iterable[str] = (), write: str | None = None) -> None:
+        """Replace the partitions that the rows fall into, and empty those named that get no rows."""
+        write = write_name(write)
+        self._obsolete.append([])
+        with self._drafted(rows) as drafts:
+            for partition in sorted({*drafts, *partitions}):
+                self._switch(partition, drafts.get(partition), write)
+        self.tidy_up(GRACE_WRITES)
+
+    def rewrite(self, near: DataFrame, change: Callable[[DataFrame], DataFrame], write: str | None = None) -> None:
         """Replace the partitions that ``near`` falls into by ``change`` of their stored rows.
 
         ``change`` must not return rows of other stored partitions.
         """
-        if not self.has(write):
-            touched = self.partitions_of(near)
-            self.replace(change(self.read(touched)), touched, write)
+        touched = self.partitions_of(near)
+        self.replace(change(self.read(touched)), touched, write)
 
-    def upsert(
-        self, rows: DataFrame, key: Sequence[str], write: WriteId | None = None, delete: DataFrame | None = None
-    ) -> None:
+    def upsert(self, rows: DataFrame, key: Sequence[str], delete: DataFrame | None = None) -> None:
         """Remove the keys in ``delete``, and store rows in place of those with the same key.
 
-        The key must include the layout's time column.
+        The key includes the layout's time column. Repeating an upsert changes no row.
         """
-        if self.has(write) or not self.partitions():
-            self.replace(rows, write=write)
+        if not self.partitions():
+            self.replace(rows)
             return
         with cached(rows):
             keys = rows.select(*key) if delete is None else rows.select(*key).union(delete.select(*key))
             fresh = rows.select(*self.schema.names)
-            self.rewrite(keys, lambda stored: stored.join(keys, list(key), "left_anti").unionByName(fresh), write)
-
-    def unused_folders(self) -> list[str]:
-        """Data folders that the table no longer names, for the owner's clean-up policy."""
-        used = self._folders()
-        written = (name for write in self._folder.names("data") for name in self._folders_in(f"data/{write}"))
-        return [self._folder / name for name in written if name not in used]
-
-    def _current(self) -> dict:
-        folder = self._folder
-        if folder.exists(_version_file(self._version + 1)) or not folder.exists(_version_file(self._version)):
-            versions = folder.names("_versions")
-            if not versions:
-                raise FileNotFoundError(f"no table at {folder.uri}")
-            self._version = int(versions[-1].removesuffix(".json"))
-            self._state = json.loads(folder.read_text(_version_file(self._version)))
-        return self._state
-
-    def _folders(self, partitions: Iterable[str] | None = None) -> set[str]:
-        parts = self._current()["parts"]
-        return {name for part in (parts if partitions is None else partitions) for name in parts.get(part, ())}
-
-    def _folders_of(self, write: WriteId | None) -> set[str]:
-        return set(self._state["writes"][write.writer]["folders"]) if write in self.writes() else set()
-
-    def _folders_in(self, parent: str) -> list[str]:
-        return [f"{parent}/{name}" for name in self._folder.names(parent) if "=" in name]
-
-    def _read(self, folders: Iterable[str]) -> DataFrame:
-        paths = [self._folder / name for name in sorted(folders)]
-        if paths:
-            return self.spark.read.schema(self.schema).parquet(*paths)
-        nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
-        return self.spark.range(1).select(*nulls).limit(0)
-
-    def _commit(self, rows: DataFrame, write: WriteId | None, replaced: set[str] | None) -> list[str]:
-        before, version, state = self._folders(), self._version + 1, self._state
-        parent, label = f"data/{uuid.uuid4().hex}", self.layout.label
-        typed = rows.select(*[F.col(field.name).cast(field.dataType) for field in self.schema])
-        typed.withColumn(label, self.layout.partition()).write.partitionBy(label).parquet(self._folder / parent)
-
-        folders = self._folders_in(parent)
-        parts = {part: names for part, names in state["parts"].items() if part not in (replaced or ())}
-        for name in folders:
-            part = name.rpartition("=")[2]
-            parts[part] = [*parts.get(part, ()), name] if replaced is None else [name]
-        writes = {write.writer: {"number": write.number, "folders": folders}} if write else {}
-        _publish(self._folder, version, {**state, "parts": parts, "writes": {**state["writes"], **writes}})
-
-        self._own_folders.update(folders)
-        self._own_versions.append((version, (before - self._folders()) & self._own_folders))
-        self._tidy_up()
-        return folders
-
-    def _tidy_up(self) -> None:
-        """Remove old versions and superseded folders, but only those that this very object wrote."""
-        while len(self._own_versions) > KEPT_VERSIONS:
-            version, superseded = self._own_versions.popleft()
-            self._own_folders -= superseded
-            for name in (_version_file(version), *superseded):
-                self._folder.remove(name)
-
-
-def _version_file(version: int) -> str:
-    return f"_versions/{version:012d}.json"
-
-
-def _publish(folder: Folder, version: int, state: dict) -> None:
-    """Make a version visible in one step. It fails if another writer got there first."""
-    draft = f"_draft-{uuid.uuid4().hex}.json"
-    folder.write_text(draft, json.dumps(state))
-    folder.move(draft, folder / _version_file(version))
+            self.rewrite(keys, lambda stored: stored.join(keys, list(key), "left_anti").unionByName(fresh))
+
+    def superseded(self) -> list[str]:
+        """The folders that newer snapshots have replaced. The table's owner may delete them."""
+        return [self._folder / place for partition in self.partitions() for place in self._snapshots(partition)[:-1]]
+
+    def tidy_up(self, grace_writes: int = 0) -> None:
+        """Remove replaced snapshots and emptied partitions, but only those that this very object made."""
+        while len(self._obsolete) > grace_writes:
+            for place in self._obsolete.popleft():
+                self._discard(place)
+                parent = place.partition("/")[0]
+                if not self._folder.names(parent):
+                    self._discard(parent)
+
+    def _discard(self, place: str) -> None:
+        if place in self._made:
+            self._made.remove(place)
+            self._folder.remove(place)
+
+    def _snapshots(self, partition: str) -> list[str]:
+        parent = self._place(partition)
+        return [f"{parent}/{name}" for name in self._folder.names(parent) if name.startswith("write=")]
+
+    def _switch(self, partition: str, draft: str | None, write: str) -> None:
+        parent, older = self._place(partition), self._snapshots(partition)
+        number, last_write = older[-1].rpartition("=")[2].split("-", 1) if older else ("0", None)
+        if last_write == write or not (draft or older):
+            return
+        if not self._folder.exists(parent):
+            self._folder.make(parent)
+            self._made.add(parent)
+        place = f"{parent}/write={int(number) + 1:09d}-{write}"
+        if draft:
+            self._folder.move(draft, self._folder / place)
+        else:
+            self._folder.make(place)
+        self._made.add(place)
+        # An empty snapshot is needed for as long as it hides an older one.
+        self._obsolete[-1] += older[-1:] + ([place] if not draft and self._made.issuperset(older) else [])

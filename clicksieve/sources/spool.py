@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,9 @@ from pyspark.sql import functions as F
 from clicksieve.files import Folder
 from clicksieve.sources.tables import ANY_FILE_AGE
 
+# Renaming a file is a slow request on remote storage, so several are under way at a time.
+_PARALLEL_MOVES = 8
+
 
 def _file_name() -> Column:
     """The name of the file being read. Spark gives it as in a URL, but leaves plus signs alone."""
@@ -19,7 +23,8 @@ def _file_name() -> Column:
 
 def read_whole_files(spark: SparkSession, folder: str) -> DataFrame:
     """Each non-empty file of a folder as one row: its name as ``file_id``, and its ``content``."""
-    return spark.read.text(folder, wholetext=True).select(_file_name().alias("file_id"), F.col("value").alias("content"))
+    files = spark.read.text(folder, wholetext=True)
+    return files.select(_file_name().alias("file_id"), F.col("value").alias("content"))
 
 
 class Spool:
@@ -67,8 +72,13 @@ class Spool:
         A stream never reads the same name twice, so a file that reuses an archived name gets a new one.
         """
         finished = set(finished)
-        for name, size in self.waiting().items():
+
+        def put_away(name: str, size: int) -> None:
             if self._archive.exists(name):
                 self._inbox.move(name, self._inbox / f"{name}.{uuid.uuid4().hex}")
             elif name in finished or size == 0:
                 self._inbox.move(name, self._archive / name)
+
+        waiting = self.waiting()
+        with ThreadPoolExecutor(_PARALLEL_MOVES) as pool:
+            list(pool.map(put_away, waiting, waiting.values()))

@@ -5,7 +5,6 @@ A message has ``partition_id``, ``msg_offset``, ``arrived_at`` and a binary ``va
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
@@ -13,8 +12,8 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicksieve.files import Folder
-from clicksieve.sinks.table import WriteId
+from clicksieve.files import Folder, draft_name
+from clicksieve.sinks.table import write_name
 from clicksieve.sources.tables import MESSAGE_SCHEMA, stream_parquet
 
 
@@ -25,8 +24,8 @@ class Topic(Protocol):
     def read(self, spark: SparkSession) -> DataFrame:
         """The messages that the topic holds now."""
 
-    def publish(self, messages: DataFrame, write: WriteId | None = None) -> None:
-        """Send one message per row, from its ``value``."""
+    def publish(self, messages: DataFrame, write: str | None = None) -> None:
+        """Send one message per row, from its ``value``. A batch that comes again has the same ``write``."""
 
 
 @dataclass(frozen=True)
@@ -51,7 +50,7 @@ class KafkaTopic:
     def read(self, spark: SparkSession) -> DataFrame:
         return _as_messages(spark.read.load(format="kafka", **self._options(subscribe=self.name)))
 
-    def publish(self, messages: DataFrame, write: WriteId | None = None) -> None:
+    def publish(self, messages: DataFrame, write: str | None = None) -> None:
         # Messages carry no key, so that a busy ip does not crowd one partition.
         values = messages.select(F.col("value").cast("binary"))
         values.write.save(format="kafka", mode="append", **self._options(topic=self.name))
@@ -89,17 +88,17 @@ class FolderTopic:
     def read(self, spark: SparkSession) -> DataFrame:
         return spark.read.schema(MESSAGE_SCHEMA).parquet(self._folder(spark).uri, recursiveFileLookup=True)
 
-    def publish(self, messages: DataFrame, write: WriteId | None = None) -> None:
+    def publish(self, messages: DataFrame, write: str | None = None) -> None:
         folder = self._folder(messages.sparkSession)
-        writer, number = write or WriteId(uuid.uuid4().hex)
-        delivery, draft = f"{writer}-{number:012d}", f"_draft-{uuid.uuid4().hex}"
-        if folder.exists(delivery):
-            return
+        delivery, draft = write_name(write), draft_name()
         unknown = F.lit(None).cast("long")
         defaults = {"partition_id": unknown, "msg_offset": unknown, "arrived_at": F.current_timestamp()}
-        stamped = messages.withColumns({name: value for name, value in defaults.items() if name not in messages.columns})
-        stamped.select(*defaults, F.col("value").cast("binary")).write.parquet(folder / draft)
-        folder.move(draft, folder / delivery)
+        missing = {name: value for name, value in defaults.items() if name not in messages.columns}
+        messages.withColumns(missing).select(*defaults, F.col("value").cast("binary")).write.parquet(folder / draft)
+        if folder.exists(delivery):
+            folder.remove(draft)
+        else:
+            folder.move(draft, folder / delivery)
 
 
 def open_topic(address: str) -> Topic:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from clicksieve.operators.blocking import block_periods, mark_blocked
 from clicksieve.plans.workspace import cached, materialize
 from clicksieve.sinks.alerts import AlertStore
-from clicksieve.sinks.table import Layout, Table, WriteId
+from clicksieve.sinks.table import AppendTable, Layout
 from clicksieve.streaming.runner import Job, each_batch, working_layout
 
 
@@ -29,16 +29,16 @@ def start_blocklist_filter(
     *,
     every_seconds: int | None = None,
 ) -> Job:
-    """Append each action to one of two ``Table``s, by whether its ip was blocked when it happened.
+    """Append each action to one of two tables, by whether its ip was blocked when it happened.
 
     ``writes`` is the log of alert writes. Its block periods are worked out once; pass a function
     that reads it to have them worked out anew for every batch.
     """
-    passed = Table.ensure(actions.sparkSession, passed_table, actions.schema, Layout("ts"))
-    blocked = Table.ensure(actions.sparkSession, blocked_table, actions.schema, Layout("ts"))
+    passed = AppendTable(actions.sparkSession, passed_table, actions.schema, Layout("ts"))
+    blocked = AppendTable(actions.sparkSession, blocked_table, actions.schema, Layout("ts"))
     fixed_periods = materialize(block_periods(writes)) if isinstance(writes, DataFrame) else None
 
-    def enforce(batch: DataFrame, write: WriteId) -> None:
+    def enforce(batch: DataFrame, write: str) -> None:
         periods = block_periods(writes()) if fixed_periods is None else fixed_periods
         with cached(mark_blocked(batch, periods)) as marked:
             passed.append(marked.where(~F.col("blocked")), write)

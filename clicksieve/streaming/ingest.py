@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from clicksieve.operators.parsing import accepted, inspect_messages, parse_actions, rejected
+from clicksieve.files import Folder
+from clicksieve.operators.parsing import accepted, inspect_messages, rejected, unusable_messages
 from clicksieve.plans.workspace import cached
-from clicksieve.sinks.table import Table, WriteId
+from clicksieve.sinks.table import AppendTable
 from clicksieve.sources.spool import Spool
 from clicksieve.sources.topics import Topic
 from clicksieve.streaming.runner import BatchHandler, Job, each_batch, working_layout
@@ -16,64 +17,58 @@ MESSAGE_KEY = ["partition_id", "msg_offset"]
 
 
 def start_relay(spool: Spool, topic: Topic, checkpoint: str, *, every_seconds: int | None = None) -> Job:
-    """Send every line of each new file in a spool folder to a topic, unchanged, and retire the file.
+    """Send every line of each new file in a spool folder to a topic, unchanged, and archive the file.
 
-    Each batch marks its files in the table ``<checkpoint>/completed``. They move to the archive once
-    the batch can no longer be replayed: when the next one begins, or when a drain ends.
+    A batch that was sent leaves the list of its files in ``<checkpoint>/sent``. If it comes again
+    after a crash, only the archiving is finished.
     """
-    completed = Table.ensure(spool.spark, f"{checkpoint}/completed", "file_name string, lines bigint")
+    sent = Folder(spool.spark, f"{checkpoint}/sent")
 
-    def retire_last_batch() -> None:
-        # A batch has at most the spool's max_files_per_trigger files.
-        spool.retire(row.file_name for write in completed.writes() for row in completed.read_write(write).collect())
-
-    def relay(lines: DataFrame, write: WriteId) -> None:
-        if completed.has(write):
-            return
-        if completed.writes():
-            retire_last_batch()
-        with cached(lines):
-            topic.publish(lines.select("arrived_at", "value"), write)
-            completed.append(lines.groupBy("file_name").agg(F.count("*").alias("lines")), write)
+    def relay(lines: DataFrame, write: str) -> None:
+        if not sent.exists(write):
+            # A batch has at most the spool's max_files_per_trigger files.
+            files = Observation()
+            counted = lines.observe(files, F.collect_set("file_name").alias("names"))
+            topic.publish(counted.select("arrived_at", "value"), write)
+            sent.write_json(write, files.get["names"])
+        spool.retire(sent.read_json(write))
 
     spool.retire()
-    job = each_batch(spool.lines(), relay, f"{checkpoint}/stream", "spool-relay", every_seconds)
-    return Job(job.queries, [retire_last_batch] if every_seconds is None else [])
+    return each_batch(spool.lines(), relay, f"{checkpoint}/stream", "spool-relay", every_seconds)
 
 
-def _quarantine_table(messages: DataFrame, checkpoint: str, path: str | None) -> Table:
-    schema = rejected(inspect_messages(messages)).schema
-    return Table.ensure(messages.sparkSession, path or f"{checkpoint}/quarantine", schema)
+def _quarantine_table(rejects: DataFrame, checkpoint: str, path: str | None) -> AppendTable:
+    return AppendTable(rejects.sparkSession, path or f"{checkpoint}/quarantine", rejects.schema)
 
 
 def each_batch_of_actions(
-    messages: DataFrame,
+    inspected: DataFrame,
     handle: BatchHandler,
     checkpoint: str,
     name: str,
     every_seconds: int | None,
     quarantine: str | None = None,
 ) -> Job:
-    """Parse each micro-batch once, hand on its actions, and set the other messages aside.
+    """Hand on the actions in each micro-batch of ``inspect_messages``, and set the other messages aside.
 
-    They go to the table ``quarantine``, by default ``<checkpoint>/quarantine``.
+    They go to the table ``quarantine``, by default ``<checkpoint>/quarantine``. A batch is parsed once.
     """
-    rejects = _quarantine_table(messages, checkpoint, quarantine)
+    rejects = _quarantine_table(rejected(inspected), checkpoint, quarantine)
 
-    def sort_out(batch: DataFrame, write: WriteId) -> None:
-        with cached(inspect_messages(batch)) as inspected:
-            handle(accepted(inspected), write)
-            rejects.append(rejected(inspected), write)
+    def sort_out(batch: DataFrame, write: str) -> None:
+        with cached(batch):
+            rejects.append(rejected(batch), write)
+            handle(accepted(batch), write)
 
-    return each_batch(messages, sort_out, f"{checkpoint}/stream", name, every_seconds)
+    return each_batch(inspected, sort_out, f"{checkpoint}/stream", name, every_seconds)
 
 
 def start_quarantine(
     messages: DataFrame, checkpoint: str, name: str, every_seconds: int | None, quarantine: str | None = None
 ) -> Job:
     """Set unusable messages aside in a query of their own, beside a stateful one that skips them."""
-    rejects = _quarantine_table(messages, checkpoint, quarantine)
-    unusable = rejected(inspect_messages(messages))
+    unusable = unusable_messages(messages)
+    rejects = _quarantine_table(unusable, checkpoint, quarantine)
     return each_batch(unusable, rejects.append, f"{checkpoint}/quarantine-stream", f"{name}-quarantine", every_seconds)
 
 
@@ -85,16 +80,20 @@ def start_ingest(
     quarantine: str | None = None,
     every_seconds: int | None = None,
 ) -> Job:
-    """Land each message's action in a ``Table`` once, however often and how much later it is fetched again.
+    """Land each message's action in an ``AppendTable`` once, however often and however late it is fetched again.
 
     The table itself is the memory, so no state grows. A repeat has the same arrival time as its
-    original, and only the partitions of a batch's own arrival times are searched.
+    original, and only the partitions of a batch's own arrival times are searched. Messages without
+    an offset cannot be told from one another, and all land.
     """
+    inspected = inspect_messages(messages)
     layout = working_layout("arrived_at", every_seconds)
-    landed = Table.ensure(messages.sparkSession, table, parse_actions(messages).schema, layout)
+    landed = AppendTable(messages.sparkSession, table, accepted(inspected).schema, layout)
+    numbered = F.col("msg_offset").isNotNull()
 
-    def land(actions: DataFrame, write: WriteId) -> None:
+    def land(actions: DataFrame, write: str) -> None:
         known = landed.read(landed.partitions_of(actions)).select(*MESSAGE_KEY)
-        landed.append(actions.dropDuplicates(MESSAGE_KEY).join(known, MESSAGE_KEY, "left_anti"), write)
+        new = actions.where(numbered).distinct().join(known, MESSAGE_KEY, "left_anti")
+        landed.append(new.unionByName(actions.where(~numbered)), write)
 
-    return each_batch_of_actions(messages, land, checkpoint, "ingest", every_seconds, quarantine)
+    return each_batch_of_actions(inspected, land, checkpoint, "ingest", every_seconds, quarantine)

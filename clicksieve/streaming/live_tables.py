@@ -1,7 +1,9 @@
 """Tables that are kept current after every micro-batch and revised when late actions come.
 
 Nothing here waits for a window to close or drops an action as late, so the final table does not
-depend on how the input was cut into batches. Read the outputs with ``Table(spark, path).read()``.
+depend on how the input was cut into batches. Without a watermark, Spark's state would have to hold
+all history. Most of these jobs keep their counts in a table divided by time instead, and read back
+only the groups that a batch touches. Read the outputs with ``SnapshotTable(spark, path).read()``.
 """
 
 from __future__ import annotations
@@ -9,13 +11,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clicksieve.functions.ratio import is_click, is_view
 from clicksieve.functions.time import HOUR
 from clicksieve.operators.attribution import backed_stretches, clicks_of, unbacked
-from clicksieve.operators.early_warning import WINDOW_KEY, first_breaches, second_tallies
-from clicksieve.operators.profile import Windowing, window_counts, with_window_bounds
+from clicksieve.operators.early_warning import first_breaches, second_tallies
+from clicksieve.operators.profile import (
+    COUNTS,
+    FIVE_MINUTES,
+    WINDOW_KEY,
+    Windowing,
+    category_tallies,
+    merge_tallies,
+    profile_of,
+    window_counts,
+)
 from clicksieve.operators.rules import CombinedRule
-from clicksieve.sinks.table import Table, WriteId
+from clicksieve.sinks.table import AppendTable, Layout, SnapshotTable
 from clicksieve.streaming.runner import Job, each_batch, each_result, with_watermark, working_layout
 
 
@@ -25,39 +35,26 @@ def start_live_profile(
     table: str,
     *,
     rule: CombinedRule = CombinedRule(),
-    window_seconds: int = 300,
-    forget_after_seconds: int | None = None,
+    windowing: Windowing = FIVE_MINUTES,
     every_seconds: int | None = None,
 ) -> Job:
-    """Keep every ip's profile and verdict per window, upserting the windows that each batch changes.
+    """Keep every ip's profile and verdict per window, upserting the windows that each batch changes."""
 
-    A category is counted when it first shows up in a window, so no state row holds a set. State is
-    kept for good unless ``forget_after_seconds`` says how late an action can be.
-    """
-    windowed = with_watermark(actions, forget_after_seconds).select(
-        "ip", Windowing(window_seconds).window(), "category_id", "type"
-    )
-    debuts = windowed.drop("type").dropDuplicates().withColumn("debut", F.lit(True))
-    counted = (
-        windowed.drop("category_id")
-        .unionByName(debuts, allowMissingColumns=True)
-        .groupBy("ip", "window")
-        .agg(
-            F.count_if(F.col("debut").isNull()).alias("actions"),
-            F.count_if(is_click()).alias("clicks"),
-            F.count_if(is_view()).alias("views"),
-            F.count("category_id").alias("categories"),
-        )
-    )
-    profile = with_window_bounds(counted).select(
-        *WINDOW_KEY, "actions", "clicks", "views", "categories", rule.is_broken().alias("flagged")
-    )
-    stored = Table.ensure(actions.sparkSession, table, profile.schema, working_layout("window_start", every_seconds))
-
-    def upsert(changed: DataFrame, write: WriteId) -> None:
-        stored.upsert(changed, WINDOW_KEY, write)
-
-    return each_result(profile, "update", upsert, checkpoint, "live-profile", every_seconds)
+    def tally(rows: DataFrame) -> DataFrame:
+        return category_tallies(rows, windowing).withColumn("window_start", F.col("window.start"))
+
+    def judge(tallies: DataFrame) -> DataFrame:
+        return profile_of(tallies).select(*WINDOW_KEY, *COUNTS, "categories", rule.is_broken().alias("flagged"))
+
+    spark, layout = actions.sparkSession, working_layout("window_start", every_seconds)
+    seen = AppendTable(spark, f"{checkpoint}/tallies", tally(actions).schema, layout)
+    profiles = SnapshotTable(spark, table, judge(tally(actions)).schema, layout)
+
+    def update(batch: DataFrame, write: str) -> None:
+        fresh, earlier = seen.extend_groups(tally(batch), WINDOW_KEY, write)
+        profiles.upsert(judge(fresh if earlier is None else merge_tallies(fresh.unionByName(earlier))), WINDOW_KEY)
+
+    return each_batch(actions, update, f"{checkpoint}/stream", "live-profile", every_seconds)
 
 
 def start_leaderboard(
@@ -71,18 +68,20 @@ def start_leaderboard(
 ) -> Job:
     """Keep, for each UTC hour, the ips that click most.
 
-    Clicks only ever rise, so a new board comes from the old board and the ips that changed.
+    Clicks only ever rise, so a new board comes from the old board and the ips that changed. The counts
+    are Spark's state, kept for good unless ``forget_after_seconds`` says how late an action can be.
     """
     counts = window_counts(with_watermark(actions, forget_after_seconds), Windowing(HOUR))
-    clickers = counts.where(F.col("clicks") > 0).select(F.col("window_start").alias("hour_start"), "ip", "clicks", "views")
+    hour_start = F.col("window_start").alias("hour_start")
+    clickers = counts.where(F.col("clicks") > 0).select(hour_start, "ip", "clicks", "views")
     schema = "hour_start timestamp, place int, ip string, clicks bigint, views bigint"
-    board = Table.ensure(actions.sparkSession, table, schema, working_layout("hour_start", None))
+    board = SnapshotTable(actions.sparkSession, table, schema, Layout("hour_start"))
     place = F.row_number().over(Window.partitionBy("hour_start").orderBy(F.desc("clicks"), "ip"))
 
     def leaders(rows: DataFrame) -> DataFrame:
         return rows.withColumn("place", place).where(F.col("place") <= places)
 
-    def refresh(changed: DataFrame, write: WriteId) -> None:
+    def refresh(changed: DataFrame, write: str) -> None:
         def new_board(old: DataFrame) -> DataFrame:
             contenders = old.unionByName(leaders(changed)).groupBy("hour_start", "ip")
             return leaders(contenders.agg(F.max("clicks").alias("clicks"), F.max("views").alias("views")))
@@ -107,14 +106,13 @@ def start_early_warnings(
     the windows that it touches are judged anew from theirs.
     """
     spark, layout = actions.sparkSession, working_layout("window_start", every_seconds)
-    seen = Table.ensure(spark, f"{checkpoint}/tallies", second_tallies(actions, window_seconds).schema, layout)
-    warnings = Table.ensure(spark, table, first_breaches(seen.read(()), rule).schema, layout)
+    seen = AppendTable(spark, f"{checkpoint}/tallies", second_tallies(actions, window_seconds).schema, layout)
+    warnings = SnapshotTable(spark, table, first_breaches(seen.read([]), rule).schema, layout)
 
-    def revise(batch: DataFrame, write: WriteId) -> None:
-        fresh = seen.append(second_tallies(batch, window_seconds), write)
-        touched = fresh.select(*WINDOW_KEY).distinct()
-        whole = fresh.unionByName(seen.read_groups(touched, without=write))
-        warnings.upsert(first_breaches(whole, rule), WINDOW_KEY, write, delete=touched)
+    def revise(batch: DataFrame, write: str) -> None:
+        fresh, earlier = seen.extend_groups(second_tallies(batch, window_seconds), WINDOW_KEY, write)
+        whole = fresh if earlier is None else fresh.unionByName(earlier)
+        warnings.upsert(first_breaches(whole, rule), WINDOW_KEY, delete=fresh.select(*WINDOW_KEY).distinct())
 
     return each_batch(actions, revise, f"{checkpoint}/stream", "early-warnings", every_seconds)
 
@@ -128,10 +126,10 @@ def start_unviewed_clicks(
     once, and taken out again if its view arrives later.
     """
     spark, layout = actions.sparkSession, working_layout("bucket", every_seconds)
-    backed = Table.ensure(spark, f"{checkpoint}/stretches", backed_stretches(actions, reach_seconds).schema, layout)
-    unviewed = Table.ensure(spark, table, clicks_of(actions, reach_seconds).schema, layout)
+    backed = AppendTable(spark, f"{checkpoint}/stretches", backed_stretches(actions, reach_seconds).schema, layout)
+    unviewed = SnapshotTable(spark, table, clicks_of(actions, reach_seconds).schema, layout)
 
-    def match(batch: DataFrame, write: WriteId) -> None:
+    def match(batch: DataFrame, write: str) -> None:
         fresh = backed.append(backed_stretches(batch, reach_seconds), write)
         clicks = clicks_of(batch, reach_seconds)
         reported = unbacked(clicks, backed.read(backed.partitions_of(clicks)))

@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 from clicksieve.functions.time import slot_start
 from clicksieve.operators.alerts import MICRO_BATCH_TTL, as_writes
 from clicksieve.operators.lateness import BATCH_SECONDS
-from clicksieve.operators.parsing import parse_actions
+from clicksieve.operators.parsing import accepted, inspect_messages
 from clicksieve.operators.profile import (
     FIVE_MINUTES,
     HUNDRED_SECONDS,
     Windowing,
+    before_and_after,
     category_tallies,
     merge_tallies,
     profile_of,
@@ -26,11 +27,11 @@ from clicksieve.operators.profile import (
 from clicksieve.operators.rules import NULL_RATIO_RULE, CombinedRule, Rule, ThreeRules
 from clicksieve.plans.workspace import cached
 from clicksieve.sinks.alerts import AlertSink
-from clicksieve.sinks.table import Table, WriteId
+from clicksieve.sinks.table import AppendTable
 from clicksieve.streaming.ingest import each_batch_of_actions
 from clicksieve.streaming.runner import Job, working_layout
 
-_BY_BATCH = ["batch_start"]
+_ALERT = ("batch_start", "ip", "datets", "reason")
 
 
 def start_three_rule_job(
@@ -81,25 +82,25 @@ def start_micro_batch_job(
 
     def tally(actions: DataFrame) -> DataFrame:
         slotted = actions.withColumn("batch_start", slot_start("arrived_at", batch_seconds))
-        return category_tallies(slotted, windowing, _BY_BATCH)
+        return category_tallies(slotted, windowing, ["batch_start"])
 
-    def alerts(tallies: DataFrame) -> DataFrame:
-        flagged = rule.alerts(profile_of(tallies, _BY_BATCH))
-        return flagged.select("batch_start", "ip", F.col(dated_at).alias("datets"), "reason")
+    def alerts(tallies: DataFrame, by: list[str]) -> DataFrame:
+        return rule.alerts(profile_of(tallies, by)).withColumnRenamed(dated_at, "datets")
 
+    inspected = inspect_messages(messages)
     layout = working_layout("batch_start", every_seconds)
-    seen = Table.ensure(messages.sparkSession, f"{checkpoint}/tallies", tally(parse_actions(messages)).schema, layout)
-
-    def judge(actions: DataFrame, write: WriteId) -> None:
-        fresh = seen.append(tally(actions), write)
-        touched = fresh.select("batch_start", "ip", "window").distinct()
-        with cached(seen.read_groups(touched, without=write)) as earlier:
-            if earlier.isEmpty():
-                sink.add(as_writes(alerts(fresh), ttl_seconds), write)
-                return
-            before = alerts(merge_tallies(earlier, _BY_BATCH))
-            after = alerts(merge_tallies(earlier.unionByName(fresh), _BY_BATCH))
-            sink.add(as_writes(after.exceptAll(before), ttl_seconds), write)
-            sink.withdraw(before.exceptAll(after), WriteId(f"{write.writer}-withdrawals", write.number))
-
-    return each_batch_of_actions(messages, judge, checkpoint, name, every_seconds, quarantine)
+    seen = AppendTable(messages.sparkSession, f"{checkpoint}/tallies", tally(accepted(inspected)).schema, layout)
+
+    def judge(actions: DataFrame, write: str) -> None:
+        fresh, earlier = seen.extend_groups(tally(actions), ["batch_start", "ip", "window"], write)
+        if earlier is None:
+            sink.add(as_writes(alerts(fresh, ["batch_start"]).select(*_ALERT), ttl_seconds), write)
+            return
+        by = ["batch_start", "sign"]
+        both = alerts(merge_tallies(before_and_after(earlier, fresh), by), by)
+        change = F.col("change")
+        with cached(both.groupBy(*_ALERT).agg(F.sum("sign").alias("change")).where(change != 0)) as changes:
+            sink.add(as_writes(changes.where(change > 0).select(*_ALERT), ttl_seconds), write)
+            sink.withdraw(as_writes(changes.where(change < 0).select(*_ALERT), ttl_seconds), write)
+
+    return each_batch_of_actions(inspected, judge, checkpoint, name, every_seconds, quarantine)

@@ -16,9 +16,10 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from clicksieve.files import Folder
 from clicksieve.functions.time import DAY
 from clicksieve.plans.workspace import cached
-from clicksieve.sinks.table import Layout, WriteId
+from clicksieve.sinks.table import Layout
 
-BatchHandler = Callable[[DataFrame, WriteId], object]
+# Takes a micro-batch and a name for writing it, which is the same if the batch comes again after a crash.
+BatchHandler = Callable[[DataFrame, str], object]
 
 # How far event time may lag behind the newest action before a window closes.
 WATERMARK_SECONDS = 1
@@ -99,12 +100,13 @@ def working_layout(time_column: str, every_seconds: int | None) -> Layout:
 
 def to_files(rows: DataFrame, path: str, checkpoint: str, name: str, every_seconds: int | None) -> Job:
     """Append a stream to a Parquet folder, exactly once. Read it with ``spark.read.parquet``."""
-    return _start(rows.sparkSession, rows.writeStream.format("parquet").option("path", path), checkpoint, name, every_seconds)
+    writer = rows.writeStream.format("parquet").option("path", path)
+    return _start(rows.sparkSession, writer, checkpoint, name, every_seconds)
 
 
 def each_batch(rows: DataFrame, handle: BatchHandler, checkpoint: str, name: str, every_seconds: int | None) -> Job:
-    """Hand each micro-batch of a stream without state to a function, with the batch's ``WriteId``."""
-    writer = rows.writeStream.foreachBatch(lambda batch, number: handle(batch, _write_id(batch, number)))
+    """Hand each micro-batch of a stream without state to a function."""
+    writer = rows.writeStream.foreachBatch(lambda batch, number: handle(batch, _batch_name(batch, number)))
     return _start(rows.sparkSession, writer, checkpoint, name, every_seconds)
 
 
@@ -119,15 +121,16 @@ def each_result(
     def compute_and_handle(batch: DataFrame, number: int) -> None:
         with cached(batch):
             if batch.count():
-                handle(batch, _write_id(batch, number))
+                handle(batch, _batch_name(batch, number))
 
     writer = rows.writeStream.outputMode(mode).foreachBatch(compute_and_handle)
     return _start(rows.sparkSession, writer, checkpoint, name, every_seconds)
 
 
-def _write_id(batch: DataFrame, number: int) -> WriteId:
+def _batch_name(batch: DataFrame, number: int) -> str:
     """A query keeps its id across restarts, and gets a new one, like its batch numbers, with a new checkpoint."""
-    return WriteId(batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId"), number)
+    query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+    return f"{query_id}-{number:09d}"
 
 
 def _start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, name: str, every_seconds: int | None) -> Job:
