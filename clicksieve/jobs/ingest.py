@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from clicksieve.functions import wire
 from clicksieve.operators.parsing import ACTION_COLUMNS, inspect_messages, parse_actions, with_event_time
 from clicksieve.sinks.parquet import write_parquet
-from clicksieve.sinks.table import WriteId
 from clicksieve.sources.topics import Topic
 
 
@@ -62,6 +61,6 @@ def load_files(files: DataFrame, output: str) -> Loaded:
     return _write_apart(with_event_time(elements).where(is_action | ~sound), output)
 
 
-def replay(actions: DataFrame, topic: Topic, write: WriteId | None = None) -> None:
+def replay(actions: DataFrame, topic: Topic, write: str | None = None) -> None:
     """Publish actions in the wire format, so that detectors can be run again on past traffic."""
     topic.publish(actions.select(wire.encode_action().alias("value")), write)

@@ -20,7 +20,6 @@ from clicksieve.operators.rules import CombinedRule, ThreeRules
 from clicksieve.operators.sessions import flagged_sessions
 from clicksieve.operators.sketches import estimated_spread
 from clicksieve.sinks.alerts import AlertSink, AlertStore
-from clicksieve.sinks.table import WriteId
 from clicksieve.streaming.ingest import start_quarantine
 from clicksieve.streaming.runner import WATERMARK_SECONDS, Job, each_result, to_files, with_watermark, working_layout
 
@@ -48,7 +47,7 @@ def start_fraud_job(
     sink = table if isinstance(table, AlertSink) else AlertStore(messages.sparkSession, table, layout)
     flagged = detect(with_watermark(parse_actions(messages), delay_seconds), rule, windowing)
 
-    def store(alerts: DataFrame, write: WriteId) -> None:
+    def store(alerts: DataFrame, write: str) -> None:
         sink.add(as_writes(alerts.withColumnRenamed("window_start", "datets"), ttl_seconds), write)
 
     detector = each_result(flagged, "append", store, f"{checkpoint}/stream", name, every_seconds)
