@@ -16,14 +16,14 @@ from pyspark.sql import functions as F
 
 from clicksieve import queries
 from clicksieve.jobs import alert_tables
-from clicksieve.operators.alerts import MICRO_BATCH_TTL, STREAM_TTL
+from clicksieve.operators.alerts import ALERT_KEY, MICRO_BATCH_TTL, STREAM_TTL
 from clicksieve.session import build_session
 from clicksieve.sinks.alerts import AlertLog, AlertSink, AlertStore, CassandraSink, ConsoleSink
 from clicksieve.sinks.table import SnapshotTable
 from clicksieve.sources.spool import Spool
 from clicksieve.sources.topics import open_topic
 from clicksieve.streaming import chains, closed_windows, ingest, micro_batch
-from clicksieve.streaming.runner import working_layout
+from clicksieve.streaming.runner import WATERMARK_SECONDS, working_layout
 
 _OPTIONS = {
     "topic": {"required": True, "help": "kafka://host:port/name, or a folder"},
@@ -32,6 +32,8 @@ _OPTIONS = {
     "table": {"required": True, "help": "a table's folder; detectors also take cassandra://keyspace.table"},
     "every": {"type": int, "metavar": "SECONDS", "help": "run on this clock until stopped (default: drain and end)"},
     "ttl": {"type": int, "metavar": "SECONDS", "help": "how long alerts live, 0 for ever (default: %(default)s)"},
+    "delay": {"type": int, "metavar": "SECONDS", "help": "how long windows await late actions (default: %(default)s)"},
+    "max-lead": {"type": int, "metavar": "SECONDS", "help": "ignore actions stamped further ahead of their arrival"},
     "echo": {"type": int, "metavar": "ROWS", "help": "also print this many alerts of each batch"},
     "quarantine": {"help": "the table for unusable messages"},
     "days": {"type": lambda text: [date.fromisoformat(day) for day in text.split(",")], "help": "only these UTC days"},
@@ -52,9 +54,10 @@ def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     }
 
 
-def _sink(spark: SparkSession, args: argparse.Namespace, keyed: bool, *extra_columns: str) -> AlertSink:
+def _sink(spark: SparkSession, args: argparse.Namespace, *, keyed: bool = False, reasons: bool = False) -> AlertSink:
     if args.table.startswith("cassandra://"):
-        sink = CassandraSink(args.table.removeprefix("cassandra://"), ("ip", "datets", *extra_columns))
+        columns = (*ALERT_KEY, "reason") if reasons else ALERT_KEY
+        sink = CassandraSink(args.table.removeprefix("cassandra://"), columns)
     elif keyed:
         sink = AlertStore(spark, args.table, working_layout("datets", args.every))
     else:
@@ -69,17 +72,18 @@ def _consume(start: Callable, spark: SparkSession, args: argparse.Namespace, out
 
 def _detect(spark: SparkSession, args: argparse.Namespace) -> None:
     """Flag closed five-minute windows by the combined rule, and store alerts that expire."""
-    _consume(closed_windows.start_fraud_job, spark, args, _sink(spark, args, True), ttl_seconds=args.ttl)
+    options = {"ttl_seconds": args.ttl, "delay_seconds": args.delay, "max_lead_seconds": args.max_lead}
+    _consume(closed_windows.start_fraud_job, spark, args, _sink(spark, args, keyed=True), **options)
 
 
 def _three_rules(spark: SparkSession, args: argparse.Namespace) -> None:
     """Judge each ten seconds of messages by the three rules."""
-    _consume(micro_batch.start_three_rule_job, spark, args, _sink(spark, args, False, "reason"), ttl_seconds=args.ttl)
+    _consume(micro_batch.start_three_rule_job, spark, args, _sink(spark, args, reasons=True), ttl_seconds=args.ttl)
 
 
 def _one_pass(spark: SparkSession, args: argparse.Namespace) -> None:
     """Judge each ten seconds of messages by the combined rule."""
-    _consume(micro_batch.start_one_pass_job, spark, args, _sink(spark, args, False), ttl_seconds=args.ttl)
+    _consume(micro_batch.start_one_pass_job, spark, args, _sink(spark, args), ttl_seconds=args.ttl)
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -95,14 +99,15 @@ def _relay(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _spool_to_alerts(spark: SparkSession, args: argparse.Namespace) -> None:
     """Relay spooled files and judge them by the three rules in 100-second windows."""
-    spool, sink = Spool(spark, args.spool), _sink(spark, args, False, "reason")
+    spool, sink = Spool(spark, args.spool), _sink(spark, args, reasons=True)
     options = {"quarantine": args.quarantine, "every_seconds": args.every}
     chains.start_spool_to_alerts(spool, args.checkpoint, sink, **options).wait()
 
 
 def _all_detectors(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run the relay and all three detectors into one keyed store."""
-    topic, store, spool = open_topic(args.topic), _sink(spark, args, True, "reason"), Spool(spark, args.spool)
+    spool, topic = Spool(spark, args.spool), open_topic(args.topic)
+    store = _sink(spark, args, keyed=True, reasons=True)
     chains.start_all_detectors(spark, topic, args.checkpoint, store, spool=spool, every_seconds=args.every).wait()
 
 
@@ -112,8 +117,11 @@ def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Drop the overwritten and expired rows of an alert store."""
-    _deliver(alert_tables.compact(SnapshotTable(spark, args.table), F.current_timestamp()), args.output)
+    """Drop the overwritten and expired rows of an alert store, and list the folders that it no longer needs."""
+    table = SnapshotTable(spark, args.table)
+    _deliver(alert_tables.compact(table, F.current_timestamp()), args.output)
+    for folder in table.superseded():
+        print(f"superseded: {folder}")
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -155,7 +163,7 @@ def parse_arguments(argv: Sequence[str] | None = None) -> argparse.Namespace:
         return command
 
     detector = ("topic", "checkpoint", "table", "every", "ttl", "echo", "quarantine")
-    add("detect", _detect, *detector, ttl=STREAM_TTL)
+    add("detect", _detect, *detector, "delay", "max-lead", ttl=STREAM_TTL, delay=WATERMARK_SECONDS)
     add("three-rules", _three_rules, *detector, ttl=MICRO_BATCH_TTL)
     add("one-pass", _one_pass, *detector, ttl=MICRO_BATCH_TTL)
     add("ingest", _ingest, "topic", "checkpoint", "table", "every", "quarantine")

@@ -74,7 +74,7 @@ class Folder:
         if not self._fs.rename(self._path(name), target):
             raise OSError(f"cannot move {self / name} to {destination}")
 
-    def remove(self, name: str) -> None:
+    def remove(self, name: str = "") -> None:
         """Remove an entry. Only for entries that the caller made in this run."""
         self._fs.delete(self._path(name), True)
 

@@ -80,10 +80,11 @@ def compact(log: SnapshotTable, now: Column | datetime | None = None) -> DataFra
     Days left without rows leave the table. Each day switches to its new rows in one step, so an
     interrupted run loses no live alert. Returns, per UTC day of ``datets``, what became of the writes.
     """
-    writes = log.read()
+    partitions = log.partitions()
+    writes = log.read(partitions)
     alive = is_alive(last_write_time(writes) if now is None else now)
     winners = materialize(winning_writes(writes).withColumn("alive", alive))
-    log.replace(winners.where("alive"), log.partitions())
+    log.replace(winners.where("alive"), partitions)
     log.tidy_up()
     return winners.groupBy(utc_day("datets").alias("alert_day")).agg(
         F.sum("writes").alias("writes"),

@@ -54,7 +54,8 @@ class IpHistory:
 
         fresh, earlier = self._tallies.extend_groups(self._tally(actions), WINDOW_KEY, name)
         pairs = fresh.where(F.col("category_id").isNotNull()).select("ip", "category_id").distinct()
-        first_visits = self._visited.append(pairs.join(self._visited.read(), pairs.columns, "left_anti"), name)
+        new_pairs = pairs.join(self._visited.read(without=name), pairs.columns, "left_anti")
+        first_visits = self._visited.append(new_pairs, name)
         merged = (
             self._profiles.read()
             .unionByName(self._changes(fresh, earlier))

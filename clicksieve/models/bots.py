@@ -11,8 +11,8 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from itertools import combinations_with_replacement
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -64,7 +64,9 @@ class BotModel:
             F.col("is_bot").cast("double").alias("label"),
             "weight",
         )
-        fitted = LogisticRegression(regParam=penalty, weightCol="weight", maxIter=60).fit(training)
+        # With this few terms, Newton's method needs a fraction of the passes that a gradient method does.
+        regression = GeneralizedLinearRegression(family="binomial", regParam=penalty, weightCol="weight", tol=0.01)
+        fitted = regression.fit(training)
         return cls(tuple(features), tuple(fitted.coefficients.toArray().tolist()), fitted.intercept)
 
     def score(self) -> Column:

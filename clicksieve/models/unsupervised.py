@@ -46,8 +46,9 @@ def behaviour_groups(actions: DataFrame, groups: int = 6, seed: int = 7) -> Data
     ]
     point = array_to_vector(F.array(*scaled))
     points = materialize(ips.groupBy(*traits).count().sortWithinPartitions(*traits)).withColumn("features", point)
-    model = KMeans(k=groups, seed=seed, maxIter=50, tol=0.005, weightCol="count", predictionCol="cluster_id").fit(points)
-    return model.transform(ips.withColumn("features", point)).drop("features")
+    # The block solver fails when there are fewer distinct points than groups.
+    model = KMeans(k=groups, seed=seed, maxIter=50, tol=0.005, solver="row", weightCol="count").fit(points)
+    return model.setPredictionCol("cluster_id").transform(ips.withColumn("features", point)).drop("features")
 
 
 def anomaly_scores(profile: DataFrame) -> DataFrame:

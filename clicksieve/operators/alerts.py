@@ -19,9 +19,11 @@ from clicksieve.plans.skew import skew_join
 ALERT_KEY = ("ip", "datets")
 WRITE_COLUMNS = (*ALERT_KEY, "reason", "written_at", "ttl_seconds")
 
-# Times to live, in seconds, of the streaming detector's and of the micro-batch detectors' alerts.
+# Times to live in seconds: the streaming detector's short setting and its default, and the micro-batch detectors'.
+SHORT_TTL = 60
 STREAM_TTL = 600
 MICRO_BATCH_TTL = 432_000
+TTLS_IN_USE = (SHORT_TTL, STREAM_TTL, MICRO_BATCH_TTL)
 
 
 def with_expiry(writes: DataFrame) -> DataFrame:
@@ -96,22 +98,36 @@ def worst_offenders(writes: DataFrame, places: int = 100) -> DataFrame:
     )
 
 
+def _common_step(rows: DataFrame, second: Column, reach_seconds: int) -> Column:
+    """The greatest number that divides ``reach_seconds`` and every row's second, as a subquery."""
+    divisors = [step for step in range(1, reach_seconds + 1) if reach_seconds % step == 0]
+    fitting = [F.when(F.bool_and(second % step == 0), step) for step in divisors]
+    return rows.select(F.greatest(F.lit(1), *fitting)).scalar()
+
+
 def evidence(writes: DataFrame, actions: DataFrame, reach_seconds: int = 300) -> DataFrame:
     """Each alert's traffic from ``reach_seconds`` before its ``datets`` to just under as many after.
 
-    The range join runs as an equi-join on ip and time bucket, so an action meets only the alerts
-    next to it, and a gateway's rows are spread over its buckets.
+    Alerts lie on window borders, so actions are first counted in the longest time slots that no
+    alert's reach cuts through. The range join then runs as an equi-join on ip and time bucket: a slot
+    meets only the alerts next to it, and a gateway's slots are spread over its buckets.
     """
-    alerts = writes.select(*ALERT_KEY).distinct()
+    alerts, second = writes.select(*ALERT_KEY).distinct(), next_whole_second("datets")
     middle = floor_to("second", reach_seconds)
-    buckets = alerts.withColumn("second", next_whole_second("datets")).withColumn(
+    buckets = alerts.withColumn("second", second).withColumn(
         "bucket", F.explode(F.array(middle - reach_seconds, middle, middle + reach_seconds))
     )
+    slots = (
+        actions.withColumn("slot", floor_to("unix_time", _common_step(writes, second, reach_seconds)))
+        .groupBy("ip", "slot", "category_id")
+        .agg(*action_counts())
+        .withColumn("bucket", floor_to("slot", reach_seconds))
+    )
     tallies = (
-        skew_join(actions.withColumn("bucket", floor_to("unix_time", reach_seconds)), buckets, ["ip", "bucket"])
-        .where((F.col("unix_time") - F.col("second")).between(-reach_seconds, reach_seconds - 1))
+        skew_join(slots, buckets, ["ip", "bucket"])
+        .where((F.col("slot") - F.col("second")).between(-reach_seconds, reach_seconds - 1))
         .groupBy(*ALERT_KEY, "category_id")
-        .agg(*action_counts())
+        .agg(*summed(*COUNTS))
     )
     nothing_yet = alerts.withColumns({name: F.lit(0) for name in COUNTS})
     commonest = F.min(F.when(F.col("category_id").isNotNull(), F.struct(-F.col("actions"), "category_id")))

@@ -2,8 +2,8 @@
 
 A view backs the clicks of the same ip and category from its own second until ``reach_seconds`` later.
 Views less than that apart back one unbroken stretch of time, so all views in a time bucket of that
-length reduce to the first and the last. A click is then compared with at most two stretches, however
-many views there are.
+length reduce to the first and the last. A click is then compared with the stretches of its own bucket
+and the one before, however many views there are.
 """
 
 from __future__ import annotations
@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 
 from clicksieve.functions.ratio import is_click, is_view
 from clicksieve.functions.time import plus_seconds, slot_start
+from clicksieve.plans.skew import hot_keys, salted_join
+
+_BUCKET_KEY = ("ip", "category_id", "bucket")
 
 
 def clicks_of(actions: DataFrame, reach_seconds: int = 300) -> DataFrame:
@@ -20,18 +23,26 @@ def clicks_of(actions: DataFrame, reach_seconds: int = 300) -> DataFrame:
     return actions.where(is_click()).select("ip", "category_id", "ts", slot_start("ts", reach_seconds).alias("bucket"))
 
 
-def backed_stretches(actions: DataFrame, reach_seconds: int = 300) -> DataFrame:
-    """The stretches from ``first`` to ``last`` that views back, filed under each ``bucket`` they reach."""
-    return (
-        actions.where(is_view() & F.col("category_id").isNotNull())
-        .groupBy("ip", "category_id", slot_start("ts", reach_seconds).alias("bucket"))
-        .agg(F.min("ts").alias("first"), plus_seconds(F.max("ts"), reach_seconds).alias("last"))
-        .withColumn("bucket", F.explode(F.array("bucket", plus_seconds("bucket", reach_seconds))))
+def bucket_tallies(actions: DataFrame, reach_seconds: int = 300) -> DataFrame:
+    """Per ip, category and ``bucket``: the ``clicks``, the ``first_view`` and the ``last_view``.
+
+    Tallies of different deliveries can simply be put together.
+    """
+    viewed_at = F.when(is_view(), F.col("ts"))
+    return actions.groupBy("ip", "category_id", slot_start("ts", reach_seconds).alias("bucket")).agg(
+        F.count_if(is_click()).alias("clicks"),
+        F.min(viewed_at).alias("first_view"),
+        F.max(viewed_at).alias("last_view"),
     )
 
 
-def unbacked(clicks: DataFrame, stretches: DataFrame) -> DataFrame:
-    """The clicks that lie in no backed stretch, repeats included. A click without a category is one."""
-    same = [F.col(f"click.{name}") == F.col(f"stretch.{name}") for name in ("ip", "category_id", "bucket")]
-    within = F.col("ts").between(F.col("first"), F.col("last"))
-    return clicks.alias("click").join(stretches.alias("stretch"), [*same, within], "left_anti")
+def in_buckets(rows: DataFrame, *offset_seconds: int) -> DataFrame:
+    """Each row once per offset, with its ``bucket`` moved by it."""
+    return rows.withColumn("bucket", F.explode(F.array(*[plus_seconds("bucket", offset) for offset in offset_seconds])))
+
+
+def unbacked(clicks: DataFrame, tallies: DataFrame, reach_seconds: int = 300) -> DataFrame:
+    """The clicks that none of the tallied views backs, repeats included. A click without a category is one."""
+    stretches = in_buckets(tallies.where(F.col("first_view").isNotNull()), 0, reach_seconds)
+    within = F.col("ts").between(F.col("first_view"), plus_seconds("last_view", reach_seconds))
+    return salted_join(clicks, stretches, _BUCKET_KEY, hot_keys(tallies, _BUCKET_KEY, "clicks"), "left_anti", within)

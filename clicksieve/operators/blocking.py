@@ -10,15 +10,15 @@ from pyspark.sql import functions as F
 from clicksieve.functions.ratio import is_click
 from clicksieve.functions.time import DAY, HOUR, MICROS, ceil_to, floor_to, next_whole_second
 from clicksieve.functions.wire import TIME_LIMIT
-from clicksieve.operators.alerts import ALERT_KEY, MICRO_BATCH_TTL, STREAM_TTL, with_expiry
+from clicksieve.operators.alerts import ALERT_KEY, TTLS_IN_USE, with_expiry
 from clicksieve.operators.profile import summed
 from clicksieve.plans.ordered import with_previous
-from clicksieve.plans.skew import skew_join
-
-TTLS_IN_USE = (60, STREAM_TTL, MICRO_BATCH_TTL)
+from clicksieve.plans.skew import hot_keys, salted_join, skew_join
+from clicksieve.plans.workspace import materialize
 
 _NEVER = 2**63 - 1
 _HOUR_MICROS = HOUR * MICROS
+_DAY_KEY = ("ip", "_day")
 
 
 def _write_spans(writes: DataFrame) -> DataFrame:
@@ -74,27 +74,26 @@ def mark_blocked(actions: DataFrame, periods: DataFrame) -> DataFrame:
         next_whole_second("blocked_from").alias("_first"),
         F.coalesce(next_whole_second("blocked_until") - 1, F.lit(TIME_LIMIT)).alias("_last"),
     )
-    active_days = actions.select("ip", floor_to("unix_time", DAY).alias("day")).distinct()
-    first, last = F.greatest("_first", "day"), F.least(F.col("_last"), F.col("day") + DAY - 1)
+    dated = actions.withColumn("_day", floor_to("unix_time", DAY))
+    active_days = materialize(dated.groupBy(*_DAY_KEY).count())
+    first, last = F.greatest("_first", "_day"), F.least(F.col("_last"), F.col("_day") + DAY - 1)
     hours = F.sequence(floor_to(first, HOUR), last, F.lit(HOUR))
     tiles = (
         skew_join(seconds, active_days, ["ip"])
         .where(first <= last)
-        .select(F.col("ip").alias("_ip"), F.explode(hours).alias("_hour"), "_first", "_last")
-    )
-    covers = (
-        (F.col("ip") == F.col("_ip"))
-        & (floor_to("unix_time", HOUR) == F.col("_hour"))
-        & F.col("unix_time").between(F.col("_first"), F.col("_last"))
+        .select(*_DAY_KEY, F.explode(hours).alias("_hour"), "_first", "_last")
     )
-    return actions.join(tiles, covers, "left").select(*actions.columns, F.col("_ip").isNotNull().alias("blocked"))
+    same_hour = floor_to("unix_time", HOUR) == F.col("_hour")
+    within = F.col("unix_time").between(F.col("_first"), F.col("_last"))
+    matched = salted_join(dated, tiles, _DAY_KEY, hot_keys(active_days, _DAY_KEY, "count"), "left", same_hour, within)
+    return matched.select(*actions.columns, F.col("_hour").isNotNull().alias("blocked"))
 
 
 def blocked_totals(actions: DataFrame, periods: DataFrame) -> DataFrame:
     """For each ip that acted while blocked, how much of its traffic that was and when it began."""
     blocked = F.col("blocked")
     return (
-        mark_blocked(actions, periods)
+        mark_blocked(actions.select("ip", "unix_time", "type"), periods)
         .groupBy("ip")
         .agg(
             F.count("*").alias("actions"),

@@ -10,12 +10,13 @@ from collections.abc import Sequence
 from dataclasses import asdict
 from itertools import product
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicksieve.functions.address import is_held_out
 from clicksieve.functions.time import floor_to
-from clicksieve.operators.profile import FIVE_MINUTES, action_counts, measures
+from clicksieve.operators.alerts import TTLS_IN_USE
+from clicksieve.operators.profile import FIVE_MINUTES, action_counts, measures, summed
 from clicksieve.operators.rules import BURST, NULL_RATIO_RULE, RATIO, REPEAT, CombinedRule, ThreeRules
 from clicksieve.plans.ordered import with_earlier_sum
 from clicksieve.plans.skew import skew_join
@@ -81,6 +82,47 @@ def backtest(actions: DataFrame, settings: DataFrame, labels: DataFrame) -> Data
     return usable.select("setting_id").join(outcomes, "setting_id", "left").fillna(0)
 
 
+def ttl_effects(
+    actions: DataFrame,
+    labels: DataFrame,
+    ttls: Sequence[int] = TTLS_IN_USE,
+    rule: CombinedRule = CombinedRule(),
+    window_seconds: int = 300,
+) -> DataFrame:
+    """The traffic of bots, people and unlabelled ips that would meet a live alert, under each time to live.
+
+    Every flagged window raises an alert at its end. An alert covers later windows either whole or for
+    their first seconds, so counting those seconds apart saves joining the alerts back to the actions.
+    """
+    offset = F.col("unix_time") % window_seconds
+    heads = {f"head_{ttl}": F.count_if(offset < ttl % window_seconds) for ttl in ttls}
+    before = Window.partitionBy("ip").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    last_alert = F.max(F.when(rule.is_broken(), F.col("start") + window_seconds)).over(before)
+
+    def blocked(ttl: int) -> Column:
+        remaining = ttl - F.col("alert_age")
+        covered = F.when(remaining >= window_seconds, F.col("actions")).when(remaining > 0, F.col(f"head_{ttl}"))
+        return F.struct(F.lit(ttl).alias("ttl_seconds"), F.sum(covered.otherwise(0)).alias("blocked_actions"))
+
+    ips = (
+        actions.groupBy("ip", (F.col("unix_time") - offset).alias("start"), "category_id")
+        .agg(*action_counts(), *[count.alias(name) for name, count in heads.items()])
+        .groupBy("ip", "start")
+        .agg(*measures(), *summed(*heads))
+        .withColumn("alert_age", F.col("start") - last_alert)
+        .groupBy("ip")
+        .agg(*summed("actions"), F.array(*map(blocked, ttls)).alias("effects"))
+    )
+    sender = F.when(F.col("is_bot"), "bot").when(~F.col("is_bot"), "person").otherwise("unlabelled")
+    return (
+        ips.join(labels, "ip", "left")
+        .select(sender.alias("sender"), "actions", F.inline("effects"))
+        .groupBy("ttl_seconds", "sender")
+        .agg(*summed("actions", "blocked_actions"), F.count_if(F.col("blocked_actions") > 0).alias("blocked_ips"))
+        .withColumn("blocked_share", F.col("blocked_actions") / F.col("actions"))
+    )
+
+
 def single_tests(combined: CombinedRule = CombinedRule(), three: ThreeRules = ThreeRules()) -> dict[str, Column]:
     """Every single test that the detectors are made of, by name."""
     return {

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clicksieve.functions.ratio import is_click, is_view
@@ -43,7 +43,7 @@ def delay_losses(
     newest = cells.groupBy("batch").agg(F.max("newest").alias("newest"))
     clock = with_earlier_max(newest, "batch", DAY, clock="newest").drop("newest")
 
-    def lost(column: str, delay: int):
+    def lost(column: str, delay: int) -> Column:
         return F.zeroifnull(F.sum(F.when(F.col("clock") - F.col("end") >= delay, F.col(column))))
 
     per_delay = [
@@ -58,6 +58,31 @@ def delay_losses(
     return cells.join(clock, "batch").agg(F.array(*per_delay).alias("delays")).select(F.inline("delays"))
 
 
+def _lead_seconds() -> Column:
+    return F.col("unix_time") - F.unix_seconds("arrived_at")
+
+
+def fast_clocks(actions: DataFrame, max_lead_seconds: int = 1) -> DataFrame:
+    """The ips that stamp actions more than ``max_lead_seconds`` after the second in which they arrive.
+
+    A watermark follows the newest stamp of any ip, so one such clock closes everybody's windows early.
+    """
+    return (
+        actions.groupBy("ip")
+        .agg(
+            F.count("*").alias("actions"),
+            F.count_if(_lead_seconds() > max_lead_seconds).alias("actions_ahead"),
+            F.max(_lead_seconds()).alias("lead_seconds"),
+        )
+        .where(F.col("actions_ahead") > 0)
+    )
+
+
+def not_ahead(actions: DataFrame, max_lead_seconds: int | None) -> DataFrame:
+    """The actions that are stamped at most ``max_lead_seconds`` after their arrival; with ``None``, all."""
+    return actions if max_lead_seconds is None else actions.where(_lead_seconds() <= max_lead_seconds)
+
+
 def timely_and_final_verdicts(
     actions: DataFrame,
     grace_seconds: int = 600,

@@ -7,17 +7,19 @@ from pyspark.sql import functions as F
 
 from clicksieve.functions.address import subnet_of
 from clicksieve.functions.ratio import is_click
-from clicksieve.functions.time import DAY, HOUR, floor_to, utc_day
+from clicksieve.functions.time import HOUR, floor_to, utc_day
 from clicksieve.operators.profile import summed
 from clicksieve.operators.rules import CombinedRule
-from clicksieve.plans.ordered import with_previous
+from clicksieve.plans.ordered import in_blocks
 
 # How many windows' worth of one ip's seconds a task sorts at a time.
 _WINDOWS_PER_BLOCK = 256
 
 
-def _per_second(actions: DataFrame) -> DataFrame:
-    return actions.groupBy("ip", "unix_time").agg(F.count("*").alias("actions"))
+def _seconds_in_blocks(actions: DataFrame, look_back_seconds: int) -> DataFrame:
+    """Each ip's ``actions`` per second, in blocks of time, so that many tasks share an ip that never rests."""
+    seconds = actions.groupBy("ip", "unix_time").agg(F.count("*").alias("actions"))
+    return in_blocks(seconds, "unix_time", look_back_seconds * _WINDOWS_PER_BLOCK, look_back_seconds)
 
 
 def rolling_peaks(
@@ -25,13 +27,9 @@ def rolling_peaks(
 ) -> DataFrame:
     """Each ip's busiest stretch of ``window_seconds``, wherever it starts, if that is over the limit.
 
-    ``peak_at`` is the stretch's last second, and ``evades`` tells that no fixed window is over the
-    limit. Time is cut into blocks, each led in by the end of the block before, so that even an ip
-    that never rests is counted by many tasks.
+    ``peak_at`` is the stretch's last second, and ``evades`` tells that no fixed window is over the limit.
     """
-    block_seconds = window_seconds * _WINDOWS_PER_BLOCK
     second = F.col("unix_time")
-    blocks = F.array_distinct(F.array(*[floor_to(second + lead, block_seconds) for lead in (0, window_seconds - 1)]))
     in_block = Window.partitionBy("ip", "block").orderBy("unix_time")
 
     def total_until(offset: int):
@@ -39,8 +37,7 @@ def rolling_peaks(
 
     fixed = F.sum("actions").over(Window.partitionBy("ip", "block", floor_to(second, window_seconds)))
     return (
-        _per_second(actions)
-        .withColumn("block", F.explode(blocks))
+        _seconds_in_blocks(actions, window_seconds)
         .withColumn("rolling", total_until(0) - total_until(-window_seconds))
         .where(second >= F.col("block"))
         .withColumn("fixed", fixed)
@@ -86,7 +83,9 @@ def steady_beats(
     within_second = F.struct(F.lit(0).alias("gap"), (F.col("actions") - 1).alias("times"))
     beat = F.max(F.struct("times", -F.col("gap"), "gap"))
     return (
-        with_previous(_per_second(actions), ["ip"], "unix_time", DAY)
+        _seconds_in_blocks(actions, max_gap_seconds)
+        .withColumn("previous", F.lag("unix_time").over(Window.partitionBy("ip", "block").orderBy("unix_time")))
+        .where(F.col("unix_time") >= F.col("block"))
         .select("ip", F.inline(F.array(since_previous, within_second)))
         .where((F.col("gap") <= max_gap_seconds) & (F.col("times") > 0))
         .groupBy("ip", "gap")

@@ -10,15 +10,21 @@ from clicksieve.functions.time import HOUR, slot_start, utc_day, utc_text
 from clicksieve.operators.detectors import detect
 from clicksieve.operators.profile import WINDOW_KEY, Windowing, summed
 from clicksieve.operators.rules import CombinedRule
-from clicksieve.plans.skew import skew_join
+from clicksieve.plans.skew import hot_keys, salted_join
 from clicksieve.plans.workspace import materialize
 
 
+def _join_flagged(actions: DataFrame, flagged: DataFrame, window_seconds: int, how: str) -> DataFrame:
+    """Join actions to their flagged windows. Only those can be hot, as any other keeps to the limit on actions."""
+    windowed = actions.withColumn("window_start", slot_start("ts", window_seconds))
+    return salted_join(windowed, flagged, WINDOW_KEY, hot_keys(flagged, WINDOW_KEY, "actions"), how)
+
+
 def mark_suspect(actions: DataFrame, rule: CombinedRule = CombinedRule(), window_seconds: int = 300) -> DataFrame:
     """Add to each action its ``window_start`` and the window's ``verdict``: ``clean`` or ``suspect``."""
-    flagged = detect(actions, rule, Windowing(window_seconds)).select(*WINDOW_KEY, F.lit("suspect").alias("verdict"))
-    windowed = actions.withColumn("window_start", slot_start("ts", window_seconds))
-    return skew_join(windowed, flagged, WINDOW_KEY, "left").fillna({"verdict": "clean"})
+    flagged = materialize(detect(actions, rule, Windowing(window_seconds)).select(*WINDOW_KEY, "actions"))
+    verdict = F.when(F.col("actions").isNull(), "clean").otherwise("suspect")
+    return _join_flagged(actions, flagged, window_seconds, "left").withColumn("verdict", verdict).drop("actions")
 
 
 def category_split(marked: DataFrame) -> DataFrame:
@@ -49,9 +55,8 @@ def episodes(actions: DataFrame, rule: CombinedRule = CombinedRule(), window_sec
         F.sum("actions").alias("actions"),
         F.max("actions").alias("peak_actions"),
     )
-    visits = actions.select("ip", slot_start("ts", window_seconds).alias("window_start"), "category_id")
     categories = (
-        skew_join(visits, windows.select(*WINDOW_KEY, "run"), WINDOW_KEY)
+        _join_flagged(actions.select("ip", "ts", "category_id"), windows, window_seconds, "inner")
         .groupBy("ip", "run")
         .agg(F.count_distinct("category_id").alias("categories"))
     )

@@ -14,6 +14,16 @@ from pyspark.sql import functions as F
 from clicksieve.functions.time import floor_to
 
 
+def in_blocks(rows: DataFrame, position: str, block_size: int, lead_in: int) -> DataFrame:
+    """File each row under its ``block``, and also under the next one if it lies within ``lead_in`` of it.
+
+    A calculation that looks back no further than that can then run block by block. Afterwards, keep
+    only the rows whose position is not below their block.
+    """
+    blocks = F.array(floor_to(position, block_size), floor_to(F.col(position) + lead_in, block_size))
+    return rows.withColumn("block", F.explode(F.array_distinct(blocks)))
+
+
 def with_previous(rows: DataFrame, keys: Sequence[str], position: str, block_size: int) -> DataFrame:
     """Add ``previous``, the next lower position of the same key. Positions are distinct per key."""
     in_block = Window.partitionBy(*keys, "_block").orderBy(position)

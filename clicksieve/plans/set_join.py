@@ -18,7 +18,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clicksieve.plans.skew import skew_join
+from clicksieve.plans.skew import shuffle_partitions, skew_join
 from clicksieve.plans.workspace import materialize, materialize_and_count
 
 _MAX_DEPTH = 3
@@ -160,7 +160,7 @@ def _tiled_join(rows: DataFrame, partners: DataFrame, key: str, crowd: str, bala
     number of partitions is fixed.
     """
     tiles = F.ceil(F.col(crowd) / balance.tile)
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(rows.sparkSession)
     repeated = rows.withColumn("tile", F.explode(F.sequence(F.lit(0), tiles - 1)))
     divided = partners.withColumn("tile", F.pmod(F.xxhash64(*partners.columns), tiles)).drop(crowd)
     on = [key, "tile"]

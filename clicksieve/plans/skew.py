@@ -1,12 +1,27 @@
-"""Joins on keys of which one may hold a large share of the rows."""
+"""Joins on keys of which one may hold a large share of the rows.
+
+``skew_join`` is for rows that were aggregated or made distinct, and leaves the splitting to adaptive
+execution. That goes by compressed bytes and so overlooks millions of copies of one row, which is why
+raw actions are joined with ``salted_join``.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# A key with more rows than this is hot, and is split into portions of about this size.
+ROWS_PER_SALT = 100_000
+
+# Listing this many hot keys takes under 2 MB, and leaves no other key over 0.001% of the rows.
+_MAX_HOT_KEYS = 100_000
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
 
 def fence(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The same rows, with the origin of some columns hidden from the optimizer.
@@ -26,3 +41,44 @@ def skew_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str
     breaks the first condition, and a later aggregation breaks the second. The fences restore both.
     """
     return fence(rows.join(fence(lookup, keys), list(keys), how), keys)
+
+
+def hot_keys(counts: DataFrame, keys: Sequence[str], size: str) -> DataFrame:
+    """The keys that ``salted_join`` should split, from counts of their rows in the column ``size``.
+
+    The list decides only which task gets a row, never the result of the join.
+    """
+    spark = counts.sparkSession
+    salts = F.least(F.ceil(F.col("rows") / ROWS_PER_SALT), F.lit(4 * shuffle_partitions(spark)))
+    hottest = (
+        counts.where(F.col(size) > ROWS_PER_SALT)
+        .groupBy(F.xxhash64(*keys).alias("_hot"))
+        .agg(F.sum(size).alias("rows"))
+        .orderBy(F.desc("rows"))
+        .limit(_MAX_HOT_KEYS)
+        .select("_hot", salts.alias("_salts"))
+    )
+    # Both sides of the join must see the very same list, so it is computed here, once.
+    return spark.createDataFrame(hottest.toArrow())
+
+
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], hot: DataFrame, how: str = "inner", *also: Column
+) -> DataFrame:
+    """Join on ``keys`` and any further conditions, with the rows of each of the ``hot_keys`` spread over many tasks.
+
+    The lookup's rows for a hot key are repeated for each of its salts. A row's salt comes from its
+    content and its input partition, not from chance, so a task that is run again sends it the same way.
+    """
+
+    def with_salt(side: DataFrame, salt: Column) -> DataFrame:
+        marked = side.join(F.broadcast(hot), F.xxhash64(*keys) == F.col("_hot"), "left")
+        return marked.select(*side.columns, salt.alias("_salt"))
+
+    salts = F.col("_salts")
+    one_salt = F.zeroifnull(F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), salts))
+    every_salt = F.explode(F.sequence(F.lit(0), F.zeroifnull(salts - 1)))
+    twins = {name: f"_lookup_{name}" for name in (*keys, "_salt")}
+    on = [*(F.col(name) == F.col(twin) for name, twin in twins.items()), *also]
+    joined = with_salt(rows, one_salt).join(with_salt(lookup, every_salt).withColumnsRenamed(twins), on, how)
+    return joined.drop("_salt", *twins.values())

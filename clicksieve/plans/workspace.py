@@ -6,6 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +14,8 @@ from pyspark.sql import functions as F
 from clicksieve.files import Folder
 from clicksieve.sinks.parquet import write_parquet
 
+_made_in_scope: ContextVar[list[Folder] | None] = ContextVar("made_in_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may go without one."""
@@ -27,13 +30,29 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> Folder:
-    """A new folder inside the shared one. It lasts until the application ends."""
+    """A new folder inside the shared one. It lasts until the application, or a ``scratch_scope``, ends."""
     folder = Folder(spark, f"{shared_folder(spark)}/clicksieve-{purpose}-{uuid.uuid4().hex}")
     folder.make()
-    folder.remove_at_exit()
+    if (made := _made_in_scope.get()) is None:
+        folder.remove_at_exit()
+    else:
+        made.append(folder)
     return folder
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders that a block made as soon as it ends, for applications that run for long."""
+    made: list[Folder] = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for folder in made:
+            folder.remove()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once into a scratch table and continue from there.
 

@@ -16,7 +16,7 @@ from clicksieve.queries.common import (
     profile,
     streamed_actions,
 )
-from clicksieve.sinks.table import SnapshotTable
+from clicksieve.sinks.table import AppendTable, SnapshotTable
 from clicksieve.streaming import closed_windows, live_tables
 from clicksieve.streaming.runner import Job
 
@@ -68,7 +68,7 @@ SELECT ip, {instant("w")} AS window_start, alert_number FROM raised
 
 def alert_cooldown_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ip's numbered alerts when none is raised within ten minutes of the one before."""
-    return spark.read.parquet(_drain(spark, data_dir, closed_windows.start_cooldown_detector))
+    return AppendTable(spark, _drain(spark, data_dir, closed_windows.start_cooldown_detector)).read()
 
 
 SESSION_FRAUD_STREAM_SQL = f"""

@@ -31,6 +31,18 @@ def watermark_delay_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     return lateness.delay_losses(stored_actions(spark, data_dir))
 
 
+FAST_CLOCK_IPS_SQL = f"""
+WITH {ACTIONS}, compared AS (SELECT ip, unix_time - floor(epoch(arrived_at))::BIGINT AS ahead FROM actions)
+SELECT ip, count(*) AS actions, count(*) FILTER (ahead > 1) AS actions_ahead, max(ahead) AS lead_seconds
+FROM compared GROUP BY ip HAVING lead_seconds > 1
+"""
+
+
+def fast_clock_ips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ips whose clocks run ahead by more than the lateness limit, and so make other ips' actions late."""
+    return lateness.fast_clocks(stored_actions(spark, data_dir))
+
+
 MICRO_BATCH_BLIND_SPOTS_SQL = f"""
 WITH {PROFILE}, {_BATCHED}, {profile("batched", "ip, w, batch", "piece")}
 SELECT ip, {instant("w")} AS window_start, CASE WHEN profile.flagged THEN 'missed' ELSE 'spurious' END AS outcome,
@@ -81,6 +93,24 @@ def settings_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.backtest(stored_actions(spark, data_dir), settings, labels)
 
 
+TTL_BACKTEST_SQL = f"""
+WITH {PROFILE}, replayed AS (
+    SELECT a.ip, unix_time - raised AS alert_age, unnest([60, 600, 432000]) AS ttl_seconds
+    FROM actions a ASOF LEFT JOIN (SELECT ip, w + 300 AS raised FROM profile WHERE flagged) alerts
+        ON a.ip = alerts.ip AND unix_time >= raised
+)
+SELECT ttl_seconds, CASE WHEN is_bot THEN 'bot' WHEN NOT is_bot THEN 'person' ELSE 'unlabelled' END AS sender,
+    count(*) AS actions, count(*) FILTER (alert_age < ttl_seconds) AS blocked_actions,
+    count(DISTINCT ip) FILTER (alert_age < ttl_seconds) AS blocked_ips, blocked_actions / count(*) AS blocked_share
+FROM replayed LEFT JOIN ip_labels USING (ip) GROUP BY ttl_seconds, sender
+"""
+
+
+def ttl_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of the bots' and of the people's traffic the main detector would block under each time to live."""
+    return evaluation.ttl_effects(stored_actions(spark, data_dir), read_table(spark, data_dir, "ip_labels"))
+
+
 RULE_PRECISION_RECALL_SQL = f"""
 WITH {_JUDGED}, rules AS (
     SELECT unnest(['volume_30', 'volume_35', 'spread', 'repeat', 'high_ratio', 'low_ratio']) AS rule_name

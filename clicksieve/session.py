@@ -13,12 +13,20 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Spark would otherwise start one task per spooled file just to look at it.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
+    # Micro-batches build their plans anew each time, and noting where each column came from slows that down.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# One machine gets small files and short tasks: split the former finely, and give the latter small memory pages.
+_LOCAL_DEFAULTS = {"spark.sql.files.openCostInBytes": "256k", "spark.buffer.pageSize": "4m"}
+
 
 def build_session(
     name: str = "clicksieve", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or join a session. No result depends on these defaults; any session will do."""
-    builder = SparkSession.builder.appName(name).config(map={**SESSION_DEFAULTS, **(settings or {})})
+    local = _LOCAL_DEFAULTS if master and master.startswith("local") else {}
+    builder = SparkSession.builder.appName(name).config(map={**SESSION_DEFAULTS, **local, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()

@@ -89,7 +89,10 @@ class AlertLog(AlertSink):
 
 @dataclass
 class ConnectorSink(AlertSink):
-    """Appends alerts through any Spark data source, from at most ``max_writers`` tasks at a time."""
+    """Appends alerts through any Spark data source, from at most ``max_writers`` tasks at a time.
+
+    ``columns`` are SQL expressions, so ``"datets AS date"`` fits the alerts to an existing table.
+    """
 
     source: str
     options: Mapping[str, str] = field(default_factory=dict)
@@ -100,7 +103,7 @@ class ConnectorSink(AlertSink):
         self._save(alerts, self.options)
 
     def _save(self, alerts: DataFrame, options: Mapping[str, str]) -> None:
-        rows = alerts.select(*self.columns)
+        rows = alerts.selectExpr(*self.columns)
         if self.max_writers:
             rows = rows.repartition(self.max_writers)
         rows.write.save(format=self.source, mode="append", **options)

@@ -27,6 +27,8 @@ from clicksieve.functions.time import DAY, floor_to, utc_day
 from clicksieve.plans.skew import skew_join
 from clicksieve.plans.workspace import cached
 
+Schema = StructType | str
+
 _DESCRIPTION = "_table.json"
 
 # For how many further writes a replaced snapshot stays, so that readers at work on it can finish.
@@ -62,7 +64,7 @@ def write_name(write: str | None) -> str:
 class _Table:
     """Opens the table at a path. A missing one is created empty if a schema is given."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str | None = None, layout: Layout = Layout()):
+    def __init__(self, spark: SparkSession, path: str, schema: Schema | None = None, layout: Layout = Layout()):
         self.spark = spark
         self._folder = Folder(spark, path)
         kind = type(self).__name__
@@ -97,17 +99,23 @@ class _Table:
     def _load(self, places: Iterable[str]) -> DataFrame:
         """The rows below some folders, each with the name of its ``write``."""
         schema = StructType(list(self.schema)).add("write", "string")
-        reader = self.spark.read.schema(schema).option("basePath", self._folder.uri)
         paths = [self._folder / place for place in places]
-        return reader.parquet(*paths).select(*schema.names) if paths else self.spark.createDataFrame([], schema).limit(0)
+        if not paths:
+            # The limit tells the planner that there are no rows, so it drops the joins with them.
+            return self.spark.createDataFrame([], schema).limit(0)
+        return self.spark.read.schema(schema).option("basePath", self._folder.uri).parquet(*paths).select(*schema.names)
 
     @contextmanager
     def _drafted(self, rows: DataFrame) -> Iterator[dict[str, str]]:
         """Write rows to a draft, and tell the folder in which each of their partitions waits."""
         draft, label = draft_name(), self.layout.label
         typed = [F.col(field.name).cast(field.dataType) for field in self.schema]
+        labelled = rows.select(*typed, self.layout.partition().alias(label))
+        if self.layout.span_seconds < DAY:
+            # Late rows fall into many short spans, and every task would leave a tiny file in each.
+            labelled = labelled.hint("rebalance", label)
         try:
-            rows.select(*typed, self.layout.partition().alias(label)).write.parquet(self._folder / draft, partitionBy=label)
+            labelled.write.parquet(self._folder / draft, partitionBy=label)
             yield {name.partition("=")[2]: f"{draft}/{name}" for name in self._folder.names(draft) if "=" in name}
         finally:
             self._folder.remove(draft)
@@ -116,9 +124,13 @@ class _Table:
 class AppendTable(_Table):
     """A table to which every write adds rows. Any Parquet reader can read its folder."""
 
-    def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
-        """The rows of all stored partitions, or of some."""
-        return self._load(map(self._place, self.partitions() if partitions is None else partitions)).drop("write")
+    def read(self, partitions: Iterable[str] | None = None, without: str | None = None) -> DataFrame:
+        """The rows of all stored partitions, or of some.
+
+        A write that depends on the stored rows reads ``without`` its own name, so as not to see its first try.
+        """
+        rows = self._load(map(self._place, self.partitions() if partitions is None else partitions))
+        return (rows if without is None else rows.where(F.col("write") != without)).drop("write")
 
     def append(self, rows: DataFrame, write: str | None = None) -> DataFrame:
         """Add rows, and return them as stored, so that later steps need not compute them again."""
@@ -135,7 +147,7 @@ class AppendTable(_Table):
         fresh = self._load(places.values()).drop("write")
         if known.isdisjoint(places):
             return fresh, None
-        nearby = self._load(map(self._place, known.intersection(places))).where(F.col("write") != write).drop("write")
+        nearby = self.read(known.intersection(places), without=write)
         return fresh, skew_join(nearby, fresh.select(*group).distinct(), group, "left_semi")
 
     def _append(self, rows: DataFrame, write: str) -> dict[str, str]:
@@ -151,7 +163,7 @@ class AppendTable(_Table):
 class SnapshotTable(_Table):
     """A table whose writes replace whole partitions. Its folders are numbered, and only the newest counts."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str | None = None, layout: Layout = Layout()):
+    def __init__(self, spark: SparkSession, path: str, schema: Schema | None = None, layout: Layout = Layout()):
         super().__init__(spark, path, schema, layout)
         self._made: set[str] = set()
         self._obsolete: deque[list[str]] = deque()
@@ -166,7 +178,7 @@ class SnapshotTable(_Table):
         write = write_name(write)
         self._obsolete.append([])
         with self._drafted(rows) as drafts:
-            for partition in sorted({*drafts, *partitions}):
+            for partition in dict.fromkeys([*drafts, *partitions]):
                 self._switch(partition, drafts.get(partition), write)
         self.tidy_up(GRACE_WRITES)
 

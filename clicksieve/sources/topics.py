@@ -8,6 +8,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
+from urllib.parse import parse_qsl
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -102,10 +103,11 @@ class FolderTopic:
 
 
 def open_topic(address: str) -> Topic:
-    """The topic at ``kafka://host:port[,host:port]/name``, or at a folder's path."""
+    """The topic at ``kafka://host:port[,host:port]/name[?option=value&...]``, or at a folder's path."""
     if not address.startswith("kafka://"):
         return FolderTopic(address)
-    servers, _, name = address.removeprefix("kafka://").partition("/")
+    location, _, options = address.removeprefix("kafka://").partition("?")
+    servers, _, name = location.partition("/")
     if not (servers and name):
-        raise ValueError(f"a Kafka address reads kafka://host:port/topic, not {address!r}")
-    return KafkaTopic(servers, name)
+        raise ValueError(f"a Kafka address reads kafka://host:port/topic, not kafka://{location}")
+    return KafkaTopic(servers, name, options=dict(parse_qsl(options)))

@@ -6,20 +6,21 @@ then dropped, and so are actions that still come for it.
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from clicksieve.models.bots import BotModel, score_windows
 from clicksieve.operators.alerts import STREAM_TTL, as_writes
+from clicksieve.operators.cooldown import NUMBERED_ALERT_SCHEMA, last_alerts, space_out
 from clicksieve.operators.detectors import detect
+from clicksieve.operators.lateness import not_ahead
 from clicksieve.operators.parsing import parse_actions
-from clicksieve.operators.profile import FIVE_MINUTES, Windowing, window_profile
+from clicksieve.operators.profile import FIVE_MINUTES, WINDOW_KEY, Windowing, window_profile
 from clicksieve.operators.rules import CombinedRule, ThreeRules
 from clicksieve.operators.sessions import flagged_sessions
 from clicksieve.operators.sketches import estimated_spread
 from clicksieve.sinks.alerts import AlertSink, AlertStore
+from clicksieve.sinks.table import AppendTable, Layout, SnapshotTable
 from clicksieve.streaming.ingest import start_quarantine
 from clicksieve.streaming.runner import WATERMARK_SECONDS, Job, each_result, to_files, with_watermark, working_layout
 
@@ -33,6 +34,7 @@ def start_fraud_job(
     rule: CombinedRule = CombinedRule(),
     windowing: Windowing = FIVE_MINUTES,
     delay_seconds: int = WATERMARK_SECONDS,
+    max_lead_seconds: int | None = None,
     quarantine: str | None = None,
     every_seconds: int | None = None,
     name: str = "fraud-alerts",
@@ -41,11 +43,13 @@ def start_fraud_job(
 
     ``table`` is the path of an ``AlertStore``, or any sink. An alert's ``datets`` is its window's
     start, and it comes with the window's profile. Unusable messages go to the table ``quarantine``,
-    by default ``<checkpoint>/quarantine``.
+    by default ``<checkpoint>/quarantine``. Set ``max_lead_seconds`` to ignore actions that are stamped
+    further in the future, since a single one would close all windows up to its time.
     """
     layout = working_layout("datets", every_seconds)
     sink = table if isinstance(table, AlertSink) else AlertStore(messages.sparkSession, table, layout)
-    flagged = detect(with_watermark(parse_actions(messages), delay_seconds), rule, windowing)
+    actions = not_ahead(parse_actions(messages), max_lead_seconds)
+    flagged = detect(with_watermark(actions, delay_seconds), rule, windowing)
 
     def store(alerts: DataFrame, write: str) -> None:
         sink.add(as_writes(alerts.withColumnRenamed("window_start", "datets"), ttl_seconds), write)
@@ -144,40 +148,18 @@ def start_cooldown_detector(
     delay_seconds: int = WATERMARK_SECONDS,
     every_seconds: int | None = None,
 ) -> Job:
-    """Append a numbered alert for a flagged window only if the ip's last alert is old enough.
+    """Append a numbered alert to an ``AppendTable`` for each flagged window, if the ip's last alert is old enough.
 
-    Spark allows no custom state after an aggregation, so one query writes the flagged windows and a
-    second follows it. Windows close in time order, so each ip's windows reach the second in order.
+    Spark allows no custom state after an aggregation, so the last alerts are a table beside the
+    checkpoint. Windows close in time order, and a batch that comes again raises nothing new.
     """
-    flagged = detect(with_watermark(actions, delay_seconds), rule, windowing)
-    starts = flagged.select("ip", F.unix_seconds("window_start").alias("start"))
-    handover = f"{checkpoint}/flagged"
-    first = to_files(starts, handover, f"{checkpoint}/windows", "cooldown-windows", every_seconds)
-    if every_seconds is None:
-        first.wait()
-    alerts = _space_out(actions.sparkSession.readStream.schema(starts.schema).parquet(handover), cooldown_seconds)
-    return first + to_files(alerts, output, f"{checkpoint}/alerts", "cooldown-alerts", every_seconds)
-
-
-def _space_out(starts: DataFrame, cooldown_seconds: int) -> DataFrame:
-    """Each alert depends on the one before, so an ip's windows are walked with two numbers of state."""
-
-    def walk(key, frames, state):
-        quiet_until, number = state.get if state.exists else (None, 0)
-        alerts = []
-        for start in sorted(start for frame in frames for start in frame["start"].tolist()):
-            if quiet_until is None or start >= quiet_until:
-                quiet_until, number = start + cooldown_seconds, number + 1
-                alerts.append((*key, start, number))
-        state.update((quiet_until, number))
-        if alerts:
-            yield pd.DataFrame(alerts, columns=["ip", "start", "alert_number"])
-
-    alerts = starts.groupBy("ip").applyInPandasWithState(
-        walk,
-        outputStructType="ip string, start bigint, alert_number bigint",
-        stateStructType="quiet_until bigint, alerts bigint",
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
-    return alerts.select("ip", F.timestamp_seconds("start").alias("window_start"), "alert_number")
+    spark = actions.sparkSession
+    alerts = AppendTable(spark, output, NUMBERED_ALERT_SCHEMA, Layout("window_start"))
+    latest = SnapshotTable(spark, f"{checkpoint}/last-alerts", NUMBERED_ALERT_SCHEMA)
+
+    def raise_alerts(windows: DataFrame, write: str) -> None:
+        raised = alerts.append(space_out(windows, latest.read(), cooldown_seconds), write)
+        latest.upsert(last_alerts(raised), ["ip"])
+
+    flagged = detect(with_watermark(actions, delay_seconds), rule, windowing).select(*WINDOW_KEY)
+    return each_result(flagged, "append", raise_alerts, f"{checkpoint}/stream", "cooldown-alerts", every_seconds)

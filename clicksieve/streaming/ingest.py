@@ -92,7 +92,7 @@ def start_ingest(
     numbered = F.col("msg_offset").isNotNull()
 
     def land(actions: DataFrame, write: str) -> None:
-        known = landed.read(landed.partitions_of(actions)).select(*MESSAGE_KEY)
+        known = landed.read(landed.partitions_of(actions), without=write).select(*MESSAGE_KEY)
         new = actions.where(numbered).distinct().join(known, MESSAGE_KEY, "left_anti")
         landed.append(new.unionByName(actions.where(~numbered)), write)
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicksieve.functions.time import HOUR
-from clicksieve.operators.attribution import backed_stretches, clicks_of, unbacked
+from clicksieve.operators.attribution import bucket_tallies, clicks_of, in_buckets, unbacked
 from clicksieve.operators.early_warning import first_breaches, second_tallies
 from clicksieve.operators.profile import (
     COUNTS,
@@ -126,14 +126,16 @@ def start_unviewed_clicks(
     once, and taken out again if its view arrives later.
     """
     spark, layout = actions.sparkSession, working_layout("bucket", every_seconds)
-    backed = AppendTable(spark, f"{checkpoint}/stretches", backed_stretches(actions, reach_seconds).schema, layout)
+    seen = AppendTable(spark, f"{checkpoint}/tallies", bucket_tallies(actions, reach_seconds).schema, layout)
     unviewed = SnapshotTable(spark, table, clicks_of(actions, reach_seconds).schema, layout)
 
     def match(batch: DataFrame, write: str) -> None:
-        fresh = backed.append(backed_stretches(batch, reach_seconds), write)
-        clicks = clicks_of(batch, reach_seconds)
-        reported = unbacked(clicks, backed.read(backed.partitions_of(clicks)))
-        touched = clicks.select("bucket").union(fresh.select("bucket"))
-        unviewed.rewrite(touched, lambda stored: unbacked(stored, fresh).unionByName(reported), write)
+        fresh = seen.append(bucket_tallies(batch, reach_seconds), write).select("bucket").distinct()
+        nearby = seen.read(seen.partitions_of(in_buckets(fresh, -reach_seconds, 0, reach_seconds)))
+
+        def still_unviewed(stored: DataFrame) -> DataFrame:
+            return unbacked(stored.unionByName(clicks_of(batch, reach_seconds)), nearby, reach_seconds)
+
+        unviewed.rewrite(in_buckets(fresh, 0, reach_seconds), still_unviewed, write)
 
     return each_batch(actions, match, f"{checkpoint}/stream", "unviewed-clicks", every_seconds)

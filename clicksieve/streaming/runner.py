@@ -6,16 +6,19 @@ Every job takes ``every_seconds``. With a number it runs on that clock until it
 
 from __future__ import annotations
 
+import threading
 import time
+import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from clicksieve.files import Folder
 from clicksieve.functions.time import DAY
-from clicksieve.plans.workspace import cached
+from clicksieve.plans.workspace import cached, scratch_scope
 from clicksieve.sinks.table import Layout
 
 # Takes a micro-batch and a name for writing it, which is the same if the batch comes again after a crash.
@@ -24,14 +27,17 @@ BatchHandler = Callable[[DataFrame, str], object]
 # How far event time may lag behind the newest action before a window closes.
 WATERMARK_SECONDS = 1
 
-# State lives on disk rather than on the heap, and a busy ip's sessions are merged before the shuffle.
-_STATE_DEFAULTS = {
+_QUERY_DEFAULTS = {
+    # State lives on disk rather than on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # A busy ip's sessions are merged before the shuffle.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+    # A batch stays cached for seconds, and compressing it costs as much as parsing it.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
 }
 
 # A mounted file system renames atomically and Hadoop checksums it already. Spark's default way of
@@ -45,6 +51,7 @@ _MOUNTED_CHECKPOINT_DEFAULTS = {
 
 _LIVE_PARTITION_SECONDS = 600
 _POLL_SECONDS = 1
+_ONE_START_AT_A_TIME = threading.Lock()
 
 
 class Job:
@@ -106,7 +113,7 @@ def to_files(rows: DataFrame, path: str, checkpoint: str, name: str, every_secon
 
 def each_batch(rows: DataFrame, handle: BatchHandler, checkpoint: str, name: str, every_seconds: int | None) -> Job:
     """Hand each micro-batch of a stream without state to a function."""
-    writer = rows.writeStream.foreachBatch(lambda batch, number: handle(batch, _batch_name(batch, number)))
+    writer = rows.writeStream.foreachBatch(partial(_hand_over, handle))
     return _start(rows.sparkSession, writer, checkpoint, name, every_seconds)
 
 
@@ -116,43 +123,53 @@ def each_result(
     """Like ``each_batch``, for the non-empty output of a stateful stream in ``append`` or ``update`` mode.
 
     Each batch is computed in full and once, whatever the function does, because that is what saves its state.
+    Adaptive execution, which Spark turns off for such a stream, is on again for what the function runs.
     """
 
     def compute_and_handle(batch: DataFrame, number: int) -> None:
         with cached(batch):
             if batch.count():
-                handle(batch, _batch_name(batch, number))
+                with _settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+                    _hand_over(handle, batch, number)
 
     writer = rows.writeStream.outputMode(mode).foreachBatch(compute_and_handle)
     return _start(rows.sparkSession, writer, checkpoint, name, every_seconds)
 
 
-def _batch_name(batch: DataFrame, number: int) -> str:
-    """A query keeps its id across restarts, and gets a new one, like its batch numbers, with a new checkpoint."""
+def _hand_over(handle: BatchHandler, batch: DataFrame, number: int) -> None:
+    # A query keeps its id across restarts, and gets a new one, like its batch numbers, with a new checkpoint.
     query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-    return f"{query_id}-{number:09d}"
+    with scratch_scope():
+        handle(batch, f"{query_id}-{number:09d}")
 
 
 def _start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, name: str, every_seconds: int | None) -> Job:
+    """Start a query with the defaults that the session has no opinion on. A name that is taken gets a suffix."""
     location = Folder(spark, checkpoint).uri
-    defaults = dict(_STATE_DEFAULTS)
+    defaults = dict(_QUERY_DEFAULTS)
     if location.startswith("file:"):
         defaults.update(_MOUNTED_CHECKPOINT_DEFAULTS)
     if spark.sparkContext.master.startswith("local"):
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     trigger = {"availableNow": True} if every_seconds is None else {"processingTime": f"{every_seconds} seconds"}
-    with _unless_set(spark, defaults):
-        return Job([writer.queryName(name).option("checkpointLocation", location).trigger(**trigger).start()])
+    with _ONE_START_AT_A_TIME:
+        if any(query.name == name for query in spark.streams.active):
+            name = f"{name}-{uuid.uuid4().hex[:8]}"
+        with _settings(spark, {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}):
+            return Job([writer.queryName(name).option("checkpointLocation", location).trigger(**trigger).start()])
 
 
 @contextmanager
-def _unless_set(spark: SparkSession, defaults: dict[str, str]) -> Iterator[None]:
-    """Apply the settings that the session has no opinion on. A query copies them when it starts."""
-    missing = [key for key in defaults if spark.conf.get(key, None) is None]
+def _settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Change a session's settings for a while."""
+    before = {key: spark.conf.get(key, None) for key in settings}
     try:
-        for key in missing:
-            spark.conf.set(key, defaults[key])
+        for key, value in settings.items():
+            spark.conf.set(key, value)
         yield
     finally:
-        for key in missing:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -60,6 +60,8 @@ def actions() -> list[tuple]:
         made += acts("203.0.113.5", "view", 1, T0 - 6_000 + 300 * beat)
     for _ in range(len(made) // 2):
         add(GATEWAY, random.choice(STARTS) + random.randrange(300), random.choice(CATEGORIES), random.choice(KINDS))
+    for ip, lead in zip(NEIGHBOURS, [1, 1.5, 2, 90]):
+        made += acts(ip, "view", 1, T0 + 9_001, arrived=T0 + 9_001 - lead)
     for at in (None, 0, -1, 5, 2**32, T0 * 1000, 2**63 - 1):
         made += acts(GATEWAY, "click", 7, at, arrived=T0)
     made += [(T0, "4100", None, "click", T0), (None, None, None, None, T0)] * 2

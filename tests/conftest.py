@@ -35,3 +35,15 @@ def awkward_dir(tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"), {name: [] for name in SCHEMAS})
+
+
+@pytest.fixture
+def as_if_large(spark, monkeypatch):
+    """Take the paths that large inputs take: a few rows make a key hot, and joins shuffle into many tasks."""
+    monkeypatch.setattr("clicksieve.plans.skew.ROWS_PER_SALT", 5)
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    yield
+    for key in settings:
+        spark.conf.unset(key)

@@ -15,7 +15,7 @@ from clicksieve.operators.detectors import detect
 from clicksieve.queries.common import stored_actions
 from clicksieve.queries.traffic import IP_HISTORY_TABLE_SQL
 from clicksieve.sinks.alerts import AlertStore
-from clicksieve.sinks.table import Layout, Table
+from clicksieve.sinks.table import AppendTable, Layout, SnapshotTable
 from clicksieve.sources.topics import FolderTopic
 from tests import awkward
 from tests.builders import T0, action_frame, acts, as_messages, frame, rows
@@ -35,7 +35,7 @@ def test_a_backfill_replaces_the_days_it_covers_and_no_others(spark, tmp_path):
     assert backfill("second", two_days) == [("new", T0), ("old", T0 + 2 * DAY)]
     one_day = backfill("third", [*three_days, (0, 99, T0, b"noise")], days=[date(2025, 3, 9)])
     assert one_day == [("new", T0), ("old", T0 + DAY), ("old", T0 + 2 * DAY)]
-    assert rows(Table(spark, f"{tmp_path}/alerts/quarantine").read(), "value", "problem") == [(b"noise", "malformed")]
+    assert rows(AppendTable(spark, f"{tmp_path}/alerts/quarantine").read(), "value", "problem") == [(b"noise", "malformed")]
 
 
 def test_merging_renews_known_keys_and_can_be_repeated(spark, tmp_path):
@@ -58,8 +58,8 @@ def test_a_corrected_table_equals_a_full_rebuild(spark, tmp_path, sample_dir):
     verdicts = lateness.timely_and_final_verdicts(actions)
     corrections = lateness.corrections(verdicts)
     assert set(rows(corrections, "correction")) == {("added",), ("retracted",)}
-    table = Table.ensure(spark, str(tmp_path), "ip string, window_start timestamp", Layout("window_start"))
-    table.append(verdicts.where("flagged_in_time"))
+    table = SnapshotTable(spark, str(tmp_path), "ip string, window_start timestamp", Layout("window_start"))
+    table.replace(verdicts.where("flagged_in_time"))
     for _ in range(2):
         alert_tables.apply_corrections(table, corrections)
         assert rows(table.read()) == rows(detect(actions), "ip", "window_start")
@@ -81,8 +81,8 @@ def test_compaction_keeps_what_is_live_even_if_interrupted(spark, tmp_path, monk
             *[("newest", T0 + 2 * DAY, None, T0 + 2 * DAY, 60)] * 2,
         ],
     )
-    log = Table.ensure(spark, str(tmp_path), writes.schema, Layout("datets"))
-    log.append(writes)
+    log = SnapshotTable(spark, str(tmp_path), writes.schema, Layout("datets"))
+    log.replace(writes)
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
         patch.setattr("clicksieve.files.Folder.move", interrupt)
         alert_tables.compact(log)
@@ -104,15 +104,15 @@ def test_every_action_is_stored_as_either_clean_or_suspect(spark, tmp_path):
 
 
 def test_the_history_does_not_depend_on_cuts_repeats_or_interruptions(spark, tmp_path, awkward_dir, monkeypatch):
-    loads = {f"load {number}": action_frame(spark, awkward.actions()[number::3]) for number in range(3)}
-    IpHistory(spark, str(tmp_path)).load(loads["load 0"], "load 0")
+    loads = {f"load-{number}": action_frame(spark, awkward.actions()[number::3]) for number in range(3)}
+    IpHistory(spark, str(tmp_path)).load(loads["load-0"], "load-0")
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(Table, "replace", interrupt)
-        IpHistory(spark, str(tmp_path)).load(loads["load 1"], "load 1")
+        patch.setattr(SnapshotTable, "replace", interrupt)
+        IpHistory(spark, str(tmp_path)).load(loads["load-1"], "load-1")
 
     history = IpHistory(spark, str(tmp_path))
-    with pytest.raises(RuntimeError, match="load 1"):
-        history.load(loads["load 2"], "load 2")
-    for name in [*loads, "load 2"]:
+    with pytest.raises(RuntimeError, match="load-1"):
+        history.load(loads["load-2"], "load-2")
+    for name in [*loads, "load-2"]:
         history.load(loads[name], name)
     assert_same_table(history.read(), run_sql(IP_HISTORY_TABLE_SQL, awkward_dir))

@@ -4,7 +4,7 @@ import pytest
 
 from clicksieve.cli import main, parse_arguments
 from clicksieve.queries.detection import burst_volume
-from clicksieve.sinks.table import Table
+from clicksieve.sinks.table import AppendTable, SnapshotTable
 from tests.builders import T0, acts, as_file, rows
 
 
@@ -29,18 +29,20 @@ def test_from_log_files_to_alerts(spark, tmp_path, capsys):
     def run(command: str, *options: str) -> None:
         main([command, f"--topic={tmp_path}/topic", f"--checkpoint={tmp_path}/checkpoints/{command}", *options])
 
-    def stored(name: str, *columns: str) -> list[tuple]:
-        return rows(Table(spark, f"{tmp_path}/{name}").read(), *columns)
+    def stored(kind: type, name: str, *columns: str) -> list[tuple]:
+        return rows(kind(spark, f"{tmp_path}/{name}").read(), *columns)
 
     run("relay", f"--spool={tmp_path}/spool")
-    run("detect", f"--table={tmp_path}/main", "--ttl=3600", "--echo=5")
+    run("detect", f"--table={tmp_path}/main", "--ttl=3600", "--delay=600", "--max-lead=5", "--echo=5")
     run("three-rules", f"--table={tmp_path}/rules")
     main(["compact", f"--table={tmp_path}/main"])
     main(["backfill", f"--topic={tmp_path}/topic", f"--table={tmp_path}/rebuilt", "--days=2025-03-08"])
-    assert "bot|2025-03-08T00:00:00" in capsys.readouterr().out
-    assert stored("main", "ip", "datets", "ttl_seconds") == [("bot", T0, 3600)]
-    assert stored("rules", "ip", "reason", "ttl_seconds") == [("bot", "2", 432_000)]
-    assert stored("rebuilt") == [("bot", T0)]
+    printed = capsys.readouterr().out
+    assert "bot|2025-03-08T00:00:00" in printed
+    assert printed.count("superseded: ") == 1
+    assert stored(SnapshotTable, "main", "ip", "datets", "ttl_seconds") == [("bot", T0, 3600)]
+    assert stored(AppendTable, "rules", "ip", "reason", "ttl_seconds") == [("bot", "2", 432_000)]
+    assert stored(SnapshotTable, "rebuilt") == [("bot", T0)]
 
 
 def test_a_ready_made_query_is_run_by_name(spark, awkward_dir, tmp_path):

@@ -1,4 +1,4 @@
-"""What is handed to the Kafka and Cassandra connectors. Spark's reader and writer are intercepted, so no server runs."""
+"""What is handed to the Kafka and Cassandra connectors. Reader and writer are intercepted, so no server runs."""
 
 from __future__ import annotations
 
@@ -8,7 +8,6 @@ from pyspark.sql.streaming import DataStreamReader
 
 from clicksieve.operators.alerts import as_writes
 from clicksieve.sinks.alerts import AlertStore, CassandraSink, ConnectorSink, ConsoleSink
-from clicksieve.sinks.table import WriteId
 from clicksieve.sinks.text import export_alerts
 from clicksieve.sources.topics import FolderTopic, KafkaTopic, open_topic
 from tests.builders import T0, frame, rows
@@ -28,6 +27,7 @@ def saved(monkeypatch):
 
 def test_addresses_name_kafka_topics_or_folders():
     assert open_topic("kafka://a:9092,b:9092/actions") == KafkaTopic("a:9092,b:9092", "actions")
+    assert open_topic("kafka://a:9092/actions?kafka.group.id=fraud").options == {"kafka.group.id": "fraud"}
     assert open_topic("/data/topic") == FolderTopic("/data/topic")
     with pytest.raises(ValueError):
         open_topic("kafka://a:9092")
@@ -54,7 +54,7 @@ def test_lines_are_published_to_kafka(spark, saved):
 
 def test_a_folder_topic_takes_a_write_once(spark, tmp_path):
     topic, line = FolderTopic(f"{tmp_path}/topic"), frame(spark, "value string", [("x",)])
-    for write in (WriteId("relay", 0), WriteId("relay", 0), WriteId("relay", 1), None):
+    for write in ("relay-0", "relay-0", "relay-1", None):
         topic.publish(line, write)
     assert rows(topic.read(spark).where("arrived_at IS NOT NULL"), "value") == [(b"x",)] * 3
 

@@ -14,7 +14,6 @@ from clicksieve.operators.rules import CombinedRule
 from clicksieve.operators.sessions import flagged_sessions
 from clicksieve.queries.common import stored_actions
 from clicksieve.queries.tuning import approx_threshold_quantiles
-from clicksieve.sinks.table import WriteId
 from tests.builders import T0, action_frame, acts, roams, rows
 
 
@@ -43,7 +42,7 @@ def share_outside(estimates, truths, tolerance: float) -> float:
 
 def test_reach_from_summaries_that_were_merged_over_loads(actions, exact, tmp_path):
     for half in (0, 1, 1):
-        summaries = store_reach_summaries(actions.where(f"unix_time % 2 = {half}"), str(tmp_path), WriteId("load", half))
+        summaries = store_reach_summaries(actions.where(f"unix_time % 2 = {half}"), str(tmp_path), f"load-{half}")
     key = ["category_id", "action_day"]
     found = sketches.reach(summaries).toArrow().to_pandas().set_index(key).sort_index()
     daily = exact.groupby(key).ip.agg(["size", "nunique"])

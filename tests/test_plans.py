@@ -8,7 +8,9 @@ from itertools import combinations
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
+from clicksieve.plans import skew
 from clicksieve.plans.graph import bipartite_core, component_roots
 from clicksieve.plans.ordered import with_earlier_max, with_earlier_sum, with_previous
 from clicksieve.plans.set_join import Balance, Overlap, overlapping_sets
@@ -16,6 +18,28 @@ from clicksieve.plans.workspace import materialize_and_count, shared_folder
 from tests.builders import frame, rows
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
+@pytest.mark.usefixtures("as_if_large")
+def test_salting_does_not_change_a_join(spark, how):
+    random, keys = Random(5), ["hot"] * 6 + ["hot without partner"] * 3 + [None, *"abcdef"]
+    facts = frame(spark, "key string, at bigint", [(random.choice(keys), random.randrange(9)) for _ in range(90)])
+    lookup = frame(spark, "key string, since bigint", [("hot", 2), ("hot", 6), ("a", 4), (None, 0), ("absent", 0)])
+    hot, begun = skew.hot_keys(facts.groupBy("key").count(), ["key"], "count"), F.col("at") >= F.col("since")
+    plain = facts.join(lookup.toDF("other", "since"), (F.col("key") == F.col("other")) & begun, how).drop("other")
+    assert hot.count() >= 2
+    assert rows(skew.salted_join(facts, lookup, ["key"], hot, how, begun)) == rows(plain)
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_copies_of_one_row_are_joined_by_many_tasks(spark):
+    copies = spark.range(0, 6_400, 1, 64).select(F.least(F.col("id") + 1, F.lit(1)).alias("key"))
+    hot = skew.hot_keys(copies.groupBy("key").count(), ["key"], "count")
+    joined = skew.salted_join(copies, spark.range(9).toDF("key"), ["key"], hot)
+    per_task = Counter(rows(joined.select(F.spark_partition_id())))
+    assert per_task.total() == 6_400
+    assert max(per_task.values()) < 6_400 / 3
+
+
 def test_previous_positions_are_found_across_blocks(spark):
     positions = {key: sorted(Random(key).sample(range(-90, 90), size)) for key, size in enumerate([1, 5, 150])}
     given = frame(spark, "key bigint, at bigint", [(key, at) for key, ats in positions.items() for at in ats])
@@ -37,7 +61,7 @@ def test_components_of_long_chains_stars_and_tangles(spark):
     nodes = random.sample(range(1000), 1000)
     chain, star, tangle, pair = nodes[:500], nodes[500:800], nodes[800:830], nodes[830:832]
     links = [*zip(chain, chain[1:]), *((max(star), leaf) for leaf in star), *combinations(tangle, 2), tuple(pair)]
-    edges = frame(spark, "node bigint, parent bigint", [(max(link), min(link)) for link in links if len(set(link)) == 2])
+    edges = frame(spark, "node bigint, parent bigint", [(max(a, b), min(a, b)) for a, b in links if a != b])
     expected = [(node, min(group)) for group in (chain, star, tangle, pair) for node in group if node != min(group)]
     assert rows(component_roots(edges)) == sorted(expected)
 

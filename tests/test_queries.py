@@ -22,6 +22,12 @@ def test_query_matches_its_sql(spark, request, name, tables):
     assert_same_table(QUERIES[name](spark, data_dir), expected)
 
 
+@pytest.mark.parametrize("name", ["split_clean_traffic", "alert_episodes", "blocked_traffic", "unviewed_clicks_stream"])
+@pytest.mark.usefixtures("as_if_large")
+def test_query_matches_its_sql_when_hot_keys_are_salted(spark, awkward_dir, name):
+    assert_same_table(QUERIES[name](spark, awkward_dir), run_sql(STATEMENTS[name], awkward_dir))
+
+
 @pytest.mark.parametrize("name", [name for name, sql in STATEMENTS.items() if not sql])
 def test_query_without_sql_copes_with_empty_tables(spark, empty_dir, name):
     assert QUERIES[name](spark, empty_dir).count() == 0

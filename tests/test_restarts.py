@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 
 import pytest
@@ -14,22 +15,31 @@ from clicksieve.operators.sketches import estimated_spread
 from clicksieve.queries import alert_store, detector_jobs, feeds, streams
 from clicksieve.queries.common import stored_actions
 from clicksieve.sinks.alerts import AlertLog, AlertStore
-from clicksieve.sinks.table import Table
+from clicksieve.sinks.table import AppendTable, SnapshotTable
 from clicksieve.sources.tables import read_table
 from clicksieve.streaming import closed_windows, enforcement, ingest, live_tables, micro_batch
 from tests import awkward
-from tests.builders import T0, Feed, as_if_crashed, as_messages, rows
+from tests.builders import T0, Feed, as_if_crashed, rows
 from tests.compare import assert_same_table, run_sql
 
 
-def in_time_order() -> list[list[tuple]]:
-    """Three deliveries of actions, cut in the middle of busy windows, in which nothing is late."""
+def cut_by_time(records: list[tuple], time_of: Callable[[tuple], int]) -> list[list[tuple]]:
+    """Three deliveries, cut in the middle of busy windows, in which nothing is late."""
     deliveries = [[], [], []]
-    for row in awkward.actions():
-        deliveries[sum((row[0] or 0) >= cut for cut in (T0 + 310, T0 + 86_400 + 150))].append(row)
+    for row in records:
+        deliveries[sum(time_of(row) >= cut for cut in (T0 + 310, T0 + 86_400 + 150))].append(row)
     return deliveries
 
 
+def in_time_order() -> list[list[tuple]]:
+    return cut_by_time(awkward.actions(), lambda action: action[0] or 0)
+
+
+def stamp_of(message: tuple) -> int:
+    found = re.search(rb'"unix_time": (\d+)', message[3] or b"")
+    return int(found[1]) if found else 0
+
+
 def in_any_order(records: list[tuple]) -> list[list[tuple]]:
     return [records[number::3] for number in range(3)]
 
@@ -55,7 +65,6 @@ CLOSED_WINDOW_JOBS = {
     closed_windows.start_sliding_detector: streams.SLIDING_FRAUD_STREAM_SQL,
     closed_windows.start_three_rule_detector: streams.THREE_RULE_STREAM_SQL,
     closed_windows.start_session_detector: streams.SESSION_FRAUD_STREAM_SQL,
-    closed_windows.start_cooldown_detector: streams.ALERT_COOLDOWN_STREAM_SQL,
 }
 
 LIVE_TABLE_JOBS = {
@@ -72,10 +81,15 @@ def test_jobs_that_wait_for_windows_to_close(spark, awkward_dir, run_in_pieces,
     assert_same_table(spark.read.parquet(output), run_sql(CLOSED_WINDOW_JOBS[start], awkward_dir))
 
 
+def test_the_cooldown_and_the_numbering_go_on_across_batches(spark, awkward_dir, run_in_pieces):
+    output = run_in_pieces("ad_actions", in_time_order(), closed_windows.start_cooldown_detector)
+    assert_same_table(AppendTable(spark, output).read(), run_sql(streams.ALERT_COOLDOWN_STREAM_SQL, awkward_dir))
+
+
 @pytest.mark.parametrize("start", LIVE_TABLE_JOBS)
 def test_jobs_that_revise_a_table(spark, awkward_dir, run_in_pieces, start):
     output = run_in_pieces("ad_actions", in_any_order(awkward.actions()), start)
-    assert_same_table(Table(spark, output).read().drop("bucket"), run_sql(LIVE_TABLE_JOBS[start], awkward_dir))
+    assert_same_table(SnapshotTable(spark, output).read().drop("bucket"), run_sql(LIVE_TABLE_JOBS[start], awkward_dir))
 
 
 def closed(windows, actions):
@@ -102,13 +116,14 @@ def test_the_main_job(spark, tmp_path, awkward_dir, run_in_pieces):
     def start(*given):
         return closed_windows.start_fraud_job(*given, quarantine=f"{tmp_path}/quarantine")
 
-    output = run_in_pieces("topic_messages", [as_messages(delivery) for delivery in in_time_order()], start)
+    output = run_in_pieces("topic_messages", cut_by_time(awkward.messages(), stamp_of), start)
     alerts = AlertStore(spark, output).read()
     expected = run_sql(detector_jobs.CLOSED_WINDOW_ALERTS_SQL, awkward_dir)
     assert_same_table(alerts.select("ip", "datets", "ttl_seconds"), expected)
     assert all(expiry - written == pytest.approx(600) for written, expiry in rows(alerts, "written_at", "expires_at"))
-    unusable = len(awkward.actions()) - stored_actions(spark, awkward_dir).count()
-    assert Table(spark, f"{tmp_path}/quarantine").read().count() == unusable
+    set_aside = AppendTable(spark, f"{tmp_path}/quarantine").read()
+    set_aside = set_aside.selectExpr("partition_id", "msg_offset", "problem", "bigint(length(value)) AS value_bytes")
+    assert_same_table(set_aside, run_sql(feeds.QUARANTINE_BAD_MESSAGES_SQL, awkward_dir))
 
 
 @pytest.mark.parametrize(
@@ -134,7 +149,7 @@ def test_a_batch_that_is_fetched_in_pieces_is_judged_whole(spark, awkward_dir, r
 def test_ingest_lands_each_message_once_even_if_all_come_again(spark, awkward_dir, run_in_pieces):
     deliveries = [*in_any_order(awkward.messages())[:2], awkward.messages()]
     output = run_in_pieces("topic_messages", deliveries, ingest.start_ingest)
-    landed = Table(spark, output).read().drop("arrived_at", "unix_time")
+    landed = AppendTable(spark, output).read().drop("arrived_at", "unix_time")
     assert_same_table(landed, run_sql(feeds.INGEST_ONCE_STREAM_SQL, awkward_dir))
 
 
@@ -151,6 +166,6 @@ def test_every_action_is_either_passed_or_blocked(spark, awkward_dir, run_in_pie
         )
 
     output = run_in_pieces("ad_actions", in_any_order(awkward.actions()), start)
-    passed, blocked = (Table(spark, f"{output}/{name}").read().select(*ACTION_FIELDS) for name in ("in", "out"))
+    passed, blocked = (AppendTable(spark, f"{output}/{name}").read().select(*ACTION_FIELDS) for name in ("in", "out"))
     assert_same_table(passed, run_sql(alert_store.BLOCKLIST_FILTER_STREAM_SQL, awkward_dir))
     assert rows(passed.union(blocked)) == rows(stored_actions(spark, awkward_dir), *ACTION_FIELDS)

@@ -10,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from clicksieve.queries.detector_jobs import CLOSED_WINDOW_ALERTS_SQL, stream_fraud_job
 from clicksieve.sinks.alerts import AlertLog, AlertSink, AlertStore
-from clicksieve.sinks.table import Table
+from clicksieve.sinks.table import AppendTable, SnapshotTable
 from clicksieve.sources.spool import Spool
 from clicksieve.sources.topics import FolderTopic
 from clicksieve.streaming import chains, closed_windows, live_tables
@@ -49,19 +49,30 @@ def test_a_window_closes_one_second_after_its_end_and_stays_closed(spark, tmp_pa
 
     assert after(acts("bot", "click", 6) + acts("clock", "view", 1, T0 + 300)) == []
     assert after(acts("bot", "click", 1) + acts("clock", "view", 1, T0 + 301)) == [("bot", T0, 7)]
-    assert after(acts("bot", "click", 9) + acts("late", "click", 9) + acts("clock", "view", 1, T0 + 999)) == [("bot", T0, 7)]
+    too_late = acts("bot", "click", 9) + acts("late", "click", 9)
+    assert after(too_late + acts("clock", "view", 1, T0 + 999)) == [("bot", T0, 7)]
     assert after([]) == [("bot", T0, 7)]
 
 
+@pytest.mark.parametrize(("max_lead", "alerts"), [(None, []), (60, [("bot",)])])
+def test_a_clock_in_the_future_blinds_the_job_unless_it_is_ignored(spark, tmp_path, max_lead, alerts):
+    feed, sink = Feed(spark, tmp_path, "topic_messages"), Recorder("ip")
+    from_the_future = acts("fast", "view", 1, T0 + 10**8, arrived=T0)
+    for delivery in (from_the_future, acts("bot", "click", 6, arrived=T0 - 60) + acts("clock", "view", 1, T0 + 999)):
+        feed.deliver(as_messages(delivery))
+        closed_windows.start_fraud_job(feed.stream(), f"{tmp_path}/c", sink, max_lead_seconds=max_lead).wait()
+    assert sink.alerts == alerts
+
+
 def test_a_failing_sink_stops_the_whole_job_and_loses_nothing(spark, tmp_path):
     feed, sink = Feed(spark, tmp_path, "topic_messages"), Recorder("ip", "ttl_seconds", failures=1)
     feed.deliver(as_messages(acts("bot", "click", 6) + acts("clock", "view", 1, T0 + 999)))
-    job = closed_windows.start_fraud_job(feed.stream(), f"{tmp_path}/checkpoint", sink, 60, every_seconds=1, name="mine")
+    job = closed_windows.start_fraud_job(feed.stream(), f"{tmp_path}/c", sink, 60, every_seconds=1, name="mine")
     assert job.queries[0].name == "mine"
     with pytest.raises(StreamingQueryException, match="the store is down"):
         job.wait(120)
     assert spark.streams.active == []
-    closed_windows.start_fraud_job(feed.stream(), f"{tmp_path}/checkpoint", sink, 60).wait()
+    closed_windows.start_fraud_job(feed.stream(), f"{tmp_path}/c", sink, 60).wait()
     assert sink.alerts == [("bot", 60)]
 
 
@@ -90,7 +101,7 @@ def test_a_warning_comes_at_once_and_is_revised(spark, tmp_path):
         def after(actions: list[tuple]) -> list[tuple]:
             feed.deliver(actions)
             job.catch_up()
-            return rows(Table(spark, f"{tmp_path}/o").read(), "warned_at", "actions_so_far", "confirmed")
+            return rows(SnapshotTable(spark, f"{tmp_path}/o").read(), "warned_at", "actions_so_far", "confirmed")
 
         assert after(acts("a", "click", 6, T0 + 20)) == [(T0 + 20, 6, True)]
         assert after(acts("a", "view", 2, T0 + 30)) == [(T0 + 20, 6, False)]
@@ -99,17 +110,22 @@ def test_a_warning_comes_at_once_and_is_revised(spark, tmp_path):
     assert spark.streams.active == []
 
 
-def test_a_live_profile_can_be_told_to_forget(spark, tmp_path):
+def test_a_leaderboard_can_be_told_to_forget(spark, tmp_path):
     feed = Feed(spark, tmp_path, "ad_actions")
-    for delivery in (acts("a", "view") + acts("b", "view", 1, T0 + 9_000), acts("a", "view", 5)):
+    for delivery in (acts("a", "click") + acts("b", "click", 1, T0 + 9_000), acts("a", "click", 5)):
         feed.deliver(delivery)
-        live_tables.start_live_profile(feed.stream(), f"{tmp_path}/c", f"{tmp_path}/o", forget_after_seconds=600).wait()
-    assert rows(Table(spark, f"{tmp_path}/o").read(), "ip", "actions", "categories") == [("a", 1, 1), ("b", 1, 1)]
+        live_tables.start_leaderboard(feed.stream(), f"{tmp_path}/c", f"{tmp_path}/o", forget_after_seconds=600).wait()
+    assert rows(SnapshotTable(spark, f"{tmp_path}/o").read(), "ip", "clicks") == [("a", 1), ("b", 1)]
+
+
+def test_a_job_can_run_twice_in_a_session_and_leaves_it_as_it_was(spark, tmp_path):
+    before, actions = spark.conf.getAll, Feed(spark, tmp_path, "ad_actions").stream()
 
+    def start(folder: str):
+        return closed_windows.start_sliding_detector(actions, f"{folder}/c", f"{folder}/o", every_seconds=1)
 
-def test_starting_a_job_leaves_the_session_as_it_was(spark, tmp_path):
-    before = spark.conf.getAll
-    closed_windows.start_sliding_detector(Feed(spark, tmp_path, "ad_actions").stream(), f"{tmp_path}/c", f"{tmp_path}/o").wait()
+    with start(f"{tmp_path}/first") + start(f"{tmp_path}/second") as both:
+        assert len({query.name for query in both.queries if query.isActive}) == 2
     assert spark.conf.getAll == before
 
 
@@ -141,7 +157,7 @@ def test_a_relay_that_dies_after_sending_does_not_send_again(spark, tmp_path, sp
     (spool_folder / "log").write_text("one\ntwo")
     spool, topic = Spool(spark, str(spool_folder), f"{tmp_path}/archive"), FolderTopic(f"{tmp_path}/topic")
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(Table, "append", None)
+        patch.setattr("clicksieve.files.Folder.write_json", None)
         start_relay(spool, topic, f"{tmp_path}/checkpoint").wait()
     assert topic.read(spark).count() == 2
     assert list(spool.waiting()) == ["log"]
@@ -158,7 +174,7 @@ def test_files_that_were_moved_in_together_are_judged_together(spark, tmp_path,
     chains.start_spool_to_alerts(spool, f"{tmp_path}/c", f"{tmp_path}/o", quarantine=f"{tmp_path}/q").wait()
     alerts = AlertLog(spark, f"{tmp_path}/o").read()
     assert rows(alerts, "batch_start", "ip", "reason", "datets") == [(T0 + 500, "bot", "2", T0 + 100)]
-    assert rows(Table(spark, f"{tmp_path}/q").read(), "value") == [(b"not an action",)] * 3
+    assert rows(AppendTable(spark, f"{tmp_path}/q").read(), "value") == [(b"not an action",)] * 3
 
 
 def test_relay_and_all_detectors_run_together_on_a_clock(spark, tmp_path, spool_folder):

@@ -1,12 +1,12 @@
-from __future__ import annotations
+"""Stored tables under repeated, failed and interrupted writes."""
 
-from pathlib import Path
+from __future__ import annotations
 
 import pytest
 from pyspark.sql import functions as F
 
-from clicksieve.sinks import table as table_module
-from clicksieve.sinks.table import Layout, Table, WriteId
+from clicksieve.files import Folder
+from clicksieve.sinks.table import AppendTable, Layout, SnapshotTable
 from tests.builders import T0, frame, rows
 
 SCHEMA = "name string, at timestamp, amount bigint"
@@ -21,17 +21,24 @@ def some(spark):
 
 @pytest.fixture
 def table(spark, tmp_path, some):
-    made = Table.ensure(spark, str(tmp_path), SCHEMA, Layout("at"))
-    made.append(some(("a", T0, 1), ("b", T1, 2)))
+    made = SnapshotTable(spark, str(tmp_path), SCHEMA, Layout("at"))
+    made.replace(some(("a", T0, 1), ("b", T1, 2)))
     return made
 
 
+@pytest.fixture
+def log(spark, tmp_path):
+    return AppendTable(spark, str(tmp_path), SCHEMA, Layout("at"))
+
+
 def test_a_table_is_divided_by_utc_day_and_describes_itself(spark, tmp_path, table):
-    reopened = Table(spark, str(tmp_path))
+    reopened = SnapshotTable(spark, str(tmp_path))
     assert reopened.partitions() == ["2025-03-08", "2025-03-09"]
     assert rows(reopened.read(["2025-03-09"])) == [("b", T1, 2)]
     with pytest.raises(FileNotFoundError):
-        Table(spark, f"{tmp_path}/missing")
+        SnapshotTable(spark, f"{tmp_path}/missing")
+    with pytest.raises(ValueError, match="must be opened as SnapshotTable"):
+        AppendTable(spark, str(tmp_path))
 
 
 def test_an_upsert_rewrites_only_the_partitions_it_touches(table, some):
@@ -43,29 +50,63 @@ def test_an_upsert_rewrites_only_the_partitions_it_touches(table, some):
 
 def test_a_partition_without_rows_leaves_the_table(table, some):
     table.upsert(some(), KEY, delete=some(("a", T0, 0)))
-    assert table.partitions() == ["2025-03-09"]
-    assert [Path(folder).name for folder in table.unused_folders()] == ["day=2025-03-08"]
+    assert rows(table.read()) == [("b", T1, 2)]
+    table.tidy_up()
+    assert (table.partitions(), table.superseded()) == (["2025-03-09"], [])
 
 
-def test_a_repeated_write_changes_nothing(table, some):
+def test_a_repeated_append_changes_nothing(spark, tmp_path, log, some):
     for amount in (3, 4):
-        assert rows(table.append(some(("c", T0, amount)), WriteId("job", 7))) == [("c", T0, 3)]
-    table.upsert(some(("c", T0, 5)), KEY, WriteId("job", 6))
-    table.append(some(("d", T0, 6)), WriteId("another job", 0))
-    assert rows(table.read(), "name", "amount") == [("a", 1), ("b", 2), ("c", 3), ("d", 6)]
-    assert rows(table.read(without=WriteId("job", 7)), "name") == [("a",), ("b",), ("d",)]
+        assert rows(log.append(some(("c", T0, amount)), "007")) == [("c", T0, 3)]
+    log.append(some(("d", T0, 6)), "7")
+    assert rows(log.read()) == rows(spark.read.parquet(str(tmp_path)), *KEY, "amount") == [("c", T0, 3), ("d", T0, 6)]
+    with pytest.raises(ValueError, match="a write is named"):
+        log.append(some(), "../elsewhere")
+
+
+def test_a_repeated_replacement_changes_nothing(table, some):
+    for amount in (3, 4):
+        table.replace(some(("c", T0, amount)), write="job-7")
+    assert rows(table.read()) == [("b", T1, 2), ("c", T0, 3)]
+
+
+def test_a_write_sees_what_others_gave_its_groups_but_not_its_own_first_try(log, some):
+    assert log.extend_groups(some(("a", T0, 1), ("b", T0, 2)), KEY, "first")[1] is None
+    for _ in range(2):
+        fresh, earlier = log.extend_groups(some(("a", T0, 3), ("a", T1, 4)), KEY, "second")
+        assert (rows(fresh, "amount"), rows(earlier, "amount")) == ([(3,), (4,)], [(1,)])
 
 
-def test_a_failed_write_leaves_the_table_as_it_was(table):
+def test_a_failed_write_leaves_the_table_as_it_was(tmp_path, table):
+    before = set(tmp_path.rglob("*"))
     failing = table.read().withColumn("amount", F.when(F.col("name") == "a", 9).otherwise(F.raise_error("disk full")))
     with pytest.raises(Exception, match="disk full"):
-        table.replace(failing, write=WriteId("job"))
+        table.replace(failing.coalesce(1))
     assert rows(table.read()) == [("a", T0, 1), ("b", T1, 2)]
-    assert not table.has(WriteId("job"))
+    assert set(tmp_path.rglob("*")) == before
+
+
+def test_a_write_that_dies_between_two_partitions_is_finished_by_repeating_it(spark, tmp_path, table, monkeypatch):
+    move = Folder.move
+
+    def move_first_day_only(folder: Folder, name: str, destination: str) -> None:
+        if "2025-03-09" in name:
+            raise OSError("connection lost")
+        move(folder, name, destination)
+
+    def add_ten(to: SnapshotTable) -> None:
+        to.replace(to.read().withColumn("amount", F.col("amount") + 10), write="raise")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(Folder, "move", move_first_day_only)
+        add_ten(table)
+    assert rows(table.read()) == [("a", T0, 11), ("b", T1, 2)]
+    add_ten(SnapshotTable(spark, str(tmp_path)))
+    assert rows(table.read()) == [("a", T0, 11), ("b", T1, 12)]
 
 
 def test_a_reader_keeps_its_version_and_then_sees_the_next(spark, tmp_path, table, some):
-    reader = Table(spark, str(tmp_path))
+    reader = SnapshotTable(spark, str(tmp_path))
     before = reader.read()
     table.replace(some(("z", T0, 9)))
     assert rows(before, "name") == [("a",), ("b",)]
@@ -73,11 +114,24 @@ def test_a_reader_keeps_its_version_and_then_sees_the_next(spark, tmp_path, tabl
 
 
 def test_a_writer_tidies_up_only_what_it_wrote_itself(spark, tmp_path, table, some, monkeypatch):
-    monkeypatch.setattr(table_module, "KEPT_VERSIONS", 1)
-    earlier_run = set(tmp_path.glob("data/*/day=*")) | set(tmp_path.glob("_versions/*.json"))
-    writer = Table(spark, str(tmp_path))
+    monkeypatch.setattr("clicksieve.sinks.table.GRACE_WRITES", 1)
+    earlier_run = set(tmp_path.glob("day=*/write=*"))
+    writer = SnapshotTable(spark, str(tmp_path))
     for amount in range(5):
         writer.replace(some(("a", T0, amount)))
     assert all(path.exists() for path in earlier_run)
-    assert len(set(tmp_path.glob("data/*/day=*")) - earlier_run) == 2
+    assert len(set(tmp_path.glob("day=*/write=*")) - earlier_run) == 2
     assert rows(table.read()) == [("a", T0, 4), ("b", T1, 2)]
+
+
+def test_rows_of_an_earlier_run_stay_hidden_once_their_partition_is_emptied(spark, tmp_path, table, some):
+    writer = SnapshotTable(spark, str(tmp_path))
+    writer.replace(some(), ["2025-03-08"])
+    writer.tidy_up()
+    assert rows(table.read()) == [("b", T1, 2)]
+    assert len(writer.superseded()) == 1
+
+
+def test_short_spans_get_one_file_each_and_not_one_per_task(spark, tmp_path):
+    scattered = frame(spark, SCHEMA, [("a", T0 + number % 3 * 600, number) for number in range(90)]).repartition(8)
+    assert len(AppendTable(spark, str(tmp_path), SCHEMA, Layout("at", 600)).append(scattered).inputFiles()) == 3
