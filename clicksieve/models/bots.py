@@ -38,6 +38,9 @@ IP_FEATURES = (
 
 _SCORE_DIGITS = 9
 
+# Tasks add up their sums in any order. Rounding that noise away makes training repeatable.
+_WEIGHT_DIGITS = 6
+
 
 def _terms(features: Sequence[str]) -> list[str]:
     logs = [f"log1p(`{name}`)" for name in features]
@@ -67,7 +70,8 @@ class BotModel:
         # With this few terms, Newton's method needs a fraction of the passes that a gradient method does.
         regression = GeneralizedLinearRegression(family="binomial", regParam=penalty, weightCol="weight", tol=0.01)
         fitted = regression.fit(training)
-        return cls(tuple(features), tuple(fitted.coefficients.toArray().tolist()), fitted.intercept)
+        weights = fitted.coefficients.toArray().round(_WEIGHT_DIGITS).tolist()
+        return cls(tuple(features), tuple(weights), round(fitted.intercept, _WEIGHT_DIGITS))
 
     def score(self) -> Column:
         """From 0 to 1, higher for likelier bots. A plain expression, the same in batch and stream."""

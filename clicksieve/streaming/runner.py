@@ -57,12 +57,11 @@ _ONE_START_AT_A_TIME = threading.Lock()
 class Job:
     """The running queries of a job. As a context manager it stops them on the way out."""
 
-    def __init__(self, queries: Sequence[StreamingQuery], when_drained: Sequence[Callable[[], None]] = ()):
+    def __init__(self, queries: Sequence[StreamingQuery]):
         self.queries = list(queries)
-        self._when_drained = list(when_drained)
 
     def __add__(self, other: Job) -> Job:
-        return Job(self.queries + other.queries, self._when_drained + other._when_drained)
+        return Job(self.queries + other.queries)
 
     def __enter__(self) -> Job:
         return self
@@ -80,8 +79,6 @@ class Job:
         except BaseException:
             self.stop()
             raise
-        while self._when_drained:
-            self._when_drained.pop(0)()
         return True
 
     def catch_up(self) -> None:
@@ -90,7 +87,6 @@ class Job:
             query.processAllAvailable()
 
     def stop(self) -> None:
-        self._when_drained.clear()
         for query in self.queries:
             query.stop()
 
