@@ -16,11 +16,13 @@ from pyspark.sql import functions as F
 
 from clicksieve import queries
 from clicksieve.jobs import alert_tables
+from clicksieve.jobs.ingest import load_files
 from clicksieve.operators.alerts import ALERT_KEY, MICRO_BATCH_TTL, STREAM_TTL
 from clicksieve.session import build_session
 from clicksieve.sinks.alerts import AlertLog, AlertSink, AlertStore, CassandraSink, ConsoleSink
 from clicksieve.sinks.table import SnapshotTable
-from clicksieve.sources.spool import Spool
+from clicksieve.sinks.text import export_alerts
+from clicksieve.sources.spool import Spool, read_whole_files
 from clicksieve.sources.topics import open_topic
 from clicksieve.streaming import chains, closed_windows, ingest, micro_batch
 from clicksieve.streaming.runner import WATERMARK_SECONDS, working_layout
@@ -37,6 +39,7 @@ _OPTIONS = {
     "echo": {"type": int, "metavar": "ROWS", "help": "also print this many alerts of each batch"},
     "quarantine": {"help": "the table for unusable messages"},
     "days": {"type": lambda text: [date.fromisoformat(day) for day in text.split(",")], "help": "only these UTC days"},
+    "files": {"required": True, "help": "a folder of text files"},
     "data": {"required": True, "help": "the folder with the tables"},
     "output": {"help": "a new folder for the whole result (default: print the first rows)"},
 }
@@ -124,6 +127,16 @@ def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
         print(f"superseded: {folder}")
 
 
+def _load_files(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load archived log files into a new action table, and list the broken ones beside it."""
+    load_files(read_whole_files(spark, args.files), args.table)
+
+
+def _export(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write the alerts of an alert store to a new folder of text files."""
+    export_alerts(SnapshotTable(spark, args.table).read(), args.files, args.echo or 0)
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made query on a folder of tables."""
     _deliver(ready_made_queries()[args.name](spark, args.data), args.output)
@@ -172,6 +185,8 @@ def parse_arguments(argv: Sequence[str] | None = None) -> argparse.Namespace:
     add("all-detectors", _all_detectors, "spool", "topic", "checkpoint", "table", "every", "echo")
     add("backfill", _backfill, "topic", "table", "days", "quarantine")
     add("compact", _compact, "table", "output")
+    add("load-files", _load_files, "files", "table")
+    add("export", _export, "table", "files", "echo")
     names = sorted(ready_made_queries())
     add("query", _query, "data", "output").add_argument("name", choices=names, metavar="NAME", help=", ".join(names))
     return parser.parse_args(argv)

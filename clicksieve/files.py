@@ -41,6 +41,14 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path(name)))
 
+    def has_entry(self, prefix: str) -> bool:
+        """Whether the name of some entry starts so, without listing them all."""
+        statuses = self._fs.listStatusIterator(self._path(""))
+        while statuses.hasNext():
+            if statuses.next().getPath().getName().startswith(prefix):
+                return True
+        return False
+
     def file_sizes(self) -> dict[str, int]:
         """The length of each file directly in the folder."""
         statuses = self._fs.listStatus(self._path(""))

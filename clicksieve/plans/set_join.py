@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -70,13 +71,18 @@ def overlapping_sets(members: DataFrame, overlap: Overlap, balance: Balance = Ba
         .where(overlap.holds(F.col("shared"), F.col("size_a"), F.col("size_b")))
     )
     with_themselves = originals.where(F.col("copies") > 1).select(
-        *_as_side("a"), *_as_side("b"), F.col("size").alias("shared")
+        *_as_side("a", _described()), *_as_side("b", _described()), F.col("size").alias("shared")
     )
     return _expand_copies(verified.unionByName(with_themselves), sets, balance)
 
 
-def _as_side(side: str) -> list[Column]:
-    return [F.col(name).alias(f"{name}_{side}") for name in ("id", "size", "copies")]
+def _described() -> Column:
+    """A set as one value, which sorts by size."""
+    return F.struct("size", "id", "copies")
+
+
+def _as_side(side: str, described: Column) -> list[Column]:
+    return [described[name].alias(f"{name}_{side}") for name in ("id", "size", "copies")]
 
 
 def _sets_with_copies(members: DataFrame, min_size: int) -> DataFrame:
@@ -132,22 +138,18 @@ def _candidates(tokens: DataFrame, overlap: Overlap, balance: Balance) -> DataFr
             .drop("after")
         )
 
-    grouped = levels[0]
-    for level in levels[1:]:
-        grouped = grouped.unionByName(level)
+    grouped = reduce(lambda upper, lower: upper.unionByName(lower), levels)
     one, other = F.col("one"), F.col("other")
-    described = F.struct("size", "id", "copies")
     pairs = _tiled_join(
-        grouped.where("pair_now").select("group", "crowd", described.alias("one")),
-        grouped.select("group", "crowd", described.alias("other")),
+        grouped.where("pair_now").select("group", "crowd", _described().alias("one")),
+        grouped.select("group", "crowd", _described().alias("other")),
         "group",
         "crowd",
         balance,
     )
-    sides = {"a": F.least(one, other), "b": F.greatest(one, other)}
     return (
         pairs.where(one["id"] != other["id"])
-        .select(*[value[name].alias(f"{name}_{side}") for side, value in sides.items() for name in ("id", "size", "copies")])
+        .select(*_as_side("a", F.least(one, other)), *_as_side("b", F.greatest(one, other)))
         .where(overlap.holds(F.col("size_a"), F.col("size_a"), F.col("size_b")))
         .distinct()
     )

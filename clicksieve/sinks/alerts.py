@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import threading
 from abc import ABC, abstractmethod
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
 
@@ -34,6 +34,16 @@ class AlertSink(ABC):
         return None
 
 
+@dataclass
+class FunctionSink(AlertSink):
+    """Calls a function with each batch of alerts and the name of its write."""
+
+    save: Callable[[DataFrame, str | None], object]
+
+    def add(self, alerts: DataFrame, write: str | None = None) -> None:
+        self.save(alerts, write)
+
+
 class AlertStore(AlertSink):
     """A table keyed by (ip, datets) and divided by day, in which the latest write wins and rows expire."""
 

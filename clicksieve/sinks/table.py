@@ -87,11 +87,18 @@ class _Table:
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The stored partitions into which some of the given rows fall."""
-        stored = self.partitions()
-        if not stored or self.layout.time_column is None:
-            return stored
+        if self._is_new() or self.layout.time_column is None:
+            return self.partitions()
         names = rows.select(self.layout.partition()).distinct().collect()
-        return sorted({name for (name,) in names}.intersection(stored))
+        return sorted(name for (name,) in names if self._folder.exists(self._place(name)))
+
+    def _is_new(self) -> bool:
+        return not self._folder.has_entry(self._place(""))
+
+    def _writes(self, partition: str) -> list[str]:
+        """The folders that writes have left in a partition, in the order of their names."""
+        parent = self._place(partition)
+        return [f"{parent}/{name}" for name in self._folder.names(parent) if name.startswith("write=")]
 
     def _place(self, partition: str) -> str:
         return f"{self.layout.label}={partition}"
@@ -142,13 +149,12 @@ class AppendTable(_Table):
         ``group`` includes the layout's time column, so only the rows' own partitions are searched.
         If those are all new there is nothing to search, and the second result is ``None``.
         """
-        known = set(self.partitions())
         places = self._append(rows, write_name(write))
         fresh = self._load(places.values()).drop("write")
-        if known.isdisjoint(places):
+        shared = [partition for partition, place in places.items() if self._writes(partition) != [place]]
+        if not shared:
             return fresh, None
-        nearby = self.read(known.intersection(places), without=write)
-        return fresh, skew_join(nearby, fresh.select(*group).distinct(), group, "left_semi")
+        return fresh, skew_join(self.read(shared, without=write), fresh.select(*group).distinct(), group, "left_semi")
 
     def _append(self, rows: DataFrame, write: str) -> dict[str, str]:
         with self._drafted(rows) as drafts:
@@ -171,7 +177,7 @@ class SnapshotTable(_Table):
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """The rows of all partitions, or of some, as they are now. Later writes do not change the result."""
         chosen = self.partitions() if partitions is None else partitions
-        return self._load(place for partition in chosen for place in self._snapshots(partition)[-1:]).drop("write")
+        return self._load(place for partition in chosen for place in self._writes(partition)[-1:]).drop("write")
 
     def replace(self, rows: DataFrame, partitions: Iterable[str] = (), write: str | None = None) -> None:
         """Replace the partitions that the rows fall into, and empty those named that get no rows."""
@@ -195,7 +201,7 @@ class SnapshotTable(_Table):
 
         The key includes the layout's time column. Repeating an upsert changes no row.
         """
-        if not self.partitions():
+        if self._is_new():
             self.replace(rows)
             return
         with cached(rows):
@@ -205,7 +211,7 @@ class SnapshotTable(_Table):
 
     def superseded(self) -> list[str]:
         """The folders that newer snapshots have replaced. The table's owner may delete them."""
-        return [self._folder / place for partition in self.partitions() for place in self._snapshots(partition)[:-1]]
+        return [self._folder / place for partition in self.partitions() for place in self._writes(partition)[:-1]]
 
     def tidy_up(self, grace_writes: int = 0) -> None:
         """Remove replaced snapshots and emptied partitions, but only those that this very object made."""
@@ -221,12 +227,8 @@ class SnapshotTable(_Table):
             self._made.remove(place)
             self._folder.remove(place)
 
-    def _snapshots(self, partition: str) -> list[str]:
-        parent = self._place(partition)
-        return [f"{parent}/{name}" for name in self._folder.names(parent) if name.startswith("write=")]
-
     def _switch(self, partition: str, draft: str | None, write: str) -> None:
-        parent, older = self._place(partition), self._snapshots(partition)
+        parent, older = self._place(partition), self._writes(partition)
         number, last_write = older[-1].rpartition("=")[2].split("-", 1) if older else ("0", None)
         if last_write == write or not (draft or older):
             return

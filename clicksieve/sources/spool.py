@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable
+from collections.abc import Callable, Collection
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,11 @@ from clicksieve.sources.tables import ANY_FILE_AGE
 _PARALLEL_MOVES = 8
 
 
+def _for_each(request: Callable[[str], None], names: Collection[str]) -> None:
+    with ThreadPoolExecutor(_PARALLEL_MOVES) as pool:
+        list(pool.map(request, names))
+
+
 def _file_name() -> Column:
     """The name of the file being read. Spark gives it as in a URL, but leaves plus signs alone."""
     return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
@@ -32,7 +38,8 @@ class Spool:
 
     Files that were dealt with go to ``archive``, by default the hidden subfolder ``_completed``. A
     file's lines arrive at its modification time, unless ``arrival`` derives another time from its
-    ``file_name``. Names that start with a dot or an underscore are ignored.
+    ``file_name``. Names that start with a dot or an underscore are ignored. The archive is what tells
+    a reused name from a new one, so keep it for as long as the relay's checkpoint.
     """
 
     def __init__(
@@ -66,19 +73,28 @@ class Spool:
         """The files in the folder, with their sizes."""
         return {name: size for name, size in self._inbox.file_sizes().items() if not name.startswith((".", "_"))}
 
-    def retire(self, finished: Iterable[str] = ()) -> None:
-        """Archive the finished files, and the empty ones, which have no lines to wait for.
+    def retire(self, finished: Collection[str]) -> None:
+        """Archive the files of a batch, unless that was done before. Once there is no backlog, also ``sweep``."""
+
+        def archive(name: str) -> None:
+            with suppress(FileExistsError):
+                self._inbox.move(name, self._archive / name)
+
+        _for_each(archive, finished)
+        if len(finished) < self._max_files_per_trigger:
+            self.sweep()
+
+    def sweep(self) -> None:
+        """Deal with the files of which no line will come: archive empty ones, and rename namesakes.
 
         A stream never reads the same name twice, so a file that reuses an archived name gets a new one.
         """
-        finished = set(finished)
+        waiting = self.waiting()
 
-        def put_away(name: str, size: int) -> None:
+        def check(name: str) -> None:
             if self._archive.exists(name):
-                self._inbox.move(name, self._inbox / f"{name}.{uuid.uuid4().hex}")
-            elif name in finished or size == 0:
+                self._inbox.move(name, self._inbox / f"{uuid.uuid4().hex}-{name}")
+            elif waiting[name] == 0:
                 self._inbox.move(name, self._archive / name)
 
-        waiting = self.waiting()
-        with ThreadPoolExecutor(_PARALLEL_MOVES) as pool:
-            list(pool.map(put_away, waiting, waiting.values()))
+        _for_each(check, waiting)

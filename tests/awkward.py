@@ -16,7 +16,7 @@ GATEWAY = "192.0.2.1"
 NEIGHBOURS = [f"198.51.100.{number}" for number in range(24)]
 ODD_IPS = ["", "unknown", "198.51.100.07", "198.51.100.256", "198.51.100.1\n", "2001:db8::1", 'a,"b"', "￮", "😀"]
 IPS = NEIGHBOURS + ODD_IPS
-CATEGORIES = [str(number) for number in range(4100, 4112)] + ["", "04100", "café", "café", "😀", 'a"b\\c', "[7],", None]
+CATEGORIES = [*map(str, range(4100, 4112)), "", "04100", "café", "café", "😀", 'a"b\\c', "[7],", None]
 KINDS = ["click"] * 8 + ["view"] * 8 + ["Click", "view ", "", None]
 STARTS = [T0 + day * 86_400 + offset for day in (0, 1, 3) for offset in (-300, 0, 300, 600, 900, 1500, 9000, 19_800)]
 
@@ -88,7 +88,8 @@ def files() -> list[tuple]:
     random, in_order = Random(3), sorted(actions(), key=lambda row: row[4])
     contents = [as_file(in_order[at : at + 300], random.choice(["\n", "\r\n", "\r"])) for at in range(0, 3000, 300)]
     contents += [contents[0], contents[0], contents[1][:-20], f" {contents[2]}\n", f"{contents[3]}\n\n{contents[4]}"]
-    contents += [None, None, "", "", "\n", "[]", "\n".join(BROKEN_LINES), f'[17, null,\n{as_line(in_order[0])},\n"x", []]']
+    contents += [None, None, "", "", "\n", "[]", "\n".join(BROKEN_LINES)]
+    contents += [f'[17, null,\n{as_line(in_order[0])},\n"x", []]']
     return [(number, "log.json", T0 + random.choice([0, 9.5, 10, 500]), text) for number, text in enumerate(contents)]
 
 
@@ -106,7 +107,8 @@ def alert_writes() -> list[tuple]:
 def events() -> list[tuple]:
     random = Random(5)
     props = [f'{{"k": {number}}}' for number in range(9)]
-    props += ['{"k": "1"}', '{"k": null}', '{"K": 1}', '{"a": {"k": 9}}', '[{"k": 10}]', '{"k": 11', '{"k": 12} x', "", None]
+    props += ['{"k": "1"}', '{"k": null}', '{"K": 1}', '{"a": {"k": 9}}', '[{"k": 10}]']
+    props += ['{"k": 11', '{"k": 12} x', "", None]
     times, users, kinds = [None, T0 - 0.5, T0, T0 + 95_400], [None, *range(20)], ["click", "view", "view", "error", None]
     return [
         (number // 2, random.choice(times), random.choice(users), random.choice(kinds), None, random.choice(props))

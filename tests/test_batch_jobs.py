@@ -35,7 +35,8 @@ def test_a_backfill_replaces_the_days_it_covers_and_no_others(spark, tmp_path):
     assert backfill("second", two_days) == [("new", T0), ("old", T0 + 2 * DAY)]
     one_day = backfill("third", [*three_days, (0, 99, T0, b"noise")], days=[date(2025, 3, 9)])
     assert one_day == [("new", T0), ("old", T0 + DAY), ("old", T0 + 2 * DAY)]
-    assert rows(AppendTable(spark, f"{tmp_path}/alerts/quarantine").read(), "value", "problem") == [(b"noise", "malformed")]
+    quarantine = AppendTable(spark, f"{tmp_path}/alerts/quarantine")
+    assert rows(quarantine.read(), "value", "problem") == [(b"noise", "malformed")]
 
 
 def test_merging_renews_known_keys_and_can_be_repeated(spark, tmp_path):

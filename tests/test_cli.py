@@ -37,6 +37,10 @@ def test_from_log_files_to_alerts(spark, tmp_path, capsys):
     run("three-rules", f"--table={tmp_path}/rules")
     main(["compact", f"--table={tmp_path}/main"])
     main(["backfill", f"--topic={tmp_path}/topic", f"--table={tmp_path}/rebuilt", "--days=2025-03-08"])
+    main(["export", f"--table={tmp_path}/main", f"--files={tmp_path}/text"])
+    main(["load-files", f"--files={tmp_path}/spool/_completed", f"--table={tmp_path}/actions"])
+    assert rows(spark.read.json(f"{tmp_path}/text"), "ip", "datets_text") == [("bot", "2025-03-08T00:00:00")]
+    assert spark.read.parquet(f"{tmp_path}/actions/outcome=accepted").count() == 32
     printed = capsys.readouterr().out
     assert "bot|2025-03-08T00:00:00" in printed
     assert printed.count("superseded: ") == 1

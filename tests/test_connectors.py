@@ -15,7 +15,8 @@ from tests.builders import T0, frame, rows
 
 @pytest.fixture
 def alerts(spark):
-    return as_writes(frame(spark, "ip string, datets timestamp, reason string", [("192.0.2.9'", T0 + 95_459.9, "1")]), 60)
+    flagged = frame(spark, "ip string, datets timestamp, reason string", [("192.0.2.9'", T0 + 95_459.9, "1")])
+    return as_writes(flagged, 60)
 
 
 @pytest.fixture

@@ -5,8 +5,9 @@ import pytest
 from clicksieve.functions.ratio import register_guarded_ratio
 from clicksieve.operators.detectors import detect, odd_ratios, roamed_categories
 from clicksieve.operators.parsing import parse_actions
-from clicksieve.operators.profile import HUNDRED_SECONDS, Windowing, window_profile
+from clicksieve.operators.profile import HUNDRED_SECONDS, WINDOW_KEY, Windowing, window_counts, window_profile
 from clicksieve.operators.rules import NULL_RATIO_RULE, CombinedRule, ThreeRules
+from clicksieve.queries.common import stored_actions
 from tests.builders import T0, action_frame, acts, as_messages, frame, roams, rows
 
 
@@ -80,6 +81,15 @@ def test_the_ratio_rule_can_be_turned_around(spark):
     assert rows(odd_ratios(actions, above), "ip", "views", "ratio") == [("a", 0, 4.0)]
 
 
+def test_the_ratio_rule_equals_a_left_join_of_clicks_to_views(spark, awkward_dir):
+    actions = stored_actions(spark, awkward_dir)
+    clicks, views = (
+        window_counts(actions.where(f"type = '{kind}'")).select(*WINDOW_KEY, f"{kind}s") for kind in ("click", "view")
+    )
+    joined = clicks.join(views, list(WINDOW_KEY), "left").fillna({"views": 1}).where("clicks / views < 30")
+    assert rows(odd_ratios(actions), *WINDOW_KEY) == rows(joined, *WINDOW_KEY)
+
+
 def test_windows_include_their_start_and_not_their_end(spark):
     actions = action_frame(spark, [row for at in (-1, 0, 299, 300) for row in acts("a", "view", at=T0 + at)])
     assert rows(window_profile(actions), "window_start", "actions") == [(T0 - 300, 1), (T0, 2), (T0 + 300, 1)]

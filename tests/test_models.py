@@ -58,7 +58,8 @@ def test_without_both_classes_all_scores_are_equal(spark, awkward_dir, tmp_path)
 
 
 def test_two_examples_are_enough_to_learn_from(spark):
-    examples = frame(spark, "clicks bigint, views bigint, is_bot boolean, weight int", [(9, 1, True, 1), (0, 1, False, 1)])
+    schema = "clicks bigint, views bigint, is_bot boolean, weight int"
+    examples = frame(spark, schema, [(9, 1, True, 1), (0, 1, False, 1)])
     model = bots.BotModel.fit(examples, ["clicks", "views"])
     (_, person), (_, bot) = rows(examples.select("is_bot", model.score()))
     assert 0 <= person < 0.5 < bot <= 1

@@ -41,12 +41,13 @@ def test_text_values_are_read_like_binary_ones(spark):
 
 
 def test_each_message_gets_the_first_problem_that_applies(spark):
+    bad_times = ['"15"', "15.0", "1e3", "0", "-1", str(2**32), str(2**64), "[1]"]
     cases = {
         "empty": [None, "", " \n", "[]", "[ ],"],
         "malformed": ["null", "17", '"text"', LINE[:-1], f"[[{LINE}", f"{LINE} x", f"{LINE},{LINE}", f"{LINE}{LINE}"]
         + [LINE.replace('"', "'"), LINE.replace("1000", "NaN"), LINE.replace('k"', "k\n"), LINE.encode() + b"\xff"],
         "bad_time": ["{}", '{"unix_time": null}']
-        + [LINE.replace("1500028835", time) for time in ('"15"', "15.0", "1e3", "0", "-1", str(2**32), str(2**64), "[1]")],
+        + [LINE.replace("1500028835", time) for time in bad_times],
         "no_ip": ['{"unix_time": 1}', '{"unix_time": 1, "ip": null}', LINE.replace("ip", "IP")],
         None: ['{"unix_time": 1, "ip": ""}', f'{{"unix_time": {2**32 - 1}, "ip": 7, "type": [], "category_id": {{}}}}'],
     }
@@ -93,7 +94,8 @@ def test_damaged_messages_are_judged_as_a_strict_json_parser_would(spark):
 
 
 def test_damaged_files_are_judged_as_a_strict_json_parser_would(spark, tmp_path):
-    contents = damaged(f"[{LINE},\n{LINE}]", 5_000) + damaged(f'[7, {LINE}, "a\\"b", [{LINE}], {json.dumps(LINE)}]', 2_000)
+    contents = damaged(f"[{LINE},\n{LINE}]", 5_000)
+    contents += damaged(f'[7, {LINE}, "a\\"b", [{LINE}], {json.dumps(LINE)}]', 2_000)
     loaded = ingest.load_files(frame(spark, "file_id bigint, content string", enumerate(contents)), f"{tmp_path}/out")
     arrays = {number: value for number, value in enumerate(map(strict_json, contents)) if isinstance(value, list)}
     usable = [(number, item["unix_time"]) for number, items in arrays.items() for item in items if not problem_of(item)]
@@ -103,7 +105,7 @@ def test_damaged_files_are_judged_as_a_strict_json_parser_would(spark, tmp_path)
 
 def test_files_are_loaded_from_a_folder(spark, tmp_path):
     (tmp_path / "logs").mkdir()
-    contents = {"a b+%e.json": as_file(acts("a", "view", 2)), "cut.json": as_file(acts("b", "view"))[:-1], "blank": "\n"}
+    contents = {"a b+%e.json": as_file(acts("a", "view", 2)), "cut.json": f"[{LINE}", "blank": "\n"}
     for name, content in contents.items():
         (tmp_path / "logs" / name).write_text(content)
     loaded = ingest.load_files(read_whole_files(spark, f"{tmp_path}/logs"), f"{tmp_path}/out")
@@ -121,8 +123,11 @@ def test_a_load_keeps_rejected_bytes_apart_and_never_overwrites(spark, tmp_path)
         ingest.load_messages(messages, f"{tmp_path}/out")
 
 
+ANY_ACTION = st.tuples(st.integers(1, 2**32 - 1), st.none() | st.text(), st.text(), st.none() | st.text())
+
+
 @settings(max_examples=10, deadline=None, database=None)
-@given(st.lists(st.tuples(st.integers(1, 2**32 - 1), st.none() | st.text(), st.text(), st.none() | st.text()), min_size=20))
+@given(st.lists(ANY_ACTION, min_size=20))
 def test_any_action_survives_the_wire(spark, actions):
     encoded = action_frame(spark, [(*action, T0) for action in actions])
     parsed = parse_actions(encoded.select(encode_action().alias("value")))

@@ -14,7 +14,7 @@ from clicksieve.plans import skew
 from clicksieve.plans.graph import bipartite_core, component_roots
 from clicksieve.plans.ordered import with_earlier_max, with_earlier_sum, with_previous
 from clicksieve.plans.set_join import Balance, Overlap, overlapping_sets
-from clicksieve.plans.workspace import materialize_and_count, shared_folder
+from clicksieve.plans.workspace import materialize_and_count, scratch_folder, scratch_scope, shared_folder
 from tests.builders import frame, rows
 
 
@@ -106,3 +106,12 @@ def test_lineage_is_cut_in_the_shared_folder(spark):
     stored, count = materialize_and_count(spark.range(5))
     assert count == 5
     assert all(shared_folder(spark).removeprefix("file:") in path for path in stored.inputFiles())
+
+
+def test_a_scope_removes_its_own_scratch_folders_and_no_others(spark):
+    before = scratch_folder(spark, "before")
+    with scratch_scope():
+        within = scratch_folder(spark, "within")
+        assert within.exists()
+    assert before.exists()
+    assert not within.exists()

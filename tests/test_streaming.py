@@ -4,19 +4,21 @@ from __future__ import annotations
 
 import os
 from datetime import datetime, timedelta, timezone
+from random import Random
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from clicksieve.operators.cooldown import NUMBERED_ALERT_SCHEMA, space_out
 from clicksieve.queries.detector_jobs import CLOSED_WINDOW_ALERTS_SQL, stream_fraud_job
-from clicksieve.sinks.alerts import AlertLog, AlertSink, AlertStore
+from clicksieve.sinks.alerts import AlertLog, AlertSink, AlertStore, FunctionSink
 from clicksieve.sinks.table import AppendTable, SnapshotTable
 from clicksieve.sources.spool import Spool
 from clicksieve.sources.topics import FolderTopic
 from clicksieve.streaming import chains, closed_windows, live_tables
 from clicksieve.streaming.ingest import start_relay
 from clicksieve.streaming.micro_batch import start_one_pass_job
-from tests.builders import T0, Feed, acts, as_file, as_messages, rows
+from tests.builders import T0, Feed, acts, as_file, as_messages, frame, rows
 from tests.compare import assert_same_table, run_sql
 
 
@@ -77,12 +79,28 @@ def test_a_failing_sink_stops_the_whole_job_and_loses_nothing(spark, tmp_path):
 
 
 def test_micro_batches_are_judged_alone(spark, tmp_path):
-    feed, sink = Feed(spark, tmp_path, "topic_messages"), Recorder("batch_start", "ip", "datets")
+    feed, saved = Feed(spark, tmp_path, "topic_messages"), []
+    sink = FunctionSink(lambda alerts, _: saved.extend(rows(alerts, "batch_start", "ip", "datets")))
     split = acts("split", "view", 20, arrived=T0 + 9.9) + acts("split", "view", 20, arrived=T0 + 10)
     whole = acts("whole", "view", 20, arrived=T0 + 10) + acts("whole", "view", 20, arrived=T0 + 19.9)
     feed.deliver(as_messages(split + whole + acts("no views", "click", 7)))
     start_one_pass_job(feed.stream(), f"{tmp_path}/checkpoint", sink).wait()
-    assert sink.alerts == [(T0 + 10, "whole", T0)]
+    assert saved == [(T0 + 10, "whole", T0)]
+
+
+@pytest.mark.parametrize("cooldown", [1, 600, 1_000])
+def test_alerts_are_spaced_out_as_by_walking_each_ips_windows(spark, cooldown):
+    starts = {ip: sorted(Random(ip).sample(range(T0, T0 + 9_000_000, 300), 12_000)) for ip in ("", "new", "old")}
+    earlier, expected = {"": (T0 - 300, 1), "old": (T0 - 900, 41), "gone": (T0 - 300, 5)}, []
+    for ip in starts:
+        last, number = earlier.get(ip, (0, 0))
+        for start in starts[ip]:
+            if start - last >= cooldown:
+                last, number = start, number + 1
+                expected.append((ip, start, number))
+    windows = frame(spark, "ip string, window_start timestamp", [(ip, start) for ip in starts for start in starts[ip]])
+    known = frame(spark, NUMBERED_ALERT_SCHEMA, [(ip, *alert) for ip, alert in earlier.items()])
+    assert rows(space_out(windows, known, cooldown)) == expected
 
 
 def test_a_later_action_bridges_two_sessions(spark, tmp_path):
