@@ -1 +1 @@
-"""Column expressions: time arithmetic, the wire format, ratios and addresses."""
+"""Column expressions: time arithmetic, the wire format, ratios, distinct counts and addresses."""

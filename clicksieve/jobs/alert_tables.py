@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from clicksieve.functions.time import utc_day
 from clicksieve.jobs.ingest import load_messages
 from clicksieve.operators.alerts import ALERT_KEY, STREAM_TTL, as_writes, is_alive, last_write_time, winning_writes
-from clicksieve.operators.detectors import detect
+from clicksieve.operators.detectors import flagged_windows
 from clicksieve.operators.profile import FIVE_MINUTES, Windowing
 from clicksieve.operators.rules import CombinedRule
 from clicksieve.plans.workspace import materialize, scratch_folder
@@ -39,7 +39,7 @@ def backfill(
     actions, rejects = load_messages(open_topic(source).read(spark), scratch_folder(spark, "backfill") / "messages")
     AppendTable(spark, quarantine or f"{output}/quarantine", rejects.schema).append(rejects)
 
-    alerts = detect(actions, rule, windowing).select("ip", F.col("window_start").alias("date"))
+    alerts = flagged_windows(actions, rule, windowing).select("ip", F.col("window_start").alias("date"))
     table = SnapshotTable(spark, output, alerts.schema, Layout("date"))
     if days is None:
         table.replace(alerts, table.partitions_of(actions.select(windowing.window()["start"].alias("date"))))
@@ -60,7 +60,7 @@ def merge_new_alerts(
 
     Returns the merged store, with each row's ``outcome``: ``inserted``, ``updated`` or ``untouched``.
     """
-    flagged = detect(actions, rule, windowing).select("ip", F.col("window_start").alias("datets"), "reason")
+    flagged = flagged_windows(actions, rule, windowing).select("ip", F.col("window_start").alias("datets"), "reason")
     fresh = materialize(as_writes(flagged, ttl_seconds, written_at))
     known = store.read().select(*ALERT_KEY, F.lit("updated").alias("outcome"))
     store.table.upsert(fresh, ALERT_KEY)

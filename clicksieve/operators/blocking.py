@@ -65,9 +65,9 @@ def block_periods(writes: DataFrame) -> DataFrame:
 def mark_blocked(actions: DataFrame, periods: DataFrame) -> DataFrame:
     """Add ``blocked``: whether one of the ip's ``block_periods`` holds the action's time.
 
-    Periods are cut into hours, on those days only on which the ip acted, which keeps endless ones
-    finite. An action is then compared with the periods of its own hour alone. As periods do not
-    overlap, every action comes out exactly once.
+    Periods are cut into hours, between the ip's first and last action of each day only, which keeps
+    endless ones finite. An action is then compared with the periods of its own hour alone. As periods
+    do not overlap, every action comes out exactly once.
     """
     seconds = periods.select(
         "ip",
@@ -75,8 +75,9 @@ def mark_blocked(actions: DataFrame, periods: DataFrame) -> DataFrame:
         F.coalesce(next_whole_second("blocked_until") - 1, F.lit(TIME_LIMIT)).alias("_last"),
     )
     dated = actions.withColumn("_day", floor_to("unix_time", DAY))
-    active_days = materialize(dated.groupBy(*_DAY_KEY).count())
-    first, last = F.greatest("_first", "_day"), F.least(F.col("_last"), F.col("_day") + DAY - 1)
+    activity = [F.count("*").alias("count"), F.min("unix_time").alias("since"), F.max("unix_time").alias("until")]
+    active_days = materialize(dated.groupBy(*_DAY_KEY).agg(*activity))
+    first, last = F.greatest("_first", "since"), F.least("_last", "until")
     hours = F.sequence(floor_to(first, HOUR), last, F.lit(HOUR))
     tiles = (
         skew_join(seconds, active_days, ["ip"])

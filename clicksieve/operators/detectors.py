@@ -1,6 +1,6 @@
 """The detectors: actions in, flagged windows out.
 
-``detect`` and the single rules run unchanged on stored actions and on a watermarked stream.
+``detect``, ``flagged_windows`` and the single rules run unchanged on stored actions and on a watermarked stream.
 """
 
 from __future__ import annotations
@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clicksieve.functions.distinct import distinct_up_to
 from clicksieve.functions.wire import top_level_text
 from clicksieve.operators.profile import (
     FIVE_MINUTES,
@@ -16,6 +17,7 @@ from clicksieve.operators.profile import (
     measures,
     window_counts,
     window_profile,
+    with_window_bounds,
 )
 from clicksieve.operators.rules import BURST, RATIO, REPEAT, CombinedRule, Rule, ThreeRules
 
@@ -28,6 +30,21 @@ def detect(actions: DataFrame, rule: Rule = CombinedRule(), windowing: Windowing
     return rule.alerts(window_profile(actions, windowing))
 
 
+def flagged_windows(
+    actions: DataFrame, rule: CombinedRule = CombinedRule(), windowing: Windowing = FIVE_MINUTES
+) -> DataFrame:
+    """The same windows as ``detect`` finds by the combined rule, without ``categories`` and ``top_count``.
+
+    The verdict needs categories counted only until they pass the limit. So a stream keeps one row of
+    fixed size per open window instead of one per category, and shuffles once.
+    """
+    if not actions.isStreaming:
+        return detect(actions, rule, windowing).drop("categories", "top_count")
+    categories = distinct_up_to("category_id", rule.max_categories).alias("categories")
+    profile = actions.groupBy("ip", windowing.window()).agg(*action_counts(), categories)
+    return rule.alerts(with_window_bounds(profile)).drop("categories")
+
+
 def _single_rule(profile: DataFrame, rules: ThreeRules, tag: str, *evidence: str) -> DataFrame:
     return profile.where(rules.tests()[tag]).select("ip", "window_start", *evidence, F.lit(tag).alias("reason"))
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicksieve.functions.time import slot_start
-from clicksieve.operators.profile import COUNTS, WINDOW_KEY, action_counts, summed
+from clicksieve.operators.profile import COUNTS, WINDOW_KEY, action_counts
 from clicksieve.operators.rules import CombinedRule
 
 
@@ -20,21 +20,17 @@ def first_breaches(tallies: DataFrame, rule: CombinedRule = CombinedRule()) -> D
     """For each window with a breach: ``warned_at``, the ``actions_so_far``, and if it was ``confirmed``.
 
     Later views can bring the ratio back down, so a warning is confirmed only if the whole window
-    breaks the rule. A window is reduced to one row per second before it is put in order.
+    breaks the rule. A window that has passed the limit on actions stays in breach, so its later seconds
+    change nothing. Spark leaves them out before the shuffle, which keeps a gateway's windows small.
     """
-    debuts = (
-        tallies.where(F.col("category_id").isNotNull())
-        .groupBy(*WINDOW_KEY, "category_id")
-        .agg(F.min("unix_time").alias("unix_time"), F.lit(1).alias("categories"))
-    )
-    running = (*COUNTS, "categories")
-    so_far = Window.partitionBy(*WINDOW_KEY).orderBy("unix_time")
-    breach, second = F.col("breach"), F.col("unix_time")
+    second, breach = F.col("unix_time"), F.col("breach")
+    so_far = Window.partitionBy(*WINDOW_KEY).orderBy(second)
+    visit = F.row_number().over(Window.partitionBy(*WINDOW_KEY, "category_id").orderBy(second))
     return (
-        tallies.unionByName(debuts, allowMissingColumns=True)
-        .groupBy(*WINDOW_KEY, "unix_time")
-        .agg(*summed(*running))
-        .withColumns({name: F.zeroifnull(F.sum(name).over(so_far)) for name in running})
+        tallies.withColumn("rank", F.rank().over(so_far))
+        .where(F.col("rank") <= rule.max_actions + 1)
+        .withColumn("categories", ((visit == 1) & F.col("category_id").isNotNull()).cast("int"))
+        .withColumns({name: F.sum(name).over(so_far) for name in (*COUNTS, "categories")})
         .withColumn("breach", rule.is_broken())
         .groupBy(*WINDOW_KEY)
         .agg(

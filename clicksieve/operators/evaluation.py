@@ -51,9 +51,10 @@ def backtest(actions: DataFrame, settings: DataFrame, labels: DataFrame) -> Data
     defaults, and settings without a positive window are skipped. The traffic is scanned once and
     counted once per distinct window length, however many settings share it.
     """
-    defaults = asdict(CombinedRule())
-    usable = settings.fillna({"window_seconds": FIVE_MINUTES.length_seconds, **defaults})
-    usable = usable.where(F.col("window_seconds") > 0)
+    limits = asdict(CombinedRule())
+    defaults = {"window_seconds": FIVE_MINUTES.length_seconds, **limits}
+    filled = settings.withColumns({name: F.coalesce(name, F.lit(value)) for name, value in defaults.items()})
+    usable = filled.where(F.col("window_seconds") > 0)
     window = ["window_seconds", "ip", "window_start"]
     profile = (
         actions.withColumn("lengths", usable.select(F.collect_set("window_seconds")).scalar())
@@ -64,7 +65,7 @@ def backtest(actions: DataFrame, settings: DataFrame, labels: DataFrame) -> Data
         .groupBy(*window)
         .agg(*measures())
     )
-    rule = CombinedRule(**{name: F.col(name) for name in defaults})
+    rule = CombinedRule(**{name: F.col(name) for name in limits})
     outcomes = (
         skew_join(profile, usable, ["window_seconds"])
         .where(rule.is_broken())

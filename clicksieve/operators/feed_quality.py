@@ -2,26 +2,50 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicksieve.functions.ratio import is_click, is_view
-from clicksieve.functions.time import utc_day
+from clicksieve.functions.time import floor_to, utc_day
 from clicksieve.functions.wire import ACTION_FIELDS, is_plausible_time, non_empty_lines
 from clicksieve.operators.parsing import inspect_messages, with_event_time
 from clicksieve.plans.ordered import with_previous
-from clicksieve.plans.skew import skew_join
+from clicksieve.plans.skew import hot_keys, salted_join, skew_join
+from clicksieve.plans.workspace import materialize
 
-# Offsets that one task sorts at most.
-_OFFSET_BLOCK = 1 << 16
+# Offsets are checked in pages, one bit of a number each. One task puts at most a stretch of them in order.
+_PAGE = 64
+_STRETCH = 1 << 24
+_PAGE_KEY = ("partition_id", "page")
+
+
+def _pages_with_gaps(paged: DataFrame) -> DataFrame:
+    """The pages in or before which an offset is missing, each with the ``previous`` offset that was fetched."""
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (F.col("msg_offset") - F.col("page")).cast("int"))
+    pages = paged.groupBy(*_PAGE_KEY).agg(
+        F.count("*").alias("fetches"),
+        F.bit_count(F.bit_or(bit)).alias("present"),
+        F.min("msg_offset").alias("first"),
+        F.max("msg_offset").alias("last"),
+    )
+    expected = F.col("last") - F.coalesce(F.col("previous") + 1, "first") + 1
+    return with_previous(pages, ["partition_id"], "last", _STRETCH).where(F.col("present") < expected)
 
 
 def offset_gaps(messages: DataFrame) -> DataFrame:
-    """The runs of offsets that are missing between the fetched messages of each topic partition."""
-    fetched = messages.groupBy("partition_id", "msg_offset").agg(F.min("arrived_at").alias("resumed_at"))
+    """The runs of offsets that are missing between the fetched messages of each topic partition.
+
+    Most pages of offsets are whole, and only the messages of the others are shuffled and put in order.
+    """
     offset, previous = F.col("msg_offset"), F.col("previous")
+    paged = messages.select("partition_id", "msg_offset", "arrived_at", floor_to(offset, _PAGE).alias("page"))
+    torn = materialize(_pages_with_gaps(paged).select(*_PAGE_KEY, "previous", "fetches"))
+    in_page = Window.partitionBy(*_PAGE_KEY).orderBy(offset)
     return (
-        with_previous(fetched, ["partition_id"], "msg_offset", _OFFSET_BLOCK)
+        salted_join(paged, torn, _PAGE_KEY, hot_keys(torn, _PAGE_KEY, "fetches"))
+        .groupBy(*_PAGE_KEY, "previous", "msg_offset")
+        .agg(F.min("arrived_at").alias("resumed_at"))
+        .withColumn("previous", F.coalesce(F.lag(offset).over(in_page), previous))
         .where(offset > previous + 1)
         .select(
             "partition_id",
@@ -41,7 +65,7 @@ def daily_defects(rows: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("copies"), F.count_if(F.col("ts") > F.col("arrived_at")).alias("ahead"))
     )
 
-    def rows_unless(sound):
+    def rows_unless(sound: Column) -> Column:
         return F.sum(F.when(sound, 0).otherwise(F.col("copies")))
 
     return distinct_rows.groupBy("arrival_day").agg(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicksieve.functions.address import subnet_of
@@ -32,7 +32,7 @@ def rolling_peaks(
     second = F.col("unix_time")
     in_block = Window.partitionBy("ip", "block").orderBy("unix_time")
 
-    def total_until(offset: int):
+    def total_until(offset: int) -> Column:
         return F.zeroifnull(F.sum("actions").over(in_block.rangeBetween(Window.unboundedPreceding, offset)))
 
     fixed = F.sum("actions").over(Window.partitionBy("ip", "block", floor_to(second, window_seconds)))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from clicksieve.functions.ratio import is_click, is_view
 from clicksieve.functions.time import HOUR, slot_start, utc_day, utc_text
-from clicksieve.operators.detectors import detect
+from clicksieve.operators.detectors import flagged_windows
 from clicksieve.operators.profile import WINDOW_KEY, Windowing, summed
 from clicksieve.operators.rules import CombinedRule
 from clicksieve.plans.skew import hot_keys, salted_join
@@ -22,7 +22,7 @@ def _join_flagged(actions: DataFrame, flagged: DataFrame, window_seconds: int, h
 
 def mark_suspect(actions: DataFrame, rule: CombinedRule = CombinedRule(), window_seconds: int = 300) -> DataFrame:
     """Add to each action its ``window_start`` and the window's ``verdict``: ``clean`` or ``suspect``."""
-    flagged = materialize(detect(actions, rule, Windowing(window_seconds)).select(*WINDOW_KEY, "actions"))
+    flagged = materialize(flagged_windows(actions, rule, Windowing(window_seconds)).select(*WINDOW_KEY, "actions"))
     verdict = F.when(F.col("actions").isNull(), "clean").otherwise("suspect")
     return _join_flagged(actions, flagged, window_seconds, "left").withColumn("verdict", verdict).drop("actions")
 
@@ -44,7 +44,7 @@ def episodes(actions: DataFrame, rule: CombinedRule = CombinedRule(), window_sec
     """
     number = F.row_number().over(Window.partitionBy("ip").orderBy("window_start")).cast("long")
     windows = materialize(
-        detect(actions, rule, Windowing(window_seconds))
+        flagged_windows(actions, rule, Windowing(window_seconds))
         .select(*WINDOW_KEY, "window_end", "actions")
         .withColumn("run", F.unix_seconds("window_start") - number * window_seconds)
     )

@@ -5,24 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clicksieve.functions.distinct import distinct_up_to
 from clicksieve.operators.profile import action_counts
 from clicksieve.operators.rules import CombinedRule
-from clicksieve.operators.sketches import sketch_item
-
-_SMALLEST_SKETCH = 4
 
 
 def flagged_sessions(actions: DataFrame, rule: CombinedRule = CombinedRule(), gap_seconds: int = 300) -> DataFrame:
     """The visits that break the rule. A visit ends when its ip pauses for more than ``gap_seconds``.
 
-    A gateway's visit may never end, so its categories cannot be kept. A theta sketch with room for
-    more than the limit counts exactly up to the limit and never falls back below it. That gives the
-    same verdict from a few hundred bytes.
+    A gateway's visit may never end, so its categories are counted only until they pass the limit.
     """
-    room = max(_SMALLEST_SKETCH, (rule.max_categories + 1).bit_length())
     sessions = actions.groupBy("ip", F.session_window("ts", f"{gap_seconds} seconds")).agg(
         *action_counts(),
-        F.theta_sketch_estimate(F.theta_sketch_agg(sketch_item("category_id"), room)).alias("categories"),
+        distinct_up_to("category_id", rule.max_categories).alias("categories"),
         F.timestamp_seconds(F.min("unix_time")).alias("first_ts"),
         F.timestamp_seconds(F.max("unix_time")).alias("last_ts"),
     )

@@ -5,9 +5,10 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from clicksieve.functions.distinct import sketch_item
 from clicksieve.functions.time import DAY, slot_start, utc_day
 from clicksieve.operators.profile import FIVE_MINUTES, Windowing, summed, with_window_bounds
 from clicksieve.operators.rules import CombinedRule
@@ -20,11 +21,6 @@ _SPREAD_PRECISION = 10
 _MERGE_GROUPS = 256
 
 
-def sketch_item(column: str) -> Column:
-    """What a distinct-count sketch is fed for a text column. It would skip an empty text itself."""
-    return F.when(F.col(column).isNotNull(), F.xxhash64(column))
-
-
 def estimated_spread(
     actions: DataFrame, max_categories: int = CombinedRule.max_categories, windowing: Windowing = FIVE_MINUTES
 ) -> DataFrame:

@@ -69,7 +69,7 @@ class AlertStore(AlertSink):
 class AlertLog(AlertSink):
     """A table to which every alert is appended once, with further columns named in ``details``.
 
-    The defaults suit the micro-batch jobs. The main job offers the columns of a window profile instead.
+    The defaults suit the micro-batch jobs. The main job offers a window's counts instead.
     Withdrawals are appended to the subfolder ``_withdrawn``; ``read`` applies them.
     """
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from clicksieve.models.bots import BotModel, score_windows
 from clicksieve.operators.alerts import STREAM_TTL, as_writes
 from clicksieve.operators.cooldown import NUMBERED_ALERT_SCHEMA, last_alerts, space_out
-from clicksieve.operators.detectors import detect
+from clicksieve.operators.detectors import detect, flagged_windows
 from clicksieve.operators.lateness import not_ahead
 from clicksieve.operators.parsing import parse_actions
 from clicksieve.operators.profile import FIVE_MINUTES, WINDOW_KEY, Windowing, window_profile
@@ -42,14 +42,14 @@ def start_fraud_job(
     """The main job: parse messages, apply the combined rule, and store alerts that expire.
 
     ``table`` is the path of an ``AlertStore``, or any sink. An alert's ``datets`` is its window's
-    start, and it comes with the window's profile. Unusable messages go to the table ``quarantine``,
+    start, and it comes with the window's counts. Unusable messages go to the table ``quarantine``,
     by default ``<checkpoint>/quarantine``. Set ``max_lead_seconds`` to ignore actions that are stamped
     further in the future, since a single one would close all windows up to its time.
     """
     layout = working_layout("datets", every_seconds)
     sink = table if isinstance(table, AlertSink) else AlertStore(messages.sparkSession, table, layout)
     actions = not_ahead(parse_actions(messages), max_lead_seconds)
-    flagged = detect(with_watermark(actions, delay_seconds), rule, windowing)
+    flagged = flagged_windows(with_watermark(actions, delay_seconds), rule, windowing)
 
     def store(alerts: DataFrame, write: str) -> None:
         sink.add(as_writes(alerts.withColumnRenamed("window_start", "datets"), ttl_seconds), write)
@@ -70,7 +70,7 @@ def start_sliding_detector(
     every_seconds: int | None = None,
 ) -> Job:
     """Append the overlapping windows that break the combined rule, to catch bursts across borders."""
-    flagged = detect(with_watermark(actions, delay_seconds), rule, Windowing(length_seconds, slide_seconds))
+    flagged = flagged_windows(with_watermark(actions, delay_seconds), rule, Windowing(length_seconds, slide_seconds))
     alerts = flagged.select("ip", "window_start", "window_end", "actions")
     return to_files(alerts, output, checkpoint, "sliding-alerts", every_seconds)
 
@@ -161,5 +161,5 @@ def start_cooldown_detector(
         raised = alerts.append(space_out(windows, latest.read(), cooldown_seconds), write)
         latest.upsert(last_alerts(raised), ["ip"])
 
-    flagged = detect(with_watermark(actions, delay_seconds), rule, windowing).select(*WINDOW_KEY)
+    flagged = flagged_windows(with_watermark(actions, delay_seconds), rule, windowing).select(*WINDOW_KEY)
     return each_result(flagged, "append", raise_alerts, f"{checkpoint}/stream", "cooldown-alerts", every_seconds)

@@ -71,7 +71,7 @@ def actions() -> list[tuple]:
 
 @cache
 def messages() -> list[tuple]:
-    random, offsets, made = Random(2), [0, 2**16 - 40, 2**40], []
+    random, offsets, made = Random(2), [0, 2**24 - 40, 2**40], []
     dressings = ["{},", "{},", "{}", "[{},", "{}]", " [ {} ] ,\r\n"]
     values = [(row[4], random.choice(dressings).format(as_line(row)).encode()) for row in actions()]
     values += [(T0, line.encode()) for line in BROKEN_LINES]
@@ -109,7 +109,8 @@ def events() -> list[tuple]:
     props = [f'{{"k": {number}}}' for number in range(9)]
     props += ['{"k": "1"}', '{"k": null}', '{"K": 1}', '{"a": {"k": 9}}', '[{"k": 10}]']
     props += ['{"k": 11', '{"k": 12} x', "", None]
-    times, users, kinds = [None, T0 - 0.5, T0, T0 + 95_400], [None, *range(20)], ["click", "view", "view", "error", None]
+    times, users = [None, T0 - 0.5, T0, T0 + 95_400], [None, *range(20)]
+    kinds = ["click", "view", "view", "error", None]
     return [
         (number // 2, random.choice(times), random.choice(users), random.choice(kinds), None, random.choice(props))
         for number in range(500)

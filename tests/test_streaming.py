@@ -10,6 +10,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from clicksieve.operators.cooldown import NUMBERED_ALERT_SCHEMA, space_out
+from clicksieve.operators.rules import CombinedRule
 from clicksieve.queries.detector_jobs import CLOSED_WINDOW_ALERTS_SQL, stream_fraud_job
 from clicksieve.sinks.alerts import AlertLog, AlertSink, AlertStore, FunctionSink
 from clicksieve.sinks.table import AppendTable, SnapshotTable
@@ -18,7 +19,7 @@ from clicksieve.sources.topics import FolderTopic
 from clicksieve.streaming import chains, closed_windows, live_tables
 from clicksieve.streaming.ingest import start_relay
 from clicksieve.streaming.micro_batch import start_one_pass_job
-from tests.builders import T0, Feed, acts, as_file, as_messages, frame, rows
+from tests.builders import T0, Feed, acts, as_file, as_messages, frame, roams, rows
 from tests.compare import assert_same_table, run_sql
 
 
@@ -66,6 +67,19 @@ def test_a_clock_in_the_future_blinds_the_job_unless_it_is_ignored(spark, tmp_pa
     assert sink.alerts == alerts
 
 
+def test_a_roamers_state_is_one_row_and_its_categories_add_up_across_restarts(spark, tmp_path):
+    feed, sink = Feed(spark, tmp_path, "topic_messages"), Recorder("ip")
+    first = roams("10", 9) + roams("11", 10) + roams("many", 5_000)
+    second = roams("10", 10) + acts("10", None, category=None) + acts("11", None, category="") + roams("many", 1)
+    for delivery, changed_rows in ((first, 3), (second, 3), (acts("clock", "view", 1, T0 + 999), 1)):
+        feed.deliver(as_messages(delivery))
+        job = closed_windows.start_fraud_job(feed.stream(), f"{tmp_path}/c", sink, rule=CombinedRule(max_actions=9_999))
+        job.wait()
+        states = [state for progress in job.queries[0].recentProgress for state in progress.stateOperators]
+        assert sum(state.numRowsUpdated for state in states) == changed_rows
+    assert sink.alerts == [("11",), ("many",)]
+
+
 def test_a_failing_sink_stops_the_whole_job_and_loses_nothing(spark, tmp_path):
     feed, sink = Feed(spark, tmp_path, "topic_messages"), Recorder("ip", "ttl_seconds", failures=1)
     feed.deliver(as_messages(acts("bot", "click", 6) + acts("clock", "view", 1, T0 + 999)))
