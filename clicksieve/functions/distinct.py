@@ -9,6 +9,11 @@ from pyspark.sql import functions as F
 _MIN_ROOM, _MAX_ROOM = 4, 26
 
 
+def single_bit(place: Column) -> Column:
+    """A 64-bit number with one bit set, for bitmaps."""
+    return F.call_function("shiftleft", F.lit(1).cast("long"), place.cast("int"))
+
+
 def sketch_item(column: str) -> Column:
     """What a distinct-count sketch is fed for a text column. It would skip an empty text itself."""
     return F.when(F.col(column).isNotNull(), F.xxhash64(column))

@@ -16,7 +16,7 @@ from clicksieve.operators.profile import FIVE_MINUTES, Windowing
 from clicksieve.operators.rules import CombinedRule
 from clicksieve.plans.workspace import materialize, scratch_folder
 from clicksieve.sinks.alerts import AlertStore
-from clicksieve.sinks.table import AppendTable, Layout, SnapshotTable
+from clicksieve.sinks.table import Layout, SnapshotTable
 from clicksieve.sources.topics import open_topic
 
 
@@ -34,10 +34,10 @@ def backfill(
 
     Every UTC day on which the input has an action is replaced, even by nothing; other days stay.
     Name the ``days`` to keep stragglers in a partial input from replacing their own days.
-    Each run appends its unusable messages to the table ``quarantine``, by default ``<output>/quarantine``.
+    Unusable messages replace their days of arrival in the table ``quarantine``, by default ``<output>/_quarantine``.
     """
     actions, rejects = load_messages(open_topic(source).read(spark), scratch_folder(spark, "backfill") / "messages")
-    AppendTable(spark, quarantine or f"{output}/quarantine", rejects.schema).append(rejects)
+    SnapshotTable(spark, quarantine or f"{output}/_quarantine", rejects.schema, Layout("arrived_at")).replace(rejects)
 
     alerts = flagged_windows(actions, rule, windowing).select("ip", F.col("window_start").alias("date"))
     table = SnapshotTable(spark, output, alerts.schema, Layout("date"))

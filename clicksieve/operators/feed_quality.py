@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clicksieve.functions.distinct import single_bit
 from clicksieve.functions.ratio import is_click, is_view
 from clicksieve.functions.time import floor_to, utc_day
 from clicksieve.functions.wire import ACTION_FIELDS, is_plausible_time, non_empty_lines
@@ -21,10 +22,9 @@ _PAGE_KEY = ("partition_id", "page")
 
 def _pages_with_gaps(paged: DataFrame) -> DataFrame:
     """The pages in or before which an offset is missing, each with the ``previous`` offset that was fetched."""
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (F.col("msg_offset") - F.col("page")).cast("int"))
     pages = paged.groupBy(*_PAGE_KEY).agg(
         F.count("*").alias("fetches"),
-        F.bit_count(F.bit_or(bit)).alias("present"),
+        F.bit_count(F.bit_or(single_bit(F.col("msg_offset") - F.col("page")))).alias("present"),
         F.min("msg_offset").alias("first"),
         F.max("msg_offset").alias("last"),
     )

@@ -5,8 +5,11 @@
    k-th token that it shares with a partner is among its first s + k (prefix filtering; Chaudhuri
    et al. 2006, Wang et al. 2012). So sets are grouped by their first s + 1 tokens only, and the
    most common tokens, such as one that everybody has, bring no sets together.
-3. A group that is still crowded is split by the second shared token, and again by the third.
-4. The candidates that remain are verified by counting, one row per token, so no set is ever held
+3. A group that is still crowded is split by the second shared token, then by the third, and so on
+   for as long as that saves comparisons.
+4. Within a group, each set's bitmap of hashed tokens rules out most partners in a few instructions
+   (Sandes et al. 2020), and never a true one.
+5. The candidates that remain are verified by counting, one row per token, so no set is ever held
    in memory.
 """
 
@@ -14,15 +17,16 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clicksieve.functions.distinct import single_bit
 from clicksieve.plans.skew import shuffle_partitions, skew_join
-from clicksieve.plans.workspace import materialize, materialize_and_count
+from clicksieve.plans.workspace import materialize, materialize_and_measure
 
-_MAX_DEPTH = 3
+_BITMAP = ("bits_0", "bits_1", "bits_2", "bits_3")
 
 
 @dataclass(frozen=True)
@@ -44,11 +48,15 @@ class Overlap:
 
 @dataclass(frozen=True)
 class Balance:
-    """How the work is cut up. These sizes never change the result."""
+    """How the work is cut up. These numbers never change the result.
 
-    small_group: int = 64
+    A split is kept if it leaves at most ``split_share`` of the comparisons. Sets that really are alike resist it.
+    """
+
+    small_group: int = 256
     tile: int = 256
     sortable_set: int = 1_000_000
+    split_share: float = 0.75
 
 
 def overlapping_sets(members: DataFrame, overlap: Overlap, balance: Balance = Balance()) -> DataFrame:
@@ -85,14 +93,21 @@ def _as_side(side: str, described: Column) -> list[Column]:
     return [described[name].alias(f"{name}_{side}") for name in ("id", "size", "copies")]
 
 
+def _bitmap() -> list[Column]:
+    """Aggregates in which each token flips one bit, so that two sets differ in no more bits than tokens."""
+    place = F.pmod(F.hash("token"), F.lit(64 * len(_BITMAP)))
+    word, bit = F.floor(place / 64), single_bit(place % 64)
+    return [F.bit_xor(F.when(word == index, bit).otherwise(0)).alias(name) for index, name in enumerate(_BITMAP)]
+
+
 def _sets_with_copies(members: DataFrame, min_size: int) -> DataFrame:
-    """Each set's size, the least id with the same tokens, and how many ids have them."""
+    """Each set's size and bitmap, the least id with the same tokens, and how many ids have them."""
     # Sets count as equal if their sizes and two independent 64-bit digests of their tokens are.
     digests = [F.bit_xor(F.xxhash64(F.lit(seed), "token")).alias(f"digest_{seed}") for seed in (1, 2)]
     content = ["size", "digest_1", "digest_2"]
-    sets = members.groupBy("id").agg(F.count("*").alias("size"), *digests).where(F.col("size") >= min_size)
+    sets = members.groupBy("id").agg(F.count("*").alias("size"), *digests, *_bitmap()).where(F.col("size") >= min_size)
     equal = sets.groupBy(*content).agg(F.min("id").alias("original"), F.count("*").alias("copies"))
-    return skew_join(sets, equal, content).select("id", "size", "original", "copies")
+    return skew_join(sets, equal, content).select("id", "size", "original", "copies", *_BITMAP)
 
 
 def _ordered_tokens(members: DataFrame, sets: DataFrame, overlap: Overlap, balance: Balance) -> DataFrame:
@@ -111,46 +126,69 @@ def _ordered_tokens(members: DataFrame, sets: DataFrame, overlap: Overlap, balan
     )
 
 
+class _Level(NamedTuple):
+    """Sets filed under groups of ``depth`` shared tokens, and how many comparisons pairing them would take."""
+
+    depth: int
+    entries: DataFrame
+    cost: int
+    crowded_cost: int
+
+
+def _may_be_shared(depth: int) -> Column:
+    """Whether a token stands early enough in its set to be the ``depth``-th that it shares with a partner."""
+    return F.col("position") <= F.col("size") - F.col("needed") + depth
+
+
+def _level(entries: DataFrame, depth: int, balance: Balance) -> _Level:
+    """Give each entry its group's ``crowd``, and decide whether to ``pair_now`` or to split further.
+
+    A set is paired with its group as it is when that is cheap, cheaper than filing it under each
+    possible next token, or unavoidable because a partner need not share another token.
+    """
+    crowd = F.col("crowd")
+    next_tokens = F.col("size") - F.col("needed") + depth + 1 - F.col("position")
+    pair_now = (crowd <= balance.small_group) | (next_tokens > crowd) | (F.col("needed") <= depth)
+    crowds = entries.groupBy("group").agg(F.count("*").alias("crowd")).where(crowd > 1)
+    stored, costs = materialize_and_measure(
+        skew_join(entries, crowds, ["group"]).withColumn("pair_now", pair_now),
+        cost=F.zeroifnull(F.sum(crowd)),
+        crowded_cost=F.zeroifnull(F.sum(F.when(~F.col("pair_now"), crowd))),
+    )
+    return _Level(depth, stored, **costs)
+
+
+def _split(level: _Level, tokens: DataFrame, balance: Balance) -> _Level:
+    """File the sets of crowded groups under each token that may be the next they share."""
+    depth, rarity = level.depth + 1, F.struct("frequency", "token")
+    crowded = level.entries.where(~F.col("pair_now")).select("id", "group", rarity.alias("after"))
+    entries = skew_join(crowded, tokens.where(_may_be_shared(depth)), ["id"]).where(rarity > F.col("after"))
+    return _level(entries.withColumn("group", F.xxhash64("group", "token")).drop("after"), depth, balance)
+
+
+def _groups(tokens: DataFrame, balance: Balance) -> DataFrame:
+    """Entries of sets in groups. Two sets that overlap enough meet in one where either is to ``pair_now``."""
+    level = _level(tokens.where(_may_be_shared(1)).withColumn("group", F.xxhash64("token")), 1, balance)
+    settled = level.entries.limit(0)
+    while level.crowded_cost:
+        finer = _split(level, tokens, balance)
+        if finer.cost > balance.split_share * level.crowded_cost:
+            break
+        settled, level = settled.unionByName(level.entries), finer
+    return settled.unionByName(level.entries.withColumn("pair_now", F.lit(True)))
+
+
 def _candidates(tokens: DataFrame, overlap: Overlap, balance: Balance) -> DataFrame:
     """Distinct pairs of sets, the smaller one first, among which are all that overlap enough."""
-    spare = F.col("size") - F.col("needed") - F.col("position")
-    rarity = F.struct("frequency", "token")
-    entries = tokens.where(spare + 1 >= 0).withColumn("group", F.xxhash64("token"))
-    levels = []
-    for depth in range(1, _MAX_DEPTH + 1):
-        crowd = F.col("crowd")
-        # A set is paired with its group as it is when that is cheap, cheaper than filing it under
-        # each possible next token, or unavoidable because a partner need not share another token.
-        pair_now = (crowd <= balance.small_group) | (spare + depth >= crowd) | (F.col("needed") <= depth)
-        crowds = entries.groupBy("group").agg(F.count("*").alias("crowd")).where(crowd > 1)
-        level, to_split = materialize_and_count(
-            skew_join(entries, crowds, ["group"]).withColumn("pair_now", pair_now | (depth == _MAX_DEPTH)),
-            ~F.col("pair_now"),
-        )
-        levels.append(level)
-        if not to_split:
-            break
-        crowded = level.where(~F.col("pair_now")).select("id", "group", rarity.alias("after"))
-        entries = (
-            skew_join(crowded, tokens.where(spare + depth + 1 >= 0), ["id"])
-            .where(rarity > F.col("after"))
-            .withColumn("group", F.xxhash64("group", "token"))
-            .drop("after")
-        )
-
-    grouped = reduce(lambda upper, lower: upper.unionByName(lower), levels)
-    one, other = F.col("one"), F.col("other")
-    pairs = _tiled_join(
-        grouped.where("pair_now").select("group", "crowd", _described().alias("one")),
-        grouped.select("group", "crowd", _described().alias("other")),
-        "group",
-        "crowd",
-        balance,
-    )
+    entries = _groups(tokens, balance).select("group", "crowd", "pair_now", "size", *_BITMAP, _described().alias("set"))
+    others = entries.withColumnsRenamed({name: f"other_{name}" for name in ("pair_now", "size", *_BITMAP, "set")})
+    size, other_size, one, other = map(F.col, ("size", "other_size", "set", "other_set"))
+    differing = sum(F.bit_count(F.col(name).bitwiseXOR(F.col(f"other_{name}"))) for name in _BITMAP)
+    most_shared = F.least(size, other_size, F.shiftright(size + other_size - differing, 1))
     return (
-        pairs.where(one["id"] != other["id"])
+        _tiled_join(entries.where("pair_now"), others, "group", "crowd", balance)
+        .where(overlap.holds(most_shared, size, other_size) & ((one < other) | ~F.col("other_pair_now")))
         .select(*_as_side("a", F.least(one, other)), *_as_side("b", F.greatest(one, other)))
-        .where(overlap.holds(F.col("size_a"), F.col("size_a"), F.col("size_b")))
         .distinct()
     )
 

@@ -61,12 +61,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return write_parquet(rows, scratch_folder(rows.sparkSession, "step") / "rows")
 
 
+def materialize_and_measure(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
+    """Like ``materialize``, and compute some named aggregates of the rows in the same pass."""
+    observation = Observation()
+    stored = materialize(rows.observe(observation, *[value.alias(name) for name, value in aggregates.items()]))
+    return stored, observation.get
+
+
 def materialize_and_count(rows: DataFrame, condition: Column | None = None) -> tuple[DataFrame, int]:
     """Like ``materialize``, and count the rows (or those that meet a condition) in the same pass."""
-    counter = Observation()
-    count = F.count("*") if condition is None else F.count_if(condition)
-    stored = materialize(rows.observe(counter, count.alias("rows")))
-    return stored, counter.get["rows"]
+    stored, measured = materialize_and_measure(rows, count=F.count("*") if condition is None else F.count_if(condition))
+    return stored, measured["count"]
 
 
 @contextmanager

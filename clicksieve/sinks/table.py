@@ -12,6 +12,7 @@ may drop old partitions by deleting their folders.
 from __future__ import annotations
 
 import re
+import time
 import uuid
 from collections import deque
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -31,8 +32,8 @@ Schema = StructType | str
 
 _DESCRIPTION = "_table.json"
 
-# For how many further writes a replaced snapshot stays, so that readers at work on it can finish.
-GRACE_WRITES = 100
+# How long a replaced snapshot stays, so that readers at work on it can finish.
+GRACE_SECONDS = 900
 
 
 class Layout(NamedTuple):
@@ -172,7 +173,7 @@ class SnapshotTable(_Table):
     def __init__(self, spark: SparkSession, path: str, schema: Schema | None = None, layout: Layout = Layout()):
         super().__init__(spark, path, schema, layout)
         self._made: set[str] = set()
-        self._obsolete: deque[list[str]] = deque()
+        self._obsolete: deque[tuple[float, str]] = deque()
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """The rows of all partitions, or of some, as they are now. Later writes do not change the result."""
@@ -182,11 +183,10 @@ class SnapshotTable(_Table):
     def replace(self, rows: DataFrame, partitions: Iterable[str] = (), write: str | None = None) -> None:
         """Replace the partitions that the rows fall into, and empty those named that get no rows."""
         write = write_name(write)
-        self._obsolete.append([])
         with self._drafted(rows) as drafts:
             for partition in dict.fromkeys([*drafts, *partitions]):
                 self._switch(partition, drafts.get(partition), write)
-        self.tidy_up(GRACE_WRITES)
+        self.tidy_up(GRACE_SECONDS)
 
     def rewrite(self, near: DataFrame, change: Callable[[DataFrame], DataFrame], write: str | None = None) -> None:
         """Replace the partitions that ``near`` falls into by ``change`` of their stored rows.
@@ -213,14 +213,14 @@ class SnapshotTable(_Table):
         """The folders that newer snapshots have replaced. The table's owner may delete them."""
         return [self._folder / place for partition in self.partitions() for place in self._writes(partition)[:-1]]
 
-    def tidy_up(self, grace_writes: int = 0) -> None:
+    def tidy_up(self, grace_seconds: float = 0) -> None:
         """Remove replaced snapshots and emptied partitions, but only those that this very object made."""
-        while len(self._obsolete) > grace_writes:
-            for place in self._obsolete.popleft():
-                self._discard(place)
-                parent = place.partition("/")[0]
-                if not self._folder.names(parent):
-                    self._discard(parent)
+        while self._obsolete and self._obsolete[0][0] + grace_seconds <= time.monotonic():
+            _, place = self._obsolete.popleft()
+            self._discard(place)
+            parent = place.partition("/")[0]
+            if not self._folder.names(parent):
+                self._discard(parent)
 
     def _discard(self, place: str) -> None:
         if place in self._made:
@@ -228,6 +228,7 @@ class SnapshotTable(_Table):
             self._folder.remove(place)
 
     def _switch(self, partition: str, draft: str | None, write: str) -> None:
+        """Make a draft, or an empty folder, the newest snapshot, unless the same write did so before."""
         parent, older = self._place(partition), self._writes(partition)
         number, last_write = older[-1].rpartition("=")[2].split("-", 1) if older else ("0", None)
         if last_write == write or not (draft or older):
@@ -241,5 +242,8 @@ class SnapshotTable(_Table):
         else:
             self._folder.make(place)
         self._made.add(place)
-        # An empty snapshot is needed for as long as it hides an older one.
-        self._obsolete[-1] += older[-1:] + ([place] if not draft and self._made.issuperset(older) else [])
+        if older:
+            self._obsolete.append((time.monotonic(), older[-1]))
+        # An empty snapshot is needed only for as long as it hides an older one.
+        if not draft and self._made.issuperset(older):
+            self._obsolete.append((time.monotonic(), place))

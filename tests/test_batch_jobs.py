@@ -15,7 +15,7 @@ from clicksieve.operators.detectors import detect
 from clicksieve.queries.common import stored_actions
 from clicksieve.queries.traffic import IP_HISTORY_TABLE_SQL
 from clicksieve.sinks.alerts import AlertStore
-from clicksieve.sinks.table import AppendTable, Layout, SnapshotTable
+from clicksieve.sinks.table import Layout, SnapshotTable
 from clicksieve.sources.topics import FolderTopic
 from tests import awkward
 from tests.builders import T0, action_frame, acts, as_messages, frame, rows
@@ -35,7 +35,9 @@ def test_a_backfill_replaces_the_days_it_covers_and_no_others(spark, tmp_path):
     assert backfill("second", two_days) == [("new", T0), ("old", T0 + 2 * DAY)]
     one_day = backfill("third", [*three_days, (0, 99, T0, b"noise")], days=[date(2025, 3, 9)])
     assert one_day == [("new", T0), ("old", T0 + DAY), ("old", T0 + 2 * DAY)]
-    quarantine = AppendTable(spark, f"{tmp_path}/alerts/quarantine")
+    rerun = alert_tables.backfill(spark, f"{tmp_path}/third", f"{tmp_path}/alerts", days=[date(2025, 3, 9)])
+    assert rows(rerun.read()) == one_day
+    quarantine = SnapshotTable(spark, f"{tmp_path}/alerts/_quarantine")
     assert rows(quarantine.read(), "value", "problem") == [(b"noise", "malformed")]
 
 

@@ -88,7 +88,14 @@ def crowded_sets() -> dict[int, set[int]]:
     return dict(enumerate(sets + [max(sets, key=len)] * 12 + [{0, 1}] * 3 + [set(range(60))]))
 
 
-@pytest.mark.parametrize("balance", [Balance(), Balance(small_group=2, tile=3, sortable_set=12)])
+BALANCES = [
+    Balance(),
+    Balance(small_group=2, tile=3, sortable_set=12),
+    Balance(small_group=4, tile=3, sortable_set=50, split_share=float("inf")),
+]
+
+
+@pytest.mark.parametrize("balance", BALANCES)
 @pytest.mark.parametrize("overlap", [Overlap(min_shared=3), Overlap(min_jaccard=Fraction(4, 5), min_size=2)])
 def test_the_set_join_finds_exactly_the_pairs_that_comparing_all_finds(spark, overlap, balance):
     sets = crowded_sets()

@@ -113,14 +113,15 @@ def test_a_reader_keeps_its_version_and_then_sees_the_next(spark, tmp_path, tabl
     assert rows(reader.read(), "name") == [("b",), ("z",)]
 
 
-def test_a_writer_tidies_up_only_what_it_wrote_itself(spark, tmp_path, table, some, monkeypatch):
-    monkeypatch.setattr("clicksieve.sinks.table.GRACE_WRITES", 1)
+@pytest.mark.parametrize(("grace_seconds", "kept"), [(0, 1), (3_600, 5)])
+def test_a_writer_tidies_up_only_what_it_wrote_itself(spark, tmp_path, table, some, monkeypatch, grace_seconds, kept):
+    monkeypatch.setattr("clicksieve.sinks.table.GRACE_SECONDS", grace_seconds)
     earlier_run = set(tmp_path.glob("day=*/write=*"))
     writer = SnapshotTable(spark, str(tmp_path))
     for amount in range(5):
         writer.replace(some(("a", T0, amount)))
     assert all(path.exists() for path in earlier_run)
-    assert len(set(tmp_path.glob("day=*/write=*")) - earlier_run) == 2
+    assert len(set(tmp_path.glob("day=*/write=*")) - earlier_run) == kept
     assert rows(table.read()) == [("a", T0, 4), ("b", T1, 2)]
 
 
