@@ -41,7 +41,7 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path(name)))
 
-    def has_entry(self, prefix: str) -> bool:
+    def has_entry(self, prefix: str = "") -> bool:
         """Whether the name of some entry starts so, without listing them all."""
         statuses = self._fs.listStatusIterator(self._path(""))
         while statuses.hasNext():

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, LongType, StringType, StructField, StructType
@@ -29,8 +31,8 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # Spark's JSON reader stops after the first value and ignores what follows. Text is therefore read
 # as the first element of an array whose second element is this mark: it is one whole value only
-# if the reader gets as far as the mark.
-_END = "end of text"
+# if the reader gets as far as the mark, which is random so that no sender can forge it.
+_END = uuid.uuid4().hex
 _END_MARK = f'{{"type":"{_END}"}}'
 
 

@@ -5,13 +5,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicksieve.functions.distinct import distinct_up_to
 from clicksieve.functions.wire import top_level_text
 from clicksieve.operators.profile import (
     FIVE_MINUTES,
+    WINDOW_KEY,
     Windowing,
     action_counts,
     measures,
@@ -74,7 +75,7 @@ def roamed_categories(
 ) -> DataFrame:
     """The windows with too many categories, each with the sorted list of them.
 
-    Repeats are removed before the lists are built, so a group is never larger than its result.
+    Repeats and harmless windows are removed before the lists are built, so a group is never larger than its result.
     """
     visited = (
         actions.where(F.col("category_id").isNotNull())
@@ -82,10 +83,10 @@ def roamed_categories(
         .distinct()
     )
     return (
-        visited.groupBy("ip", "window_start")
-        .agg(F.count("*").alias("categories"), F.collect_list("category_id").alias("category_ids"))
+        visited.withColumn("categories", F.count("*").over(Window.partitionBy(*WINDOW_KEY)))
         .where(F.col("categories") > max_categories)
-        .withColumn("category_ids", F.sort_array("category_ids"))
+        .groupBy(*WINDOW_KEY, "categories")
+        .agg(F.sort_array(F.collect_list("category_id")).alias("category_ids"))
     )
 
 

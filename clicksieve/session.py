@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# Spark would otherwise start one task per spooled file just to look at it.
+MANY_SMALL_FILES = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": "32"}
+
 SESSION_DEFAULTS = {
+    **MANY_SMALL_FILES,
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Spark would otherwise start one task per spooled file just to look at it.
-    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
     # Micro-batches build their plans anew each time, and noting where each column came from slows that down.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -30,3 +34,19 @@ def build_session(
     local = _LOCAL_DEFAULTS if master and master.startswith("local") else {}
     builder = SparkSession.builder.appName(name).config(map={**SESSION_DEFAULTS, **local, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change a session's settings for a while."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

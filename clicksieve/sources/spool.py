@@ -73,6 +73,9 @@ class Spool:
         """The files in the folder, with their sizes."""
         return {name: size for name, size in self._inbox.file_sizes().items() if not name.startswith((".", "_"))}
 
+    def has_archived(self) -> bool:
+        return self._archive.has_entry()
+
     def retire(self, finished: Collection[str]) -> None:
         """Archive the files of a batch, unless that was done before. Once there is no backlog, also ``sweep``."""
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import SparkSession
 
 from clicksieve.operators.lateness import BATCH_SECONDS
@@ -60,9 +62,14 @@ def start_all_detectors(
     """Run all three detectors from one topic into one keyed store, and the relay if there is a spool.
 
     Each detector has its own checkpoint and its own time to live; the store does the expiring.
+    Unusable messages are kept beside the checkpoints of the micro-batch detectors.
     """
     job = _feed(spool, topic, checkpoint, every_seconds) if spool else Job([])
-    detectors = {"fraud": start_fraud_job, "three-rules": start_three_rule_job, "one-pass": start_one_pass_job}
+    detectors = {
+        "fraud": partial(start_fraud_job, keep_unusable=False),
+        "three-rules": start_three_rule_job,
+        "one-pass": start_one_pass_job,
+    }
     for name, start in detectors.items():
         job += start(topic.subscribe(spark), f"{checkpoint}/{name}", store, every_seconds=every_seconds)
     return job

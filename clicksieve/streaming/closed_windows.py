@@ -36,15 +36,18 @@ def start_fraud_job(
     delay_seconds: int = WATERMARK_SECONDS,
     max_lead_seconds: int | None = None,
     quarantine: str | None = None,
+    keep_unusable: bool = True,
     every_seconds: int | None = None,
     name: str = "fraud-alerts",
 ) -> Job:
     """The main job: parse messages, apply the combined rule, and store alerts that expire.
 
     ``table`` is the path of an ``AlertStore``, or any sink. An alert's ``datets`` is its window's
-    start, and it comes with the window's counts. Unusable messages go to the table ``quarantine``,
-    by default ``<checkpoint>/quarantine``. Set ``max_lead_seconds`` to ignore actions that are stamped
-    further in the future, since a single one would close all windows up to its time.
+    start, and it comes with the window's counts. Set ``max_lead_seconds`` to ignore actions that are
+    stamped further in the future, since a single one would close all windows up to its time.
+
+    A second query copies unusable messages to the table ``quarantine``, by default
+    ``<checkpoint>/quarantine``. Turn off ``keep_unusable`` if another job on the topic keeps them.
     """
     layout = working_layout("datets", every_seconds)
     sink = table if isinstance(table, AlertSink) else AlertStore(messages.sparkSession, table, layout)
@@ -54,8 +57,10 @@ def start_fraud_job(
     def store(alerts: DataFrame, write: str) -> None:
         sink.add(as_writes(alerts.withColumnRenamed("window_start", "datets"), ttl_seconds), write)
 
-    detector = each_result(flagged, "append", store, f"{checkpoint}/stream", name, every_seconds)
-    return detector + start_quarantine(messages, checkpoint, name, every_seconds, quarantine)
+    job = each_result(flagged, "append", store, f"{checkpoint}/stream", name, every_seconds)
+    if keep_unusable:
+        job += start_quarantine(messages, checkpoint, name, every_seconds, quarantine)
+    return job
 
 
 def start_sliding_detector(

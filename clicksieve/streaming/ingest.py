@@ -33,7 +33,8 @@ def start_relay(spool: Spool, topic: Topic, checkpoint: str, *, every_seconds: i
             sent.write_json(write, files.get["names"])
         spool.retire(sent.read_json(write))
 
-    spool.sweep()
+    if spool.has_archived():
+        spool.sweep()
     return each_batch(spool.lines(), relay, f"{checkpoint}/stream", "spool-relay", every_seconds)
 
 

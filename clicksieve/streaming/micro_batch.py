@@ -25,7 +25,7 @@ from clicksieve.operators.profile import (
     profile_of,
 )
 from clicksieve.operators.rules import NULL_RATIO_RULE, CombinedRule, Rule, ThreeRules
-from clicksieve.plans.workspace import cached
+from clicksieve.plans.workspace import materialize_and_measure
 from clicksieve.sinks.alerts import AlertSink
 from clicksieve.sinks.table import AppendTable
 from clicksieve.streaming.ingest import each_batch_of_actions
@@ -91,16 +91,24 @@ def start_micro_batch_job(
     layout = working_layout("batch_start", every_seconds)
     seen = AppendTable(messages.sparkSession, f"{checkpoint}/tallies", tally(accepted(inspected)).schema, layout)
 
+    def stamped(rows: DataFrame) -> DataFrame:
+        return as_writes(rows.select(*_ALERT), ttl_seconds)
+
     def judge(actions: DataFrame, write: str) -> None:
         fresh, earlier = seen.extend_groups(tally(actions), ["batch_start", "ip", "window"], write)
         if earlier is None:
-            sink.add(as_writes(alerts(fresh, ["batch_start"]).select(*_ALERT), ttl_seconds), write)
+            sink.add(stamped(alerts(fresh, ["batch_start"])), write)
             return
-        by = ["batch_start", "sign"]
+        by, change = ["batch_start", "sign"], F.col("change")
         both = alerts(merge_tallies(before_and_after(earlier, fresh), by), by)
-        change = F.col("change")
-        with cached(both.groupBy(*_ALERT).agg(F.sum("sign").alias("change")).where(change != 0)) as changes:
-            sink.add(as_writes(changes.where(change > 0).select(*_ALERT), ttl_seconds), write)
-            sink.withdraw(as_writes(changes.where(change < 0).select(*_ALERT), ttl_seconds), write)
+        changes, found = materialize_and_measure(
+            both.groupBy(*_ALERT).agg(F.sum("sign").alias("change")).where(change != 0),
+            raised=F.count_if(change > 0),
+            disproved=F.count_if(change < 0),
+        )
+        if found["raised"]:
+            sink.add(stamped(changes.where(change > 0)), write)
+        if found["disproved"]:
+            sink.withdraw(stamped(changes.where(change < 0)), write)
 
     return each_batch_of_actions(inspected, judge, checkpoint, name, every_seconds, quarantine)

@@ -9,8 +9,7 @@ from __future__ import annotations
 import threading
 import time
 import uuid
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +18,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from clicksieve.files import Folder
 from clicksieve.functions.time import DAY
 from clicksieve.plans.workspace import cached, scratch_scope
+from clicksieve.session import temporary_settings
 from clicksieve.sinks.table import Layout
 
 # Takes a micro-batch and a name for writing it, which is the same if the batch comes again after a crash.
@@ -125,7 +125,7 @@ def each_result(
     def compute_and_handle(batch: DataFrame, number: int) -> None:
         with cached(batch):
             if batch.count():
-                with _settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+                with temporary_settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
                     _hand_over(handle, batch, number)
 
     writer = rows.writeStream.outputMode(mode).foreachBatch(compute_and_handle)
@@ -151,21 +151,6 @@ def _start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, name:
     with _ONE_START_AT_A_TIME:
         if any(query.name == name for query in spark.streams.active):
             name = f"{name}-{uuid.uuid4().hex[:8]}"
-        with _settings(spark, {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}):
+        unset = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
+        with temporary_settings(spark, unset):
             return Job([writer.queryName(name).option("checkpointLocation", location).trigger(**trigger).start()])
-
-
-@contextmanager
-def _settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Change a session's settings for a while."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)

@@ -14,6 +14,7 @@ def spark():
     """A session in a zone with daylight saving and a half-hour offset, which no result may depend on."""
     settings = {
         "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/St_Johns",
     }

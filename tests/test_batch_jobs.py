@@ -1,3 +1,5 @@
+"""Jobs that maintain stored tables. All traffic here, broken messages included, is made up for the tests."""
+
 from __future__ import annotations
 
 from datetime import date

@@ -177,10 +177,12 @@ def test_the_relay_sends_every_line_once_and_archives_the_files(spark, tmp_path,
         assert spool.waiting() == {}
         return [value for (value,) in rows(topic.read(spark), "value")]
 
+    assert after({"only an empty file": b""}) == []
+    # The damaged lines are made up for the test.
     lines = [b"", b"", b" b", b"[a,", b"c]", b"same", b"same", b"\xff"]
     files = {"mixed": b"[a,\r\n b\r\xff\n\nc]\n", "empty": b"", "blank": b"\n", "a b+c": b"same", "copy": b"same"}
     assert after(files) == lines
-    assert sorted(os.listdir(spool_folder / "_completed")) == sorted(files)
+    assert sorted(os.listdir(spool_folder / "_completed")) == sorted([*files, "only an empty file"])
     assert after({}) == lines
     assert after({"copy": b"same"}) == sorted([*lines, b"same"])
 
