@@ -84,3 +84,29 @@ def flagged_share(profile: DataFrame, rule: CombinedRule = CombinedRule()) -> Da
         .withColumn("flagged_share", F.col("flagged_actions") / F.col("actions"))
         .select("period_label", "actions", "flagged_actions", "flagged_share", "alerts", "ips", "flagged_ips")
     )
+
+
+def likely_gateways(
+    profile: DataFrame, rule: CombinedRule = CombinedRule(), min_alerts: int = 5, tolerance: float = 0.5
+) -> DataFrame:
+    """The ips that are flagged again and again, yet click as often as unflagged traffic does.
+
+    Many people behind one address break the limits together, but keep the usual share of clicks among
+    clicks and views, while bots click far more or not at all. ``tolerance`` is relative to that share.
+    """
+    flagged, clicks, seen = rule.is_broken(), F.col("clicks"), F.col("clicks") + F.col("views")
+    ips = materialize(
+        profile.groupBy("ip").agg(
+            F.count_if(flagged).alias("alerts"),
+            F.sum(F.when(flagged, F.col("actions"))).alias("flagged_actions"),
+            F.try_divide(F.sum(F.when(flagged, clicks)), F.sum(F.when(flagged, seen))).alias("click_share"),
+            F.sum(F.when(~flagged, clicks)).alias("clean_clicks"),
+            F.sum(F.when(~flagged, seen)).alias("clean_seen"),
+        )
+    )
+    usual = ips.select(F.try_divide(F.sum("clean_clicks"), F.sum("clean_seen"))).scalar()
+    return (
+        ips.where(F.col("alerts") >= min_alerts)
+        .select("ip", "alerts", "flagged_actions", "click_share", usual.alias("usual_share"))
+        .where(F.abs(F.col("click_share") - F.col("usual_share")) <= tolerance * F.col("usual_share"))
+    )

@@ -153,6 +153,22 @@ def fraud_share_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.flagged_share(window_profile(stored_actions(spark, data_dir)))
 
 
+SHARED_GATEWAY_IPS_SQL = f"""
+WITH {PROFILE}, offenders AS (
+    SELECT ip, count(*) AS alerts, sum(actions)::BIGINT AS flagged_actions,
+        sum(clicks) / nullif(sum(clicks + views), 0) AS click_share,
+        (SELECT sum(clicks) / nullif(sum(clicks + views), 0) FROM profile WHERE NOT flagged) AS usual_share
+    FROM profile WHERE flagged GROUP BY ip
+)
+FROM offenders WHERE alerts >= 5 AND abs(click_share - usual_share) <= usual_share / 2
+"""
+
+
+def shared_gateway_ips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The often flagged ips that behave like a crowd of people, as candidates for an allowlist."""
+    return reports.likely_gateways(window_profile(stored_actions(spark, data_dir)))
+
+
 IP_HISTORY_TABLE_SQL = f"""
 WITH {_JUDGED_ACTIONS}
 SELECT ip, {instant("min(unix_time)")} AS first_ts, {instant("max(unix_time)")} AS last_ts, count(*) AS actions,

@@ -13,6 +13,7 @@ from clicksieve.models import bots, unsupervised
 from clicksieve.operators.profile import window_profile
 from clicksieve.queries import learning
 from clicksieve.queries.common import IS_CLOSED, PROFILE, instant, stored_actions
+from clicksieve.queries.traffic import shared_gateway_ips
 from clicksieve.sources.tables import read_table
 from tests.builders import action_frame, acts, frame, rows
 from tests.compare import assert_same_table, run_sql
@@ -82,6 +83,12 @@ def test_unusual_windows_point_to_bots(spark, sample_dir, is_bot):
     assert area_under_curve(scored, is_bot) >= 0.85
 
 
+def test_no_known_bot_is_taken_for_a_shared_gateway(spark, sample_dir, is_bot):
+    labels = [is_bot[ip] for (ip,) in rows(shared_gateway_ips(spark, sample_dir), "ip") if ip in is_bot]
+    assert labels
+    assert not any(labels)
+
+
 def test_clusters_are_tight_and_each_ip_is_in_the_nearest(spark, sample_dir):
     clustered = learning.behaviour_clusters(spark, sample_dir)
     traits = f"""
