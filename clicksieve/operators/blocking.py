@@ -19,6 +19,7 @@ from clicksieve.plans.workspace import materialize
 _NEVER = 2**63 - 1
 _HOUR_MICROS = HOUR * MICROS
 _DAY_KEY = ("ip", "_day")
+_ANY_DAY = -1
 
 
 def _write_spans(writes: DataFrame) -> DataFrame:
@@ -62,31 +63,41 @@ def block_periods(writes: DataFrame) -> DataFrame:
     )
 
 
-def mark_blocked(actions: DataFrame, periods: DataFrame) -> DataFrame:
-    """Add ``blocked``: whether one of the ip's ``block_periods`` holds the action's time.
+def _hourly_tiles(periods: DataFrame, active_days: DataFrame) -> DataFrame:
+    """Each period's ``_first`` and ``_last`` second, filed under the hours in which its ip may have acted.
 
-    Periods are cut into hours, between the ip's first and last action of each day only, which keeps
-    endless ones finite. An action is then compared with the periods of its own hour alone. As periods
-    do not overlap, every action comes out exactly once.
+    A period within one day meets only that day. The others, of which an ip has at most one per
+    midnight, meet all its active days, which keeps the endless ones finite.
     """
+    first_day = floor_to("_first", DAY)
     seconds = periods.select(
         "ip",
         next_whole_second("blocked_from").alias("_first"),
         F.coalesce(next_whole_second("blocked_until") - 1, F.lit(TIME_LIMIT)).alias("_last"),
-    )
-    dated = actions.withColumn("_day", floor_to("unix_time", DAY))
-    activity = [F.count("*").alias("count"), F.min("unix_time").alias("since"), F.max("unix_time").alias("until")]
-    active_days = materialize(dated.groupBy(*_DAY_KEY).agg(*activity))
+    ).withColumn("meets", F.when(F.col("_last") < first_day + DAY, first_day).otherwise(_ANY_DAY))
+    days = active_days.withColumn("meets", F.explode(F.array("_day", F.lit(_ANY_DAY))))
     first, last = F.greatest("_first", "since"), F.least("_last", "until")
     hours = F.sequence(floor_to(first, HOUR), last, F.lit(HOUR))
-    tiles = (
-        skew_join(seconds, active_days, ["ip"])
+    return (
+        skew_join(seconds, days, ["ip", "meets"])
         .where(first <= last)
         .select(*_DAY_KEY, F.explode(hours).alias("_hour"), "_first", "_last")
     )
+
+
+def mark_blocked(actions: DataFrame, periods: DataFrame) -> DataFrame:
+    """Add ``blocked``: whether one of the ip's ``block_periods`` holds the action's time.
+
+    An action is compared with the periods of its own hour alone. As periods do not overlap, every
+    action comes out exactly once.
+    """
+    dated = actions.withColumn("_day", floor_to("unix_time", DAY))
+    activity = [F.count("*").alias("count"), F.min("unix_time").alias("since"), F.max("unix_time").alias("until")]
+    active_days = materialize(dated.groupBy(*_DAY_KEY).agg(*activity))
+    hot = hot_keys(active_days, _DAY_KEY, "count")
     same_hour = floor_to("unix_time", HOUR) == F.col("_hour")
     within = F.col("unix_time").between(F.col("_first"), F.col("_last"))
-    matched = salted_join(dated, tiles, _DAY_KEY, hot_keys(active_days, _DAY_KEY, "count"), "left", same_hour, within)
+    matched = salted_join(dated, _hourly_tiles(periods, active_days), _DAY_KEY, hot, "left", same_hour, within)
     return matched.select(*actions.columns, F.col("_hour").isNotNull().alias("blocked"))
 
 

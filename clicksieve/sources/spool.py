@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
+import threading
 import uuid
 from collections.abc import Callable, Collection
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import suppress
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +22,10 @@ def _for_each(request: Callable[[str], None], names: Collection[str]) -> None:
         list(pool.map(request, names))
 
 
+def _unique(name: str) -> str:
+    return f"{uuid.uuid4().hex}-{name}"
+
+
 def _file_name() -> Column:
     """The name of the file being read. Spark gives it as in a URL, but leaves plus signs alone."""
     return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
@@ -55,6 +59,7 @@ class Spool:
         self._archive = Folder(spark, archive or self._inbox / "_completed")
         self._arrival = arrival
         self._max_files_per_trigger = max_files_per_trigger
+        self._one_mover = threading.Lock()
         self._inbox.make()
         self._archive.make()
 
@@ -73,17 +78,20 @@ class Spool:
         """The files in the folder, with their sizes."""
         return {name: size for name, size in self._inbox.file_sizes().items() if not name.startswith((".", "_"))}
 
-    def has_archived(self) -> bool:
-        return self._archive.has_entry()
+    def is_archived(self, name: str) -> bool:
+        return self._archive.exists(name)
 
     def retire(self, finished: Collection[str]) -> None:
-        """Archive the files of a batch, unless that was done before. Once there is no backlog, also ``sweep``."""
+        """Archive the files of a batch. Once there is no backlog, also ``sweep``."""
 
         def archive(name: str) -> None:
-            with suppress(FileExistsError):
+            try:
                 self._inbox.move(name, self._archive / name)
+            except FileExistsError:
+                self._inbox.move(name, self._archive / _unique(name))
 
-        _for_each(archive, finished)
+        with self._one_mover:
+            _for_each(archive, finished)
         if len(finished) < self._max_files_per_trigger:
             self.sweep()
 
@@ -92,12 +100,13 @@ class Spool:
 
         A stream never reads the same name twice, so a file that reuses an archived name gets a new one.
         """
-        waiting = self.waiting()
+        with self._one_mover:
+            waiting, anything_archived = self.waiting(), self._archive.has_entry()
 
-        def check(name: str) -> None:
-            if self._archive.exists(name):
-                self._inbox.move(name, self._inbox / f"{uuid.uuid4().hex}-{name}")
-            elif waiting[name] == 0:
-                self._inbox.move(name, self._archive / name)
+            def check(name: str) -> None:
+                if anything_archived and self.is_archived(name):
+                    self._inbox.move(name, self._inbox / _unique(name))
+                elif waiting[name] == 0:
+                    self._inbox.move(name, self._archive / name)
 
-        _for_each(check, waiting)
+            _for_each(check, waiting)

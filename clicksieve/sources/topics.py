@@ -23,7 +23,7 @@ class Topic(Protocol):
         """The messages as a stream."""
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """The messages that the topic holds now."""
+        """The messages that the topic holds now. A topic that does not exist is an error."""
 
     def publish(self, messages: DataFrame, write: str | None = None) -> None:
         """Send one message per row, from its ``value``. A batch that comes again has the same ``write``."""
@@ -87,7 +87,7 @@ class FolderTopic:
         return stream_parquet(spark, self._folder(spark).uri, MESSAGE_SCHEMA, self.max_files_per_trigger)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.schema(MESSAGE_SCHEMA).parquet(self._folder(spark).uri, recursiveFileLookup=True)
+        return spark.read.schema(MESSAGE_SCHEMA).parquet(self.path, recursiveFileLookup=True)
 
     def publish(self, messages: DataFrame, write: str | None = None) -> None:
         folder = self._folder(messages.sparkSession)

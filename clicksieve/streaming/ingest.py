@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import threading
+import time
+
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from clicksieve.files import Folder
 from clicksieve.operators.parsing import accepted, inspect_messages, rejected, unusable_messages
@@ -25,17 +29,29 @@ def start_relay(spool: Spool, topic: Topic, checkpoint: str, *, every_seconds: i
     sent = Folder(spool.spark, f"{checkpoint}/sent")
 
     def relay(lines: DataFrame, write: str) -> None:
-        if not sent.exists(write):
-            # A batch has at most the spool's max_files_per_trigger files.
-            files = Observation()
-            counted = lines.observe(files, F.collect_set("file_name").alias("names"))
-            topic.publish(counted.select("arrived_at", "value"), write)
-            sent.write_json(write, files.get["names"])
-        spool.retire(sent.read_json(write))
-
-    if spool.has_archived():
-        spool.sweep()
-    return each_batch(spool.lines(), relay, f"{checkpoint}/stream", "spool-relay", every_seconds)
+        if sent.exists(write):
+            spool.retire([name for name in sent.read_json(write) if not spool.is_archived(name)])
+            return
+        # A batch has at most the spool's max_files_per_trigger files.
+        files = Observation()
+        counted = lines.observe(files, F.collect_set("file_name").alias("names"))
+        topic.publish(counted.select("arrived_at", "value"), write)
+        sent.write_json(write, files.get["names"])
+        spool.retire(files.get["names"])
+
+    spool.sweep()
+    job = each_batch(spool.lines(), relay, f"{checkpoint}/stream", "spool-relay", every_seconds)
+    if every_seconds is not None:
+        threading.Thread(target=_sweep_while_idle, args=(spool, job.queries[0], every_seconds), daemon=True).start()
+    return job
+
+
+def _sweep_while_idle(spool: Spool, relay: StreamingQuery, every_seconds: int) -> None:
+    """A file with a reused name starts no batch, so it has to be looked for between batches."""
+    while relay.isActive:
+        if not relay.status["isDataAvailable"]:
+            spool.sweep()
+        time.sleep(max(every_seconds, 1))
 
 
 def _quarantine_table(rejects: DataFrame, checkpoint: str, path: str | None) -> AppendTable:

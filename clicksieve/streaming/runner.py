@@ -36,7 +36,7 @@ _QUERY_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # A busy ip's sessions are merged before the shuffle.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
-    # A batch stays cached for seconds, and compressing it costs as much as parsing it.
+    # A batch stays cached for seconds, and compressing it costs nearly as much as parsing it.
     "spark.sql.inMemoryColumnarStorage.compressed": "false",
 }
 
@@ -86,11 +86,20 @@ class Job:
         for query in self.queries:
             query.processAllAvailable()
 
-    def stop(self) -> None:
+    def stop(self, patience_seconds: float = 30) -> None:
+        """Stop between two batches if that is soon possible, so that no batch has to be written again."""
+        deadline = time.monotonic() + patience_seconds
         for query in self.queries:
+            while _is_busy(query) and time.monotonic() < deadline:
+                time.sleep(_POLL_SECONDS / 20)
             query.stop()
 
 
+def _is_busy(query: StreamingQuery) -> bool:
+    status = query.status
+    return query.isActive and status["isTriggerActive"] and status["isDataAvailable"]
+
+
 def with_watermark(actions: DataFrame, delay_seconds: int | None = WATERMARK_SECONDS) -> DataFrame:
     """Let windows close ``delay_seconds`` behind the newest action; with ``None``, never."""
     return actions if delay_seconds is None else actions.withWatermark("ts", f"{delay_seconds} seconds")

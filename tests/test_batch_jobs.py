@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import date
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from clicksieve.functions.wire import ACTION_FIELDS
@@ -43,6 +44,12 @@ def test_a_backfill_replaces_the_days_it_covers_and_no_others(spark, tmp_path):
     assert rows(quarantine.read(), "value", "problem") == [(b"noise", "malformed")]
 
 
+def test_a_backfill_from_a_mistyped_topic_fails_instead_of_emptying_days(spark, tmp_path):
+    with pytest.raises(AnalysisException, match="does not exist"):
+        alert_tables.backfill(spark, f"{tmp_path}/missing", f"{tmp_path}/alerts", days=[date(2025, 3, 8)])
+    assert list(tmp_path.iterdir()) == []
+
+
 def test_merging_renews_known_keys_and_can_be_repeated(spark, tmp_path):
     store = AlertStore(spark, str(tmp_path))
     store.add(frame(spark, "alert_writes", [("known", T0, "1", T0 + 5_000, None), ("quiet", T0, None, T0, 60)]))

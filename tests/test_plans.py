@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 from fractions import Fraction
-from itertools import combinations
+from itertools import combinations, islice
 from random import Random
 
 import pytest
@@ -40,6 +40,16 @@ def test_copies_of_one_row_are_joined_by_many_tasks(spark):
     assert max(per_task.values()) < 6_400 / 3
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_a_salted_join_keeps_every_row_when_its_shuffle_is_lost_halfway(spark):
+    facts = spark.range(0, 2_000, 1, 4).withColumn("key", F.col("id") % 2)
+    hot = skew.hot_keys(facts.groupBy("key").count(), ["key"], "count")
+    fetched = skew.salted_join(facts, spark.range(9).toDF("key"), ["key"], hot).toLocalIterator()
+    before_loss = list(islice(fetched, 600))
+    spark.sparkContext._jsc.sc().env().mapOutputTracker().removeOutputsOnHost(spark.conf.get("spark.driver.host"))
+    assert sorted(row.id for row in [*before_loss, *fetched]) == list(range(2_000))
+
+
 def test_previous_positions_are_found_across_blocks(spark):
     positions = {key: sorted(Random(key).sample(range(-90, 90), size)) for key, size in enumerate([1, 5, 150])}
     given = frame(spark, "key bigint, at bigint", [(key, at) for key, ats in positions.items() for at in ats])

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import threading
+import time
 from datetime import datetime, timedelta, timezone
 from random import Random
 
@@ -168,6 +170,7 @@ def spool_folder(tmp_path):
 
 
 def test_the_relay_sends_every_line_once_and_archives_the_files(spark, tmp_path, spool_folder):
+    (tmp_path / "topic").mkdir()
     spool, topic = Spool(spark, str(spool_folder), max_files_per_trigger=2), FolderTopic(f"{tmp_path}/topic")
 
     def after(files: dict[str, bytes]) -> list[bytes]:
@@ -187,6 +190,51 @@ def test_the_relay_sends_every_line_once_and_archives_the_files(spark, tmp_path,
     assert after({"copy": b"same"}) == sorted([*lines, b"same"])
 
 
+def test_a_relay_on_a_clock_notices_a_sender_that_always_uses_one_name(spark, tmp_path, spool_folder):
+    spool, topic = Spool(spark, str(spool_folder)), FolderTopic(f"{tmp_path}/topic")
+    with start_relay(spool, topic, f"{tmp_path}/checkpoint", every_seconds=1) as job:
+        for delivered, content in enumerate(["", "first", "second", "second"], 1):
+            (tmp_path / "log").write_text(content)
+            (tmp_path / "log").rename(spool_folder / "log")
+            for _ in range(60):
+                if len(os.listdir(spool_folder / "_completed")) < delivered:
+                    job.wait(0)
+    assert rows(topic.read(spark), "value") == [(b"first",), (b"second",), (b"second",)]
+
+
+def test_a_planned_stop_lets_the_running_batch_finish(spark, tmp_path):
+    feed, writing, writes = Feed(spark, tmp_path, "topic_messages"), threading.Event(), []
+
+    def write_slowly(alerts, write):
+        writes.append(write)
+        writing.set()
+        time.sleep(2)
+
+    feed.deliver(as_messages(acts("bot", "view", 31)))
+    with start_one_pass_job(feed.stream(), f"{tmp_path}/checkpoint", FunctionSink(write_slowly), every_seconds=1):
+        assert writing.wait(120)
+    start_one_pass_job(feed.stream(), f"{tmp_path}/checkpoint", FunctionSink(write_slowly)).wait()
+    assert len(writes) == 1
+
+
+def test_a_relay_that_dies_while_archiving_only_finishes_that(spark, tmp_path, spool_folder, monkeypatch):
+    for name in ("a", "b"):
+        (spool_folder / name).write_text(name)
+    spool, topic = Spool(spark, str(spool_folder)), FolderTopic(f"{tmp_path}/topic")
+
+    def archive_one_and_die(*_):
+        (spool_folder / "a").rename(spool_folder / "_completed" / "a")
+        raise OSError("connection lost")
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="connection lost"):
+        patch.setattr(Spool, "retire", archive_one_and_die)
+        start_relay(spool, topic, f"{tmp_path}/checkpoint").wait()
+    monkeypatch.setattr(FolderTopic, "publish", None)
+    start_relay(spool, topic, f"{tmp_path}/checkpoint").wait()
+    assert sorted(os.listdir(spool_folder / "_completed")) == ["a", "b"]
+    assert rows(topic.read(spark), "value") == [(b"a",), (b"b",)]
+
+
 def test_a_relay_that_dies_after_sending_does_not_send_again(spark, tmp_path, spool_folder, monkeypatch):
     (spool_folder / "log").write_text("one\ntwo")
     spool, topic = Spool(spark, str(spool_folder), f"{tmp_path}/archive"), FolderTopic(f"{tmp_path}/topic")
