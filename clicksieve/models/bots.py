@@ -146,4 +146,5 @@ def fit_window_model(profile: DataFrame, labels: DataFrame) -> BotModel:
 
 
 def score_windows(profile: DataFrame, model: BotModel) -> DataFrame:
+    """Each window's ``score`` by a window model, on a stored profile or on a stream."""
     return profile.select("ip", "window_start", "actions", model.score().alias("score"))

@@ -64,6 +64,7 @@ def last_write_time(writes: DataFrame) -> Column:
 
 
 def is_alive(now: Column | datetime) -> Column:
+    """Whether a write expires after ``now``, or never."""
     return F.col("expires_at").isNull() | (F.col("expires_at") > F.lit(now))
 
 

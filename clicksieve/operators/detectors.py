@@ -34,7 +34,7 @@ def detect(actions: DataFrame, rule: Rule = CombinedRule(), windowing: Windowing
 def flagged_windows(
     actions: DataFrame, rule: CombinedRule = CombinedRule(), windowing: Windowing = FIVE_MINUTES
 ) -> DataFrame:
-    """The same windows as ``detect`` finds by the combined rule, without ``categories`` and ``top_count``.
+    """The windows that ``detect`` finds by the combined rule, without ``categories`` and ``top_count``.
 
     The verdict needs categories counted only until they pass the limit. So a stream keeps one row of
     fixed size per open window instead of one per category, and shuffles once.

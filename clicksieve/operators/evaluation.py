@@ -27,6 +27,7 @@ _PEAK_BLOCK = 1 << 16
 
 
 def decided(labels: DataFrame) -> DataFrame:
+    """The labels that say bot or person."""
     return labels.where(F.col("is_bot").isNotNull())
 
 

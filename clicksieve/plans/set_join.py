@@ -6,7 +6,7 @@
    et al. 2006, Wang et al. 2012). So sets are grouped by their first s + 1 tokens only, and the
    most common tokens, such as one that everybody has, bring no sets together.
 3. A group that is still crowded is split by the second shared token, then by the third, and so on
-   for as long as that saves comparisons.
+   for as long as that adds no comparisons.
 4. Within a group, each set's bitmap of hashed tokens rules out most partners in a few instructions
    (Sandes et al. 2020), and never a true one.
 5. The candidates that remain are verified by counting, one row per token, so no set is ever held
@@ -43,6 +43,7 @@ class Overlap:
         return F.greatest(F.lit(self.min_shared), F.ceil(size * numerator / denominator))
 
     def holds(self, shared: Column, size_a: Column, size_b: Column) -> Column:
+        """Whether two sets of these sizes, with so many tokens in common, overlap enough."""
         return shared >= self.needed(size_a + size_b - shared)
 
 
@@ -50,13 +51,14 @@ class Overlap:
 class Balance:
     """How the work is cut up. These numbers never change the result.
 
-    A split is kept if it leaves at most ``split_share`` of the comparisons. Sets that really are alike resist it.
+    A split is kept if it multiplies the comparisons by at most ``max_split_cost``. Sets that really
+    are alike meet again in every part, so splitting them only costs.
     """
 
     small_group: int = 256
     tile: int = 256
     sortable_set: int = 1_000_000
-    split_share: float = 0.75
+    max_split_cost: float = 1.0
 
 
 def overlapping_sets(members: DataFrame, overlap: Overlap, balance: Balance = Balance()) -> DataFrame:
@@ -172,7 +174,7 @@ def _groups(tokens: DataFrame, balance: Balance) -> DataFrame:
     settled = level.entries.limit(0)
     while level.crowded_cost:
         finer = _split(level, tokens, balance)
-        if finer.cost > balance.split_share * level.crowded_cost:
+        if finer.cost > balance.max_split_cost * level.crowded_cost:
             break
         settled, level = settled.unionByName(level.entries), finer
     return settled.unionByName(level.entries.withColumn("pair_now", F.lit(True)))

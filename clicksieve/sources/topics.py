@@ -19,6 +19,8 @@ from clicksieve.sources.tables import MESSAGE_SCHEMA, stream_parquet
 
 
 class Topic(Protocol):
+    """What the jobs need of a message topic."""
+
     def subscribe(self, spark: SparkSession) -> DataFrame:
         """The messages as a stream."""
 

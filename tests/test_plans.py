@@ -101,7 +101,7 @@ def crowded_sets() -> dict[int, set[int]]:
 BALANCES = [
     Balance(),
     Balance(small_group=2, tile=3, sortable_set=12),
-    Balance(small_group=4, tile=3, sortable_set=50, split_share=float("inf")),
+    Balance(small_group=4, tile=3, sortable_set=50, max_split_cost=float("inf")),
 ]
 
 
