@@ -97,11 +97,13 @@ class FolderTopic:
         unknown = F.lit(None).cast("long")
         defaults = {"partition_id": unknown, "msg_offset": unknown, "arrived_at": F.current_timestamp()}
         missing = {name: value for name, value in defaults.items() if name not in messages.columns}
-        messages.withColumns(missing).select(*defaults, F.col("value").cast("binary")).write.parquet(folder / draft)
-        if folder.exists(delivery):
+        complete = messages.withColumns(missing).select(*defaults, F.col("value").cast("binary"))
+        try:
+            complete.write.parquet(folder / draft)
+            if not folder.exists(delivery):
+                folder.move(draft, folder / delivery)
+        finally:
             folder.remove(draft)
-        else:
-            folder.move(draft, folder / delivery)
 
 
 def open_topic(address: str) -> Topic:

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from clicksieve.files import Folder
 from clicksieve.operators.parsing import accepted, inspect_messages, rejected, unusable_messages
 from clicksieve.plans.workspace import cached
-from clicksieve.sinks.table import AppendTable
+from clicksieve.sinks.table import AppendTable, Layout
 from clicksieve.sources.spool import Spool
 from clicksieve.sources.topics import Topic
 from clicksieve.streaming.runner import BatchHandler, Job, each_batch, working_layout
@@ -55,7 +55,9 @@ def _sweep_while_idle(spool: Spool, relay: StreamingQuery, every_seconds: int) -
 
 
 def _quarantine_table(rejects: DataFrame, checkpoint: str, path: str | None) -> AppendTable:
-    return AppendTable(rejects.sparkSession, path or f"{checkpoint}/quarantine", rejects.schema)
+    """It is divided by day of arrival where that is known, so that its owner can drop old days."""
+    layout = Layout("arrived_at" if "arrived_at" in rejects.columns else None)
+    return AppendTable(rejects.sparkSession, path or f"{checkpoint}/quarantine", rejects.schema, layout)
 
 
 def each_batch_of_actions(
