@@ -24,7 +24,7 @@ _STEPS = 300
 _SCORE_BINS = 200
 
 # The weight decay of the measures. That of the word buckets, which could memorise texts, falls with their number.
-_MEASURE_DECAY, _BUCKET_DECAY = 2e-5, 2.0
+_MEASURE_DECAY, _BUCKET_DECAY = 1e-3, 2.0
 
 # Given the margins of positive and of unlabelled rows, the slope of a risk by each of them.
 Slopes = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
@@ -70,16 +70,19 @@ def minimise(positive: np.ndarray, unlabelled: np.ndarray, slopes: Slopes, prior
     """Fit a model to two matrices of features. If either is empty, every text with words passes."""
     if not (len(positive) and len(unlabelled)):
         return QualityModel((0.0,) * N_FEATURES, 0.0, prior)
-    centre = unlabelled.mean(axis=0)
-    sides = [np.column_stack([rows - centre, np.ones(len(rows), np.float32)]) for rows in (positive, unlabelled)]
+    # A measure counts in units of its spread among good texts, so that every way of being unusual stands out alike.
+    centre, unit = positive.mean(axis=0), positive.std(axis=0) + 0.01
+    unit[len(MEASURES) :] = 1
+    sides = [np.insert((rows - centre) / unit, N_FEATURES, 1, axis=1) for rows in (positive, unlabelled)]
     decay = np.full(N_FEATURES + 1, _BUCKET_DECAY / len(positive))
     decay[: len(MEASURES)], decay[-1] = _MEASURE_DECAY, 0
     weights = np.zeros(N_FEATURES + 1, np.float32)
-    optimiser = Adam([weights], 0.3, _STEPS)
+    optimiser = Adam([weights], 0.1, _STEPS)
     for _ in range(_STEPS):
         by_margin = slopes(*(rows @ weights for rows in sides))
         optimiser.step([sum(slope @ rows for slope, rows in zip(by_margin, sides)) + decay * weights])
-    return QualityModel(tuple(weights[:-1].tolist()), float(weights[-1] - centre @ weights[:-1]), prior)
+    per_feature = weights[:-1] / unit
+    return QualityModel(tuple(per_feature.tolist()), float(weights[-1] - centre @ per_feature), prior)
 
 
 def best_bin_prior(positive_counts: np.ndarray, unlabelled_counts: np.ndarray) -> float:
