@@ -56,6 +56,8 @@ def _focus(blocks: list[Block]) -> tuple[Container, int]:
 def _describe(blocks: list[Block]) -> list[tuple]:
     focus, focus_cues = _focus(blocks)
     around = focus.parent or focus
+    # A cue that every block has comes from a wrapper around the page, and says nothing of the focus.
+    focus_is_furniture = any(focus_cues & ~block.cues & FURNITURE for block in blocks)
     return [
         (
             cues & ~focus_cues,
@@ -69,6 +71,7 @@ def _describe(blocks: list[Block]) -> list[tuple]:
             around.first <= number < around.stop,
             number == focus.first - 1,
             bool(focus_cues & ~cues),
+            focus_is_furniture,
             text[-1] in _SENTENCE_ENDS,
             len(text) < _SHORT_BLOCK and bool(_STOCK_PHRASE.search(text.lower())),
         )
@@ -78,7 +81,7 @@ def _describe(blocks: list[Block]) -> list[tuple]:
 
 def block_chains(pages: Sequence[list[Block]]) -> Chains:
     """One chain of binary features per page. A link's kind is whether both blocks lie in one container."""
-    rows = np.array([row for blocks in pages if blocks for row in _describe(blocks)], float).reshape(-1, 13)
+    rows = np.array([row for blocks in pages if blocks for row in _describe(blocks)], float).reshape(-1, 14)
     own_cues, shared_cues, tag, length, link_share, same_container, side, *flags = rows.T[:, :, None]
     own_cues, shared_cues, bits = own_cues.astype(int), shared_cues.astype(int), [*CUE.values(), FURNITURE]
     in_article = (own_cues | shared_cues) & (CUE["article"] | CUE["main"] | CUE["content"]) > 0

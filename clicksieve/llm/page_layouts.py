@@ -30,6 +30,7 @@ class _Layout(Random):
     def __init__(self, seed: int):
         super().__init__(seed)
         self.style = self.choice(["semantic", "semantic", "named", "named", "bare"])
+        self.in_tables = self.style != "semantic" and self.chance(0.25)
         self.main_blocks: list[str] = []
 
     def chance(self, share: float) -> bool:
@@ -49,7 +50,8 @@ class _Layout(Random):
         tag, names = _PARTS[part]
         if tag and (self.style == "semantic" and self.chance(0.85) or tag == "form"):
             return f"<{tag}>{inner}</{tag}>"
-        return f"<div class='{'' if self.style == 'bare' else self.choice(names.split())}'>{inner}</div>"
+        name = "" if self.style == "bare" else self.choice(names.split())
+        return f"<table><td class='{name}'>{inner}</table>" if self.in_tables else f"<div class='{name}'>{inner}</div>"
 
     def comment(self) -> str:
         tag = self.choice(["div", "li", "article" if self.style == "semantic" else "div"])
@@ -59,16 +61,17 @@ class _Layout(Random):
     def furniture(self, part: str) -> str:
         heading = f"<h3>{self.words(1, 3)}</h3>" * self.chance(0.6)
         blurb = f"<p>{self.prose(50)}</p>" * self.chance(0.5)
+        opening = self.choice(["", "<p>"])
         contents = {
             "header": lambda: f"<{(tag := self.choice(['h1', 'div', 'a', 'a']))}>{self.words(1, 3)}</{tag}>",
             "menu": lambda: self.links(2),
-            "notice": lambda: self.choice(["", "<p>"]) + "We use cookies. " * self.chance(0.5) + self.prose(40),
+            "notice": lambda: opening + "We use cookies. " * self.chance(0.5) + self.prose(40),
             "advert": lambda: self.choice(["", "<p>", "<a>"]) + self.prose(30),
             "sidebar": lambda: heading + blurb + self.links(9) * self.chance(0.7),
             "form": lambda: heading + blurb + self.words(1, 4),
             "sharing": lambda: self.links(2),
             "comments": lambda: heading + "".join(self.comment() for _ in range(self.randint(1, 4))),
-            "footer": lambda: self.links(2) * self.chance(0.5) + f"<p>{'© ' * self.chance(0.7)}{self.prose(30)}",
+            "footer": lambda: self.links(2) * self.chance(0.5) + opening + "© " * self.chance(0.7) + self.prose(50),
         }
         return self.wrap(part, contents[part]())
 
@@ -77,6 +80,7 @@ class _Layout(Random):
 
     def main_block(self, tag: str, text: str) -> str:
         link = self.words(1, 4) if self.chance(0.15) else ""
+        text = "Copyright " * self.chance(0.03) + text
         self.main_blocks.append(f"{link} {text}".strip())
         return f"<{tag}><a>{link}</a> {text}</{tag}>"
 
@@ -101,7 +105,7 @@ class _Layout(Random):
         return self.wrap("article", title + body + self.some(endings, 0.2))
 
     def page(self) -> str:
-        middle = (self.article() if self.chance(0.9) else "") + self.some("advert comments form", 0.4)
+        middle = (self.article() if self.chance(0.8) else "") + self.some("advert comments form", 0.4)
         middle = f"<main>{middle}</main>" if self.style == "semantic" and self.chance(0.5) else middle
         frame = self.choice(["{}{}", "{}{}", "<div>{}{}</div>", "<div>{1}{0}</div>", "<table><td>{1}<td>{0}</table>"])
         top, bottom = self.some("notice header menu advert", 0.6), self.some("footer", 0.9) + self.some("notice", 0.2)
