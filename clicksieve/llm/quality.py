@@ -36,7 +36,7 @@ class QualityModel:
 
     weights: tuple[float, ...]
     bias: float
-    prior: float
+    prior: float | None
 
     def score(self, features: Column | str) -> Column:
         """From 0 to 1, higher for a likelier good text. A text without words scores 0."""
@@ -66,8 +66,11 @@ def non_negative_slopes(prior: float) -> Slopes:
     return slopes
 
 
-def minimise(positive: np.ndarray, unlabelled: np.ndarray, slopes: Slopes, prior: float) -> QualityModel:
-    """Fit a model to two matrices of features. If either is empty, every text with words passes."""
+def minimise(positive: np.ndarray, unlabelled: np.ndarray, prior: float | None = None) -> QualityModel:
+    """Fit a model to two matrices of features. If either is empty, every text with words passes.
+
+    The balanced loss comes first, since it is convex and the risk is not. Without a prior it is the only one.
+    """
     if not (len(positive) and len(unlabelled)):
         return QualityModel((0.0,) * N_FEATURES, 0.0, prior)
     # A measure counts in units of its spread among good texts, so that every way of being unusual stands out alike.
@@ -77,10 +80,11 @@ def minimise(positive: np.ndarray, unlabelled: np.ndarray, slopes: Slopes, prior
     decay = np.full(N_FEATURES + 1, _BUCKET_DECAY / len(positive))
     decay[: len(MEASURES)], decay[-1] = _MEASURE_DECAY, 0
     weights = np.zeros(N_FEATURES + 1, np.float32)
-    optimiser = Adam([weights], 0.1, _STEPS)
-    for _ in range(_STEPS):
-        by_margin = slopes(*(rows @ weights for rows in sides))
-        optimiser.step([sum(slope @ rows for slope, rows in zip(by_margin, sides)) + decay * weights])
+    for slopes in [balanced_slopes] if prior is None else [balanced_slopes, non_negative_slopes(prior)]:
+        optimiser = Adam([weights], 0.1, _STEPS)
+        for _ in range(_STEPS):
+            by_margin = slopes(*(rows @ weights for rows in sides))
+            optimiser.step([sum(slope @ rows for slope, rows in zip(by_margin, sides)) + decay * weights])
     per_feature = weights[:-1] / unit
     return QualityModel(tuple(per_feature.tolist()), float(weights[-1] - centre @ per_feature), prior)
 
@@ -119,7 +123,7 @@ def fit_quality_model(rows: DataFrame, max_rows: int = 20_000, prior: float | No
     samples = list(map(sample, kinds, rows.agg(*map(F.count_if, kinds)).first()))
     if prior is None:
         first, second = (
-            minimise(*(features[halves == half] for features, halves in samples), balanced_slopes, 1.0).score("features")
+            minimise(*(features[halves == half] for features, halves in samples)).score("features")
             for half in (0, 1)
         )
         score_bin = F.floor(F.when(F.col("half") == 0, second).otherwise(first) * _SCORE_BINS)
