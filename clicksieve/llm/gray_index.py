@@ -123,7 +123,7 @@ def _close_blocks(blocks: DataFrame, bound: int, max_distance: int) -> DataFrame
         )
         return nodes.withColumn(side, F.shiftright(f"child_{side}", _FAN_OUT_BITS_ABOVE))
 
-    pairs = blocks.sparkSession.sql("select 0L as a, 0L as b, 0L as counted, 0 as differences")
+    pairs = blocks.sparkSession.range(0, 1, 1, 1).selectExpr("id as a", "id as b", "0L as counted", "0 as differences")
     for shift in reversed(range(0, bound.bit_length(), _FAN_OUT_BITS_ABOVE)):
         children = pairs.join(level(shift, "a"), "a").join(level(shift, "b"), "b")
         pairs = children.selectExpr(
