@@ -8,6 +8,8 @@ Each task packs the documents it reads as they come, so neither texts nor tokens
 
 from __future__ import annotations
 
+import os
+from array import array
 from collections.abc import Iterator
 from itertools import count
 from pathlib import Path
@@ -21,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from clicksieve.llm.batches import MEGABYTE, joined_lists, text_stretches, whole_text
+from clicksieve.llm.batches import MEGABYTE, flat_bytes, joined_lists, text_stretches, whole_text
 
 # Tokens are stored as little-endian unsigned 32-bit integers.
 TOKEN_TYPE = np.dtype("<u4")
@@ -31,7 +33,8 @@ MAX_OPEN_WINDOWS = 4096
 
 _PIECE_FIELDS = ("doc_id", "start", "length", "doc_tokens", "offset")
 _PIECES = f"array<struct<{', '.join(f'{name} bigint' for name in _PIECE_FIELDS)}>>"
-_PORTION_BYTES = 32 * MEGABYTE
+_PORTION_BYTES = 4 * MEGABYTE
+_MAX_KNOWN_WORDS = 400_000
 _BATCH_SIZE = 1024
 
 
@@ -97,22 +100,40 @@ class SumOfSquaresPacker:
             yield spare
 
 
-def token_ids(texts: pa.Array, tokenizer: Tokenizer) -> pa.ListArray:
-    """The ids of each text. A tokenizer that marks the ends of words is given each distinct word only once."""
+class Encoder:
+    """Gives texts the ids of the tokenizers library. If the tokenizer marks the ends of words, it sees each once."""
 
-    def encoded(strings: pa.Array) -> pa.ListArray:
-        parts = [pa.array([], pa.list_(pa.uint32()))]
-        for start in range(0, len(strings), _BATCH_SIZE):
-            batch = strings[start : start + _BATCH_SIZE].to_numpy(zero_copy_only=False).tolist()
-            encodings = tokenizer.encode_batch_fast(batch, add_special_tokens=False)
-            parts.append(pa.array([encoding.ids for encoding in encodings], parts[0].type))
-        return pa.concat_arrays(parts)
+    def __init__(self, tokenizer_json: str):
+        # Spark gives a task one core, so the library must not start a thread for every core of the machine.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self._tokenizer = Tokenizer.from_str(tokenizer_json)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        self._known: dict[str, bytes] = {}
 
-    if not getattr(tokenizer.model, "end_of_word_suffix", None):
-        return encoded(texts)
-    word_lists = pc.ascii_split_whitespace(texts)
-    words = word_lists.flatten().dictionary_encode()
-    return joined_lists(encoded(words.dictionary).take(words.indices), word_lists.offsets.to_numpy())
+    def _encode_each(self, strings: list[str]) -> Iterator[bytes]:
+        for start in range(0, len(strings), _BATCH_SIZE):
+            for found in self._tokenizer.encode_batch_fast(strings[start : start + _BATCH_SIZE], add_special_tokens=False):
+                yield array("I", found.ids).tobytes()
+
+    @staticmethod
+    def _as_lists(packed_ids: list[bytes]) -> pa.ListArray:
+        data, borders = flat_bytes(pa.array(packed_ids, pa.binary()))
+        return pa.ListArray.from_arrays(borders // TOKEN_TYPE.itemsize, data.view(np.uint32))
+
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        if not getattr(self._tokenizer.model, "end_of_word_suffix", None):
+            return self._as_lists(list(self._encode_each(texts.to_pylist())))
+        word_lists = pc.ascii_split_whitespace(texts)
+        words = word_lists.flatten().dictionary_encode()
+        distinct = words.dictionary.to_numpy(zero_copy_only=False)
+        ids = list(map(self._known.get, distinct))
+        new = [number for number, known in enumerate(ids) if known is None]
+        for number, found in zip(new, self._encode_each(distinct[new].tolist())):
+            ids[number] = found
+        if len(self._known) < _MAX_KNOWN_WORDS:
+            self._known.update((distinct[number], ids[number]) for number in new if len(ids[number]) <= 64)
+        return joined_lists(self._as_lists(ids).take(words.indices), word_lists.offsets.to_numpy())
 
 
 def pack(
@@ -140,13 +161,11 @@ def pack(
     end = np.array([end_id], TOKEN_TYPE)
 
     def cut_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[Piece]:
-        tokenizer = None
+        encoder = None
         for doc_ids, texts in (batch.columns for batch in batches):
-            tokenizer = tokenizer or Tokenizer.from_str(tokenizer_json)
-            tokenizer.no_truncation()
-            tokenizer.no_padding()
+            encoder = encoder or Encoder(tokenizer_json)
             for stretch in text_stretches(texts, _PORTION_BYTES):
-                for doc_id, text_ids in zip(doc_ids[stretch].to_pylist(), token_ids(texts[stretch], tokenizer)):
+                for doc_id, text_ids in zip(doc_ids[stretch].to_pylist(), encoder.encode(texts[stretch])):
                     ids = np.concatenate([text_ids.values.to_numpy(), end])
                     for start in range(0, len(ids), max_tokens):
                         yield Piece(doc_id, start, len(ids), ids[start : start + max_tokens])

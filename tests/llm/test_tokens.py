@@ -22,6 +22,7 @@ from tests.llm.corpus import ODD_TEXTS, prose, texts_frame, values_of
 BYTE_FILE, WORD_FILE = map(queries.tokenizer_file, ("byte_bpe_50k.json", "word_bpe_49k.json"))
 BYTE_TOKENIZER, WORD_TOKENIZER = map(Tokenizer.from_file, (BYTE_FILE, WORD_FILE))
 VOCABULARY = bpe.Vocabulary.load(BYTE_FILE)
+ENCODERS = [(tokenizer, packing.Encoder(tokenizer.to_str())) for tokenizer in (WORD_TOKENIZER, BYTE_TOKENIZER)]
 
 FRAGMENTS = [*" \n\t\xa0 \x85\x1c'=.0aeéßΣ́<", "  ", "'s", "'ll", "the", "ing", "<|endoftext|>"]
 TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.characters(exclude_categories=["Cs", "Cn"])).map("".join)
@@ -41,8 +42,8 @@ def test_any_texts_get_the_ids_of_the_library(texts):
     ids = VOCABULARY.encode(pa.array(["sliced off", *texts])[1:])
     assert ids.to_pylist() == ids_by(BYTE_TOKENIZER, texts)
     assert VOCABULARY.decode(ids).to_pylist() == texts
-    for tokenizer in (WORD_TOKENIZER, BYTE_TOKENIZER):
-        assert packing.token_ids(pa.array(["sliced off", *texts])[1:], tokenizer).to_pylist() == ids_by(tokenizer, texts)
+    for tokenizer, encoder in ENCODERS:
+        assert encoder.encode(pa.array(["sliced off", *texts])[1:]).to_pylist() == ids_by(tokenizer, texts)
 
 
 def test_odd_texts_survive_the_round_trip(spark):
