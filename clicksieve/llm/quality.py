@@ -131,4 +131,4 @@ def fit_quality_model(rows: DataFrame, max_rows: int = 20_000, prior: float | No
         for number, *counts in rows.groupBy(score_bin).agg(*map(F.count_if, kinds)).collect():
             histograms[:, number] = counts
         prior = best_bin_prior(*histograms)
-    return minimise(*(features for features, _ in samples), non_negative_slopes(prior), prior)
+    return minimise(*(features for features, _ in samples), prior)
