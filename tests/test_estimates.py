@@ -12,9 +12,11 @@ from clicksieve.operators.parsing import valid_actions
 from clicksieve.operators.profile import window_profile
 from clicksieve.operators.rules import CombinedRule
 from clicksieve.operators.sessions import flagged_sessions
-from clicksieve.queries.common import stored_actions
+from clicksieve.queries import streams, traffic
+from clicksieve.queries.common import ACTIONS, IS_CLOSED, PROFILE, stored_actions
 from clicksieve.queries.tuning import approx_threshold_quantiles
 from tests.builders import T0, action_frame, acts, roams, rows
+from tests.compare import run_sql
 
 
 @pytest.fixture(scope="module")
@@ -73,6 +75,36 @@ def test_the_spread_estimate_finds_the_roamers(actions):
     assert share_outside(both.categories, both.truth, 0.15) == 0
 
 
+def truths(sql: str, data_dir: str) -> dict[tuple, tuple]:
+    return {row[:2]: row[2:] for row in zip(*run_sql(sql, data_dir).to_pydict().values())}
+
+
+DATED_ACTIONS = f"WITH {ACTIONS}, dated AS (SELECT *, make_timestamp(unix_time * 1000000)::DATE AS day FROM actions)"
+
+
+def test_the_reach_of_stored_traffic(spark, sample_dir):
+    counts = "count(*), count(DISTINCT ip)"
+    exact = truths(f"{DATED_ACTIONS} SELECT category_id, day, {counts} FROM dated GROUP BY ALL", sample_dir)
+    found = rows(traffic.approx_category_reach(spark, sample_dir), "category_id", "action_day", "actions", "daily_ips")
+    expected = {key: (count, pytest.approx(ips, rel=0.05, abs=2)) for key, (count, ips) in exact.items()}
+    assert {row[:2]: row[2:] for row in found} == expected
+
+
+def test_the_heavy_ips_of_stored_traffic(spark, sample_dir):
+    share = "count(*) / sum(count(*)) OVER (PARTITION BY day)"
+    exact = truths(f"{DATED_ACTIONS} SELECT day, ip, {share} FROM dated GROUP BY day, ip", sample_dir)
+    found = {row[:2] for row in rows(traffic.approx_heavy_ips(spark, sample_dir))}
+    assert {key for key in exact if exact[key][0] > 0.002} <= found <= {key for key in exact if exact[key][0] >= 0.001}
+
+
+def test_the_spread_of_streamed_traffic(spark, sample_dir):
+    exact = truths(f"WITH {PROFILE} SELECT ip, w, categories FROM profile WHERE {IS_CLOSED}", sample_dir)
+    alerts = streams.approx_category_spread_stream(spark, sample_dir)
+    found = {row[:2]: row[2:] for row in rows(alerts, "ip", "window_start", "categories")}
+    assert found and found.keys() >= {key for key in exact if exact[key][0] >= 13}
+    assert found == {key: pytest.approx(exact[key], rel=0.15, abs=2) for key in found}
+
+
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
 def test_quantiles_are_values_of_nearly_the_right_rank(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
