@@ -2,10 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 NUMBERED_ALERT_SCHEMA = "ip string, window_start timestamp, alert_number bigint"
@@ -20,34 +17,23 @@ def space_out(windows: DataFrame, earlier: DataFrame, cooldown_seconds: int) ->
     """The numbered alerts that flagged windows raise, going on from the ``last_alerts`` in ``earlier``.
 
     A window raises one if it starts at least ``cooldown_seconds`` after the last that did. Each alert
-    depends on the one before, which no window function can say, so Spark sorts the windows and a loop
-    walks them. An ip has at most one per window length, whatever its volume.
+    depends on the one before, which no window function can say, so a fold walks each ip's sorted
+    window starts. An ip has at most one per window length, whatever its volume.
     """
     if cooldown_seconds <= 0:
         raise ValueError("the cooldown must be positive")
 
-    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, quiet_until, number = None, 0, 0
-        for batch in batches:
-            raised = []
-            for ip, start, known in zip(*batch.to_pydict().values()):
-                if ip != current:
-                    current, quiet_until, number = ip, start, 0
-                due = start >= quiet_until
-                if due:
-                    quiet_until, number = start + cooldown_seconds, known or number + 1
-                raised.append(number if due and not known else None)
-            yield batch.set_column(2, "alert_number", pa.array(raised, pa.int64()))
-
-    flagged = windows.select("ip", "window_start")
-    in_order = (
-        flagged.unionByName(earlier.join(flagged, "ip", "left_semi"), allowMissingColumns=True)
-        .select("ip", F.unix_seconds("window_start").alias("start"), "alert_number")
-        .repartition("ip")
-        .sortWithinPartitions("ip", F.asc_nulls_last("alert_number"), "start")
-    )
+    def raise_if_due(raised: Column, start: Column) -> Column:
+        is_quiet = start < F.element_at(raised, -1) + cooldown_seconds
+        return F.when(is_quiet, raised).otherwise(F.array_append(raised, start))
+
+    flagged = windows.groupBy("ip").agg(F.sort_array(F.collect_set(F.unix_seconds("window_start"))).alias("starts"))
+    # The fold starts from the ip's last alert, or from a null, which is left out again below.
+    raised = F.aggregate("starts", F.array(F.unix_seconds("window_start")), raise_if_due)
+    number = (F.zeroifnull("alert_number") + F.col("later")).alias("alert_number")
     return (
-        in_order.mapInArrow(walk, in_order.schema)
-        .where(F.col("alert_number").isNotNull())
-        .select("ip", F.timestamp_seconds("start").alias("window_start"), "alert_number")
+        flagged.join(earlier, "ip", "left")
+        .select("ip", "alert_number", F.posexplode(raised).alias("later", "start"))
+        .where(F.col("later") > 0)
+        .select("ip", F.timestamp_seconds("start").alias("window_start"), number)
     )

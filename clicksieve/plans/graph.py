@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from itertools import cycle
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clicksieve.plans.skew import skew_join
-from clicksieve.plans.workspace import materialize_and_count
+from clicksieve.plans.workspace import materialize, materialize_and_count
 
 
 def _with_lowest_parent(edges: DataFrame, of: str) -> DataFrame:
@@ -43,15 +44,23 @@ def component_roots(edges: DataFrame) -> DataFrame:
 def bipartite_core(edges: DataFrame, min_degrees: Mapping[str, int]) -> DataFrame:
     """The most edges that leave every value of each named column with its minimum number of them.
 
-    Edges must be distinct. Values that fall short are peeled off until none does. Only those are
-    joined back, and they soon become few enough for Spark to broadcast.
+    Edges must be distinct. Values that fall short are peeled off until none does. The degrees are
+    counted once, and a step stores only the edges that were lost since, which soon are few enough
+    for Spark to broadcast. All edges are written anew only when a quarter of them is lost.
     """
-    size = None
+    edges, size = materialize_and_count(edges)
     while True:
-        for side, min_degree in min_degrees.items():
-            weak = edges.groupBy(side).count().where(F.col("count") < min_degree).select(side)
-            edges = skew_join(edges, weak, [side], "left_anti")
-        edges, remaining = materialize_and_count(edges)
-        if remaining in (size, 0):
+        degrees = {side: materialize(edges.groupBy(side).agg(F.count("*").alias("degree"))) for side in min_degrees}
+        lost, n_lost, unchanged = edges.limit(0), 0, 0
+        for side, min_degree in cycle(min_degrees.items()):
+            remaining = degrees[side].join(lost.groupBy(side).count(), side, "left")
+            weak = remaining.where(F.col("degree") - F.zeroifnull("count") < min_degree).select(side)
+            of_weak = skew_join(edges, weak, [side], "left_semi")
+            lost, count = materialize_and_count(of_weak.unionByName(lost).distinct())
+            n_lost, unchanged = count, unchanged + 1 if count == n_lost else 1
+            if unchanged == len(min_degrees) or 4 * n_lost > size:
+                break
+        edges = edges.join(lost, list(min_degrees), "left_anti").select(edges.columns)
+        if unchanged == len(min_degrees):
             return edges
-        size = remaining
+        edges, size = materialize_and_count(edges)

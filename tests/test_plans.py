@@ -90,6 +90,22 @@ def test_the_core_is_what_peeling_one_by_one_leaves(spark, seed):
     assert rows(found, "left", "right") == sorted(edges)
 
 
+def test_peeling_a_chain_does_not_rewrite_the_core_beside_it(spark, monkeypatch):
+    core = [(left, right) for left in range(30) for right in range(30)]
+    chain = [(100 + step // 2, 100 + (step + 1) // 2) for step in range(14)]
+    written = []
+
+    def store_and_note(edges):
+        stored, count = materialize_and_count(edges)
+        written.append(count)
+        return stored, count
+
+    monkeypatch.setattr("clicksieve.plans.graph.materialize_and_count", store_and_note)
+    edges = frame(spark, "left bigint, right bigint", core + chain)
+    assert rows(bipartite_core(edges, {"left": 2, "right": 2})) == core
+    assert len(written) > 5 and max(written[1:]) == len(chain)
+
+
 def crowded_sets() -> dict[int, set[int]]:
     """Sets over few tokens, with one token in all of them, many copies and near copies, and one giant."""
     random = Random(4)
