@@ -12,20 +12,22 @@ from importlib import import_module
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from clicksieve import queries
+from clicksieve.functions.time import DAY
 from clicksieve.jobs import alert_tables
-from clicksieve.jobs.ingest import load_files
+from clicksieve.jobs.ingest import load_files, recover_rejects
 from clicksieve.operators.alerts import ALERT_KEY, MICRO_BATCH_TTL, STREAM_TTL
 from clicksieve.session import build_session
-from clicksieve.sinks.alerts import AlertLog, AlertSink, AlertStore, CassandraSink, ConsoleSink
-from clicksieve.sinks.table import SnapshotTable
+from clicksieve.sinks.alerts import AlertLog, AlertSink, AlertStore, CassandraSink, ConsoleSink, open_alert_table
+from clicksieve.sinks.snapshots import RETENTION_SECONDS, SnapshotTable
+from clicksieve.sinks.table import AppendTable
 from clicksieve.sinks.text import export_alerts
 from clicksieve.sources.spool import Spool, read_whole_files
+from clicksieve.sources.tables import BYTES_PER_TRIGGER
 from clicksieve.sources.topics import open_topic
 from clicksieve.streaming import chains, closed_windows, ingest, micro_batch
-from clicksieve.streaming.runner import WATERMARK_SECONDS, working_layout
+from clicksieve.streaming.runner import WATERMARK_SECONDS
 
 _OPTIONS = {
     "topic": {"required": True, "help": "kafka://host:port/name, or a folder"},
@@ -36,13 +38,16 @@ _OPTIONS = {
     "ttl": {"type": int, "metavar": "SECONDS", "help": "how long alerts live, 0 for ever (default: %(default)s)"},
     "delay": {"type": int, "metavar": "SECONDS", "help": "how long windows await late actions (default: %(default)s)"},
     "max-lead": {"type": int, "metavar": "SECONDS", "help": "ignore actions stamped further ahead of their arrival"},
-    "echo": {"type": int, "metavar": "ROWS", "help": "also print this many alerts of each batch"},
+    "echo": {"type": int, "nargs": "?", "const": 0, "metavar": "ROWS", "help": "also print all alerts, or a preview"},
+    "retention": {"type": int, "metavar": "SECONDS", "help": "how long replaced files stay (default: %(default)s)"},
+    "span": {"type": int, "metavar": "SECONDS", "help": "the arrival time per partition (default: %(default)s)"},
     "quarantine": {"help": "the table for unusable messages"},
     "days": {"type": lambda text: [date.fromisoformat(day) for day in text.split(",")], "help": "only these UTC days"},
     "files": {"required": True, "help": "a folder of text files"},
     "data": {"required": True, "help": "the folder with the tables"},
-    "output": {"help": "a new folder for the whole result (default: print the first rows)"},
+    "output": {"help": "a new plain Parquet folder for a query's whole result, or for the kept alerts"},
 }
+_DEFAULTS = {"retention": RETENTION_SECONDS, "span": DAY}
 
 
 def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -62,14 +67,15 @@ def _sink(spark: SparkSession, args: argparse.Namespace, *, keyed: bool = False,
         columns = (*ALERT_KEY, "reason") if reasons else ALERT_KEY
         sink = CassandraSink(args.table.removeprefix("cassandra://"), columns)
     elif keyed:
-        sink = AlertStore(spark, args.table, working_layout("datets", args.every))
+        sink = AlertStore(spark, args.table, retention_seconds=args.retention)
     else:
-        sink = AlertLog(spark, args.table)
-    return ConsoleSink(sink, args.echo) if args.echo else sink
+        sink = AlertLog(spark, args.table, retention_seconds=args.retention)
+    return sink if args.echo is None else ConsoleSink(sink, args.echo or None)
 
 
 def _consume(start: Callable, spark: SparkSession, args: argparse.Namespace, output, **options) -> None:
-    messages = open_topic(args.topic).subscribe(spark)
+    has_watermark = "delay_seconds" in options
+    messages = open_topic(args.topic).subscribe(spark, None if has_watermark else BYTES_PER_TRIGGER)
     start(messages, args.checkpoint, output, quarantine=args.quarantine, every_seconds=args.every, **options).wait()
 
 
@@ -91,7 +97,13 @@ def _one_pass(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Land a topic in an action table, each message once."""
-    _consume(ingest.start_ingest, spark, args, args.table)
+    _consume(ingest.start_ingest, spark, args, args.table, span_seconds=args.span)
+
+
+def _recover(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Move the messages that an ingest set aside for their spelling alone to its action table."""
+    quarantine = SnapshotTable(spark, args.quarantine or f"{args.checkpoint}/quarantine")
+    print(f"recovered: {recover_rejects(quarantine, AppendTable(spark, args.table)).count()}")
 
 
 def _relay(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -120,9 +132,11 @@ def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Drop the overwritten and expired rows of an alert store, and list the folders that it no longer needs."""
-    table = SnapshotTable(spark, args.table)
-    _deliver(alert_tables.compact(table, F.current_timestamp()), args.output)
+    """Drop the overwritten and expired rows of an alert table, and list the folders that it no longer needs."""
+    table = open_alert_table(spark, args.table)
+    table.shed()
+    if args.output:
+        alert_tables.publish(table.live(), args.output)
     for folder in table.superseded():
         print(f"superseded: {folder}")
 
@@ -133,18 +147,15 @@ def _load_files(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _export(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Write the alerts of an alert store to a new folder of text files."""
-    export_alerts(SnapshotTable(spark, args.table).read(), args.files, args.echo or 0)
+    """Write the alerts of an alert table to a new folder of text files."""
+    export_alerts(open_alert_table(spark, args.table).read(), args.files, args.echo is not None, args.echo or None)
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made query on a folder of tables."""
-    _deliver(ready_made_queries()[args.name](spark, args.data), args.output)
-
-
-def _deliver(result: DataFrame, output: str | None) -> None:
-    if output:
-        result.write.parquet(output)
+    result = ready_made_queries()[args.name](spark, args.data)
+    if args.output:
+        result.write.parquet(args.output)
     else:
         result.show(truncate=60)
 
@@ -170,19 +181,20 @@ def parse_arguments(argv: Sequence[str] | None = None) -> argparse.Namespace:
         command = commands.add_parser(name, parents=[shared], help=run.__doc__, description=run.__doc__)
         for option in options:
             needed = _OPTIONS[option].get("required", False) and option not in configured
-            default = configured.get(option, defaults.get(option))
+            default = configured.get(option, (_DEFAULTS | defaults).get(option))
             command.add_argument(f"--{option}", **{**_OPTIONS[option], "required": needed, "default": default})
         command.set_defaults(run=run)
         return command
 
-    detector = ("topic", "checkpoint", "table", "every", "ttl", "echo", "quarantine")
+    detector = ("topic", "checkpoint", "table", "every", "ttl", "echo", "quarantine", "retention")
     add("detect", _detect, *detector, "delay", "max-lead", ttl=STREAM_TTL, delay=WATERMARK_SECONDS)
     add("three-rules", _three_rules, *detector, ttl=MICRO_BATCH_TTL)
     add("one-pass", _one_pass, *detector, ttl=MICRO_BATCH_TTL)
-    add("ingest", _ingest, "topic", "checkpoint", "table", "every", "quarantine")
+    add("ingest", _ingest, "topic", "checkpoint", "table", "every", "quarantine", "span")
+    add("recover", _recover, "checkpoint", "table", "quarantine")
     add("relay", _relay, "spool", "topic", "checkpoint", "every")
-    add("spool-to-alerts", _spool_to_alerts, "spool", "checkpoint", "table", "every", "echo", "quarantine")
-    add("all-detectors", _all_detectors, "spool", "topic", "checkpoint", "table", "every", "echo")
+    add("spool-to-alerts", _spool_to_alerts, "spool", "checkpoint", "table", "every", "echo", "quarantine", "retention")
+    add("all-detectors", _all_detectors, "spool", "topic", "checkpoint", "table", "every", "echo", "retention")
     add("backfill", _backfill, "topic", "table", "days", "quarantine")
     add("compact", _compact, "table", "output")
     add("load-files", _load_files, "files", "table")

@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 import json
+import posixpath
 import uuid
-from typing import Any
+from collections.abc import Iterator
+from functools import cached_property
+from typing import Any, NamedTuple
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -14,6 +18,12 @@ def draft_name() -> str:
     return f"_draft-{uuid.uuid4().hex}"
 
 
+class File(NamedTuple):
+    name: str
+    modified_millis: int
+    path: Any
+
+
 class Folder:
     """A folder on local disk, HDFS or an object store. Names are relative to it."""
 
@@ -41,18 +51,36 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path(name)))
 
-    def has_entry(self, prefix: str = "") -> bool:
-        """Whether the name of some entry starts so, without listing them all."""
-        statuses = self._fs.listStatusIterator(self._path(""))
-        while statuses.hasNext():
-            if statuses.next().getPath().getName().startswith(prefix):
-                return True
-        return False
+    def has_entry(self, name: str, prefix: str) -> bool:
+        """Whether the name of some entry of a subfolder starts so, without listing them all."""
+        return any(status.getPath().getName().startswith(prefix) for status in self._statuses(name))
+
+    def files(self) -> Iterator[File]:
+        """The files directly in the folder, whatever their names. The listing is fetched as it is needed."""
+        for status in self._statuses(""):
+            if status.isFile():
+                path = status.getPath()
+                yield File(path.getName(), status.getModificationTime(), path)
+
+    def _statuses(self, name: str) -> Iterator:
+        statuses = self._fs.listStatusIterator(self._path(name)) if self.exists(name) else None
+        while statuses and statuses.hasNext():
+            yield statuses.next()
+
+    def take(self, file: File, name: str) -> bool:
+        """Rename a listed file to a name in this folder, and tell if that worked."""
+        return self._unchecked_fs.rename(file.path, self._path(name))
+
+    @cached_property
+    def _unchecked_fs(self):
+        """The file system without Hadoop's checksum layer, which fails on names with a colon."""
+        return self._fs.getRawFileSystem() if "getRawFileSystem" in dir(self._fs) else self._fs
 
-    def file_sizes(self) -> dict[str, int]:
-        """The length of each file directly in the folder."""
-        statuses = self._fs.listStatus(self._path(""))
-        return {status.getPath().getName(): status.getLen() for status in statuses if status.isFile()}
+    def modified_millis(self, name: str) -> int:
+        return self._fs.getFileStatus(self._path(name)).getModificationTime()
+
+    def set_modified_millis(self, name: str, millis: int) -> None:
+        self._fs.setTimes(self._path(name), millis, -1)
 
     def make(self, name: str = "") -> None:
         self._fs.mkdirs(self._path(name))
@@ -66,13 +94,17 @@ class Folder:
 
     def write_json(self, name: str, value: Any) -> None:
         """Write a new file, which appears whole or not at all. An existing one is an error."""
-        draft = draft_name()
+        draft = posixpath.join(posixpath.dirname(name), draft_name())
         stream = self._fs.create(self._path(draft), False)
         try:
             stream.write(bytearray(json.dumps(value).encode()))
         finally:
             stream.close()
-        self.move(draft, self / name)
+        try:
+            self.move(draft, self / name)
+        except OSError:
+            self.remove(draft)
+            raise
 
     def move(self, name: str, destination: str) -> None:
         """Rename an entry to a full path on the same file system, never over an existing one."""
@@ -80,12 +112,25 @@ class Folder:
         if self._fs.exists(target):
             raise FileExistsError(destination)
         if not self._fs.rename(self._path(name), target):
-            raise OSError(f"cannot move {self / name} to {destination}")
+            problem = FileExistsError if self._fs.exists(target) else OSError
+            raise problem(f"cannot move {self / name} to {destination}")
+        # If another process has made the destination since the check above, Hadoop moves the entry into it.
+        inside = self._new_path(f"{destination}/{posixpath.basename(name)}")
+        if self._fs.isDirectory(target) and self._fs.exists(inside):
+            self._fs.rename(inside, self._path(name))
+            raise FileExistsError(destination)
 
     def remove(self, name: str = "") -> None:
         """Remove an entry. Only for entries that the caller made in this run."""
         self._fs.delete(self._path(name), True)
 
+    def remove_if_empty(self, name: str) -> bool:
+        """Remove a subfolder that the caller made in this run, unless anything is in it."""
+        try:
+            return not self.has_entry(name, "") and self._fs.delete(self._path(name), False)
+        except Py4JJavaError:
+            return False
+
     def remove_at_exit(self) -> None:
         """Have the folder removed when the application ends. Only for folders made in this run."""
         self._fs.deleteOnExit(self._path(""))

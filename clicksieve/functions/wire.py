@@ -121,6 +121,15 @@ def top_level_text(document: Column, field: str) -> Column:
     return F.when(is_whole_json(document, "{"), value)
 
 
+def top_level_literal(document: Column, field: str) -> Column:
+    """One top-level field of a valid JSON object, as text, with a number exactly as it is written.
+
+    The reader would pass a fraction through a double, so all numbers outside strings are put in quotes first.
+    """
+    quoted = F.regexp_replace(document, r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)([0-9-][0-9.eE+-]*+)', '$1"$2"')
+    return F.from_json(quoted, StructType([StructField(field, StringType())]))[field]
+
+
 def encode_action() -> Column:
     """The four action columns as one JSON object on one line."""
     return F.to_json(F.struct(*ACTION_FIELDS))

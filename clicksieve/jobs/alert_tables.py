@@ -16,7 +16,9 @@ from clicksieve.operators.profile import FIVE_MINUTES, Windowing
 from clicksieve.operators.rules import CombinedRule
 from clicksieve.plans.workspace import materialize, scratch_folder
 from clicksieve.sinks.alerts import AlertStore
-from clicksieve.sinks.table import Layout, SnapshotTable
+from clicksieve.sinks.parquet import write_parquet
+from clicksieve.sinks.snapshots import KeyedTable, SnapshotTable
+from clicksieve.sinks.table import Layout
 from clicksieve.sources.topics import open_topic
 
 
@@ -63,32 +65,41 @@ def merge_new_alerts(
     flagged = flagged_windows(actions, rule, windowing).select("ip", F.col("window_start").alias("datets"), "reason")
     fresh = materialize(as_writes(flagged, ttl_seconds, written_at))
     known = store.read().select(*ALERT_KEY, F.lit("updated").alias("outcome"))
-    store.table.upsert(fresh, ALERT_KEY)
+    store.overwrite(fresh)
     outcomes = fresh.select(*ALERT_KEY).join(known, list(ALERT_KEY), "left").fillna({"outcome": "inserted"})
     return store.read().join(outcomes, list(ALERT_KEY), "left").fillna({"outcome": "untouched"})
 
 
-def apply_corrections(table: SnapshotTable, corrections: DataFrame) -> None:
-    """Insert the ``added`` and delete the ``retracted`` alerts in a table of ``ip`` and ``window_start``."""
+def apply_corrections(table: KeyedTable, corrections: DataFrame) -> None:
+    """Insert the ``added`` and delete the ``retracted`` alerts in a table keyed by ``ip`` and ``window_start``."""
     added = F.col("correction") == "added"
-    table.upsert(corrections.where(added), ["ip", "window_start"], delete=corrections.where(~added))
+    table.upsert(corrections.where(added), delete=corrections.where(~added))
 
 
 def compact(log: SnapshotTable, now: Column | datetime | None = None) -> DataFrame:
     """Rewrite a table of alert writes with only those that are in force at ``now``, by default the last write.
 
-    Days left without rows leave the table. Each day switches to its new rows in one step, so an
-    interrupted run loses no live alert. Returns, per UTC day of ``datets``, what became of the writes.
+    Each day switches to its new rows in one step, so an interrupted run loses no live alert, and a
+    write that comes meanwhile survives. The old rows, and the days left without any, leave storage
+    when the table's retention is over. Returns, per UTC day of ``datets``, what became of the writes.
     """
-    partitions = log.partitions()
-    writes = log.read(partitions)
-    alive = is_alive(last_write_time(writes) if now is None else now)
-    winners = materialize(winning_writes(writes).withColumn("alive", alive))
-    log.replace(winners.where("alive"), partitions)
-    log.tidy_up()
+    winners = None
+
+    def keep_live(writes: DataFrame) -> DataFrame:
+        nonlocal winners
+        alive = is_alive(last_write_time(writes) if now is None else now)
+        winners = materialize(winning_writes(writes).withColumn("alive", alive))
+        return winners.where("alive")
+
+    log.rewrite(keep_live)
     return winners.groupBy(utc_day("datets").alias("alert_day")).agg(
         F.sum("writes").alias("writes"),
         F.sum(F.col("writes") - 1).alias("overwritten"),
         F.count_if(~F.col("alive")).alias("expired"),
         F.count_if("alive").alias("kept"),
     )
+
+
+def publish(alerts: DataFrame, folder: str, time_column: str = "datets") -> DataFrame:
+    """Write alerts to a new plain Parquet folder, divided by UTC day, that any reader can use."""
+    return write_parquet(alerts.withColumn("day", utc_day(time_column)).hint("rebalance", "day"), folder, "day")

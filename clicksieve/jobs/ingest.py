@@ -11,8 +11,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clicksieve.functions import wire
-from clicksieve.operators.parsing import ACTION_COLUMNS, inspect_messages, parse_actions, with_event_time
+from clicksieve.operators.parsing import (
+    ACTION_COLUMNS,
+    accepted,
+    inspect_messages,
+    parse_actions,
+    rejected,
+    repair_messages,
+    with_event_time,
+)
+from clicksieve.plans.workspace import materialize
 from clicksieve.sinks.parquet import write_parquet
+from clicksieve.sinks.snapshots import SnapshotTable
+from clicksieve.sinks.table import AppendTable
+from clicksieve.sources.tables import MESSAGE_KEY
 from clicksieve.sources.topics import Topic
 
 
@@ -61,6 +73,38 @@ def load_files(files: DataFrame, output: str) -> Loaded:
     return _write_apart(with_event_time(elements).where(is_action | ~sound), output)
 
 
+def land_once(table: AppendTable, actions: DataFrame, write: str | None = None) -> None:
+    """Append the actions of the messages that a table, which is divided by arrival time, does not hold yet.
+
+    A repeat has the same arrival time as its original, so only the actions' own partitions are
+    searched. Messages without an offset cannot be told from one another, and all land.
+    """
+    numbered = F.col("msg_offset").isNotNull()
+    known = table.read(table.partitions_of(actions), without=write).select(*MESSAGE_KEY)
+    new = actions.where(numbered).distinct().join(known, MESSAGE_KEY, "left_anti")
+    table.append(new.unionByName(actions.where(~numbered)), write)
+
+
+def recover_rejects(quarantine: SnapshotTable, actions: AppendTable) -> DataFrame:
+    """Move the quarantined messages that ``repair_messages`` can mend to the action table, and return their actions.
+
+    They land before they leave the quarantine, and only if they are not there yet, so a run that is
+    interrupted or repeated loses and doubles nothing. Those without an offset are known by their fields.
+    """
+    recovered, unnumbered = None, F.col("msg_offset").isNull()
+
+    def move_out(rejects: DataFrame) -> DataFrame:
+        nonlocal recovered
+        repaired = materialize(repair_messages(rejects))
+        recovered = accepted(repaired).select(actions.schema.names)
+        landed = actions.read(actions.partitions_of(recovered.where(unnumbered))).where(unnumbered)
+        land_once(actions, recovered.exceptAll(landed))
+        return rejected(repaired)
+
+    quarantine.rewrite(move_out)
+    return recovered.where(~unnumbered).distinct().union(recovered.where(unnumbered))
+
+
 def replay(actions: DataFrame, topic: Topic, write: str | None = None) -> None:
     """Publish actions in the wire format, so that detectors can be run again on past traffic."""
     topic.publish(actions.select(wire.encode_action().alias("value")), write)

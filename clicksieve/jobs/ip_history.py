@@ -9,18 +9,32 @@ from clicksieve.files import Folder
 from clicksieve.functions.time import slot_start
 from clicksieve.operators.profile import COUNTS, WINDOW_KEY, action_counts, before_and_after, measures, summed
 from clicksieve.operators.rules import CombinedRule
-from clicksieve.sinks.table import AppendTable, Layout, SnapshotTable, write_name
+from clicksieve.sinks.snapshots import SnapshotTable
+from clicksieve.sinks.table import Layout, write_name
 
 _TALLIES = (
     "ip string, window_start timestamp, category_id string, actions bigint, clicks bigint, views bigint, "
     "first_ts timestamp, last_ts timestamp"
 )
+_VISITS = "ip string, category_id string"
 _PROFILES = (
     "ip string, first_ts timestamp, last_ts timestamp, actions bigint, clicks bigint, categories bigint, "
     "active_windows bigint, flagged_windows bigint, peak_actions bigint"
 )
 
 
+def _added_up(changes: DataFrame) -> DataFrame:
+    totals = summed("actions", "clicks", "categories", "active_windows", "flagged_windows")
+    return changes.groupBy("ip").agg(*_time_span(), *totals, F.max("peak_actions").alias("peak_actions"))
+
+
+class ProfileChanges(SnapshotTable):
+    """What each load adds to the profiles of its own ips. Reading and compacting add these rows up."""
+
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        return _added_up(rows)
+
+
 class IpHistory:
     """The profiles under a folder, with the two tables that make them mergeable.
 
@@ -35,9 +49,11 @@ class IpHistory:
         self._rule = rule
         self._window_seconds = window_seconds
         self._loads = Folder(spark, f"{folder}/loads")
-        self._tallies = AppendTable(spark, f"{folder}/tallies", _TALLIES, Layout("window_start"))
-        self._visited = AppendTable(spark, f"{folder}/visited", "ip string, category_id string")
-        self._profiles = SnapshotTable(spark, f"{folder}/profiles", _PROFILES)
+        by_ip = Layout(bucket_by="ip")
+        by_day_and_ip = by_ip._replace(time_column="window_start")
+        self._tallies = SnapshotTable(spark, f"{folder}/tallies", _TALLIES, by_day_and_ip, retention_seconds=0)
+        self._visited = SnapshotTable(spark, f"{folder}/visited", _VISITS, by_ip, retention_seconds=0)
+        self._profiles = ProfileChanges(spark, f"{folder}/profiles", _PROFILES, by_ip)
 
     def read(self) -> DataFrame:
         """One row per ip, over all finished loads."""
@@ -54,20 +70,10 @@ class IpHistory:
 
         fresh, earlier = self._tallies.extend_groups(self._tally(actions), WINDOW_KEY, name)
         pairs = fresh.where(F.col("category_id").isNotNull()).select("ip", "category_id").distinct()
-        new_pairs = pairs.join(self._visited.read(without=name), pairs.columns, "left_anti")
-        first_visits = self._visited.append(new_pairs, name)
-        merged = (
-            self._profiles.read()
-            .unionByName(self._changes(fresh, earlier))
-            .unionByName(first_visits.select("ip", F.lit(1).alias("categories")), allowMissingColumns=True)
-            .groupBy("ip")
-            .agg(
-                *_time_span(),
-                *summed("actions", "clicks", "categories", "active_windows", "flagged_windows"),
-                F.max("peak_actions").alias("peak_actions"),
-            )
-        )
-        self._profiles.replace(merged, write=name)
+        new_pairs = pairs.join(self._visited.read_near(fresh, without=name), pairs.columns, "left_anti")
+        first_visits = self._visited.append(new_pairs, name).select("ip", F.lit(1).alias("categories"))
+        changes = self._changes(fresh, earlier).unionByName(first_visits, allowMissingColumns=True)
+        self._profiles.append(_added_up(changes), name)
         self._loads.make(f"finished/{name}")
 
     def _tally(self, actions: DataFrame) -> DataFrame:

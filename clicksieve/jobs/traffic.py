@@ -8,7 +8,8 @@ from clicksieve.operators.reports import mark_suspect
 from clicksieve.operators.rules import CombinedRule
 from clicksieve.operators.sketches import merge_reach_summaries, reach_summaries
 from clicksieve.sinks.parquet import write_parquet
-from clicksieve.sinks.table import Layout, SnapshotTable
+from clicksieve.sinks.snapshots import SnapshotTable
+from clicksieve.sinks.table import Layout
 
 
 def separate_suspect_traffic(
@@ -24,10 +25,10 @@ def separate_suspect_traffic(
 def store_reach_summaries(actions: DataFrame, table: str, write: str | None = None) -> DataFrame:
     """Fold new actions into a table with one summary per category and day, and return all summaries.
 
-    Name the ``write`` to be able to repeat it after an interruption.
+    A ``write`` with a name is taken in only once, however much later it is repeated.
     """
     fresh = reach_summaries(actions)
     summaries = SnapshotTable(actions.sparkSession, table, fresh.schema, Layout("day_start"))
-    days = actions.select(actions["ts"].alias("day_start"))
-    summaries.rewrite(days, lambda stored: merge_reach_summaries(stored.unionByName(fresh)), write)
+    days = summaries.partitions_of(actions.select(actions["ts"].alias("day_start")))
+    summaries.rewrite(lambda stored: merge_reach_summaries(stored.unionByName(fresh)), days, write)
     return summaries.read()

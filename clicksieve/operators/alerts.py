@@ -41,6 +41,12 @@ def as_writes(alerts: DataFrame, ttl_seconds: int | None, written_at: Column | N
     return with_expiry(alerts.withColumns(stamps))
 
 
+def precedence(*carried: str) -> Column:
+    """A write's values as a struct that is greater for the write that wins."""
+    forever = F.col("expires_at").isNull().alias("forever")
+    return F.struct("written_at", forever, "expires_at", "reason", "ttl_seconds", *carried)
+
+
 def winning_writes(writes: DataFrame) -> DataFrame:
     """One write per key, expired or not, with ``expires_at`` and the key's number of ``writes``.
 
@@ -48,12 +54,10 @@ def winning_writes(writes: DataFrame) -> DataFrame:
     maximum, unlike ranking, shrinks a much rewritten key before the shuffle, and gives the same
     winner in whatever order or portions the writes come.
     """
-    forever = F.col("expires_at").isNull().alias("forever")
-    precedence = F.struct("written_at", forever, "expires_at", "reason", "ttl_seconds")
     return (
         with_expiry(writes)
         .groupBy(*ALERT_KEY)
-        .agg(F.max(precedence).alias("won"), F.count("*").alias("writes"))
+        .agg(F.max(precedence()).alias("won"), F.count("*").alias("writes"))
         .select(*ALERT_KEY, "won.reason", "won.written_at", "won.ttl_seconds", "won.expires_at", "writes")
     )
 

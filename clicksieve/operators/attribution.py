@@ -41,8 +41,17 @@ def in_buckets(rows: DataFrame, *offset_seconds: int) -> DataFrame:
     return rows.withColumn("bucket", F.explode(F.array(*[plus_seconds("bucket", offset) for offset in offset_seconds])))
 
 
-def unbacked(clicks: DataFrame, tallies: DataFrame, reach_seconds: int = 300) -> DataFrame:
-    """The clicks that none of the tallied views backs, repeats included. A click without a category is one."""
+def _match(clicks: DataFrame, tallies: DataFrame, reach_seconds: int, how: str) -> DataFrame:
     stretches = in_buckets(tallies.where(F.col("first_view").isNotNull()), 0, reach_seconds)
     within = F.col("ts").between(F.col("first_view"), plus_seconds("last_view", reach_seconds))
-    return salted_join(clicks, stretches, _BUCKET_KEY, hot_keys(tallies, _BUCKET_KEY, "clicks"), "left_anti", within)
+    return salted_join(clicks, stretches, _BUCKET_KEY, hot_keys(tallies, _BUCKET_KEY, "clicks"), how, within)
+
+
+def backed(clicks: DataFrame, tallies: DataFrame, reach_seconds: int = 300) -> DataFrame:
+    """The clicks that one of the tallied views backs, repeats included."""
+    return _match(clicks, tallies, reach_seconds, "left_semi")
+
+
+def unbacked(clicks: DataFrame, tallies: DataFrame, reach_seconds: int = 300) -> DataFrame:
+    """The clicks that none of the tallied views backs, repeats included. A click without a category is one."""
+    return _match(clicks, tallies, reach_seconds, "left_anti")

@@ -78,11 +78,6 @@ def fast_clocks(actions: DataFrame, max_lead_seconds: int = 1) -> DataFrame:
     )
 
 
-def not_ahead(actions: DataFrame, max_lead_seconds: int | None) -> DataFrame:
-    """The actions that are stamped at most ``max_lead_seconds`` after their arrival; with ``None``, all."""
-    return actions if max_lead_seconds is None else actions.where(_lead_seconds() <= max_lead_seconds)
-
-
 def timely_and_final_verdicts(
     actions: DataFrame,
     grace_seconds: int = 600,

@@ -7,7 +7,7 @@ All functions work on batch and streaming DataFrames alike.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clicksieve.functions import wire
@@ -28,27 +28,34 @@ def valid_actions(rows: DataFrame) -> DataFrame:
     return with_event_time(rows.where(F.col("ip").isNotNull() & is_plausible_time(F.col("unix_time"))))
 
 
-def inspect_messages(messages: DataFrame) -> DataFrame:
+def inspect_messages(messages: DataFrame, max_lead_seconds: int | None = None) -> DataFrame:
     """Add to each message the fields of ``ACTION_SCHEMA`` read from its ``value``, and its ``problem`` if any.
 
     The problem is the first that applies of ``empty``, ``malformed`` (not one UTF-8 JSON object),
-    ``bad_time`` and ``no_ip``. No value can fail the job. Only messages with a problem keep their
-    ``value``; for the others the fields say it all.
+    ``bad_time``, ``no_ip`` and ``ahead`` (stamped over ``max_lead_seconds`` after ``arrived_at``). No value
+    can fail the job. Only messages with a problem keep their ``value``; for the others the fields say it all.
     """
+
+    def is_ahead(action: Column) -> Column:
+        if max_lead_seconds is None:
+            return F.lit(False)
+        return action["unix_time"] > F.unix_seconds("arrived_at") + max_lead_seconds
+
     value, cut, body, reading = F.col("value"), F.col("_cut"), F.col("_body"), F.col("_reading")
     line = value.cast("string")
     read = wire.action_of(reading)
     problem = (
-        F.when(cut.isNotNull(), None)
+        F.when(cut.isNotNull(), F.when(is_ahead(cut), "ahead"))
         .when(value.isNull() | (body == ""), "empty")
         .when(~wire.is_flawless(reading) & ~wire.is_whole_json(body, "{"), "malformed")
         .when(~F.coalesce(is_plausible_time(read["unix_time"]), F.lit(False)), "bad_time")
         .when(read["ip"].isNull(), "no_ip")
+        .when(is_ahead(read), "ahead")
     )
     # A usual line gives up its value once it is cut, so that the JSON reader sees a null for it.
     inspected = (
         messages.withColumn("_cut", F.when(wire.is_usual_line(line), wire.cut_usual_line(line)))
-        .withColumn("value", F.when(cut.isNull(), value))
+        .withColumn("value", F.when(cut.isNull() | is_ahead(cut), value))
         .withColumn("_body", wire.without_array_punctuation(F.try_validate_utf8(line)))
         .withColumn("_reading", wire.read_action(body))
         .select(*messages.columns, F.coalesce(cut, read).alias("_action"), problem.alias("problem"))
@@ -73,6 +80,28 @@ def parse_actions(messages: DataFrame) -> DataFrame:
     return accepted(inspect_messages(messages))
 
 
-def unusable_messages(messages: DataFrame) -> DataFrame:
-    """The raw messages that ``parse_actions`` skips, each with its ``problem``."""
-    return rejected(inspect_messages(messages.where(~wire.is_usual_line(F.col("value").cast("string")))))
+def repair_messages(rejects: DataFrame) -> DataFrame:
+    """Like ``inspect_messages``, for quarantined messages, and forgiving of how they spell their time or address.
+
+    A missing or null ``ip`` is taken from the field ``IP``. A time may be quoted, may have a fraction,
+    which is cut off, and from 10^12 up is in milliseconds. A message that is an action after these
+    repairs loses its ``problem``; the others keep theirs.
+    """
+    body, read = F.col("_body"), F.col("_read")
+    digits = F.regexp_extract(wire.top_level_literal(body, "unix_time"), r"\A([0-9]+)(\.[0-9]+)?\z", 1)
+    stamp = F.col("_stamp")
+    fields = (
+        rejects.withColumn("_body", wire.without_array_punctuation(F.try_validate_utf8(F.col("value").cast("string"))))
+        .withColumn("_body", F.when(wire.is_whole_json(body, "{"), body))
+        .withColumn("_read", F.from_json(body, "category_id string, ip string, type string"))
+        .withColumn("_stamp", digits.try_cast("long"))
+        .select(
+            *rejects.columns,
+            F.when(stamp >= 10**12, F.expr("_stamp div 1000")).otherwise(stamp).alias("unix_time"),
+            read["category_id"].alias("category_id"),
+            F.coalesce(read["ip"], F.from_json(body, "IP string")["IP"]).alias("ip"),
+            read["type"].alias("type"),
+        )
+    )
+    is_action = F.col("ip").isNotNull() & F.col("ts").isNotNull()
+    return with_event_time(fence(fields, ACTION_FIELDS)).withColumn("problem", F.when(~is_action, F.col("problem")))

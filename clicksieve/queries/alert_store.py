@@ -21,9 +21,10 @@ from clicksieve.queries.common import (
     streamed_actions,
 )
 from clicksieve.sinks.alerts import AlertStore
-from clicksieve.sinks.table import AppendTable, Layout, SnapshotTable
+from clicksieve.sinks.snapshots import KeyedTable, SnapshotTable
+from clicksieve.sinks.table import AppendTable, Layout
 from clicksieve.sinks.text import export_alerts
-from clicksieve.sources.tables import read_table, stream_table
+from clicksieve.sources.tables import BYTES_PER_TRIGGER, read_table, stream_table
 from clicksieve.streaming.enforcement import start_alert_upserts, start_blocklist_filter
 
 _WRITES = f"""writes AS (
@@ -80,10 +81,9 @@ FROM ranked GROUP BY alert_day
 
 def compact_alert_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """What compacting a stored copy of the alert writes removes and keeps, per day."""
-    writes = _writes(spark, data_dir)
-    copy = SnapshotTable(spark, new_output(spark), writes.schema, Layout("datets"))
-    copy.replace(writes)
-    return alert_tables.compact(copy)
+    writes, path = _writes(spark, data_dir), new_output(spark)
+    SnapshotTable(spark, path, writes.schema, Layout("datets")).append(writes)
+    return alert_tables.compact(SnapshotTable(spark, path, retention_seconds=0))
 
 
 UPSERT_NEW_ALERTS_SQL = f"""
@@ -116,7 +116,7 @@ SELECT ip, datets, reason, written_at, expires_at FROM ranked WHERE won
 def alert_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keyed alert table that a stream of repeated and disordered writes leaves."""
     checkpoint, table = new_checkpoint_and_output(spark)
-    start_alert_upserts(stream_table(spark, data_dir, "alert_writes"), checkpoint, table).wait()
+    start_alert_upserts(stream_table(spark, data_dir, "alert_writes", BYTES_PER_TRIGGER), checkpoint, table).wait()
     return AlertStore(spark, table).read().drop("ttl_seconds")
 
 
@@ -172,7 +172,7 @@ def blocklist_filter_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The streamed actions that get past the blocklist."""
     checkpoint, output = new_checkpoint_and_output(spark)
     passed, blocked = f"{output}/passed", f"{output}/blocked"
-    actions = streamed_actions(spark, data_dir)
+    actions = streamed_actions(spark, data_dir, BYTES_PER_TRIGGER)
     start_blocklist_filter(actions, _writes(spark, data_dir), checkpoint, passed, blocked).wait()
     return AppendTable(spark, passed).read().select(*ACTION_FIELDS)
 
@@ -208,8 +208,8 @@ def late_data_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inserts and deletes that bring an alert table built from timely actions up to date."""
     verdicts = materialize(lateness.timely_and_final_verdicts(stored_actions(spark, data_dir)))
     timely = verdicts.where("flagged_in_time").select("ip", "window_start")
-    table = SnapshotTable(spark, new_output(spark), timely.schema, Layout("window_start"))
-    table.replace(timely)
+    table = KeyedTable(spark, new_output(spark), timely.schema, Layout("window_start"), timely.columns)
+    table.upsert(timely)
     corrections = lateness.corrections(verdicts)
     alert_tables.apply_corrections(table, corrections)
     return corrections

@@ -13,8 +13,8 @@ def stored_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     return valid_actions(read_table(spark, data_dir, "ad_actions"))
 
 
-def streamed_actions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return valid_actions(stream_table(spark, data_dir, "ad_actions")).drop("arrived_at")
+def streamed_actions(spark: SparkSession, data_dir: str, max_bytes: int | None = None) -> DataFrame:
+    return valid_actions(stream_table(spark, data_dir, "ad_actions", max_bytes)).drop("arrived_at")
 
 
 def new_output(spark: SparkSession) -> str:

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicksieve.jobs.alert_tables import backfill
-from clicksieve.operators.alerts import last_write_time
+from clicksieve.operators.parsing import valid_actions
 from clicksieve.queries.common import (
+    ACTIONS,
     IS_CLOSED,
     MESSAGE_ACTIONS,
     REASONS,
@@ -17,11 +18,11 @@ from clicksieve.queries.common import (
     profile,
 )
 from clicksieve.sinks.alerts import AlertLog, AlertStore
-from clicksieve.sources.tables import stream_table, table_path
-from clicksieve.sources.topics import FolderTopic
-from clicksieve.streaming.chains import start_all_detectors
+from clicksieve.sources.tables import BYTES_PER_TRIGGER, stream_table, table_path
+from clicksieve.streaming.chains import DETECTORS, shared_alert_table, start_shared_detector
 from clicksieve.streaming.closed_windows import start_fraud_job
 from clicksieve.streaming.micro_batch import start_one_pass_job, start_three_rule_job
+from clicksieve.streaming.runner import Job
 
 # The stored alerts without their expiry, which depends on when the job runs.
 CLOSED_WINDOW_ALERTS_SQL = f"""
@@ -46,8 +47,8 @@ SELECT {instant("batch")} AS batch_start, ip, reason, {instant("w + 300")} AS da
 def three_rule_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts from judging each ten seconds of messages alone by the three rules."""
     checkpoint, table = new_checkpoint_and_output(spark)
-    log = AlertLog(spark, table)
-    start_three_rule_job(stream_table(spark, data_dir, "topic_messages"), checkpoint, log).wait()
+    messages, log = stream_table(spark, data_dir, "topic_messages", BYTES_PER_TRIGGER), AlertLog(spark, table)
+    start_three_rule_job(messages, checkpoint, log, remembered_fetches=0).wait()
     return log.read().select("batch_start", "ip", "reason", F.col("datets").alias("date"))
 
 
@@ -60,8 +61,8 @@ SELECT {instant("batch")} AS batch_start, ip, {instant("short")} AS datets FROM
 def one_pass_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts from judging each ten seconds of messages alone by the combined rule."""
     checkpoint, table = new_checkpoint_and_output(spark)
-    log = AlertLog(spark, table)
-    start_one_pass_job(stream_table(spark, data_dir, "topic_messages"), checkpoint, log).wait()
+    messages, log = stream_table(spark, data_dir, "topic_messages", BYTES_PER_TRIGGER), AlertLog(spark, table)
+    start_one_pass_job(messages, checkpoint, log, remembered_fetches=0).wait()
     return log.read().select("batch_start", "ip", "datets")
 
 
@@ -76,13 +77,27 @@ def backfill_alerts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return backfill(spark, table_path(data_dir, "topic_messages"), new_output(spark)).read()
 
 
-def live_broker_to_store_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keyed store right after all three detectors have worked through the topic side by side.
+SHARED_ALERT_TABLE_JOB_SQL = f"""
+WITH {ACTIONS}, slotted AS (
+    SELECT *, epoch_us(arrived_at) // 10000000 AS batch, unix_time // 100 * 100 AS short FROM actions
+), {profile(name="whole")}, {profile("slotted", "batch, ip, short", "brief")}, {profile("slotted", "batch, ip, w")},
+{REASONS}, alerts AS (
+    SELECT ip, w AS second, 'main' AS job FROM whole WHERE flagged AND {IS_CLOSED}
+    UNION ALL SELECT ip, short, 'one_pass' FROM brief WHERE flagged_given_views
+    UNION ALL SELECT ip, w + 300, 'three_rule' FROM reasons
+)
+SELECT ip, {instant("second")} AS datets, count(*) FILTER (job = 'main') AS main_alerts,
+    count(*) FILTER (job = 'one_pass') AS one_pass_alerts, count(*) FILTER (job = 'three_rule') AS three_rule_alerts
+FROM alerts GROUP BY ALL
+"""
+
 
-    The stored messages stand in for the broker, and a Parquet ``AlertStore`` for the database.
-    """
+def shared_alert_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many alerts each detector stored for each ip and time, all three having written to one table at once."""
     checkpoint, table = new_checkpoint_and_output(spark)
-    store = AlertStore(spark, table)
-    topic = FolderTopic(table_path(data_dir, "topic_messages"))
-    start_all_detectors(spark, topic, checkpoint, store, every_seconds=None).wait()
-    return store.live(last_write_time(store.read()))
+    actions, jobs = valid_actions(stream_table(spark, data_dir, "ad_actions")), Job([])
+    for name in DETECTORS:
+        jobs += start_shared_detector(name, actions, f"{checkpoint}/{name}", table)
+    jobs.wait()
+    counts = [F.count_if(F.col("job") == name).alias(f"{name}_alerts") for name in DETECTORS]
+    return shared_alert_table(spark, table).read().groupBy("ip", "datets").agg(*counts)

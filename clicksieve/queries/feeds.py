@@ -19,10 +19,11 @@ from clicksieve.queries.common import (
     new_output,
     stored_actions,
 )
+from clicksieve.sinks.snapshots import SnapshotTable
 from clicksieve.sinks.table import AppendTable
-from clicksieve.sources.tables import read_table, stream_table
+from clicksieve.sources.tables import BYTES_PER_TRIGGER, MESSAGE_KEY, read_table, stream_table
 from clicksieve.sources.topics import FolderTopic
-from clicksieve.streaming.ingest import MESSAGE_KEY, start_ingest
+from clicksieve.streaming.ingest import start_ingest
 
 PARSE_TOPIC_ACTIONS_SQL = f"""
 WITH {MESSAGE_ACTIONS}
@@ -102,10 +103,33 @@ SELECT DISTINCT partition_id, msg_offset, category_id, ip, type, {instant("unix_
 def ingest_once_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The action table that the topic lands in, with each message once however often it was fetched."""
     checkpoint, table = new_checkpoint_and_output(spark)
-    start_ingest(stream_table(spark, data_dir, "topic_messages"), checkpoint, table).wait()
+    start_ingest(stream_table(spark, data_dir, "topic_messages", BYTES_PER_TRIGGER), checkpoint, table).wait()
     return AppendTable(spark, table).read().select(*MESSAGE_KEY, "category_id", "ip", "type", "ts")
 
 
+RECOVER_REJECTS_JOB_SQL = rf"""
+WITH {MESSAGE_ACTIONS}, stamped AS (
+    SELECT *, try_cast(regexp_extract(object ->> 'unix_time', '^(\d+)(\.\d+)?$', 1) AS BIGINT) AS stamp
+    FROM inspected WHERE problem IS NOT NULL
+), repaired AS (
+    SELECT partition_id, msg_offset, if(stamp >= 1000000000000, stamp // 1000, stamp) AS unix_time,
+        category_id, coalesce(ip, object ->> 'IP') AS ip, type
+    FROM stamped
+)
+SELECT DISTINCT * FROM repaired WHERE ip IS NOT NULL AND unix_time BETWEEN 1 AND 4294967295
+"""
+
+
+def recover_rejects_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The messages that leave the quarantine for the action table once their time or address is read leniently."""
+    checkpoint, output = new_checkpoint_and_output(spark)
+    table, quarantine = f"{output}/actions", f"{output}/quarantine"
+    messages = stream_table(spark, data_dir, "topic_messages", BYTES_PER_TRIGGER)
+    start_ingest(messages, checkpoint, table, quarantine=quarantine).wait()
+    recovered = ingest.recover_rejects(SnapshotTable(spark, quarantine), AppendTable(spark, table))
+    return recovered.select(*MESSAGE_KEY, *ACTION_SCHEMA.names)
+
+
 TOPIC_OFFSET_GAPS_SQL = f"""
 SELECT partition_id, lag(msg_offset) OVER (PARTITION BY partition_id ORDER BY msg_offset) + 1 AS first_missing,
     msg_offset - 1 AS last_missing, msg_offset - first_missing AS missing, {in_utc("arrived_at")} AS resumed_at

@@ -16,15 +16,17 @@ from clicksieve.queries.common import (
     profile,
     streamed_actions,
 )
-from clicksieve.sinks.table import AppendTable, SnapshotTable
+from clicksieve.sinks.snapshots import KeyedTable, SnapshotTable
+from clicksieve.sinks.table import AppendTable
+from clicksieve.sources.tables import BYTES_PER_TRIGGER
 from clicksieve.streaming import closed_windows, live_tables
 from clicksieve.streaming.runner import Job
 
 
-def _drain(spark: SparkSession, data_dir: str, start: Callable[[DataFrame, str, str], Job]) -> str:
+def _drain(spark: SparkSession, data_dir: str, start: Callable[..., Job], max_bytes: int | None = None) -> str:
     """Run a job over all actions, and give the path of its output."""
     checkpoint, output = new_checkpoint_and_output(spark)
-    start(streamed_actions(spark, data_dir), checkpoint, output).wait()
+    start(streamed_actions(spark, data_dir, max_bytes), checkpoint, output).wait()
     return output
 
 
@@ -102,7 +104,7 @@ SELECT ip, {instant("w")} AS window_start, actions, clicks, views, categories, f
 
 def profile_update_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live table of every ip's activity and verdict per window, open windows included."""
-    return SnapshotTable(spark, _drain(spark, data_dir, live_tables.start_live_profile)).read()
+    return KeyedTable(spark, _drain(spark, data_dir, live_tables.start_live_profile, BYTES_PER_TRIGGER)).read()
 
 
 EARLY_WARNING_STREAM_SQL = f"""
@@ -118,7 +120,7 @@ FROM so_far JOIN profile USING (ip, w) WHERE so_far.flagged GROUP BY ip, w, prof
 
 def early_warning_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The second at which each ip first broke a limit in a window, and whether the window bore it out."""
-    return SnapshotTable(spark, _drain(spark, data_dir, live_tables.start_early_warnings)).read()
+    return KeyedTable(spark, _drain(spark, data_dir, live_tables.start_early_warnings, BYTES_PER_TRIGGER)).read()
 
 
 UNVIEWED_CLICKS_STREAM_SQL = f"""
@@ -133,7 +135,8 @@ WHERE type = 'click' AND NOT EXISTS (
 
 def unviewed_clicks_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clicks on a category that their ip had not viewed in the five minutes before."""
-    return SnapshotTable(spark, _drain(spark, data_dir, live_tables.start_unviewed_clicks)).read().drop("bucket")
+    table = _drain(spark, data_dir, live_tables.start_unviewed_clicks, BYTES_PER_TRIGGER)
+    return live_tables.UnviewedClicks(spark, table).read().drop("bucket")
 
 
 TOP_CLICKERS_STREAM_SQL = f"""
@@ -146,4 +149,4 @@ FROM profile WHERE clicks > 0 QUALIFY place <= 10
 
 def top_clickers_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten ips that click most in each hour."""
-    return SnapshotTable(spark, _drain(spark, data_dir, live_tables.start_leaderboard)).read()
+    return SnapshotTable(spark, _drain(spark, data_dir, live_tables.start_leaderboard, BYTES_PER_TRIGGER)).read()

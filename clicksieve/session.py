@@ -10,6 +10,15 @@ from pyspark.sql import SparkSession
 # Spark would otherwise start one task per spooled file just to look at it.
 MANY_SMALL_FILES = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": "32"}
 
+# Settings to opt in to where stream checkpoints lie on a local disk. It renames atomically and Hadoop
+# checksums it already, while Spark's default way of writing checkpoints starts several processes per file.
+LOCAL_DISK_CHECKPOINTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+}
+
 SESSION_DEFAULTS = {
     **MANY_SMALL_FILES,
     "spark.ui.enabled": "false",

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import threading
+import logging
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
@@ -10,19 +10,28 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from clicksieve.operators.alerts import ALERT_KEY, WRITE_COLUMNS, is_alive, winning_writes
+from clicksieve.files import Folder
+from clicksieve.operators.alerts import ALERT_KEY, as_writes, is_alive, precedence, winning_writes, with_expiry
 from clicksieve.plans.workspace import cached
-from clicksieve.sinks.table import AppendTable, Layout, SnapshotTable
+from clicksieve.sinks.snapshots import KeyedTable, SnapshotTable
+from clicksieve.sinks.table import DESCRIPTION, Layout
 from clicksieve.sinks.text import echo_alerts
 
 ALERT_SCHEMA = "ip string, datets timestamp, reason string, written_at timestamp, ttl_seconds int, expires_at timestamp"
 
+# The time to live of a write that takes an alert back, in a store that can only write.
+WITHDRAWN_TTL = 1
+
+_log = logging.getLogger(__name__)
+
 
 class AlertSink(ABC):
-    """Takes each micro-batch's alerts, which have at least the columns of ``ALERT_SCHEMA``.
+    """Takes each micro-batch's alerts, which have the columns of ``ALERT_SCHEMA`` and their ``job``.
 
-    After a crash the last batch comes again, with the same name as its ``write``.
+    Alerts of the micro-batch detectors also have the ``batch_start`` of their slot. After a crash the
+    last batch comes again, with the same name as its ``write``.
     """
 
     @abstractmethod
@@ -30,71 +39,119 @@ class AlertSink(ABC):
         """Store alerts."""
 
     def withdraw(self, alerts: DataFrame, write: str | None = None) -> None:
-        """Take back alerts that the rest of their batch disproved. By default they are left to expire."""
-        return None
+        """Take back alerts that the rest of their slot disproved: by default, write them again to expire at once."""
+        self.add(as_writes(alerts, WITHDRAWN_TTL), write)
 
 
 @dataclass
 class FunctionSink(AlertSink):
-    """Calls a function with each batch of alerts and the name of its write."""
+    """Calls a function with each batch of alerts and the name of its write, and perhaps another for withdrawals."""
 
     save: Callable[[DataFrame, str | None], object]
+    take_back: Callable[[DataFrame, str | None], object] | None = None
 
     def add(self, alerts: DataFrame, write: str | None = None) -> None:
         self.save(alerts, write)
 
+    def withdraw(self, alerts: DataFrame, write: str | None = None) -> None:
+        (self.take_back or super().withdraw)(alerts, write)
 
-class AlertStore(AlertSink):
-    """A table keyed by (ip, datets) and divided by day, in which the latest write wins and rows expire."""
-
-    def __init__(self, spark: SparkSession, path: str, layout: Layout = Layout("datets")):
-        self.table = SnapshotTable(spark, path, ALERT_SCHEMA, layout)
-        self._one_writer = threading.Lock()
-
-    def add(self, alerts: DataFrame, write: str | None = None) -> None:
-        """Merge writes in, in any order. Only the partitions that they touch are rewritten."""
-        with self._one_writer, cached(alerts):
-            fresh = alerts.select(*WRITE_COLUMNS)
-            self.table.rewrite(fresh, lambda stored: winning_writes(stored.select(*WRITE_COLUMNS).union(fresh)), write)
 
-    def read(self) -> DataFrame:
-        """Every key's row, expired or not."""
-        return self.table.read()
+class AlertTable(SnapshotTable, AlertSink):
+    """Stored alerts that expire. Jobs in any number of processes may write to it, also while it sheds rows."""
 
     def live(self, now: Column | datetime | None = None) -> DataFrame:
         """The rows that have not expired by ``now``, by default the present."""
         return self.read().where(is_alive(F.current_timestamp() if now is None else now))
 
+    def clock(self) -> Column:
+        """The time of the newest write, as a constant."""
+        newest = self._stored(self._versions(None)).agg(F.unix_micros(F.max("written_at"))).first()[0]
+        return F.timestamp_micros(F.lit(newest).cast("long"))
+
+    def shed(self, now: Column | datetime | None = None) -> None:
+        """Rewrite the partitions that hold overwritten or withdrawn rows, or rows that have expired by ``now``.
+
+        A key that is shed is forgotten, so pass an earlier time if writes from before it can still come.
+        """
+        alive = is_alive(F.current_timestamp() if now is None else now)
+        stored, partition = self._stored(self._versions(None)), self.layout.partition()
+        surplus = stored.select(partition).exceptAll(self._in_force(self._merged(stored), alive).select(partition))
+        if partitions := [name for (name,) in surplus.distinct().collect()]:
+            self.rewrite(lambda rows: self._in_force(rows, alive), partitions)
+        self.tidy_up()
 
-class AlertLog(AlertSink):
-    """A table to which every alert is appended once, with further columns named in ``details``.
+    def _in_force(self, rows: DataFrame, alive: Column) -> DataFrame:
+        return rows.where(alive)
 
-    The defaults suit the micro-batch jobs. The main job offers a window's counts instead.
-    Withdrawals are appended to the subfolder ``_withdrawn``; ``read`` applies them.
+
+class AlertStore(AlertTable):
+    """A table keyed by (ip, datets) and divided by day, in which the latest write wins, in whatever order they come.
+
+    An alert from a slot is kept under its ``origin``, so that withdrawing it spares other slots'
+    alerts for the same key. The options are those of ``SnapshotTable``.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        details: str = "batch_start timestamp",
-        layout: Layout = Layout("batch_start"),
-    ):
-        self._raised = AppendTable(spark, path, f"{details}, {ALERT_SCHEMA}", layout)
-        self._withdrawn = AppendTable(spark, f"{path}/_withdrawn", self._raised.schema, self._raised.layout)
+    def __init__(self, spark: SparkSession, path: str, **options):
+        super().__init__(spark, path, f"{ALERT_SCHEMA}, origin string, withdrawn boolean", Layout("datets"), **options)
 
     def add(self, alerts: DataFrame, write: str | None = None) -> None:
-        self._raised.append(alerts, write)
+        self.append(self._as_stored(alerts, withdrawn=False), write)
 
     def withdraw(self, alerts: DataFrame, write: str | None = None) -> None:
-        self._withdrawn.append(alerts, write)
+        self.append(self._as_stored(alerts, withdrawn=True), write)
+
+    def overwrite(self, alerts: DataFrame) -> None:
+        """Put alerts in place of whatever their keys hold, even if that was written later."""
+        fresh = self._as_stored(alerts, withdrawn=False)
+        days = self.partitions_of(fresh)
+        self.rewrite(lambda rows: rows.join(fresh, [*ALERT_KEY], "left_anti").unionByName(fresh), days)
+
+    def _as_stored(self, alerts: DataFrame, withdrawn: bool) -> DataFrame:
+        origin = F.lit(None).cast("string")
+        if {"job", "batch_start"} <= set(alerts.columns):
+            origin = F.concat_ws(" ", "job", F.unix_seconds("batch_start"), "reason")
+        marked = with_expiry(alerts).withColumns({"origin": origin, "withdrawn": F.lit(withdrawn)})
+        return marked.select(self.schema.names)
+
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        latest = rows.groupBy(*ALERT_KEY, "origin").agg(F.max(precedence("withdrawn")).alias("latest"))
+        return latest.select(*ALERT_KEY, "origin", "latest.*").where(~F.col("withdrawn")).select(self.schema.names)
+
+    def _shown(self, rows: DataFrame) -> DataFrame:
+        return winning_writes(self._merged(rows)).drop("writes")
+
+    def _in_force(self, rows: DataFrame, alive: Column) -> DataFrame:
+        # An expired winner takes the older writes of its key with it, instead of uncovering them.
+        return rows.join(winning_writes(rows).where(alive), [*ALERT_KEY], "left_semi")
 
-    def read(self) -> DataFrame:
-        """The alerts, expired or not, that were not withdrawn after they were raised."""
-        raised, withdrawn = self._raised.read(), self._withdrawn.read()
-        identity = [name for name in raised.columns if name not in ("written_at", "ttl_seconds", "expires_at")]
-        same = [raised[name].eqNullSafe(withdrawn[name]) for name in identity]
-        return raised.join(withdrawn, [*same, raised["written_at"] <= withdrawn["written_at"]], "left_anti")
+
+class AlertLog(KeyedTable, AlertTable):
+    """A table that holds every alert once, also where several share their ip and time.
+
+    A new log gets the further columns in ``details``. The default suits the micro-batch jobs; the main
+    job offers a window's counts instead. The options are those of ``SnapshotTable``.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, details: str = "batch_start timestamp", **options):
+        key = [*StructType.fromDDL(details).names, *ALERT_KEY, "reason"]
+        super().__init__(spark, path, f"{details}, {ALERT_SCHEMA}", Layout("datets"), key, **options)
+
+    def add(self, alerts: DataFrame, write: str | None = None) -> None:
+        not_offered = {name: F.lit(None) for name in self.key if name not in alerts.columns}
+        self.upsert(alerts.withColumns(not_offered), write=write)
+
+    def withdraw(self, alerts: DataFrame, write: str | None = None) -> None:
+        self.upsert(alerts.limit(0), delete=alerts, write=write)
+
+
+def open_alert_table(spark: SparkSession, path: str, **options) -> AlertTable:
+    """The ``AlertStore`` or ``AlertLog`` that is stored at a path."""
+    folder = Folder(spark, path)
+    if not folder.exists(DESCRIPTION):
+        raise FileNotFoundError(f"no table at {path}")
+    kind = AlertLog if folder.read_json(DESCRIPTION)["kind"] == AlertLog.__name__ else AlertStore
+    return kind(spark, path, **options)
 
 
 @dataclass
@@ -102,16 +159,24 @@ class ConnectorSink(AlertSink):
     """Appends alerts through any Spark data source, from at most ``max_writers`` tasks at a time.
 
     ``columns`` are SQL expressions, so ``"datets AS date"`` fits the alerts to an existing table.
+    Withdrawals are appended with the options ``withdrawals``, to a table of their own, if those are given.
     """
 
     source: str
     options: Mapping[str, str] = field(default_factory=dict)
     columns: Sequence[str] = ("*",)
     max_writers: int | None = None
+    withdrawals: Mapping[str, str] | None = None
 
     def add(self, alerts: DataFrame, write: str | None = None) -> None:
         self._save(alerts, self.options)
 
+    def withdraw(self, alerts: DataFrame, write: str | None = None) -> None:
+        if self.withdrawals is None:
+            super().withdraw(alerts, write)
+        else:
+            self._save(alerts, {**self.options, **self.withdrawals})
+
     def _save(self, alerts: DataFrame, options: Mapping[str, str]) -> None:
         rows = alerts.selectExpr(*self.columns)
         if self.max_writers:
@@ -141,20 +206,28 @@ class CassandraSink(ConnectorSink):
             if longest is not None:
                 self._save(alerts, {**self.options, "ttl": str(longest)})
 
+    def withdraw(self, alerts: DataFrame, write: str | None = None) -> None:
+        """Overwrite alerts to expire at once. Without ``batch_start`` in the key, that could hit another slot's."""
+        if "batch_start" in self.columns:
+            super().withdraw(alerts, write)
+        else:
+            _log.warning("%d disproved alerts stay, since the table's key has no batch_start", alerts.count())
+
 
 @dataclass
 class ConsoleSink(AlertSink):
-    """Prints the first alerts of each batch, and passes all of them on to another sink if one is given."""
+    """Prints every alert, or a ``preview`` of so many per batch, and passes all on to another sink if one is given."""
 
     then: AlertSink | None = None
-    rows: int = 20
+    preview: int | None = None
 
     def add(self, alerts: DataFrame, write: str | None = None) -> None:
         with cached(alerts):
-            echo_alerts(alerts, self.rows)
+            echo_alerts(alerts, self.preview)
             if self.then:
                 self.then.add(alerts, write)
 
     def withdraw(self, alerts: DataFrame, write: str | None = None) -> None:
+        echo_alerts(alerts, self.preview, prefix="withdrawn: ")
         if self.then:
             self.then.withdraw(alerts, write)

@@ -5,18 +5,16 @@ Spark writes the rows to a hidden draft, and each partition is then renamed into
     <table>/day=2025-03-04/write=<name>/part-*.parquet
 
 Nothing is overwritten, so an interrupted write loses no rows, and repeating it under the same name
-fills in just the partitions that it had not reached. A table takes one writer at a time. Its owner
-may drop old partitions by deleting their folders.
+fills in just the partitions that it had not reached. Any number of processes may append at once.
+The table's owner may drop old partitions by deleting their folders.
 """
 
 from __future__ import annotations
 
 import re
-import time
 import uuid
-from collections import deque
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager, suppress
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,22 +23,23 @@ from pyspark.sql.types import StructField, StructType
 
 from clicksieve.files import Folder, draft_name
 from clicksieve.functions.time import DAY, floor_to, utc_day
-from clicksieve.plans.skew import skew_join
-from clicksieve.plans.workspace import cached
 
 Schema = StructType | str
 
-_DESCRIPTION = "_table.json"
+DESCRIPTION = "_table.json"
 
-# How long a replaced snapshot stays, so that readers at work on it can finish.
-GRACE_SECONDS = 900
+_BUCKETS = 1024
 
 
 class Layout(NamedTuple):
-    """How a table is divided: by UTC days, or other spans, of a timestamp column; or not at all."""
+    """How a table is divided: by UTC days, or other spans, of a timestamp column; or not at all.
+
+    Files are sorted by a hash of the column ``bucket_by``, so that looking up a few values skips most pages.
+    """
 
     time_column: str | None = None
     span_seconds: int = DAY
+    bucket_by: str | None = None
 
     @property
     def label(self) -> str:
@@ -54,74 +53,100 @@ class Layout(NamedTuple):
             return utc_day(self.time_column).cast("string")
         return floor_to(F.unix_seconds(self.time_column), self.span_seconds).cast("string")
 
+    def bucket(self) -> Column:
+        return F.pmod(F.hash(self.bucket_by), F.lit(_BUCKETS)) if self.bucket_by else F.lit(0)
+
 
 def write_name(write: str | None) -> str:
     """The given name of a write if it can be part of a path, or a new one if none is given."""
     if write is not None and not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9_.-]*", write):
         raise ValueError(f"a write is named with letters, digits, '_', '.' and '-', not {write!r}")
-    return write or uuid.uuid4().hex
+    return write or f"unnamed.{uuid.uuid4().hex}"
+
 
+class Table:
+    """Opens the table at a path. A missing one is created empty if a schema is given.
 
-class _Table:
-    """Opens the table at a path. A missing one is created empty if a schema is given."""
+    A table keeps the layout that it was created with, and asking for another is an error.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, schema: Schema | None = None, layout: Layout = Layout()):
+    # The subfolder that holds the partitions.
+    _home = ""
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: Schema | None = None, layout: Layout | None = None, **more
+    ):
         self.spark = spark
         self._folder = Folder(spark, path)
         kind = type(self).__name__
-        if not self._folder.exists(_DESCRIPTION):
+        if not self._folder.exists(DESCRIPTION):
             if schema is None:
                 raise FileNotFoundError(f"no table at {path}")
             declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
             plain = StructType([StructField(field.name, field.dataType) for field in declared.toNullable()])
-            self._folder.write_json(_DESCRIPTION, {"kind": kind, "schema": plain.jsonValue(), "layout": layout})
-        description = self._folder.read_json(_DESCRIPTION)
-        if description["kind"] != kind:
-            raise ValueError(f"{path} must be opened as {description['kind']}, not as {kind}")
-        self.schema = StructType.fromJson(description["schema"])
-        self.layout = Layout(*description["layout"])
+            described = {"kind": kind, "home": self._home, "schema": plain.jsonValue(), "layout": layout or Layout()}
+            # Another process may be creating the same table.
+            with suppress(FileExistsError):
+                self._create(described | more)
+        self._description = self._folder.read_json(DESCRIPTION)
+        if self._description["kind"] != kind:
+            raise ValueError(f"{path} must be opened as {self._description['kind']}, not as {kind}")
+        if self._description.get("home", "") != self._home:
+            raise ValueError(f"{path} was written by an earlier version of this library")
+        self.schema = StructType.fromJson(self._description["schema"])
+        self.layout = Layout(*self._description["layout"])
+        if layout not in (None, self.layout):
+            raise ValueError(f"{path} has the {self.layout}, not the {layout}")
 
     def partitions(self) -> list[str]:
         """The partitions that have a folder."""
-        prefix = self._place("")
-        return [name.removeprefix(prefix) for name in self._folder.names() if name.startswith(prefix)]
+        prefix = f"{self.layout.label}="
+        return [name.removeprefix(prefix) for name in self._folder.names(self._home) if name.startswith(prefix)]
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The stored partitions into which some of the given rows fall."""
-        if self._is_new() or self.layout.time_column is None:
-            return self.partitions()
-        names = rows.select(self.layout.partition()).distinct().collect()
-        return sorted(name for (name,) in names if self._folder.exists(self._place(name)))
+        return self._locate(rows)[0]
+
+    def is_new(self) -> bool:
+        return not self._folder.has_entry(self._home, f"{self.layout.label}=")
 
-    def _is_new(self) -> bool:
-        return not self._folder.has_entry(self._place(""))
+    def _create(self, description: dict) -> None:
+        self._folder.write_json(DESCRIPTION, description)
 
-    def _writes(self, partition: str) -> list[str]:
-        """The folders that writes have left in a partition, in the order of their names."""
-        parent = self._place(partition)
-        return [f"{parent}/{name}" for name in self._folder.names(parent) if name.startswith("write=")]
+    def _locate(self, rows: DataFrame) -> tuple[list[str], list[int]]:
+        """The stored partitions, and the buckets, into which some of the given rows fall."""
+        if self.is_new():
+            return [], []
+        names, buckets = rows.agg(F.collect_set(self.layout.partition()), F.collect_set(self.layout.bucket())).first()
+        return sorted(name for name in names if self._folder.exists(self._place(name))), buckets
 
     def _place(self, partition: str) -> str:
-        return f"{self.layout.label}={partition}"
+        return f"{self._home}{self.layout.label}={partition}"
 
-    def _load(self, places: Iterable[str]) -> DataFrame:
+    def _load(self, places: Iterable[str], buckets: list[int] | None = None) -> DataFrame:
         """The rows below some folders, each with the name of its ``write``."""
-        schema = StructType(list(self.schema)).add("write", "string")
+        schema = StructType(list(self.schema)).add("_bucket", "integer").add("write", "string")
         paths = [self._folder / place for place in places]
         if not paths:
             # The limit tells the planner that there are no rows, so it drops the joins with them.
-            return self.spark.createDataFrame([], schema).limit(0)
-        return self.spark.read.schema(schema).option("basePath", self._folder.uri).parquet(*paths).select(*schema.names)
+            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
+            return self.spark.range(0).select(*nulls).limit(0).drop("_bucket")
+        rows = self.spark.read.schema(schema).option("basePath", self._folder / self._home).parquet(*paths)
+        if self.layout.bucket_by and buckets and len(buckets) < _BUCKETS / 2:
+            rows = rows.where(f"_bucket IN ({', '.join(map(str, buckets))})")
+        return rows.select(*self.schema.names, "write")
 
     @contextmanager
-    def _drafted(self, rows: DataFrame) -> Iterator[dict[str, str]]:
+    def _drafted(self, rows: DataFrame, gather: bool = False) -> Iterator[dict[str, str]]:
         """Write rows to a draft, and tell the folder in which each of their partitions waits."""
         draft, label = draft_name(), self.layout.label
         typed = [F.col(field.name).cast(field.dataType) for field in self.schema]
         labelled = rows.select(*typed, self.layout.partition().alias(label))
-        if self.layout.span_seconds < DAY:
-            # Late rows fall into many short spans, and every task would leave a tiny file in each.
+        # Late rows fall into many short spans, and every task would leave a tiny file in each.
+        if gather or self.layout.span_seconds < DAY:
             labelled = labelled.hint("rebalance", label)
+        if self.layout.bucket_by:
+            labelled = labelled.withColumn("_bucket", self.layout.bucket()).sortWithinPartitions(label, "_bucket")
         try:
             labelled.write.parquet(self._folder / draft, partitionBy=label)
             yield {name.partition("=")[2]: f"{draft}/{name}" for name in self._folder.names(draft) if "=" in name}
@@ -129,7 +154,7 @@ class _Table:
             self._folder.remove(draft)
 
 
-class AppendTable(_Table):
+class AppendTable(Table):
     """A table to which every write adds rows. Any Parquet reader can read its folder."""
 
     def read(self, partitions: Iterable[str] | None = None, without: str | None = None) -> DataFrame:
@@ -142,108 +167,11 @@ class AppendTable(_Table):
 
     def append(self, rows: DataFrame, write: str | None = None) -> DataFrame:
         """Add rows, and return them as stored, so that later steps need not compute them again."""
-        return self._load(self._append(rows, write_name(write)).values()).drop("write")
-
-    def extend_groups(self, rows: DataFrame, group: Sequence[str], write: str) -> tuple[DataFrame, DataFrame | None]:
-        """Like ``append``, and also return the rows that other writes gave to the same groups.
-
-        ``group`` includes the layout's time column, so only the rows' own partitions are searched.
-        If those are all new there is nothing to search, and the second result is ``None``.
-        """
-        places = self._append(rows, write_name(write))
-        fresh = self._load(places.values()).drop("write")
-        shared = [partition for partition, place in places.items() if self._writes(partition) != [place]]
-        if not shared:
-            return fresh, None
-        return fresh, skew_join(self.read(shared, without=write), fresh.select(*group).distinct(), group, "left_semi")
-
-    def _append(self, rows: DataFrame, write: str) -> dict[str, str]:
+        write = write_name(write)
         with self._drafted(rows) as drafts:
             places = {partition: f"{self._place(partition)}/write={write}" for partition in drafts}
             for partition, place in places.items():
                 if not self._folder.exists(place):
                     self._folder.make(self._place(partition))
                     self._folder.move(drafts[partition], self._folder / place)
-        return places
-
-
-class SnapshotTable(_Table):
-    """A table whose writes replace whole partitions. Its folders are numbered, and only the newest counts."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: Schema | None = None, layout: Layout = Layout()):
-        super().__init__(spark, path, schema, layout)
-        self._made: set[str] = set()
-        self._obsolete: deque[tuple[float, str]] = deque()
-
-    def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
-        """The rows of all partitions, or of some, as they are now. Later writes do not change the result."""
-        chosen = self.partitions() if partitions is None else partitions
-        return self._load(place for partition in chosen for place in self._writes(partition)[-1:]).drop("write")
-
-    def replace(self, rows: DataFrame, partitions: Iterable[str] = (), write: str | None = None) -> None:
-        """Replace the partitions that the rows fall into, and empty those named that get no rows."""
-        write = write_name(write)
-        with self._drafted(rows) as drafts:
-            for partition in dict.fromkeys([*drafts, *partitions]):
-                self._switch(partition, drafts.get(partition), write)
-        self.tidy_up(GRACE_SECONDS)
-
-    def rewrite(self, near: DataFrame, change: Callable[[DataFrame], DataFrame], write: str | None = None) -> None:
-        """Replace the partitions that ``near`` falls into by ``change`` of their stored rows.
-
-        ``change`` must not return rows of other stored partitions.
-        """
-        touched = self.partitions_of(near)
-        self.replace(change(self.read(touched)), touched, write)
-
-    def upsert(self, rows: DataFrame, key: Sequence[str], delete: DataFrame | None = None) -> None:
-        """Remove the keys in ``delete``, and store rows in place of those with the same key.
-
-        The key includes the layout's time column. Repeating an upsert changes no row.
-        """
-        if self._is_new():
-            self.replace(rows)
-            return
-        with cached(rows):
-            keys = rows.select(*key) if delete is None else rows.select(*key).union(delete.select(*key))
-            fresh = rows.select(*self.schema.names)
-            self.rewrite(keys, lambda stored: stored.join(keys, list(key), "left_anti").unionByName(fresh))
-
-    def superseded(self) -> list[str]:
-        """The folders that newer snapshots have replaced. The table's owner may delete them."""
-        return [self._folder / place for partition in self.partitions() for place in self._writes(partition)[:-1]]
-
-    def tidy_up(self, grace_seconds: float = 0) -> None:
-        """Remove replaced snapshots and emptied partitions, but only those that this very object made."""
-        while self._obsolete and self._obsolete[0][0] + grace_seconds <= time.monotonic():
-            _, place = self._obsolete.popleft()
-            self._discard(place)
-            parent = place.partition("/")[0]
-            if not self._folder.names(parent):
-                self._discard(parent)
-
-    def _discard(self, place: str) -> None:
-        if place in self._made:
-            self._made.remove(place)
-            self._folder.remove(place)
-
-    def _switch(self, partition: str, draft: str | None, write: str) -> None:
-        """Make a draft, or an empty folder, the newest snapshot, unless the same write did so before."""
-        parent, older = self._place(partition), self._writes(partition)
-        number, last_write = older[-1].rpartition("=")[2].split("-", 1) if older else ("0", None)
-        if last_write == write or not (draft or older):
-            return
-        if not self._folder.exists(parent):
-            self._folder.make(parent)
-            self._made.add(parent)
-        place = f"{parent}/write={int(number) + 1:09d}-{write}"
-        if draft:
-            self._folder.move(draft, self._folder / place)
-        else:
-            self._folder.make(place)
-        self._made.add(place)
-        if older:
-            self._obsolete.append((time.monotonic(), older[-1]))
-        # An empty snapshot is needed only for as long as it hides an older one.
-        if not draft and self._made.issuperset(older):
-            self._obsolete.append((time.monotonic(), place))
+        return self._load(places.values()).drop("write")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from clicksieve.functions.time import utc_text
 from clicksieve.operators.alerts import ALERT_KEY
@@ -13,19 +14,21 @@ def alert_text(alerts: DataFrame) -> DataFrame:
     return alerts.select(*ALERT_KEY).distinct().select("ip", utc_text("datets").alias("datets_text"))
 
 
-def echo_alerts(alerts: DataFrame, rows: int = 20) -> None:
-    """Print some alerts to the console."""
-    alert_text(alerts).show(rows, truncate=False)
+def echo_alerts(alerts: DataFrame, preview: int | None = None, prefix: str = "") -> None:
+    """Print every alert, or a ``preview`` of so many, each on one line. One partition at a time is in memory."""
+    ip = F.regexp_replace("ip", r"\R", " ")
+    lines = alerts.select(F.concat_ws("|", ip, utc_text("datets"), *{"reason"}.intersection(alerts.columns)))
+    for (line,) in (lines.hint("rebalance") if preview is None else lines.limit(preview)).toLocalIterator():
+        print(prefix + line)
 
 
-def export_alerts(alerts: DataFrame, folder: str, echo_rows: int = 0) -> DataFrame:
+def export_alerts(alerts: DataFrame, folder: str, echo: bool = False, preview: int | None = None) -> DataFrame:
     """Write alerts to a new folder of text files, one JSON object per line, and read them back.
 
-    JSON keeps any quotes, commas and line breaks in an ip intact.
+    JSON keeps any quotes, commas and line breaks in an ip intact. With ``echo`` they are printed as well.
     """
     lines = alert_text(alerts)
     lines.write.json(folder)
-    exported = alerts.sparkSession.read.schema(lines.schema).json(folder)
-    if echo_rows:
-        exported.show(echo_rows, truncate=False)
-    return exported
+    if echo:
+        echo_alerts(alerts.select(*ALERT_KEY).distinct(), preview)
+    return alerts.sparkSession.read.schema(lines.schema).json(folder)

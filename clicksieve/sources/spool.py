@@ -2,48 +2,63 @@
 
 from __future__ import annotations
 
+import logging
+import re
 import threading
+import time
 import uuid
-from collections.abc import Callable, Collection
+from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
+from itertools import islice
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicksieve.files import Folder
-from clicksieve.sources.tables import ANY_FILE_AGE
+from clicksieve.files import File, Folder
+
+# Copying tools give these names to files that are not finished yet.
+UNFINISHED = r"^\.|\._COPYING_$"
 
 # Renaming a file is a slow request on remote storage, so several are under way at a time.
 _PARALLEL_MOVES = 8
 
+# So many deliveries' worth of files are listed, and put in order of time, at once.
+_DELIVERIES_PER_LISTING = 20
+
+_log = logging.getLogger(__name__)
 
-def _for_each(request: Callable[[str], None], names: Collection[str]) -> None:
-    with ThreadPoolExecutor(_PARALLEL_MOVES) as pool:
-        list(pool.map(request, names))
 
+def _safe_name(name: str) -> str:
+    """A name that Spark reads: with a colon, a percent sign or a hiding first character escaped as in a URL."""
+    escaped = re.sub(r"[:%]|^[._]", lambda found: f"%{ord(found[0]):02X}", name)
+    return escaped if len(escaped.encode()) <= 240 else f"{uuid.uuid4().hex}-{re.sub('[:%]', '-', name[-40:])}"
 
-def _unique(name: str) -> str:
-    return f"{uuid.uuid4().hex}-{name}"
+
+def _unescaped(name: Column) -> Column:
+    return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
 
 
 def _file_name() -> Column:
     """The name of the file being read. Spark gives it as in a URL, but leaves plus signs alone."""
-    return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+    return _unescaped(F.col("_metadata.file_name"))
 
 
 def read_whole_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Each non-empty file of a folder as one row: its name as ``file_id``, and its ``content``."""
-    files = spark.read.text(folder, wholetext=True)
+    """Each non-empty file below a folder as one row: its name as ``file_id``, and its ``content``."""
+    files = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
     return files.select(_file_name().alias("file_id"), F.col("value").alias("content"))
 
 
 class Spool:
-    """A watched folder into which senders move finished log files.
+    """A watched folder into which senders move finished log files, under any name but those that match ``ignore``.
+
+    Files are taken in as *deliveries*: hidden subfolders of at most ``max_files_per_trigger`` files
+    with safe names. A stream sees only one notice per delivery, and one rename moves a delivery to
+    ``archive``, by default the subfolder ``_completed``. So names may be reused, and no batch handles
+    files one by one. A spool takes one relay at a time.
 
-    Files that were dealt with go to ``archive``, by default the hidden subfolder ``_completed``. A
-    file's lines arrive at its modification time, unless ``arrival`` derives another time from its
-    ``file_name``. Names that start with a dot or an underscore are ignored. The archive is what tells
-    a reused name from a new one, so keep it for as long as the relay's checkpoint.
+    A file's lines arrive at its modification time, but not before those of an earlier delivery.
+    ``arrival`` may derive another time from the ``file_name``.
     """
 
     def __init__(
@@ -53,60 +68,83 @@ class Spool:
         archive: str | None = None,
         arrival: Column | None = None,
         max_files_per_trigger: int = 10_000,
+        ignore: str = UNFINISHED,
     ):
         self.spark = spark
         self._inbox = Folder(spark, path)
+        self._taken, self._notices = (Folder(spark, self._inbox / f"_relay/{name}") for name in ("taken", "notices"))
         self._archive = Folder(spark, archive or self._inbox / "_completed")
-        self._arrival = arrival
+        self._arrival, self._ignore = arrival, re.compile(ignore)
         self._max_files_per_trigger = max_files_per_trigger
-        self._one_mover = threading.Lock()
-        self._inbox.make()
-        self._archive.make()
-
-    def lines(self) -> DataFrame:
-        """A stream of the lines of new files: ``file_name``, ``arrived_at`` and ``value``.
+        self._one_taker = threading.Lock()
+        self._own_notices: set[str] = set()
+        for folder in (self._taken, self._notices, self._archive):
+            folder.make()
+
+    def waiting(self) -> Iterator[File]:
+        """The finished files that have not been taken in."""
+        return (file for file in self._inbox.files() if not self._ignore.search(file.name))
+
+    def take_in(self) -> None:
+        """Move the waiting files into deliveries, oldest first, and give notice of these and any that a crash left."""
+        with self._one_taker:
+            self._give_notice()
+            limit, size = _DELIVERIES_PER_LISTING * self._max_files_per_trigger, self._max_files_per_trigger
+            while files := sorted(islice(self.waiting(), limit), key=lambda file: file.modified_millis):
+                moved = sum(self._deliver(files[start : start + size]) for start in range(0, len(files), size))
+                if len(files) < limit or not moved:
+                    return
+
+    def deliveries(self) -> DataFrame:
+        """A stream of the names of new deliveries, as ``delivery``, one to a batch."""
+        notices = self.spark.readStream.options(maxFilesPerTrigger=1, ignoreMissingFiles=True)
+        return notices.json(self._notices.uri, "delivery string")
+
+    def lines(self, delivery: str) -> DataFrame | None:
+        """A delivery's ``file_name``, ``arrived_at`` and ``value``, or ``None`` if it has been archived.
 
         Lines end at LF, CRLF or CR. A large file is split over many tasks.
         """
-        reader = self.spark.readStream.options(maxFilesPerTrigger=self._max_files_per_trigger, maxFileAge=ANY_FILE_AGE)
-        lines = reader.text(self._inbox.uri).select(
-            _file_name().alias("file_name"), F.col("_metadata.file_modification_time").alias("arrived_at"), "value"
-        )
+        if not self._taken.exists(delivery):
+            return None
+        earliest = F.timestamp_millis(F.lit(int(delivery.partition("-")[0])))
+        arrived_at = F.greatest("_metadata.file_modification_time", earliest).alias("arrived_at")
+        lines = self.spark.read.text(self._taken / delivery)
+        lines = lines.select(_unescaped(_file_name()).alias("file_name"), arrived_at, "value")
         return lines if self._arrival is None else lines.withColumn("arrived_at", self._arrival)
 
-    def waiting(self) -> dict[str, int]:
-        """The files in the folder, with their sizes."""
-        return {name: size for name, size in self._inbox.file_sizes().items() if not name.startswith((".", "_"))}
-
-    def is_archived(self, name: str) -> bool:
-        return self._archive.exists(name)
-
-    def retire(self, finished: Collection[str]) -> None:
-        """Archive the files of a batch. Once there is no backlog, also ``sweep``."""
-
-        def archive(name: str) -> None:
-            try:
-                self._inbox.move(name, self._archive / name)
-            except FileExistsError:
-                self._inbox.move(name, self._archive / _unique(name))
-
-        with self._one_mover:
-            _for_each(archive, finished)
-        if len(finished) < self._max_files_per_trigger:
-            self.sweep()
-
-    def sweep(self) -> None:
-        """Deal with the files of which no line will come: archive empty ones, and rename namesakes.
-
-        A stream never reads the same name twice, so a file that reuses an archived name gets a new one.
-        """
-        with self._one_mover:
-            waiting, anything_archived = self.waiting(), self._archive.has_entry()
-
-            def check(name: str) -> None:
-                if anything_archived and self.is_archived(name):
-                    self._inbox.move(name, self._inbox / _unique(name))
-                elif waiting[name] == 0:
-                    self._inbox.move(name, self._archive / name)
-
-            _for_each(check, waiting)
+    def set_aside(self, delivery: str, name: str) -> None:
+        """Move a file that cannot be read to the subfolder ``_unreadable``, and say so."""
+        self._inbox.make(f"_unreadable/{delivery}")
+        self._taken.move(f"{delivery}/{name}", destination := self._inbox / f"_unreadable/{delivery}/{name}")
+        _log.warning("a spooled file cannot be read, and was moved to %s", destination)
+
+    def retire(self, delivery: str) -> None:
+        """Archive a delivery that was sent."""
+        if self._taken.exists(delivery):
+            self._taken.move(delivery, self._archive / delivery)
+        if delivery in self._own_notices:
+            self._own_notices.remove(delivery)
+            self._notices.remove(delivery)
+
+    def _deliver(self, files: list[File]) -> int:
+        # The modification time of this folder records the newest arrival so far.
+        clock = "_relay/clock"
+        earliest = self._inbox.modified_millis(clock) if self._inbox.exists(clock) else 0
+        delivery = f"{earliest:013d}-{uuid.uuid4().hex}"
+        self._taken.make(delivery)
+        with ThreadPoolExecutor(_PARALLEL_MOVES) as pool:
+            moved = sum(pool.map(lambda file: self._taken.take(file, f"{delivery}/{_safe_name(file.name)}"), files))
+        if moved < len(files):
+            _log.warning("%d files in %s cannot be moved, and stay there", len(files) - moved, self._inbox.uri)
+        self._inbox.make(clock)
+        self._inbox.set_modified_millis(clock, max(earliest, min(files[-1].modified_millis, int(time.time() * 1000))))
+        self._give_notice()
+        return moved
+
+    def _give_notice(self) -> None:
+        noticed = self._notices.names()
+        for delivery in self._taken.names():
+            if delivery not in noticed:
+                self._own_notices.add(delivery)
+                self._notices.write_json(delivery, {"delivery": delivery})

@@ -8,10 +8,12 @@ from pyspark.sql.types import StructType
 from clicksieve.files import Folder
 
 MESSAGE_SCHEMA = "partition_id bigint, msg_offset bigint, arrived_at timestamp, value binary"
+MESSAGE_KEY = ["partition_id", "msg_offset"]
 
 TABLE_SCHEMAS = {
     "ad_actions": "unix_time bigint, category_id string, ip string, type string, arrived_at timestamp",
     "topic_messages": MESSAGE_SCHEMA,
+    "stray_messages": MESSAGE_SCHEMA,
     "spool_files": "file_id bigint, file_name string, moved_at timestamp, content string",
     "alert_writes": "ip string, datets timestamp, reason string, written_at timestamp, ttl_seconds int",
     "ip_labels": "ip string, is_bot boolean",
@@ -24,6 +26,10 @@ TABLE_SCHEMAS = {
 # A file stream silently skips files a week older than the newest it has seen, unless told otherwise.
 ANY_FILE_AGE = "36500d"
 
+# The size of a micro-batch, for jobs without a watermark. For the others, cutting a backlog that
+# is not in order of time would make rows late.
+BYTES_PER_TRIGGER = 8 << 30
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
@@ -35,18 +41,23 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(data_dir, name))
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table as a stream. What is stored already arrives as one delivery, so none of it is late."""
-    return stream_parquet(spark, table_path(data_dir, name), TABLE_SCHEMAS[name])
+def stream_table(spark: SparkSession, data_dir: str, name: str, max_bytes: int | None = None) -> DataFrame:
+    """A table as a stream. Without ``max_bytes`` per batch, what is stored arrives at once, so none of it is late."""
+    return stream_parquet(spark, table_path(data_dir, name), TABLE_SCHEMAS[name], max_bytes=max_bytes)
 
 
 def stream_parquet(
-    spark: SparkSession, path: str, schema: StructType | str, max_files_per_trigger: int | None = None
+    spark: SparkSession, path: str, schema: StructType | str, max_files: int | None = None, max_bytes: int | None = None
 ) -> DataFrame:
-    """A stream of the Parquet files that appear anywhere below a folder, or of a single file."""
+    """A stream of the Parquet files that appear anywhere below a folder, or of a single file.
+
+    A batch has at most ``max_files`` files, or else as many as fit in ``max_bytes``, and at least one.
+    """
     reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge=ANY_FILE_AGE)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    elif max_bytes:
+        reader = reader.option("maxBytesPerTrigger", max_bytes)
     location = Folder(spark, path)
     if not location.is_file():
         return reader.parquet(location.uri)

@@ -17,12 +17,14 @@ from clicksieve.files import Folder, draft_name
 from clicksieve.sinks.table import write_name
 from clicksieve.sources.tables import MESSAGE_SCHEMA, stream_parquet
 
+_USUAL_MESSAGE_BYTES = 100
+
 
 class Topic(Protocol):
     """What the jobs need of a message topic."""
 
-    def subscribe(self, spark: SparkSession) -> DataFrame:
-        """The messages as a stream."""
+    def subscribe(self, spark: SparkSession, max_bytes: int | None = None) -> DataFrame:
+        """The messages as a stream, in batches of about ``max_bytes`` unless the topic has a limit of its own."""
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The messages that the topic holds now. A topic that does not exist is an error."""
@@ -46,8 +48,9 @@ class KafkaTopic:
     def _options(self, **own: str) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, **own, **self.options}
 
-    def subscribe(self, spark: SparkSession) -> DataFrame:
-        limit = {"maxOffsetsPerTrigger": str(self.max_messages_per_trigger)} if self.max_messages_per_trigger else {}
+    def subscribe(self, spark: SparkSession, max_bytes: int | None = None) -> DataFrame:
+        max_messages = self.max_messages_per_trigger or -(-(max_bytes or 0) // _USUAL_MESSAGE_BYTES)
+        limit = {"maxOffsetsPerTrigger": str(max_messages)} if max_messages else {}
         return _as_messages(spark.readStream.load(format="kafka", **self._options(subscribe=self.name, **limit)))
 
     def read(self, spark: SparkSession) -> DataFrame:
@@ -85,8 +88,8 @@ class FolderTopic:
             folder.make()
         return folder
 
-    def subscribe(self, spark: SparkSession) -> DataFrame:
-        return stream_parquet(spark, self._folder(spark).uri, MESSAGE_SCHEMA, self.max_files_per_trigger)
+    def subscribe(self, spark: SparkSession, max_bytes: int | None = None) -> DataFrame:
+        return stream_parquet(spark, self._folder(spark).uri, MESSAGE_SCHEMA, self.max_files_per_trigger, max_bytes)
 
     def read(self, spark: SparkSession) -> DataFrame:
         return spark.read.schema(MESSAGE_SCHEMA).parquet(self.path, recursiveFileLookup=True)

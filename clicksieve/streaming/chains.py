@@ -2,20 +2,22 @@
 
 from __future__ import annotations
 
-from functools import partial
-
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from clicksieve.operators.lateness import BATCH_SECONDS
 from clicksieve.operators.profile import HUNDRED_SECONDS, Windowing
 from clicksieve.operators.rules import ThreeRules
 from clicksieve.sinks.alerts import AlertLog, AlertSink
 from clicksieve.sources.spool import Spool
+from clicksieve.sources.tables import BYTES_PER_TRIGGER
 from clicksieve.sources.topics import FolderTopic, Topic
-from clicksieve.streaming.closed_windows import start_fraud_job
+from clicksieve.streaming.closed_windows import start_fraud_job, start_window_detector
 from clicksieve.streaming.ingest import start_relay
-from clicksieve.streaming.micro_batch import start_one_pass_job, start_three_rule_job
-from clicksieve.streaming.runner import Job
+from clicksieve.streaming.micro_batch import ONE_PASS, THREE_RULE, SlotJudge, start_three_rule_job
+from clicksieve.streaming.runner import Job, each_batch
+
+_BY_SLOT = {detector.name: detector for detector in (ONE_PASS, THREE_RULE)}
+DETECTORS = ("main", *_BY_SLOT)
 
 
 def _feed(spool: Spool, topic: Topic, checkpoint: str, every_seconds: int | None) -> Job:
@@ -45,8 +47,9 @@ def start_spool_to_alerts(
     topic = topic or FolderTopic(f"{checkpoint}/topic")
     sink = table if isinstance(table, AlertSink) else AlertLog(spool.spark, table)
     relay = _feed(spool, topic, checkpoint, every_seconds)
-    options = {"quarantine": quarantine, "every_seconds": every_seconds}
-    messages = topic.subscribe(spool.spark)
+    # A spool delivers in order of arrival, so no finished slot has to be remembered.
+    options = {"quarantine": quarantine, "every_seconds": every_seconds, "remembered_fetches": 0}
+    messages = topic.subscribe(spool.spark, BYTES_PER_TRIGGER)
     return relay + start_three_rule_job(messages, f"{checkpoint}/three-rules", sink, rules, windowing, **options)
 
 
@@ -61,15 +64,32 @@ def start_all_detectors(
 ) -> Job:
     """Run all three detectors from one topic into one keyed store, and the relay if there is a spool.
 
-    Each detector has its own checkpoint and its own time to live; the store does the expiring.
-    Unusable messages are kept beside the checkpoints of the micro-batch detectors.
+    The topic is read and parsed once for all of them. Each has its own time to live, and the store
+    does the expiring. Unusable messages are kept in ``<checkpoint>/main/quarantine``.
+    """
+    relay = _feed(spool, topic, checkpoint, every_seconds) if spool else Job([])
+    judges = [SlotJudge(spark, one, f"{checkpoint}/{name}", store, every_seconds) for name, one in _BY_SLOT.items()]
+    messages = topic.subscribe(spark)
+    return relay + start_fraud_job(messages, f"{checkpoint}/main", store, judges=judges, every_seconds=every_seconds)
+
+
+def shared_alert_table(spark: SparkSession, path: str) -> AlertLog:
+    """The table that ``start_shared_detector`` writes to, in which each alert names its ``job``."""
+    return AlertLog(spark, path, "job string, batch_start timestamp")
+
+
+def start_shared_detector(
+    job: str, actions: DataFrame, checkpoint: str, table: str, *, every_seconds: int | None = None
+) -> Job:
+    """Run one of the ``DETECTORS`` on typed actions, into a table that the others may write to at the same time.
+
+    Each job has a checkpoint of its own, and can run, stop and resume in a process of its own. The
+    actions come in order of arrival, so nothing is kept of finished slots.
     """
-    job = _feed(spool, topic, checkpoint, every_seconds) if spool else Job([])
-    detectors = {
-        "fraud": partial(start_fraud_job, keep_unusable=False),
-        "three-rules": start_three_rule_job,
-        "one-pass": start_one_pass_job,
-    }
-    for name, start in detectors.items():
-        job += start(topic.subscribe(spark), f"{checkpoint}/{name}", store, every_seconds=every_seconds)
-    return job
+    if job not in DETECTORS:
+        raise ValueError(f"the detectors are {', '.join(DETECTORS)}, not {job!r}")
+    sink = shared_alert_table(actions.sparkSession, table)
+    if job not in _BY_SLOT:
+        return start_window_detector(actions, checkpoint, sink, every_seconds=every_seconds)
+    judge = SlotJudge(actions.sparkSession, _BY_SLOT[job], checkpoint, sink, every_seconds, remembered_fetches=0)
+    return judge.follow(each_batch(actions, judge.take, f"{checkpoint}/stream", job, every_seconds))

@@ -6,6 +6,8 @@ then dropped, and so are actions that still come for it.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,54 +15,88 @@ from clicksieve.models.bots import BotModel, score_windows
 from clicksieve.operators.alerts import STREAM_TTL, as_writes
 from clicksieve.operators.cooldown import NUMBERED_ALERT_SCHEMA, last_alerts, space_out
 from clicksieve.operators.detectors import detect, flagged_windows
-from clicksieve.operators.lateness import not_ahead
-from clicksieve.operators.parsing import parse_actions
+from clicksieve.operators.parsing import inspect_messages
 from clicksieve.operators.profile import FIVE_MINUTES, WINDOW_KEY, Windowing, window_profile
 from clicksieve.operators.rules import CombinedRule, ThreeRules
 from clicksieve.operators.sessions import flagged_sessions
 from clicksieve.operators.sketches import estimated_spread
 from clicksieve.sinks.alerts import AlertSink, AlertStore
-from clicksieve.sinks.table import AppendTable, Layout, SnapshotTable
-from clicksieve.streaming.ingest import start_quarantine
-from clicksieve.streaming.runner import WATERMARK_SECONDS, Job, each_result, to_files, with_watermark, working_layout
+from clicksieve.sinks.snapshots import KeyedTable
+from clicksieve.sinks.table import AppendTable, Layout
+from clicksieve.streaming.ingest import Handover, each_batch_of_actions
+from clicksieve.streaming.micro_batch import SlotJudge
+from clicksieve.streaming.runner import WATERMARK_SECONDS, Job, each_result, to_files, with_watermark
 
 
-def start_fraud_job(
-    messages: DataFrame,
+def start_window_detector(
+    actions: DataFrame,
     checkpoint: str,
-    table: str | AlertSink,
+    sink: AlertSink,
     ttl_seconds: int | None = STREAM_TTL,
     *,
     rule: CombinedRule = CombinedRule(),
     windowing: Windowing = FIVE_MINUTES,
     delay_seconds: int = WATERMARK_SECONDS,
-    max_lead_seconds: int | None = None,
-    quarantine: str | None = None,
-    keep_unusable: bool = True,
     every_seconds: int | None = None,
-    name: str = "fraud-alerts",
+    name: str = "main",
 ) -> Job:
-    """The main job: parse messages, apply the combined rule, and store alerts that expire.
-
-    ``table`` is the path of an ``AlertStore``, or any sink. An alert's ``datets`` is its window's
-    start, and it comes with the window's counts. Set ``max_lead_seconds`` to ignore actions that are
-    stamped further in the future, since a single one would close all windows up to its time.
+    """Give a sink one alert for each closed window of actions that breaks the combined rule.
 
-    A second query copies unusable messages to the table ``quarantine``, by default
-    ``<checkpoint>/quarantine``. Turn off ``keep_unusable`` if another job on the topic keeps them.
+    An alert's ``datets`` is its window's start, its ``job`` is the name, and it comes with the window's counts.
     """
-    layout = working_layout("datets", every_seconds)
-    sink = table if isinstance(table, AlertSink) else AlertStore(messages.sparkSession, table, layout)
-    actions = not_ahead(parse_actions(messages), max_lead_seconds)
-    flagged = flagged_windows(with_watermark(actions, delay_seconds), rule, windowing)
+    flagged = flagged_windows(with_watermark(actions, delay_seconds), rule, windowing).withColumn("job", F.lit(name))
 
     def store(alerts: DataFrame, write: str) -> None:
         sink.add(as_writes(alerts.withColumnRenamed("window_start", "datets"), ttl_seconds), write)
 
-    job = each_result(flagged, "append", store, f"{checkpoint}/stream", name, every_seconds)
-    if keep_unusable:
-        job += start_quarantine(messages, checkpoint, name, every_seconds, quarantine)
-    return job
+    return each_result(flagged, "append", store, f"{checkpoint}/windows", name, every_seconds)
+
+
+def start_fraud_job(
+    messages: DataFrame,
+    checkpoint: str,
+    table: str | AlertSink,
+    ttl_seconds: int | None = STREAM_TTL,
+    *,
+    max_lead_seconds: int | None = None,
+    quarantine: str | None = None,
+    judges: Sequence[SlotJudge] = (),
+    every_seconds: int | None = None,
+    name: str = "main",
+    **options,
+) -> Job:
+    """The main job: parse messages, apply the combined rule, and store alerts that expire.
+
+    ``table`` is the path of an ``AlertStore``, or any sink. The options are those of
+    ``start_window_detector``. Set ``max_lead_seconds`` to set aside actions that are stamped further
+    ahead of their arrival, since a single one would close all windows up to its time.
+
+    One query reads and parses the messages. It puts the unusable ones in the table ``quarantine``, by
+    default ``<checkpoint>/quarantine``, and hands the actions to a second query, which keeps the
+    windows, and to any ``judges``. In a drain it has finished when this function returns.
+    """
+    spark = messages.sparkSession
+    sink = table if isinstance(table, AlertSink) else AlertStore(spark, table)
+    handover = Handover(spark, f"{checkpoint}/actions")
+
+    def hand_on(actions: DataFrame, write: str) -> None:
+        handover.send(actions, write)
+        for judge in judges:
+            judge.take(actions, write)
+
+    inspected = inspect_messages(messages, max_lead_seconds)
+    parser = each_batch_of_actions(inspected, hand_on, checkpoint, f"{name}-parser", every_seconds, quarantine)
+    if every_seconds is None:
+        parser.wait()
+    for judge in judges:
+        parser = judge.follow(parser)
+    try:
+        options |= {"every_seconds": every_seconds, "name": name}
+        detector = start_window_detector(handover.actions(), checkpoint, sink, ttl_seconds, **options)
+    except BaseException:
+        parser.stop()
+        raise
+    return parser + handover.follow(detector, every_seconds)
 
 
 def start_sliding_detector(
@@ -160,11 +196,12 @@ def start_cooldown_detector(
     """
     spark = actions.sparkSession
     alerts = AppendTable(spark, output, NUMBERED_ALERT_SCHEMA, Layout("window_start"))
-    latest = SnapshotTable(spark, f"{checkpoint}/last-alerts", NUMBERED_ALERT_SCHEMA)
+    by_ip = Layout(bucket_by="ip")
+    latest = KeyedTable(spark, f"{checkpoint}/last-alerts", NUMBERED_ALERT_SCHEMA, by_ip, ["ip"], retention_seconds=0)
 
     def raise_alerts(windows: DataFrame, write: str) -> None:
-        raised = alerts.append(space_out(windows, latest.read(), cooldown_seconds), write)
-        latest.upsert(last_alerts(raised), ["ip"])
+        raised = alerts.append(space_out(windows, latest.read_near(windows, write), cooldown_seconds), write)
+        latest.upsert(last_alerts(raised), write=write)
 
     flagged = flagged_windows(with_watermark(actions, delay_seconds), rule, windowing).select(*WINDOW_KEY)
     return each_result(flagged, "append", raise_alerts, f"{checkpoint}/stream", "cooldown-alerts", every_seconds)

@@ -3,21 +3,50 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import suppress
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clicksieve.operators.blocking import block_periods, mark_blocked
 from clicksieve.plans.workspace import cached, materialize
-from clicksieve.sinks.alerts import AlertStore
+from clicksieve.sinks.alerts import AlertSink, AlertStore, ConsoleSink
+from clicksieve.sinks.snapshots import ConcurrentRewrite
 from clicksieve.sinks.table import AppendTable, Layout
-from clicksieve.streaming.runner import Job, each_batch, working_layout
+from clicksieve.streaming.runner import Chore, Job, each_batch
 
 
-def start_alert_upserts(writes: DataFrame, checkpoint: str, table: str, *, every_seconds: int | None = None) -> Job:
-    """Merge a stream of alert writes into an ``AlertStore``. They may come twice or out of order."""
-    store = AlertStore(writes.sparkSession, table, working_layout("datets", every_seconds))
-    return each_batch(writes, store.add, checkpoint, "alert-upserts", every_seconds)
+def start_alert_upserts(
+    writes: DataFrame, checkpoint: str, table: str | AlertSink, *, every_seconds: int | None = None
+) -> Job:
+    """Merge a stream of alert writes into an ``AlertStore``, or any sink. They may come twice or out of order."""
+    sink = table if isinstance(table, AlertSink) else AlertStore(writes.sparkSession, table)
+    return each_batch(writes, sink.add, checkpoint, "alert-upserts", every_seconds)
+
+
+def start_expiring_store(
+    writes: DataFrame,
+    checkpoint: str,
+    store: AlertStore,
+    *,
+    echo: bool = False,
+    shed_every_seconds: int = 600,
+    every_seconds: int | None = None,
+) -> Job:
+    """Keep writing alerts to a store, and have it shed its expired and overwritten rows meanwhile.
+
+    The store's clock is its newest write. On a clock, shedding runs beside the batches every
+    ``shed_every_seconds``; a drain sheds when it ends. With ``echo``, every alert is printed as well.
+    """
+
+    def shed() -> None:
+        # Whoever rewrote a partition first has left it in good order, and the next turn comes soon.
+        with suppress(ConcurrentRewrite):
+            store.shed(store.clock())
+
+    sink = ConsoleSink(then=store) if echo else store
+    job = start_alert_upserts(writes, checkpoint, sink, every_seconds=every_seconds)
+    return job + Job([Chore(shed, None if every_seconds is None else shed_every_seconds)])
 
 
 def start_blocklist_filter(

@@ -2,62 +2,104 @@
 
 from __future__ import annotations
 
-import threading
+import re
 import time
-
-from pyspark.sql import DataFrame, Observation
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
-
-from clicksieve.files import Folder
-from clicksieve.operators.parsing import accepted, inspect_messages, rejected, unusable_messages
+from collections import deque
+from datetime import datetime
+from functools import partial
+from urllib.parse import unquote
+
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrame, SparkSession
+
+from clicksieve.files import Folder, draft_name
+from clicksieve.functions.time import DAY
+from clicksieve.functions.wire import ACTION_FIELDS, ACTION_SCHEMA
+from clicksieve.jobs.ingest import land_once
+from clicksieve.operators.parsing import accepted, inspect_messages, rejected, with_event_time
 from clicksieve.plans.workspace import cached
+from clicksieve.sinks.snapshots import SnapshotTable
 from clicksieve.sinks.table import AppendTable, Layout
 from clicksieve.sources.spool import Spool
 from clicksieve.sources.topics import Topic
-from clicksieve.streaming.runner import BatchHandler, Job, each_batch, working_layout
+from clicksieve.streaming.runner import BatchHandler, Chore, Job, each_batch
 
-MESSAGE_KEY = ["partition_id", "msg_offset"]
+_UNREADABLE_FILE = re.compile(r"FAILED_READ_FILE.*? reading file \S*/(\S+)\. ")
 
 
 def start_relay(spool: Spool, topic: Topic, checkpoint: str, *, every_seconds: int | None = None) -> Job:
     """Send every line of each new file in a spool folder to a topic, unchanged, and archive the file.
 
-    A batch that was sent leaves the list of its files in ``<checkpoint>/sent``. If it comes again
-    after a crash, only the archiving is finished.
+    A file that cannot be read, such as a damaged archive, is set aside with a warning.
     """
-    sent = Folder(spool.spark, f"{checkpoint}/sent")
 
-    def relay(lines: DataFrame, write: str) -> None:
-        if sent.exists(write):
-            spool.retire([name for name in sent.read_json(write) if not spool.is_archived(name)])
-            return
-        # A batch has at most the spool's max_files_per_trigger files.
-        files = Observation()
-        counted = lines.observe(files, F.collect_set("file_name").alias("names"))
-        topic.publish(counted.select("arrived_at", "value"), write)
-        sent.write_json(write, files.get["names"])
-        spool.retire(files.get["names"])
+    def relay(deliveries: DataFrame, write: str) -> None:
+        for (delivery,) in deliveries.collect():
+            while (lines := spool.lines(delivery)) is not None:
+                try:
+                    topic.publish(lines.select("arrived_at", "value"), delivery)
+                    break
+                except Py4JJavaError as error:
+                    if not (unreadable := _UNREADABLE_FILE.search(str(error))):
+                        raise
+                    spool.set_aside(delivery, unquote(unreadable[1]))
+            spool.retire(delivery)
 
-    spool.sweep()
-    job = each_batch(spool.lines(), relay, f"{checkpoint}/stream", "spool-relay", every_seconds)
-    if every_seconds is not None:
-        threading.Thread(target=_sweep_while_idle, args=(spool, job.queries[0], every_seconds), daemon=True).start()
-    return job
+    spool.take_in()
+    job = each_batch(spool.deliveries(), relay, f"{checkpoint}/deliveries", "spool-relay", every_seconds)
+    return job if every_seconds is None else Job([Chore(spool.take_in, every_seconds)]) + job
 
 
-def _sweep_while_idle(spool: Spool, relay: StreamingQuery, every_seconds: int) -> None:
-    """A file with a reused name starts no batch, so it has to be looked for between batches."""
-    while relay.isActive:
-        if not relay.status["isDataAvailable"]:
-            spool.sweep()
-        time.sleep(max(every_seconds, 1))
+class Handover:
+    """Passes parsed actions from one query to another through a folder, so that a topic is read only once.
 
+    The second query gets whole batches of the first, in their order.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._spark, self._folder = spark, Folder(spark, path)
+        self._folder.make()
+        self._sent: deque[tuple[float, str]] = deque()
 
-def _quarantine_table(rejects: DataFrame, checkpoint: str, path: str | None) -> AppendTable:
+    def send(self, actions: DataFrame, write: str) -> None:
+        if self._folder.exists(write):
+            return
+        draft = draft_name()
+        try:
+            actions.select(*ACTION_FIELDS).write.parquet(self._folder / draft)
+            self._folder.move(draft, self._folder / write)
+            self._sent.append((time.time(), write))
+        finally:
+            self._folder.remove(draft)
+
+    def actions(self) -> DataFrame:
+        reader = self._spark.readStream.schema(ACTION_SCHEMA).option("recursiveFileLookup", True)
+        return with_event_time(reader.parquet(self._folder.uri))
+
+    def follow(self, receiver: Job, every_seconds: int | None) -> Job:
+        """The receiving job, made to remove the batches of this run once it has committed them."""
+
+        def remove_received() -> None:
+            # The first report may be of a repeated old batch. A later one covers all that was sent before it.
+            starts = [report.timestamp.replace("Z", "+00:00") for report in receiver.queries[0].recentProgress[1:]]
+            taken_at = datetime.fromisoformat(starts[-1]).timestamp() if starts else 0
+            while self._sent and (every_seconds is None or self._sent[0][0] < taken_at):
+                write = self._sent[0][1]
+                if len(self._sent) > 1:
+                    self._folder.remove(self._sent.popleft()[1])
+                    continue
+                # The newest batch might be sent again after a crash, so its empty folder stays as a receipt.
+                for name in self._folder.names(write):
+                    self._folder.remove(f"{write}/{name}")
+                return
+
+        return receiver + Job([Chore(remove_received, every_seconds)])
+
+
+def _quarantine_table(rejects: DataFrame, checkpoint: str, path: str | None) -> SnapshotTable:
     """It is divided by day of arrival where that is known, so that its owner can drop old days."""
     layout = Layout("arrived_at" if "arrived_at" in rejects.columns else None)
-    return AppendTable(rejects.sparkSession, path or f"{checkpoint}/quarantine", rejects.schema, layout)
+    return SnapshotTable(rejects.sparkSession, path or f"{checkpoint}/quarantine", rejects.schema, layout)
 
 
 def each_batch_of_actions(
@@ -82,37 +124,21 @@ def each_batch_of_actions(
     return each_batch(inspected, sort_out, f"{checkpoint}/stream", name, every_seconds)
 
 
-def start_quarantine(
-    messages: DataFrame, checkpoint: str, name: str, every_seconds: int | None, quarantine: str | None = None
-) -> Job:
-    """Set unusable messages aside in a query of their own, beside a stateful one that skips them."""
-    unusable = unusable_messages(messages)
-    rejects = _quarantine_table(unusable, checkpoint, quarantine)
-    return each_batch(unusable, rejects.append, f"{checkpoint}/quarantine-stream", f"{name}-quarantine", every_seconds)
-
-
 def start_ingest(
     messages: DataFrame,
     checkpoint: str,
     table: str,
     *,
     quarantine: str | None = None,
+    span_seconds: int = DAY,
     every_seconds: int | None = None,
 ) -> Job:
     """Land each message's action in an ``AppendTable`` once, however often and however late it is fetched again.
 
-    The table itself is the memory, so no state grows. A repeat has the same arrival time as its
-    original, and only the partitions of a batch's own arrival times are searched. Messages without
-    an offset cannot be told from one another, and all land.
+    The table itself is the memory, so no state grows; see ``land_once``. Each batch searches the
+    partitions of its arrival times, so give a table that will be written on a clock a short
+    ``span_seconds``, such as 600.
     """
     inspected = inspect_messages(messages)
-    layout = working_layout("arrived_at", every_seconds)
-    landed = AppendTable(messages.sparkSession, table, accepted(inspected).schema, layout)
-    numbered = F.col("msg_offset").isNotNull()
-
-    def land(actions: DataFrame, write: str) -> None:
-        known = landed.read(landed.partitions_of(actions), without=write).select(*MESSAGE_KEY)
-        new = actions.where(numbered).distinct().join(known, MESSAGE_KEY, "left_anti")
-        landed.append(new.unionByName(actions.where(~numbered)), write)
-
-    return each_batch_of_actions(inspected, land, checkpoint, "ingest", every_seconds, quarantine)
+    landed = AppendTable(messages.sparkSession, table, accepted(inspected).schema, Layout("arrived_at", span_seconds))
+    return each_batch_of_actions(inspected, partial(land_once, landed), checkpoint, "ingest", every_seconds, quarantine)

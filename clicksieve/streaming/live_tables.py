@@ -2,8 +2,8 @@
 
 Nothing here waits for a window to close or drops an action as late, so the final table does not
 depend on how the input was cut into batches. Without a watermark, Spark's state would have to hold
-all history. Most of these jobs keep their counts in a table divided by time instead, and read back
-only the groups that a batch touches. Read the outputs with ``SnapshotTable(spark, path).read()``.
+all history. These jobs keep their counts in a table that is divided by day and sorted by a hash of
+the ip instead. A batch reads back only the groups that it touches, and writes only what it changes.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicksieve.functions.time import HOUR
-from clicksieve.operators.attribution import bucket_tallies, clicks_of, in_buckets, unbacked
+from clicksieve.operators.attribution import backed, bucket_tallies, clicks_of, in_buckets, unbacked
 from clicksieve.operators.early_warning import first_breaches, second_tallies
 from clicksieve.operators.profile import (
     COUNTS,
@@ -22,11 +22,19 @@ from clicksieve.operators.profile import (
     category_tallies,
     merge_tallies,
     profile_of,
+    summed,
     window_counts,
 )
 from clicksieve.operators.rules import CombinedRule
-from clicksieve.sinks.table import AppendTable, Layout, SnapshotTable
-from clicksieve.streaming.runner import Job, each_batch, each_result, with_watermark, working_layout
+from clicksieve.sinks.snapshots import KeyedTable, SnapshotTable
+from clicksieve.sinks.table import Layout
+from clicksieve.streaming.runner import Job, each_batch
+
+
+def _tally_table(tallies: DataFrame, checkpoint: str, time_column: str) -> SnapshotTable:
+    """The job's own table for such rows. Nobody else reads it, so what it replaces can go at once."""
+    layout = Layout(time_column, bucket_by="ip")
+    return SnapshotTable(tallies.sparkSession, f"{checkpoint}/tallies", tallies.schema, layout, retention_seconds=0)
 
 
 def start_live_profile(
@@ -38,7 +46,7 @@ def start_live_profile(
     windowing: Windowing = FIVE_MINUTES,
     every_seconds: int | None = None,
 ) -> Job:
-    """Keep every ip's profile and verdict per window, upserting the windows that each batch changes."""
+    """Keep every ip's profile and verdict per window in a ``KeyedTable``, upserting what each batch changes."""
 
     def tally(rows: DataFrame) -> DataFrame:
         return category_tallies(rows, windowing).withColumn("window_start", F.col("window.start"))
@@ -46,49 +54,48 @@ def start_live_profile(
     def judge(tallies: DataFrame) -> DataFrame:
         return profile_of(tallies).select(*WINDOW_KEY, *COUNTS, "categories", rule.is_broken().alias("flagged"))
 
-    spark, layout = actions.sparkSession, working_layout("window_start", every_seconds)
-    seen = AppendTable(spark, f"{checkpoint}/tallies", tally(actions).schema, layout)
-    profiles = SnapshotTable(spark, table, judge(tally(actions)).schema, layout)
+    seen = _tally_table(tally(actions), checkpoint, "window_start")
+    profiles = KeyedTable(actions.sparkSession, table, judge(tally(actions)).schema, seen.layout, WINDOW_KEY)
 
     def update(batch: DataFrame, write: str) -> None:
         fresh, earlier = seen.extend_groups(tally(batch), WINDOW_KEY, write)
-        profiles.upsert(judge(fresh if earlier is None else merge_tallies(fresh.unionByName(earlier))), WINDOW_KEY)
+        profiles.upsert(judge(fresh if earlier is None else merge_tallies(fresh.unionByName(earlier))), write=write)
 
     return each_batch(actions, update, f"{checkpoint}/stream", "live-profile", every_seconds)
 
 
 def start_leaderboard(
-    actions: DataFrame,
-    checkpoint: str,
-    table: str,
-    places: int = 10,
-    *,
-    forget_after_seconds: int | None = None,
-    every_seconds: int | None = None,
+    actions: DataFrame, checkpoint: str, table: str, places: int = 10, *, every_seconds: int | None = None
 ) -> Job:
-    """Keep, for each UTC hour, the ips that click most.
+    """Keep, for each UTC hour, the ips that click most, in a ``SnapshotTable``.
 
-    Clicks only ever rise, so a new board comes from the old board and the ips that changed. The counts
-    are Spark's state, kept for good unless ``forget_after_seconds`` says how late an action can be.
+    Clicks only ever rise, so a new board comes from the old board and the ips that changed.
     """
-    counts = window_counts(with_watermark(actions, forget_after_seconds), Windowing(HOUR))
-    hour_start = F.col("window_start").alias("hour_start")
-    clickers = counts.where(F.col("clicks") > 0).select(hour_start, "ip", "clicks", "views")
-    schema = "hour_start timestamp, place int, ip string, clicks bigint, views bigint"
-    board = SnapshotTable(actions.sparkSession, table, schema, Layout("hour_start"))
+    key = ["hour_start", "ip"]
     place = F.row_number().over(Window.partitionBy("hour_start").orderBy(F.desc("clicks"), "ip"))
 
+    def tally(rows: DataFrame) -> DataFrame:
+        counts = window_counts(rows, Windowing(HOUR))
+        return counts.select(F.col("window_start").alias("hour_start"), "ip", "clicks", "views")
+
     def leaders(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("place", place).where(F.col("place") <= places)
+        return rows.where(F.col("clicks") > 0).withColumn("place", place).where(F.col("place") <= places)
+
+    seen = _tally_table(tally(actions), checkpoint, "hour_start")
+    schema = "hour_start timestamp, place int, ip string, clicks bigint, views bigint"
+    board = SnapshotTable(actions.sparkSession, table, schema, Layout("hour_start"))
+
+    def refresh(batch: DataFrame, write: str) -> None:
+        fresh, earlier = seen.extend_groups(tally(batch), key, write)
+        changed = fresh if earlier is None else fresh.unionByName(earlier).groupBy(key).agg(*summed("clicks", "views"))
 
-    def refresh(changed: DataFrame, write: str) -> None:
         def new_board(old: DataFrame) -> DataFrame:
-            contenders = old.unionByName(leaders(changed)).groupBy("hour_start", "ip")
+            contenders = old.unionByName(leaders(changed)).groupBy(key)
             return leaders(contenders.agg(F.max("clicks").alias("clicks"), F.max("views").alias("views")))
 
-        board.rewrite(changed, new_board, write)
+        board.rewrite(new_board, board.partitions_of(fresh), write)
 
-    return each_result(clickers, "update", refresh, checkpoint, "leaderboard", every_seconds)
+    return each_batch(actions, refresh, f"{checkpoint}/stream", "leaderboard", every_seconds)
 
 
 def start_early_warnings(
@@ -103,39 +110,56 @@ def start_early_warnings(
     """Warn in the batch in which an ip first breaks the rule, and revise the warning as more comes.
 
     A late action can move a warning, or undo it. Each batch stores its tallies by the second, and
-    the windows that it touches are judged anew from theirs.
+    the windows that it touches are judged anew from theirs. The warnings are a ``KeyedTable``.
     """
-    spark, layout = actions.sparkSession, working_layout("window_start", every_seconds)
-    seen = AppendTable(spark, f"{checkpoint}/tallies", second_tallies(actions, window_seconds).schema, layout)
-    warnings = SnapshotTable(spark, table, first_breaches(seen.read([]), rule).schema, layout)
+    seen = _tally_table(second_tallies(actions, window_seconds), checkpoint, "window_start")
+    schema = first_breaches(seen.read([]), rule).schema
+    warnings = KeyedTable(actions.sparkSession, table, schema, seen.layout, WINDOW_KEY)
 
     def revise(batch: DataFrame, write: str) -> None:
         fresh, earlier = seen.extend_groups(second_tallies(batch, window_seconds), WINDOW_KEY, write)
         whole = fresh if earlier is None else fresh.unionByName(earlier)
-        warnings.upsert(first_breaches(whole, rule), WINDOW_KEY, delete=fresh.select(*WINDOW_KEY).distinct())
+        warnings.upsert(first_breaches(whole, rule), delete=fresh, write=write)
 
     return each_batch(actions, revise, f"{checkpoint}/stream", "early-warnings", every_seconds)
 
 
+class UnviewedClicks(SnapshotTable):
+    """Clicks, each stored with a number of ``copies``. A negative number takes that many out again."""
+
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy("ip", "category_id", "ts", "bucket").agg(*summed("copies")).where(F.col("copies") > 0)
+
+    def _shown(self, rows: DataFrame) -> DataFrame:
+        copies = F.col("copies")
+        # Copies are dealt out in two steps, so that a click with millions of them makes no huge array.
+        in_thousands = self._merged(rows).withColumn("copies", F.explode(F.sequence(copies, F.lit(1), F.lit(-1000))))
+        singly = F.explode(F.sequence(F.lit(1), F.least(copies, F.lit(1000))))
+        return in_thousands.withColumn("copies", singly).drop("copies")
+
+
 def start_unviewed_clicks(
     actions: DataFrame, checkpoint: str, table: str, reach_seconds: int = 300, *, every_seconds: int | None = None
 ) -> Job:
-    """Keep the clicks on a category that their ip had not viewed in the last ``reach_seconds``.
+    """Keep, as ``UnviewedClicks``, the clicks on a category that their ip had not viewed in the last ``reach_seconds``.
 
     A stream-to-stream join would hold a click back until a watermark passes. Here it is reported at
     once, and taken out again if its view arrives later.
     """
-    spark, layout = actions.sparkSession, working_layout("bucket", every_seconds)
-    seen = AppendTable(spark, f"{checkpoint}/tallies", bucket_tallies(actions, reach_seconds).schema, layout)
-    unviewed = SnapshotTable(spark, table, clicks_of(actions, reach_seconds).schema, layout)
 
-    def match(batch: DataFrame, write: str) -> None:
-        fresh = seen.append(bucket_tallies(batch, reach_seconds), write).select("bucket").distinct()
-        nearby = seen.read(seen.partitions_of(in_buckets(fresh, -reach_seconds, 0, reach_seconds)))
+    def counted(clicks: DataFrame, sign: int) -> DataFrame:
+        return clicks.withColumn("copies", F.lit(sign).cast("long"))
 
-        def still_unviewed(stored: DataFrame) -> DataFrame:
-            return unbacked(stored.unionByName(clicks_of(batch, reach_seconds)), nearby, reach_seconds)
+    seen = _tally_table(bucket_tallies(actions, reach_seconds), checkpoint, "bucket")
+    unviewed = UnviewedClicks(actions.sparkSession, table, counted(clicks_of(actions), 1).schema, seen.layout)
 
-        unviewed.rewrite(in_buckets(fresh, 0, reach_seconds), still_unviewed, write)
+    def match(batch: DataFrame, write: str) -> None:
+        fresh = seen.append(bucket_tallies(batch, reach_seconds), write)
+        nearby = seen.read_near(in_buckets(fresh, -reach_seconds, 0))
+        changes = counted(unbacked(clicks_of(batch, reach_seconds), nearby, reach_seconds), 1)
+        if not unviewed.is_new():
+            stored = unviewed.read_near(in_buckets(fresh, 0, reach_seconds), without=write)
+            changes = changes.unionByName(counted(backed(stored, fresh, reach_seconds), -1))
+        unviewed.append(changes, write)
 
     return each_batch(actions, match, f"{checkpoint}/stream", "unviewed-clicks", every_seconds)

@@ -1,20 +1,24 @@
-"""Detectors that judge each arrival batch alone and so alert at once, without waiting for a window.
+"""Detectors that judge each arrival batch alone and so alert within seconds, without waiting for a window.
 
 A batch is all messages in one epoch-aligned slot of ``arrived_at``. It is defined by the data, not by
 what a trigger happens to fetch, so catching up on a backlog gives the same alerts as keeping up.
-If a slot comes in several fetches, its stored tallies complete it: new alerts are added and
-disproved ones withdrawn.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import logging
+import threading
+import time
+from dataclasses import dataclass, replace
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicksieve.functions.time import slot_start
+from clicksieve.files import Folder
+from clicksieve.functions.time import floor_to, slot_start
 from clicksieve.operators.alerts import MICRO_BATCH_TTL, as_writes
 from clicksieve.operators.lateness import BATCH_SECONDS
-from clicksieve.operators.parsing import accepted, inspect_messages
+from clicksieve.operators.parsing import inspect_messages
 from clicksieve.operators.profile import (
     FIVE_MINUTES,
     HUNDRED_SECONDS,
@@ -25,90 +29,215 @@ from clicksieve.operators.profile import (
     profile_of,
 )
 from clicksieve.operators.rules import NULL_RATIO_RULE, CombinedRule, Rule, ThreeRules
-from clicksieve.plans.workspace import materialize_and_measure
+from clicksieve.plans.skew import skew_join
+from clicksieve.plans.workspace import materialize_and_count, materialize_and_measure, scratch_scope
 from clicksieve.sinks.alerts import AlertSink
-from clicksieve.sinks.table import AppendTable
+from clicksieve.sinks.snapshots import SnapshotTable
+from clicksieve.sinks.table import AppendTable, Layout
 from clicksieve.streaming.ingest import each_batch_of_actions
-from clicksieve.streaming.runner import Job, working_layout
+from clicksieve.streaming.runner import Chore, Job
 
 _ALERT = ("batch_start", "ip", "datets", "reason")
 
+# ``fetch`` numbers the fetch with which a slot was last judged, and is null until then.
+# The one row without an ip holds the newest slot that was forgotten.
+_TALLIES = (
+    "batch_start timestamp, ip string, window struct<start timestamp, end timestamp>, category_id string, "
+    "actions bigint, clicks bigint, views bigint, fetch bigint"
+)
+
+_log = logging.getLogger(__name__)
+
+
+@dataclass(frozen=True)
+class SlotDetector:
+    """What a micro-batch job looks for. Its alerts carry its ``name`` and are dated at a bound of their window."""
+
+    name: str
+    rule: Rule
+    windowing: Windowing
+    dated_at: str
+
+
+THREE_RULE = SlotDetector("three_rule", ThreeRules(), FIVE_MINUTES, "window_end")
+ONE_PASS = SlotDetector("one_pass", NULL_RATIO_RULE, HUNDRED_SECONDS, "window_start")
+
+
+class SlotJudge:
+    """Tallies the actions of each slot, and gives a sink the slot's alerts once it is whole.
+
+    A slot is whole when every partition of a fetch has reached a later one, when a drain ends, or
+    when nothing has come for as long as a slot lasts. It is remembered for ``remembered_fetches``
+    more fetches, and the newest slot until a later one comes. With 0, which suits a source that is in
+    order of arrival, nothing is kept of finished slots.
+
+    If more of a remembered slot comes, its new alerts are added and its disproved ones withdrawn.
+    More of a forgotten slot cannot be judged: its tallies go to ``<checkpoint>/late``, with a warning.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        detector: SlotDetector,
+        checkpoint: str,
+        sink: AlertSink,
+        every_seconds: int | None,
+        ttl_seconds: int | None = MICRO_BATCH_TTL,
+        batch_seconds: int = BATCH_SECONDS,
+        remembered_fetches: int = 2,
+    ):
+        self._detector, self._checkpoint, self._sink, self._every_seconds = detector, checkpoint, sink, every_seconds
+        self._ttl_seconds, self._batch_seconds = ttl_seconds, batch_seconds
+        self._remembered_fetches = remembered_fetches
+        self._tallies = SnapshotTable(spark, f"{checkpoint}/tallies", _TALLIES, retention_seconds=0)
+        self._flushes = Folder(spark, f"{checkpoint}/flushes")
+        self._one_at_a_time = threading.Lock()
+        self._fetched_at = time.monotonic()
+        self._flushed: str | None = None
+        # A flush that was interrupted must be repeated with the very same slots, before any more come.
+        if (last := self._tallies.last_write("all")) and self._flushes.exists(last):
+            self.flush()
+
+    def take(self, actions: DataFrame, write: str) -> None:
+        """Add a fetch. On a clock, judge the slots that it completes; a drain waits for its end."""
+        slotted = actions.withColumn("batch_start", slot_start("arrived_at", self._batch_seconds))
+        tallies = category_tallies(slotted, self._detector.windowing, ["batch_start"])
+        with self._one_at_a_time:
+            self._tallies.append(tallies.withColumn("fetch", F.lit(None)), write)
+            if self._every_seconds is not None:
+                newest = F.max(floor_to(F.unix_seconds("arrived_at"), self._batch_seconds)).alias("newest")
+                by_partition = actions.groupBy(*{"partition_id"}.intersection(actions.columns)).agg(newest)
+                if (reached := by_partition.agg(F.min("newest")).first()[0]) is not None:
+                    self._settle(write, reached)
+            self._fetched_at = time.monotonic()
+
+    def flush(self) -> None:
+        """Judge all slots that are waiting, since nothing more has arrived."""
+        with self._one_at_a_time, scratch_scope():
+            last = self._tallies.last_write("all")
+            if last in (None, self._flushed):
+                return
+            is_repeat = self._flushes.exists(last)
+            self._flushes.make(last)
+            self._settle(f"end.{last}", None)
+            self._flushed = self._tallies.last_write("all")
+            if not is_repeat:
+                self._flushes.remove(last)
+
+    def follow(self, job: Job) -> Job:
+        """The job whose last query feeds this judge, made to flush it at its end and whenever it is idle."""
+
+        def flush_if_idle() -> None:
+            quiet_seconds = time.monotonic() - self._fetched_at - self._every_seconds
+            if quiet_seconds > self._batch_seconds and not job.queries[-1].status["isDataAvailable"]:
+                self.flush()
+
+        return job + Job([Chore(self.flush, self._every_seconds, flush_if_idle)])
+
+    def _alerts(self, tallies: DataFrame, *by: str) -> DataFrame:
+        by = ("batch_start", *by)
+        flagged = self._detector.rule.alerts(profile_of(merge_tallies(tallies, by), by))
+        return flagged.withColumnRenamed(self._detector.dated_at, "datets")
+
+    def _stamped(self, alerts: DataFrame) -> DataFrame:
+        return as_writes(alerts.select(*_ALERT, F.lit(self._detector.name).alias("job")), self._ttl_seconds)
+
+    def _settle(self, write: str, whole_before: int | None) -> None:
+        """Judge the waiting slots, all or those before a second, and forget the slots that are finished."""
+        rows, write = self._tallies.read(), f"{self._detector.name}.{write}"
+        slot, fetch, is_mark = F.unix_seconds("batch_start"), F.col("fetch"), F.col("ip").isNull()
+        due = fetch.isNull() if whole_before is None else fetch.isNull() & (slot < whole_before)
+        first_due, last_judged, newest, forgotten, number = rows.agg(
+            F.min(F.when(due, slot)),
+            F.max(F.when(fetch.isNotNull(), slot)),
+            F.max(slot),
+            F.max(F.when(is_mark, slot)),
+            F.zeroifnull(F.max(fetch)) + 1,
+        ).first()
+        if first_due is None:
+            return
+        tallies = rows.where(~is_mark)
+        if last_judged is None or first_due > last_judged:
+            self._sink.add(self._stamped(self._alerts(tallies.where(due))), write)
+            tallies = tallies.withColumn("touched", due)
+        else:
+            tallies = self._revise(tallies, due, forgotten, write)
+        tallies = tallies.withColumn("fetch", F.when(F.col("touched"), number).otherwise(fetch))
+        finished = fetch.isNotNull() & (fetch <= number - self._remembered_fetches) & (slot < newest)
+        newest_forgotten = F.timestamp_seconds(F.greatest(F.max(slot), F.lit(forgotten))).alias("batch_start")
+        mark = tallies.where(finished).agg(newest_forgotten, F.lit(number).alias("fetch"))
+        self._tallies.replace(tallies.where(~finished).unionByName(mark, allowMissingColumns=True), write=write)
+
+    def _revise(self, tallies: DataFrame, due: Column, forgotten: int | None, write: str) -> DataFrame:
+        """Judge pieces that may belong to slots judged before. Gives the tallies to keep, marked if ``touched``."""
+        slots = tallies.groupBy("batch_start").agg(F.bool_or(due).alias("touched"), F.max("fetch").alias("judged"))
+        late = F.col("judged").isNull() & F.col("touched") & (F.unix_seconds("batch_start") <= F.lit(forgotten))
+        marked = skew_join(tallies, slots, ["batch_start"]).withColumn("late", F.coalesce(late, F.lit(False)))
+        tallies, n_late = materialize_and_count(marked, F.col("late"))
+        if n_late:
+            path = f"{self._checkpoint}/late"
+            aside = AppendTable(tallies.sparkSession, path, _TALLIES, Layout("batch_start"))
+            aside.append(tallies.where("late"), write)
+            _log.warning("%d tallies came for slots that were finished, and were set aside in %s", n_late, path)
+
+        tallies, change = tallies.where("not late"), F.col("change")
+        both = self._alerts(before_and_after(tallies.where("touched").where(~due), tallies.where(due)), "sign")
+        changes, found = materialize_and_measure(
+            both.groupBy(*_ALERT).agg(F.sum("sign").alias("change")).where(change != 0),
+            raised=F.count_if(change > 0),
+            disproved=F.count_if(change < 0),
+        )
+        if found["raised"]:
+            self._sink.add(self._stamped(changes.where(change > 0)), write)
+        if found["disproved"]:
+            self._sink.withdraw(self._stamped(changes.where(change < 0)), f"undo.{write}")
+        return tallies
+
 
 def start_three_rule_job(
     messages: DataFrame,
     checkpoint: str,
     sink: AlertSink,
-    rules: ThreeRules = ThreeRules(),
-    windowing: Windowing = FIVE_MINUTES,
+    rules: ThreeRules = THREE_RULE.rule,
+    windowing: Windowing = THREE_RULE.windowing,
     **options,
 ) -> Job:
     """One alert per batch, ip, window and rule met, dated at the window's end.
 
     See ``start_micro_batch_job`` for the options.
     """
-    return start_micro_batch_job(messages, checkpoint, sink, rules, windowing, "window_end", "three-rules", **options)
+    detector = replace(THREE_RULE, rule=rules, windowing=windowing)
+    return start_micro_batch_job(messages, checkpoint, sink, detector, **options)
 
 
 def start_one_pass_job(
     messages: DataFrame,
     checkpoint: str,
     sink: AlertSink,
-    rule: CombinedRule = NULL_RATIO_RULE,
-    windowing: Windowing = HUNDRED_SECONDS,
+    rule: CombinedRule = ONE_PASS.rule,
+    windowing: Windowing = ONE_PASS.windowing,
     **options,
 ) -> Job:
     """One alert per batch, ip and window that breaks the combined rule, dated at the window's start.
 
     See ``start_micro_batch_job`` for the options.
     """
-    return start_micro_batch_job(messages, checkpoint, sink, rule, windowing, "window_start", "one-pass", **options)
+    detector = replace(ONE_PASS, rule=rule, windowing=windowing)
+    return start_micro_batch_job(messages, checkpoint, sink, detector, **options)
 
 
 def start_micro_batch_job(
     messages: DataFrame,
     checkpoint: str,
     sink: AlertSink,
-    rule: Rule,
-    windowing: Windowing,
-    dated_at: str,
-    name: str,
+    detector: SlotDetector,
     *,
-    ttl_seconds: int | None = MICRO_BATCH_TTL,
-    batch_seconds: int = BATCH_SECONDS,
     quarantine: str | None = None,
     every_seconds: int | None = None,
+    **options,
 ) -> Job:
-    """Judge each ``batch_seconds`` of a message stream by a rule, and give the alerts to a sink."""
-
-    def tally(actions: DataFrame) -> DataFrame:
-        slotted = actions.withColumn("batch_start", slot_start("arrived_at", batch_seconds))
-        return category_tallies(slotted, windowing, ["batch_start"])
-
-    def alerts(tallies: DataFrame, by: list[str]) -> DataFrame:
-        return rule.alerts(profile_of(tallies, by)).withColumnRenamed(dated_at, "datets")
-
+    """Judge each slot of a message stream, and give the alerts to a sink. The options are those of ``SlotJudge``."""
+    judge = SlotJudge(messages.sparkSession, detector, checkpoint, sink, every_seconds, **options)
     inspected = inspect_messages(messages)
-    layout = working_layout("batch_start", every_seconds)
-    seen = AppendTable(messages.sparkSession, f"{checkpoint}/tallies", tally(accepted(inspected)).schema, layout)
-
-    def stamped(rows: DataFrame) -> DataFrame:
-        return as_writes(rows.select(*_ALERT), ttl_seconds)
-
-    def judge(actions: DataFrame, write: str) -> None:
-        fresh, earlier = seen.extend_groups(tally(actions), ["batch_start", "ip", "window"], write)
-        if earlier is None:
-            sink.add(stamped(alerts(fresh, ["batch_start"])), write)
-            return
-        by, change = ["batch_start", "sign"], F.col("change")
-        both = alerts(merge_tallies(before_and_after(earlier, fresh), by), by)
-        changes, found = materialize_and_measure(
-            both.groupBy(*_ALERT).agg(F.sum("sign").alias("change")).where(change != 0),
-            raised=F.count_if(change > 0),
-            disproved=F.count_if(change < 0),
-        )
-        if found["raised"]:
-            sink.add(stamped(changes.where(change > 0)), write)
-        if found["disproved"]:
-            sink.withdraw(stamped(changes.where(change < 0)), write)
-
-    return each_batch_of_actions(inspected, judge, checkpoint, name, every_seconds, quarantine)
+    job = each_batch_of_actions(inspected, judge.take, checkpoint, detector.name, every_seconds, quarantine)
+    return judge.follow(job)

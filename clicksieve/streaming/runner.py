@@ -16,10 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from clicksieve.files import Folder
-from clicksieve.functions.time import DAY
 from clicksieve.plans.workspace import cached, scratch_scope
 from clicksieve.session import temporary_settings
-from clicksieve.sinks.table import Layout
 
 # Takes a micro-batch and a name for writing it, which is the same if the batch comes again after a crash.
 BatchHandler = Callable[[DataFrame, str], object]
@@ -40,28 +38,59 @@ _QUERY_DEFAULTS = {
     "spark.sql.inMemoryColumnarStorage.compressed": "false",
 }
 
-# A mounted file system renames atomically and Hadoop checksums it already. Spark's default way of
-# writing checkpoints starts several processes per file there.
-_MOUNTED_CHECKPOINT_DEFAULTS = {
-    "spark.sql.streaming.checkpointFileManagerClass": (
-        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
-    ),
-    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
-}
-
-_LIVE_PARTITION_SECONDS = 600
 _POLL_SECONDS = 1
 _ONE_START_AT_A_TIME = threading.Lock()
 
 
+class Chore:
+    """Work that a job does outside its batches: when a drain ends, and when it is asked to catch up.
+
+    On a clock, a thread also does ``routine``, by default the same work, every so many seconds.
+    """
+
+    def __init__(self, work: Callable[[], object], every_seconds: float | None, routine: Callable | None = None):
+        self.error: Exception | None = None
+        self._work, self._one_at_a_time, self._stopped = work, threading.Lock(), threading.Event()
+        self._thread = threading.Thread(target=self._repeat, args=(routine or work, every_seconds), daemon=True)
+        if every_seconds is not None:
+            self._thread.start()
+
+    def _repeat(self, routine: Callable[[], object], every_seconds: float) -> None:
+        try:
+            while not self._stopped.wait(max(every_seconds, _POLL_SECONDS)):
+                with self._one_at_a_time:
+                    routine()
+        except Exception as error:
+            self.error = error
+
+    def work(self) -> None:
+        with self._one_at_a_time:
+            self._work()
+
+    def finish(self) -> None:
+        if not self._stopped.is_set():
+            self.stop()
+            self.work()
+
+    def stop(self) -> None:
+        self._stopped.set()
+        if self._thread.is_alive():
+            self._thread.join()
+
+
 class Job:
-    """The running queries of a job. As a context manager it stops them on the way out."""
+    """The running queries and the chores of a job, in the order in which data passes through them.
+
+    As a context manager it stops them on the way out.
+    """
 
-    def __init__(self, queries: Sequence[StreamingQuery]):
-        self.queries = list(queries)
+    def __init__(self, steps: Sequence[StreamingQuery | Chore]):
+        self._steps = list(steps)
+        self._chores = [step for step in steps if isinstance(step, Chore)]
+        self.queries = [step for step in steps if not isinstance(step, Chore)]
 
     def __add__(self, other: Job) -> Job:
-        return Job(self.queries + other.queries)
+        return Job(self._steps + other._steps)
 
     def __enter__(self) -> Job:
         return self
@@ -70,12 +99,19 @@ class Job:
         self.stop()
 
     def wait(self, timeout_seconds: float = float("inf")) -> bool:
-        """Block until all queries end, and tell if they did. If one fails, stop the rest and raise."""
+        """Block until the job ends, and tell if it did. If a part fails, stop the rest and raise.
+
+        A drain is complete only when this has returned true.
+        """
         deadline = time.monotonic() + timeout_seconds
         try:
             while not all([query.awaitTermination(_POLL_SECONDS) for query in self.queries]):
+                for error in filter(None, (chore.error for chore in self._chores)):
+                    raise error
                 if time.monotonic() >= deadline:
                     return False
+            for chore in self._chores:
+                chore.finish()
         except BaseException:
             self.stop()
             raise
@@ -83,12 +119,17 @@ class Job:
 
     def catch_up(self) -> None:
         """Block until a job on a clock has dealt with everything that has arrived so far."""
-        for query in self.queries:
-            query.processAllAvailable()
+        for step in self._steps:
+            if isinstance(step, Chore):
+                step.work()
+            else:
+                step.processAllAvailable()
 
     def stop(self, patience_seconds: float = 30) -> None:
         """Stop between two batches if that is soon possible, so that no batch has to be written again."""
         deadline = time.monotonic() + patience_seconds
+        for chore in self._chores:
+            chore.stop()
         for query in self.queries:
             while _is_busy(query) and time.monotonic() < deadline:
                 time.sleep(_POLL_SECONDS / 20)
@@ -105,11 +146,6 @@ def with_watermark(actions: DataFrame, delay_seconds: int | None = WATERMARK_SEC
     return actions if delay_seconds is None else actions.withWatermark("ts", f"{delay_seconds} seconds")
 
 
-def working_layout(time_column: str, every_seconds: int | None) -> Layout:
-    """The layout of a table that each batch reads back: days for drains, ten minutes on a clock."""
-    return Layout(time_column, DAY if every_seconds is None else _LIVE_PARTITION_SECONDS)
-
-
 def to_files(rows: DataFrame, path: str, checkpoint: str, name: str, every_seconds: int | None) -> Job:
     """Append a stream to a Parquet folder, exactly once. Read it with ``spark.read.parquet``."""
     writer = rows.writeStream.format("parquet").option("path", path)
@@ -152,8 +188,6 @@ def _start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, name:
     """Start a query with the defaults that the session has no opinion on. A name that is taken gets a suffix."""
     location = Folder(spark, checkpoint).uri
     defaults = dict(_QUERY_DEFAULTS)
-    if location.startswith("file:"):
-        defaults.update(_MOUNTED_CHECKPOINT_DEFAULTS)
     if spark.sparkContext.master.startswith("local"):
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     trigger = {"availableNow": True} if every_seconds is None else {"processingTime": f"{every_seconds} seconds"}

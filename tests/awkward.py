@@ -122,6 +122,7 @@ def tables() -> dict[str, list[tuple]]:
     return {
         "ad_actions": actions(),
         "topic_messages": messages(),
+        "stray_messages": [(9, offset, arrived - 300, value) for _, offset, arrived, value in messages()[::5]],
         "spool_files": files(),
         "alert_writes": alert_writes(),
         "events": events(),

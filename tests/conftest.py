@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from clicksieve.session import build_session
+from clicksieve.session import LOCAL_DISK_CHECKPOINTS, build_session
 from tests import awkward
 from tests.builders import SCHEMAS, write_tables
 
@@ -13,6 +13,7 @@ from tests.builders import SCHEMAS, write_tables
 def spark():
     """A session in a zone with daylight saving and a half-hour offset, which no result may depend on."""
     settings = {
+        **LOCAL_DISK_CHECKPOINTS,
         "spark.driver.memory": "4g",
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": "8",
@@ -25,6 +26,8 @@ def spark():
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

@@ -10,18 +10,22 @@ from pyspark.sql import functions as F
 
 from clicksieve.functions.wire import ACTION_FIELDS
 from clicksieve.jobs import alert_tables
-from clicksieve.jobs.ip_history import IpHistory
-from clicksieve.jobs.traffic import separate_suspect_traffic
+from clicksieve.jobs.ingest import recover_rejects
+from clicksieve.jobs.ip_history import IpHistory, ProfileChanges
+from clicksieve.jobs.traffic import separate_suspect_traffic, store_reach_summaries
 from clicksieve.operators import lateness
 from clicksieve.operators.alerts import live_alerts
 from clicksieve.operators.detectors import detect
+from clicksieve.operators.profile import WINDOW_KEY
 from clicksieve.queries.common import stored_actions
 from clicksieve.queries.traffic import IP_HISTORY_TABLE_SQL
 from clicksieve.sinks.alerts import AlertStore
-from clicksieve.sinks.table import Layout, SnapshotTable
+from clicksieve.sinks.snapshots import KeyedTable, SnapshotTable
+from clicksieve.sinks.table import AppendTable, Layout
 from clicksieve.sources.topics import FolderTopic
+from clicksieve.streaming.ingest import start_ingest
 from tests import awkward
-from tests.builders import T0, action_frame, acts, as_messages, frame, rows
+from tests.builders import T0, Feed, action_frame, acts, as_messages, frame, rows
 from tests.compare import assert_same_table, run_sql
 
 DAY = 86_400
@@ -40,6 +44,8 @@ def test_a_backfill_replaces_the_days_it_covers_and_no_others(spark, tmp_path):
     assert one_day == [("new", T0), ("old", T0 + DAY), ("old", T0 + 2 * DAY)]
     rerun = alert_tables.backfill(spark, f"{tmp_path}/third", f"{tmp_path}/alerts", days=[date(2025, 3, 9)])
     assert rows(rerun.read()) == one_day
+    with pytest.raises(Exception, match="read-as-SnapshotTable"):
+        spark.read.schema(rerun.schema).parquet(f"{tmp_path}/alerts").collect()
     quarantine = SnapshotTable(spark, f"{tmp_path}/alerts/_quarantine")
     assert rows(quarantine.read(), "value", "problem") == [(b"noise", "malformed")]
 
@@ -70,8 +76,8 @@ def test_a_corrected_table_equals_a_full_rebuild(spark, tmp_path, sample_dir):
     verdicts = lateness.timely_and_final_verdicts(actions)
     corrections = lateness.corrections(verdicts)
     assert set(rows(corrections, "correction")) == {("added",), ("retracted",)}
-    table = SnapshotTable(spark, str(tmp_path), "ip string, window_start timestamp", Layout("window_start"))
-    table.replace(verdicts.where("flagged_in_time"))
+    table = KeyedTable(spark, str(tmp_path), "ip string, window_start timestamp", Layout("window_start"), WINDOW_KEY)
+    table.upsert(verdicts.where("flagged_in_time"))
     for _ in range(2):
         alert_tables.apply_corrections(table, corrections)
         assert rows(table.read()) == rows(detect(actions), "ip", "window_start")
@@ -93,8 +99,8 @@ def test_compaction_keeps_what_is_live_even_if_interrupted(spark, tmp_path, monk
             *[("newest", T0 + 2 * DAY, None, T0 + 2 * DAY, 60)] * 2,
         ],
     )
-    log = SnapshotTable(spark, str(tmp_path), writes.schema, Layout("datets"))
-    log.replace(writes)
+    SnapshotTable(spark, str(tmp_path), writes.schema, Layout("datets")).replace(writes)
+    log = SnapshotTable(spark, str(tmp_path), retention_seconds=0)
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
         patch.setattr("clicksieve.files.Folder.move", interrupt)
         alert_tables.compact(log)
@@ -119,7 +125,7 @@ def test_the_history_does_not_depend_on_cuts_repeats_or_interruptions(spark, tmp
     loads = {f"load-{number}": action_frame(spark, awkward.actions()[number::3]) for number in range(3)}
     IpHistory(spark, str(tmp_path)).load(loads["load-0"], "load-0")
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(SnapshotTable, "replace", interrupt)
+        patch.setattr(ProfileChanges, "append", interrupt)
         IpHistory(spark, str(tmp_path)).load(loads["load-1"], "load-1")
 
     history = IpHistory(spark, str(tmp_path))
@@ -128,3 +134,37 @@ def test_the_history_does_not_depend_on_cuts_repeats_or_interruptions(spark, tmp
     for name in [*loads, "load-2"]:
         history.load(loads[name], name)
     assert_same_table(history.read(), run_sql(IP_HISTORY_TABLE_SQL, awkward_dir))
+
+
+def test_a_load_of_summaries_is_taken_once_however_late_it_is_repeated(spark, tmp_path):
+    for name in ("a", "b", "a"):
+        summaries = store_reach_summaries(action_frame(spark, acts(name, "view", 5)), str(tmp_path), name)
+    assert rows(summaries, "actions") == [(10,)]
+
+
+def test_misspelt_messages_are_recovered_once_even_if_interrupted(spark, tmp_path, monkeypatch):
+    mended = {
+        '{"unix_time": "1741392000", "ip": "quoted"}': (T0, "quoted"),
+        '[{"x": "\\":1", "unix_time": 1741392000.99999999999, "ip": "fraction"},': (T0, "fraction"),
+        '{"unix_time": "1741392000999.5", "ip": "millis"}]': (T0, "millis"),
+        '{"unix_time": 1741392000, "ip": null, "IP": "upper"}': (T0, "upper"),
+        '{"unix_time": 1000000000000, "IP": "other", "ip": "own"}': (10**9, "own"),
+    }
+    stamps = ["1.741392e9", "-1741392000", '" 1741392000"', '"1741392000\\n"', "999999999999", "0.5", "9" * 30, "[1]"]
+    hopeless = [f'{{"unix_time": {stamp}, "ip": "a"}}' for stamp in stamps]
+    hopeless += ['{"unix_time": "1741392000", "Ip": "a", "x": {"IP": "a"}}', '{"unix_time": "1741392000", "ip": "a"']
+    messages = [(0, offset, T0, line.encode()) for offset, line in enumerate([*mended, *hopeless])]
+    feed = Feed(spark, tmp_path, "topic_messages")
+    without_offsets = [(None, None, *messages[2][2:])] * 2
+    feed.deliver([*messages, messages[0], *without_offsets, *as_messages(acts("valid", "view"), 99)])
+    start_ingest(feed.stream(), f"{tmp_path}/c", f"{tmp_path}/actions", quarantine=f"{tmp_path}/q").wait()
+    quarantine, actions = SnapshotTable(spark, f"{tmp_path}/q"), AppendTable(spark, f"{tmp_path}/actions")
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr("clicksieve.files.Folder.write_json", interrupt)
+        recover_rejects(quarantine, actions)
+
+    expected = sorted([*mended.values(), *[(T0, "millis")] * 2])
+    assert rows(recover_rejects(quarantine, actions), "unix_time", "ip") == expected
+    assert recover_rejects(quarantine, actions).isEmpty()
+    assert rows(actions.read(), "unix_time", "ip") == [*expected, (T0, "valid")]
+    assert rows(quarantine.read(), "value") == sorted((line.encode(),) for line in hopeless)

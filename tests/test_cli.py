@@ -4,8 +4,9 @@ import pytest
 
 from clicksieve.cli import main, parse_arguments
 from clicksieve.queries.detection import burst_volume
-from clicksieve.sinks.table import AppendTable, SnapshotTable
-from tests.builders import T0, acts, as_file, rows
+from clicksieve.sinks.alerts import AlertLog, AlertStore
+from clicksieve.sinks.snapshots import SnapshotTable
+from tests.builders import T0, acts, as_file, frame, rows
 
 
 def test_the_command_line_wins_over_the_config_file(tmp_path):
@@ -33,19 +34,24 @@ def test_from_log_files_to_alerts(spark, tmp_path, capsys):
         return rows(kind(spark, f"{tmp_path}/{name}").read(), *columns)
 
     run("relay", f"--spool={tmp_path}/spool")
-    run("detect", f"--table={tmp_path}/main", "--ttl=3600", "--delay=600", "--max-lead=5", "--echo=5")
+    run("detect", f"--table={tmp_path}/main", "--ttl=3600", "--delay=600", "--max-lead=5", "--echo")
     run("three-rules", f"--table={tmp_path}/rules")
+    run("ingest", f"--table={tmp_path}/landed", "--span=600")
+    main(["recover", f"--checkpoint={tmp_path}/checkpoints/ingest", f"--table={tmp_path}/landed"])
+    AlertStore(spark, f"{tmp_path}/main").add(frame(spark, "alert_writes", [("expired", T0, None, T0, 60)]))
     main(["compact", f"--table={tmp_path}/main"])
+    main(["compact", f"--table={tmp_path}/rules", f"--output={tmp_path}/kept"])
     main(["backfill", f"--topic={tmp_path}/topic", f"--table={tmp_path}/rebuilt", "--days=2025-03-08"])
     main(["export", f"--table={tmp_path}/main", f"--files={tmp_path}/text"])
     main(["load-files", f"--files={tmp_path}/spool/_completed", f"--table={tmp_path}/actions"])
     assert rows(spark.read.json(f"{tmp_path}/text"), "ip", "datets_text") == [("bot", "2025-03-08T00:00:00")]
     assert spark.read.parquet(f"{tmp_path}/actions/outcome=accepted").count() == 32
+    assert rows(spark.read.parquet(f"{tmp_path}/kept"), "ip", "reason") == [("bot", "2")]
     printed = capsys.readouterr().out
     assert "bot|2025-03-08T00:00:00" in printed
-    assert printed.count("superseded: ") == 1
-    assert stored(SnapshotTable, "main", "ip", "datets", "ttl_seconds") == [("bot", T0, 3600)]
-    assert stored(AppendTable, "rules", "ip", "reason", "ttl_seconds") == [("bot", "2", 432_000)]
+    assert printed.count("superseded: ") == 2
+    assert stored(AlertStore, "main", "ip", "datets", "ttl_seconds") == [("bot", T0, 3600)]
+    assert stored(AlertLog, "rules", "ip", "reason", "ttl_seconds") == [("bot", "2", 432_000)]
     assert stored(SnapshotTable, "rebuilt") == [("bot", T0)]
 
 

@@ -80,6 +80,6 @@ def test_any_data_source_can_take_alerts(spark, alerts, tmp_path):
 def test_alerts_can_be_echoed_on_their_way(spark, alerts, tmp_path, capsys):
     store = AlertStore(spark, f"{tmp_path}/store")
     ConsoleSink(then=store).add(alerts)
-    export_alerts(alerts, f"{tmp_path}/text", echo_rows=5)
+    export_alerts(alerts, f"{tmp_path}/text", echo=True)
     assert capsys.readouterr().out.count("192.0.2.9'|2025-03-09T02:30:59") == 2
     assert store.live().count() == 1

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Callable
 
 import pytest
@@ -14,8 +15,9 @@ from clicksieve.operators.profile import window_profile
 from clicksieve.operators.sketches import estimated_spread
 from clicksieve.queries import alert_store, detector_jobs, feeds, streams
 from clicksieve.queries.common import stored_actions
-from clicksieve.sinks.alerts import AlertLog, AlertStore
-from clicksieve.sinks.table import AppendTable, SnapshotTable
+from clicksieve.sinks.alerts import AlertLog, AlertStore, FunctionSink
+from clicksieve.sinks.snapshots import KeyedTable, SnapshotTable
+from clicksieve.sinks.table import AppendTable
 from clicksieve.sources.tables import read_table
 from clicksieve.streaming import closed_windows, enforcement, ingest, live_tables, micro_batch
 from tests import awkward
@@ -68,10 +70,10 @@ CLOSED_WINDOW_JOBS = {
 }
 
 LIVE_TABLE_JOBS = {
-    live_tables.start_live_profile: streams.PROFILE_UPDATE_STREAM_SQL,
-    live_tables.start_leaderboard: streams.TOP_CLICKERS_STREAM_SQL,
-    live_tables.start_early_warnings: streams.EARLY_WARNING_STREAM_SQL,
-    live_tables.start_unviewed_clicks: streams.UNVIEWED_CLICKS_STREAM_SQL,
+    live_tables.start_live_profile: (KeyedTable, streams.PROFILE_UPDATE_STREAM_SQL),
+    live_tables.start_leaderboard: (SnapshotTable, streams.TOP_CLICKERS_STREAM_SQL),
+    live_tables.start_early_warnings: (KeyedTable, streams.EARLY_WARNING_STREAM_SQL),
+    live_tables.start_unviewed_clicks: (live_tables.UnviewedClicks, streams.UNVIEWED_CLICKS_STREAM_SQL),
 }
 
 
@@ -89,7 +91,8 @@ def test_the_cooldown_and_the_numbering_go_on_across_batches(spark, awkward_dir,
 @pytest.mark.parametrize("start", LIVE_TABLE_JOBS)
 def test_jobs_that_revise_a_table(spark, awkward_dir, run_in_pieces, start):
     output = run_in_pieces("ad_actions", in_any_order(awkward.actions()), start)
-    assert_same_table(SnapshotTable(spark, output).read().drop("bucket"), run_sql(LIVE_TABLE_JOBS[start], awkward_dir))
+    kind, sql = LIVE_TABLE_JOBS[start]
+    assert_same_table(kind(spark, output).read().drop("bucket"), run_sql(sql, awkward_dir))
 
 
 def closed(windows, actions):
@@ -121,7 +124,7 @@ def test_the_main_job(spark, tmp_path, awkward_dir, run_in_pieces):
     expected = run_sql(detector_jobs.CLOSED_WINDOW_ALERTS_SQL, awkward_dir)
     assert_same_table(alerts.select("ip", "datets", "ttl_seconds"), expected)
     assert all(expiry - written == pytest.approx(600) for written, expiry in rows(alerts, "written_at", "expires_at"))
-    set_aside = AppendTable(spark, f"{tmp_path}/quarantine").read()
+    set_aside = SnapshotTable(spark, f"{tmp_path}/quarantine").read()
     set_aside = set_aside.selectExpr("partition_id", "msg_offset", "problem", "bigint(length(value)) AS value_bytes")
     assert_same_table(set_aside, run_sql(feeds.QUARANTINE_BAD_MESSAGES_SQL, awkward_dir))
 
@@ -134,13 +137,30 @@ def test_the_main_job(spark, tmp_path, awkward_dir, run_in_pieces):
     ],
     ids=["three rules", "one pass"],
 )
-def test_a_batch_that_is_fetched_in_pieces_is_judged_whole(spark, awkward_dir, run_in_pieces, start, sql, columns):
-    output = run_in_pieces(
+def test_a_batch_in_pieces_is_judged_whole_in_any_sink(
+    spark, tmp_path, awkward_dir, run_in_pieces, start, sql, columns
+):
+    log, store, own = AlertLog(spark, f"{tmp_path}/log"), AlertStore(spark, f"{tmp_path}/store"), Counter()
+    identity = ("batch_start", "ip", "datets", "reason")
+
+    def save(alerts, write):
+        own.update(rows(alerts, *identity))
+        for table in (log, store):
+            table.add(alerts, write)
+
+    def take_back(alerts, write):
+        own.subtract(rows(alerts, *identity))
+        for table in (log, store):
+            table.withdraw(alerts, write)
+
+    run_in_pieces(
         "topic_messages",
         in_any_order(awkward.messages()),
-        lambda messages, checkpoint, table: start(messages, checkpoint, AlertLog(spark, table)),
+        lambda messages, checkpoint, _: start(messages, checkpoint, FunctionSink(save, take_back)),
     )
-    alerts = AlertLog(spark, output).read()
+    alerts = log.read()
+    assert own == Counter(rows(alerts, *identity))
+    assert rows(store.read(), "ip", "datets") == sorted(set(rows(alerts, "ip", "datets")))
     assert_same_table(alerts.selectExpr("batch_start", "ip", *columns), run_sql(sql, awkward_dir))
     lifetimes = alerts.select("ttl_seconds", F.unix_seconds("expires_at") - F.unix_seconds("written_at"))
     assert set(rows(lifetimes)) == {(432_000, 432_000)}

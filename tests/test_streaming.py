@@ -15,13 +15,13 @@ from clicksieve.operators.cooldown import NUMBERED_ALERT_SCHEMA, space_out
 from clicksieve.operators.rules import CombinedRule
 from clicksieve.queries.detector_jobs import CLOSED_WINDOW_ALERTS_SQL, stream_fraud_job
 from clicksieve.sinks.alerts import AlertLog, AlertSink, AlertStore, FunctionSink
-from clicksieve.sinks.table import AppendTable, SnapshotTable
+from clicksieve.sinks.snapshots import KeyedTable, SnapshotTable
 from clicksieve.sources.spool import Spool
 from clicksieve.sources.topics import FolderTopic
 from clicksieve.streaming import chains, closed_windows, live_tables
 from clicksieve.streaming.ingest import start_relay
 from clicksieve.streaming.micro_batch import start_one_pass_job
-from tests.builders import T0, Feed, acts, as_file, as_messages, frame, roams, rows
+from tests.builders import T0, Feed, acts, as_file, as_if_crashed, as_messages, frame, roams, rows
 from tests.compare import assert_same_table, run_sql
 
 
@@ -67,6 +67,9 @@ def test_a_clock_in_the_future_blinds_the_job_unless_it_is_ignored(spark, tmp_pa
         feed.deliver(as_messages(delivery))
         closed_windows.start_fraud_job(feed.stream(), f"{tmp_path}/c", sink, max_lead_seconds=max_lead).wait()
     assert sink.alerts == alerts
+    set_aside = rows(SnapshotTable(spark, f"{tmp_path}/c/quarantine").read(), "value", "problem")
+    assert set_aside == [(as_messages(from_the_future)[0][3], "ahead")] * len(alerts)
+    assert list(tmp_path.glob("c/actions/*/*")) == []
 
 
 def test_a_roamers_state_is_one_row_and_its_categories_add_up_across_restarts(spark, tmp_path):
@@ -77,7 +80,7 @@ def test_a_roamers_state_is_one_row_and_its_categories_add_up_across_restarts(sp
         feed.deliver(as_messages(delivery))
         job = closed_windows.start_fraud_job(feed.stream(), f"{tmp_path}/c", sink, rule=CombinedRule(max_actions=9_999))
         job.wait()
-        states = [state for progress in job.queries[0].recentProgress for state in progress.stateOperators]
+        states = [state for progress in job.queries[-1].recentProgress for state in progress.stateOperators]
         assert sum(state.numRowsUpdated for state in states) == changed_rows
     assert sink.alerts == [("11",), ("many",)]
 
@@ -86,7 +89,7 @@ def test_a_failing_sink_stops_the_whole_job_and_loses_nothing(spark, tmp_path):
     feed, sink = Feed(spark, tmp_path, "topic_messages"), Recorder("ip", "ttl_seconds", failures=1)
     feed.deliver(as_messages(acts("bot", "click", 6) + acts("clock", "view", 1, T0 + 999)))
     job = closed_windows.start_fraud_job(feed.stream(), f"{tmp_path}/c", sink, 60, every_seconds=1, name="mine")
-    assert job.queries[0].name == "mine"
+    assert job.queries[-1].name == "mine"
     with pytest.raises(StreamingQueryException, match="the store is down"):
         job.wait(120)
     assert spark.streams.active == []
@@ -135,7 +138,7 @@ def test_a_warning_comes_at_once_and_is_revised(spark, tmp_path):
         def after(actions: list[tuple]) -> list[tuple]:
             feed.deliver(actions)
             job.catch_up()
-            return rows(SnapshotTable(spark, f"{tmp_path}/o").read(), "warned_at", "actions_so_far", "confirmed")
+            return rows(KeyedTable(spark, f"{tmp_path}/o").read(), "warned_at", "actions_so_far", "confirmed")
 
         assert after(acts("a", "click", 6, T0 + 20)) == [(T0 + 20, 6, True)]
         assert after(acts("a", "view", 2, T0 + 30)) == [(T0 + 20, 6, False)]
@@ -144,12 +147,13 @@ def test_a_warning_comes_at_once_and_is_revised(spark, tmp_path):
     assert spark.streams.active == []
 
 
-def test_a_leaderboard_can_be_told_to_forget(spark, tmp_path):
+def test_a_leaderboard_counts_late_clicks_without_keeping_stream_state(spark, tmp_path):
     feed = Feed(spark, tmp_path, "ad_actions")
     for delivery in (acts("a", "click") + acts("b", "click", 1, T0 + 9_000), acts("a", "click", 5)):
         feed.deliver(delivery)
-        live_tables.start_leaderboard(feed.stream(), f"{tmp_path}/c", f"{tmp_path}/o", forget_after_seconds=600).wait()
-    assert rows(SnapshotTable(spark, f"{tmp_path}/o").read(), "ip", "clicks") == [("a", 1), ("b", 1)]
+        job = live_tables.start_leaderboard(feed.stream(), f"{tmp_path}/c", f"{tmp_path}/o")
+        assert job.wait() and job.queries[0].lastProgress.stateOperators == []
+    assert rows(SnapshotTable(spark, f"{tmp_path}/o").read(), "ip", "clicks") == [("a", 6), ("b", 1)]
 
 
 def test_a_job_can_run_twice_in_a_session_and_leaves_it_as_it_was(spark, tmp_path):
@@ -169,6 +173,33 @@ def spool_folder(tmp_path):
     return tmp_path / "spool"
 
 
+def archived(folder) -> list[str]:
+    return sorted(path.name for path in folder.glob("*/*"))
+
+
+def test_the_relay_takes_any_name_and_sets_unreadable_files_aside(spark, tmp_path, spool_folder, caplog):
+    names = ["log-2025-03-04T17:05:00.json", "log-2025-03-04T17%3A05%3A00.json", "_log.json", "журнал é.json"]
+    names += ["_metadata", "a=b", "[x]*{y}?#", ":" * 200]
+    for name in [*names, ".unfinished", "not gzip.gz"]:
+        (spool_folder / name).write_text(name, encoding="utf-8")
+    spool, topic = Spool(spark, str(spool_folder)), FolderTopic(f"{tmp_path}/topic")
+    for _ in range(2):
+        start_relay(spool, topic, f"{tmp_path}/checkpoint").wait()
+    assert rows(topic.read(spark), "value") == sorted((name.encode(),) for name in names)
+    assert len(archived(spool_folder / "_completed")) == len(names)
+    assert archived(spool_folder / "_unreadable") == ["not gzip.gz"] and "not gzip.gz" in caplog.text
+
+
+def test_an_old_file_does_not_arrive_before_earlier_deliveries(spark, tmp_path, spool_folder):
+    topic = FolderTopic(f"{tmp_path}/topic")
+    for name, modified in {"first": T0 + 500, "old": T0, "third": T0 + 600}.items():
+        (spool_folder / name).write_text(name)
+        os.utime(spool_folder / name, (modified, modified))
+        start_relay(Spool(spark, str(spool_folder)), topic, f"{tmp_path}/checkpoint").wait()
+    arrivals = rows(topic.read(spark), "value", "arrived_at")
+    assert arrivals == [(b"first", T0 + 500), (b"old", T0 + 500), (b"third", T0 + 600)]
+
+
 def test_the_relay_sends_every_line_once_and_archives_the_files(spark, tmp_path, spool_folder):
     (tmp_path / "topic").mkdir()
     spool, topic = Spool(spark, str(spool_folder), max_files_per_trigger=2), FolderTopic(f"{tmp_path}/topic")
@@ -177,7 +208,7 @@ def test_the_relay_sends_every_line_once_and_archives_the_files(spark, tmp_path,
         for name, content in files.items():
             (spool_folder / name).write_bytes(content)
         start_relay(spool, topic, f"{tmp_path}/checkpoint").wait()
-        assert spool.waiting() == {}
+        assert list(spool.waiting()) == []
         return [value for (value,) in rows(topic.read(spark), "value")]
 
     assert after({"only an empty file": b""}) == []
@@ -185,7 +216,7 @@ def test_the_relay_sends_every_line_once_and_archives_the_files(spark, tmp_path,
     lines = [b"", b"", b" b", b"[a,", b"c]", b"same", b"same", b"\xff"]
     files = {"mixed": b"[a,\r\n b\r\xff\n\nc]\n", "empty": b"", "blank": b"\n", "a b+c": b"same", "copy": b"same"}
     assert after(files) == lines
-    assert sorted(os.listdir(spool_folder / "_completed")) == sorted([*files, "only an empty file"])
+    assert archived(spool_folder / "_completed") == sorted([*files, "only an empty file"])
     assert after({}) == lines
     assert after({"copy": b"same"}) == sorted([*lines, b"same"])
 
@@ -197,7 +228,7 @@ def test_a_relay_on_a_clock_notices_a_sender_that_always_uses_one_name(spark, tm
             (tmp_path / "log").write_text(content)
             (tmp_path / "log").rename(spool_folder / "log")
             for _ in range(60):
-                if len(os.listdir(spool_folder / "_completed")) < delivered:
+                if len(archived(spool_folder / "_completed")) < delivered:
                     job.wait(0)
     assert rows(topic.read(spark), "value") == [(b"first",), (b"second",), (b"second",)]
 
@@ -217,37 +248,25 @@ def test_a_planned_stop_lets_the_running_batch_finish(spark, tmp_path):
     assert len(writes) == 1
 
 
-def test_a_relay_that_dies_while_archiving_only_finishes_that(spark, tmp_path, spool_folder, monkeypatch):
+@pytest.mark.parametrize("step", ["Folder.write_json", "Spool.retire", "Folder.remove"])
+def test_a_relay_that_dies_at_any_step_sends_each_line_once(spark, tmp_path, spool_folder, monkeypatch, step):
     for name in ("a", "b"):
         (spool_folder / name).write_text(name)
-    spool, topic = Spool(spark, str(spool_folder)), FolderTopic(f"{tmp_path}/topic")
+    topic = FolderTopic(f"{tmp_path}/topic")
 
-    def archive_one_and_die(*_):
-        (spool_folder / "a").rename(spool_folder / "_completed" / "a")
-        raise OSError("connection lost")
+    def relay(checkpoint: str) -> None:
+        start_relay(Spool(spark, str(spool_folder), f"{tmp_path}/archive"), topic, checkpoint).wait()
 
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="connection lost"):
-        patch.setattr(Spool, "retire", archive_one_and_die)
-        start_relay(spool, topic, f"{tmp_path}/checkpoint").wait()
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="not callable"):
+        patch.setattr(f"clicksieve.sources.spool.{step}", None)
+        relay(f"{tmp_path}/checkpoint")
+    relay(f"{tmp_path}/checkpoint")
     monkeypatch.setattr(FolderTopic, "publish", None)
-    start_relay(spool, topic, f"{tmp_path}/checkpoint").wait()
-    assert sorted(os.listdir(spool_folder / "_completed")) == ["a", "b"]
+    relay(as_if_crashed(f"{tmp_path}/checkpoint"))
+    assert archived(tmp_path / "archive") == ["a", "b"]
     assert rows(topic.read(spark), "value") == [(b"a",), (b"b",)]
 
 
-def test_a_relay_that_dies_after_sending_does_not_send_again(spark, tmp_path, spool_folder, monkeypatch):
-    (spool_folder / "log").write_text("one\ntwo")
-    spool, topic = Spool(spark, str(spool_folder), f"{tmp_path}/archive"), FolderTopic(f"{tmp_path}/topic")
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr("clicksieve.files.Folder.write_json", None)
-        start_relay(spool, topic, f"{tmp_path}/checkpoint").wait()
-    assert topic.read(spark).count() == 2
-    assert list(spool.waiting()) == ["log"]
-    start_relay(spool, topic, f"{tmp_path}/checkpoint").wait()
-    assert rows(topic.read(spark), "value") == [(b"one",), (b"two",)]
-    assert os.listdir(tmp_path / "archive") == ["log"]
-
-
 def test_files_that_were_moved_in_together_are_judged_together(spark, tmp_path, spool_folder):
     for name, moved_at in {"first": T0 + 500, "second": T0 + 509, "third": T0 + 510}.items():
         (spool_folder / name).write_text(as_file(acts("bot", "view", 4)) + "\nnot an action")
@@ -256,7 +275,7 @@ def test_files_that_were_moved_in_together_are_judged_together(spark, tmp_path,
     chains.start_spool_to_alerts(spool, f"{tmp_path}/c", f"{tmp_path}/o", quarantine=f"{tmp_path}/q").wait()
     alerts = AlertLog(spark, f"{tmp_path}/o").read()
     assert rows(alerts, "batch_start", "ip", "reason", "datets") == [(T0 + 500, "bot", "2", T0 + 100)]
-    assert rows(AppendTable(spark, f"{tmp_path}/q").read(), "value") == [(b"not an action",)] * 3
+    assert rows(SnapshotTable(spark, f"{tmp_path}/q").read(), "value") == [(b"not an action",)] * 3
 
 
 def test_relay_and_all_detectors_run_together_on_a_clock(spark, tmp_path, spool_folder):

@@ -6,7 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from clicksieve.files import Folder
-from clicksieve.sinks.table import AppendTable, Layout, SnapshotTable
+from clicksieve.sinks import snapshots
+from clicksieve.sinks.snapshots import ConcurrentRewrite, KeyedTable, SnapshotTable
+from clicksieve.sinks.table import AppendTable, Layout
 from tests.builders import T0, frame, rows
 
 SCHEMA = "name string, at timestamp, amount bigint"
@@ -39,22 +41,56 @@ def test_a_table_is_divided_by_utc_day_and_describes_itself(spark, tmp_path, tab
         SnapshotTable(spark, f"{tmp_path}/missing")
     with pytest.raises(ValueError, match="must be opened as SnapshotTable"):
         AppendTable(spark, str(tmp_path))
+    with pytest.raises(ValueError, match="span_seconds=600"):
+        SnapshotTable(spark, str(tmp_path), SCHEMA, Layout("at", 600))
 
 
-def test_an_upsert_rewrites_only_the_partitions_it_touches(table, some):
-    untouched = table.read(["2025-03-08"]).inputFiles()
-    table.upsert(some(("b", T1, 5), ("c", T1, 6)), KEY)
-    assert rows(table.read()) == [("a", T0, 1), ("b", T1, 5), ("c", T1, 6)]
-    assert table.read(["2025-03-08"]).inputFiles() == untouched
+def test_an_upsert_writes_only_what_it_changes(spark, tmp_path, some):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, Layout("at", bucket_by="name"), KEY)
+    table.upsert(some(("a", T0, 1), ("b", T0, 2), (None, T0, 3)))
+    before = set(table.read().inputFiles())
+    table.upsert(some(("b", T0, 5), ("c", T1, 6)), delete=some(("b", T0, 0), (None, T0, 0), ("unknown", T0, 0)))
+    after = set(table.read().inputFiles())
+    assert before < after and spark.read.parquet(*after - before).count() == 4
+    for _ in range(2):
+        assert rows(KeyedTable(spark, str(tmp_path)).read()) == [("a", T0, 1), ("b", T0, 5), ("c", T1, 6)]
+        table.compact()
+
+
+def test_many_writes_leave_few_folders_and_the_last_one_wins(spark, tmp_path, some):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, Layout("at"), KEY, max_writes=3, retention_seconds=0)
+    for amount, write in enumerate("zyxwvutz"):
+        table.upsert(some(("a", T0, amount)), write=write)
+        assert len(list(tmp_path.glob("_rows/*/write=*"))) <= 3
+    assert rows(table.read()) == [("a", T0, 6)]
 
 
-def test_a_partition_without_rows_leaves_the_table(table, some):
-    table.upsert(some(), KEY, delete=some(("a", T0, 0)))
+def test_a_partition_without_rows_leaves_the_table(spark, tmp_path, table, some):
+    reopened = SnapshotTable(spark, str(tmp_path), retention_seconds=0)
+    reopened.rewrite(lambda stored: stored.where("name != 'a'"))
     assert rows(table.read()) == [("b", T1, 2)]
-    table.tidy_up()
     assert (table.partitions(), table.superseded()) == (["2025-03-09"], [])
 
 
+def test_a_write_during_a_rewrite_survives_it(spark, tmp_path, table, some):
+    def drop_everything(stored):
+        table.append(some(("meanwhile", T0, 7)))
+        return stored.limit(0)
+
+    SnapshotTable(spark, str(tmp_path), retention_seconds=0).rewrite(drop_everything)
+    assert rows(table.read()) == [("meanwhile", T0, 7)]
+
+
+def test_of_two_rewrites_at_once_the_second_fails(table, some):
+    def be_overtaken(stored):
+        table.replace(some(("first", T0, 7)))
+        return stored
+
+    with pytest.raises(ConcurrentRewrite):
+        table.rewrite(be_overtaken)
+    assert rows(table.read()) == [("b", T1, 2), ("first", T0, 7)]
+
+
 def test_a_repeated_append_changes_nothing(spark, tmp_path, log, some):
     for amount in (3, 4):
         assert rows(log.append(some(("c", T0, amount)), "007")) == [("c", T0, 3)]
@@ -70,7 +106,8 @@ def test_a_repeated_replacement_changes_nothing(table, some):
     assert rows(table.read()) == [("b", T1, 2), ("c", T0, 3)]
 
 
-def test_a_write_sees_what_others_gave_its_groups_but_not_its_own_first_try(log, some):
+def test_a_write_sees_what_others_gave_its_groups_but_not_its_own_first_try(spark, tmp_path, some):
+    log = SnapshotTable(spark, str(tmp_path), SCHEMA, Layout("at", bucket_by="name"), max_writes=1)
     assert log.extend_groups(some(("a", T0, 1), ("b", T0, 2)), KEY, "first")[1] is None
     for _ in range(2):
         fresh, earlier = log.extend_groups(some(("a", T0, 3), ("a", T1, 4)), KEY, "second")
@@ -113,20 +150,25 @@ def test_a_reader_keeps_its_version_and_then_sees_the_next(spark, tmp_path, tabl
     assert rows(reader.read(), "name") == [("b",), ("z",)]
 
 
-@pytest.mark.parametrize(("grace_seconds", "kept"), [(0, 1), (3_600, 5)])
-def test_a_writer_tidies_up_only_what_it_wrote_itself(spark, tmp_path, table, some, monkeypatch, grace_seconds, kept):
-    monkeypatch.setattr("clicksieve.sinks.table.GRACE_SECONDS", grace_seconds)
-    earlier_run = set(tmp_path.glob("day=*/write=*"))
-    writer = SnapshotTable(spark, str(tmp_path))
+def opened_in_a_later_run(spark, path, retention_seconds) -> SnapshotTable:
+    snapshots._made_in_this_run.clear()
+    return SnapshotTable(spark, str(path), retention_seconds=retention_seconds)
+
+
+@pytest.mark.parametrize(("retention_seconds", "kept"), [(0, 1), (3_600, 6), (None, 6)])
+def test_a_writer_tidies_up_only_what_it_wrote_itself(spark, tmp_path, table, some, retention_seconds, kept):
+    earlier_run = set(tmp_path.glob("_rows/day=*/write=*"))
+    writer = opened_in_a_later_run(spark, tmp_path, retention_seconds)
     for amount in range(5):
         writer.replace(some(("a", T0, amount)))
+    writer.compact(["2025-03-08"])
     assert all(path.exists() for path in earlier_run)
-    assert len(set(tmp_path.glob("day=*/write=*")) - earlier_run) == kept
+    assert len(set(tmp_path.glob("_rows/day=*/write=*")) - earlier_run) == kept
     assert rows(table.read()) == [("a", T0, 4), ("b", T1, 2)]
 
 
 def test_rows_of_an_earlier_run_stay_hidden_once_their_partition_is_emptied(spark, tmp_path, table, some):
-    writer = SnapshotTable(spark, str(tmp_path))
+    writer = opened_in_a_later_run(spark, tmp_path, 0)
     writer.replace(some(), ["2025-03-08"])
     writer.tidy_up()
     assert rows(table.read()) == [("b", T1, 2)]
