@@ -10,12 +10,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MEGABYTE = 1 << 20
-
+from clicksieve.llm.expressions import whole_text
 
-def whole_text(text: Column | str) -> Column:
-    """The text with null as empty, and with U+FFFD for bytes that are not UTF-8."""
-    return F.make_valid_utf8(F.coalesce(text, F.lit("")))
+MEGABYTE = 1 << 20
 
 
 def stretches(sizes: np.ndarray, limit: int) -> Iterator[slice]:

@@ -40,7 +40,9 @@ _CUE_OF_WORD = {word: CUE[name] for name, (_, words) in _CUES.items() for word i
 _CONTAINERS = frozenset("div section article main aside nav header footer form td center dialog details".split())
 _UNSEEN = frozenset("template svg select button object canvas video audio".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-_OTHER_BLOCKS = "p ul ol li dl dt dd table tr th caption blockquote pre figure figcaption address fieldset menu summary hr"
+_OTHER_BLOCKS = (
+    "p ul ol li dl dt dd table tr th caption blockquote pre figure figcaption address fieldset menu summary hr"
+)
 _BLOCKS = _CONTAINERS | _UNSEEN | _HEADINGS | frozenset(_OTHER_BLOCKS.split())
 
 # Besides a paragraph, a start tag ends these elements if they were left open.
@@ -111,7 +113,7 @@ class _Page:
         if self._open[-1].unseen:
             return
         if "&" in text:
-            text = unescape(_ENDLESS_REFERENCE.sub("�", text))
+            text = unescape(_ENDLESS_REFERENCE.sub("\ufffd", text))
         self._parts.append(text)
         if self.in_link:
             self._linked += len(text.strip())
@@ -156,7 +158,7 @@ class _Page:
 def leaf_blocks(html: str) -> list[Block]:
     """The visible blocks in page order, with references decoded and each run of white space as one space."""
     page = _Page()
-    parts = iter([*_MARKUP.split(html.lstrip("﻿")), None, None, None, None])
+    parts = iter([*_MARKUP.split(html.lstrip("\ufeff")), None, None, None, None])
     for text, _, closing, tag, attributes in zip(parts, parts, parts, parts, parts):
         if text:
             page.add(text)

@@ -17,8 +17,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clicksieve.llm.batches import map_texts, whole_text
+from clicksieve.llm.batches import map_texts
 from clicksieve.llm.crf import Chains, Crf
+from clicksieve.llm.expressions import whole_text
 from clicksieve.llm.html_blocks import CUE, FURNITURE, Block, Container, leaf_blocks
 from clicksieve.llm.page_layouts import layout_page
 from clicksieve.llm.training import bounded_sample, lot

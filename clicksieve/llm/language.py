@@ -55,7 +55,9 @@ class LanguageModel:
     output_bias: np.ndarray
 
     @classmethod
-    def untrained(cls, languages: tuple[str, ...], filters_per_width: int, random: np.random.Generator) -> LanguageModel:
+    def untrained(
+        cls, languages: tuple[str, ...], filters_per_width: int, random: np.random.Generator
+    ) -> LanguageModel:
         def normal(*shape: int) -> np.ndarray:
             return random.normal(0, 0.2, shape).astype(np.float32)
 
@@ -122,7 +124,8 @@ def _sample_excerpts(labelled: DataFrame, max_documents: int, excerpt_bytes: int
     content = F.col("text").cast("binary")
     start = F.floor(lot("lang", "text") * F.greatest(F.length(content) - excerpt_bytes + 1, F.lit(1))).cast("int")
     place = lot("text") * rivals.cast("map<string, bigint>")[F.col("lang")]
-    excerpts = labelled.select("lang", F.substring(content, start + 1, excerpt_bytes).alias("excerpt"), place.alias("at"))
+    excerpt = F.substring(content, start + 1, excerpt_bytes)
+    excerpts = labelled.select("lang", excerpt.alias("excerpt"), place.alias("at"))
     usable = excerpts.where((F.length("excerpt") > 0) & (F.col("at") < max_documents)).distinct()
     return bounded_sample(usable, F.col("at"), max_documents).sort_by([("lang", "ascending"), ("at", "ascending")])
 

@@ -23,6 +23,9 @@ _PARTS = {
     "article": ("article", "content post entry-content story main"),
 }
 
+# What an article may hold besides paragraphs: the outer tag, that of an item, and the most words in an item.
+_EXHIBITS = [("ul", "li", 14), ("table", "td", 4), ("blockquote", "p", 40), ("div", "pre", 20)]
+
 
 class _Layout(Random):
     """The random choices of one page."""
@@ -88,7 +91,7 @@ class _Layout(Random):
         """Some paragraphs, perhaps under a heading and followed by a list, a table or a quotation."""
         html = self.main_block("h2", self.words(1, 8)) if self.chance(0.3) else ""
         html += "".join(self.main_block(paragraph, self.prose(110)) for _ in range(self.randint(1, 4)))
-        outer, inner, most = self.choice([("ul", "li", 14), ("table", "td", 4), ("blockquote", "p", 40), ("div", "pre", 20)])
+        outer, inner, most = self.choice(_EXHIBITS)
         if self.chance(0.35):
             html += f"<{outer}>{''.join(self.main_block(inner, self.words(1, most)) for _ in range(3))}</{outer}>"
         return html
@@ -97,8 +100,10 @@ class _Layout(Random):
         title = self.main_block("h1", self.words(2, 12)) if self.chance(0.9) else ""
         title = self.wrap("header", title) if self.chance(0.2) else title
         paragraph, section = self.choice(["p"] * 5 + ["div"]), self.choice(["{}"] * 4 + ["<section>{}</section>"])
-        inserts, endings = ("sharing",) * 2 if self.style == "bare" else ("advert sidebar form notice menu", "sharing footer comments")
-        passages = (section.format(self.passage(paragraph)) + self.some(inserts, 0.1) for _ in range(self.randint(1, 3)))
+        inserts = "sharing" if self.style == "bare" else "advert sidebar form notice menu"
+        endings = "sharing" if self.style == "bare" else "sharing footer comments"
+        count = self.randint(1, 3)
+        passages = (section.format(self.passage(paragraph)) + self.some(inserts, 0.1) for _ in range(count))
         body = self.choice(["{}", "{}", "<div>{}</div>"]).format("".join(passages))
         if self.chance(0.1) and title.startswith("<h1>"):
             return title + self.wrap("article", body)

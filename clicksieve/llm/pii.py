@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from clicksieve.llm.expressions import let, running
+from clicksieve.llm.expressions import let, running, whole_text
 
 # A context word counts within this many characters of a span, up to the next span of the same kind.
 CONTEXT_BEFORE, CONTEXT_AFTER = 40, 20
@@ -124,7 +124,9 @@ RECOGNIZERS = (
         raised_by="iban|bank|account|transfer|konto|compte|cuenta",
         lowered_by="serial|sku|tracking",
     ),
-    Recognizer("ssn", r"[0-9](?<![\w-].)[0-9]{2}-[0-9]{2}-[0-9]{4}(?![\w-])", _is_issued_ssn, 0.5, "ssn|social security"),
+    Recognizer(
+        "ssn", r"[0-9](?<![\w-].)[0-9]{2}-[0-9]{2}-[0-9]{4}(?![\w-])", _is_issued_ssn, 0.5, "ssn|social security"
+    ),
     Recognizer("short_card", r"4(?<![0-9].)(?<![0-9][ -].)(?:[ -]?[0-9])++", _is_card(13, 13), 0.4, _CARD_WORDS),
     Recognizer(
         "local_phone",
@@ -198,10 +200,6 @@ def _located_spans(text: Column, recognizers: Sequence[Recognizer], min_score: f
     return F.sort_array(F.concat(*(spans.otherwise(_no_spans()) for spans in searched)))
 
 
-def _whole(text: Column | str) -> Column:
-    return F.make_valid_utf8(F.coalesce(text, F.lit("")))
-
-
 def find_spans(text: Column | str, recognizers: Sequence[Recognizer] = RECOGNIZERS, min_score: float = 0.5) -> Column:
     """The personal data in a whole text: an array of ``kind``, ``start``, ``end`` and ``score``.
 
@@ -211,7 +209,7 @@ def find_spans(text: Column | str, recognizers: Sequence[Recognizer] = RECOGNIZE
 
     A null or empty text has no spans. Each row is judged by its text alone, whatever its length.
     """
-    spans = let(_whole(text), lambda whole: _located_spans(whole, recognizers, min_score))
+    spans = let(whole_text(text), lambda whole: _located_spans(whole, recognizers, min_score))
     return F.transform(spans, lambda span: F.struct(*(span[n].alias(n) for n in ("kind", "start", "end", "score"))))
 
 
@@ -239,4 +237,4 @@ def redact(text: Column | str, recognizers: Sequence[Recognizer] = RECOGNIZERS,
         spans = _located_spans(whole, recognizers, min_score)
         return let(spans, lambda found: F.when(F.size(found) > 0, masked(whole, found)))
 
-    return F.coalesce(let(_whole(text), if_any), text)
+    return F.coalesce(let(whole_text(text), if_any), text)

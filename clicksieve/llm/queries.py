@@ -104,7 +104,8 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of each page, and its length in code points."""
     pages = read_table(spark, data_dir, "pages")
     text = html_extraction.main_text("html", html_extraction.fit_extractor(pages))
-    return spread(pages).select("page_id", "url", text.alias("text")).withColumn("n_chars", F.length("text").cast("long"))
+    extracted = spread(pages).select("page_id", "url", text.alias("text"))
+    return extracted.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -174,5 +174,6 @@ def top_k(
         find,
         "node bigint, query_id bigint, id bigint, score bigint",
     )
-    ranked = candidates.withColumn("rank", F.row_number().over(Window.partitionBy("node").orderBy(F.desc("score"), "id")))
+    best_first = Window.partitionBy("node").orderBy(F.desc("score"), "id")
+    ranked = candidates.withColumn("rank", F.row_number().over(best_first))
     return ranked.where(F.col("rank") <= k).select("query_id", "rank", F.col("id").alias(id_column), "score")

@@ -23,9 +23,9 @@ ODD_TEXTS = [
     "12345 !!! 678",
     "It's  two   spaces,\n\nand they'll  \n go ",
     "ÉCOLE İstanbul ΟΔΟΣ é straße ﬁn",
-    "日本語のテキスト 🙂🙂 \U0001f3f3️‍\U0001f308",
-    "no\xa0break \xa0  em 　wide \x85next \x1c\x1f sep﻿",
-    "nul\x00byte and �",
+    "日本語のテキスト 🙂🙂 \U0001f3f3\ufe0f\u200d\U0001f308",
+    "no\xa0break \xa0  em \u3000wide \x85next \x1c\x1f sep\ufeff",
+    "nul\x00byte and \ufffd",
     "a  <|endoftext|> b<|endoftext|><|endoftext|>  <|startoftext|> <|ENDOFTEXT|> <|endof",
     "a" * 10_001 + " " + "=" * 999 + " " * 777,
     "a very long text of many words. " * 50_000,

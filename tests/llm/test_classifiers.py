@@ -98,7 +98,9 @@ def test_languages_of_whole_and_odd_texts(spark, odd_corpus_dir):
     assert all(row.score == 0 if row.lang == "und" else 1 / 3 <= row.score <= 1 for row in found)
 
 
-@pytest.mark.parametrize("rows, expected", [([], ("und", 0)), ([(None, "aa"), ("x", None)], ("und", 0)), ([("x", "aa")], ("aa", 1))])
+@pytest.mark.parametrize(
+    "rows, expected", [([], ("und", 0)), ([(None, "aa"), ("x", None)], ("und", 0)), ([("x", "aa")], ("aa", 1))]
+)
 def test_too_little_to_learn_languages_from(spark, rows, expected):
     model = language.fit_language_model(spark.createDataFrame(rows, "text string, lang string").coalesce(1))
     assert tuple(model.predict(pa.array(["some text"]))[0].as_py().values()) == expected

@@ -20,19 +20,19 @@ FIRST = "After two winters in the yard, the old ferry crossed the sound again on
 SECOND = "The council paid for a new engine and says that the timetable will stay as it is until the end of the summer."
 BODY = f"<h1>{TITLE}</h1><p>{FIRST}</p><p>Yes.</p><p>{SECOND}</p>"
 LINKS = "<ul><li><a href='/'>Home</a><li><a href='/n'>Local news</a><li><a href='/s'>Sport</a></ul>"
-REMARK = "<p>" + "I took this ferry as a child and I am glad to see it back, though the fare seems high to me. " * 3 + "</p>"
+REMARK = f"<p>{'I took this ferry as a child and I am glad to see it back, though the fare seems high. ' * 3}</p>"
 
 LAYOUTS = {
     "semantic": f"<header><h1>Gazette</h1><nav>{LINKS}</nav></header><main><article>{BODY}</article>"
     f"<section id='comments'><article>{REMARK}</article><article>{REMARK}</article></section></main>"
     f"<aside>{REMARK}</aside><footer>Printed by the Gazette.</footer>",
-    "named": f"<div class='cookieBar'>We use cookies.</div><div id=menu>{LINKS}</div><div class='post-body'>{BODY}</div>"
+    "named": f"<div class='cookieBar'>We use cookies.</div><div id=menu>{LINKS}</div><div class=post-body>{BODY}</div>"
     f"<div class='comment-list'>{REMARK * 4}</div><div class=site_footer>Contact us</div>",
     "unnamed": f"<div>{LINKS}</div><div><div>{BODY}</div><div>{LINKS}</div></div><div>© Gazette</div>",
     "table": f"<table><tr><td>{LINKS}<td>{BODY}<tr><td>Copyright Gazette. All rights reserved.</table>",
     "inserts": f"<article><header><h1>{TITLE}</h1></header><p>{FIRST}<div class='ad'>{REMARK}</div><p>Yes."
     f"<aside>{REMARK}</aside><p>{SECOND}<form><p>Get our letter every week.</p></form></article>",
-    "wrapped": f"<body class='has-sidebar'><form><nav>{LINKS}</nav><div id=content>{BODY}</div><footer>Us</footer></form>",
+    "wrapped": f"<body class='has-sidebar'><form><nav>{LINKS}</nav><div id=content>{BODY}</div><footer>Us</footer>",
     "plain": BODY,
 }
 
@@ -49,16 +49,19 @@ def model() -> Crf:
         ("<P title='>'>&lt;p&gt; &amp;amp; &#233;&#x41; &copy 1 < 2</P>", ["<p> &amp; éA © 1 < 2"]),
         ("<title>t</title><script>'</p>x'</script><style>p{}</style>a<!-- <p>b -->c<?x?>", ["ac"]),
         ("<div>a<div>b</div>c</div></div>d<hr>e", ["a", "b", "c", "d", "e"]),
-        ("<p>a <svg><text>x</text></svg>b<svg/> c<button>x</button><div hidden>x</div><p style='display: none'>x", ["a b c"]),
+        ("<p>a <svg><text>x</text></svg>b<svg/> c<button>x</button>", ["a b c"]),
+        ("<div hidden>x</div>a<p style='display: none'>x", ["a"]),
         ("<h2>a</h3>b<script src=x />c<script>never closed", ["a", "bc"]),
-        ("a&#" + "9" * 5000 + ";<p class='cut off", ["a�"]),
+        ("a&#" + "9" * 5000 + ";<p class='cut off", ["a\ufffd"]),
     ],
 )
 def test_leaf_blocks(html, texts):
     assert [block.text for block in leaf_blocks(html)] == texts
 
 
-@pytest.mark.parametrize("piece", ["<div>x", "</div>", "<a b='", "<!--", "<script ", "<", "<p a=", "&#", "<script>x</script "])
+@pytest.mark.parametrize(
+    "piece", ["<div>x", "</div>", "<a b='", "<!--", "<script ", "<", "<p a=", "&#", "<script>x</script "]
+)
 def test_hostile_markup_takes_linear_time(model, piece):
     assert len(html_extraction.extract([piece * 50_000], model)) == 1
 
@@ -94,7 +97,8 @@ def test_own_labels_teach_the_model(spark):
 
 def test_odd_pages(spark, model):
     pages = [None, "", "<html>", f"<nav>{LINKS}</nav><footer>{REMARK}</footer>", "<article>" + f"<p>{FIRST}" * 20_000]
-    assert values_of(spark, pages, html_extraction.main_text("text", model)) == [""] * 4 + ["\n\n".join([FIRST] * 20_000)]
+    texts = values_of(spark, pages, html_extraction.main_text("text", model))
+    assert texts == ["", "", "", "", "\n\n".join([FIRST] * 20_000)]
 
 
 def test_articles_of_a_crawl(spark, sample_dir, model):

@@ -22,7 +22,8 @@ PLAIN_PATTERNS = {
 def is_valid(kind: str, span: str) -> bool:
     digits = [int(digit) for digit in re.findall("[0-9]", span)][::-1]
     if kind == "card":
-        return 14 <= len(digits) <= 19 and (sum(digits[::2]) + sum(sum(divmod(2 * d, 10)) for d in digits[1::2])) % 10 == 0
+        checksum = sum(digits[::2]) + sum(sum(divmod(2 * digit, 10)) for digit in digits[1::2])
+        return 14 <= len(digits) <= 19 and checksum % 10 == 0
     if kind == "ip":
         return max(map(int, span.split("."))) <= 255
     return kind == "email" or 10 <= len(digits) <= 15

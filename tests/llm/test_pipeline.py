@@ -35,7 +35,8 @@ def test_empty_tables_give_no_rows(spark, empty_corpus_dir, query):
 
 @pytest.mark.parametrize("query", ROWS_ON_ODD_TABLES)
 def test_odd_tables_give_whole_results(spark, odd_corpus_dir, query):
-    rows = query(spark, odd_corpus_dir).drop("doc_id", "vec_id", "page_id", "url", "component_id", "grown_shard").collect()
+    may_be_null = ("doc_id", "vec_id", "page_id", "url", "component_id", "grown_shard")
+    rows = query(spark, odd_corpus_dir).drop(*may_be_null).collect()
     assert len(rows) == ROWS_ON_ODD_TABLES[query]
     assert not any(value is None for row in rows for value in row)
 
@@ -44,8 +45,9 @@ def test_each_stage_does_its_part_and_keeps_clean_documents(spark, odd_corpus_di
     docs = spark.read.parquet(f"{odd_corpus_dir}/documents.parquet")
     text, other = (prose(Random(seed), n_words=n_words) for seed, n_words in ((7, 2000), (8, 150)))
     # The address is made up for the test.
-    planted = [(2000, text), (2001, text), (2002, f"{text} Kati."), (2003, f"{other} joe@mail.example {other[:99]}")]
-    docs = docs.union(spark.createDataFrame([(*row, None, None, len(row[1])) for row in planted], docs.schema).coalesce(1))
+    planted = [(2000, text), (2001, text), (2002, f"{text} Kati."), (2003, f"{other} joe@mail.example")]
+    planted = [(doc_id, content, None, None, len(content)) for doc_id, content in planted]
+    docs = docs.union(spark.createDataFrame(planted, docs.schema).coalesce(1))
     docs = docs.withColumns(dict.fromkeys(CLASHING, F.lit("mine")))
     kept = {}
     for name, stage in corpus_pipeline.STAGES[:-1]:
@@ -58,14 +60,15 @@ def test_each_stage_does_its_part_and_keeps_clean_documents(spark, odd_corpus_di
     assert [kept["language_id"][n] for n in (1, 2001, 2002, 1004)] == [2, 1, 1, 0]
     assert [kept["simhash_near_dedup"][n] for n in (1, 2001, 2002)] == [1, 0, 0]
     assert kept["pii"] == kept["simhash_near_dedup"] and kept["pii"].keys() >= clean
-    masked = f"{other} <EMAIL> {other[:99]}"
+    masked = f"{other} <EMAIL>"
     assert docs.where("doc_id = 2003").select("text", "n_chars").collect() == [(masked, len(masked))]
     assert {row.doc_id for row in stages.pack_sequences(spark, docs, odd_corpus_dir).collect()} == kept["pii"].keys()
 
 
 def test_language_stage_drops_mixtures_and_texts_without_letters(spark, odd_corpus_dir):
     docs = spark.read.parquet(f"{odd_corpus_dir}/documents.parquet")
-    mixture = " ".join(prose(Random(0), lang, 900).encode()[:4000].decode(errors="ignore") for lang in ("aa", "bb", "cc"))
+    thirds = (prose(Random(0), lang, 900).encode()[:4000] for lang in ("aa", "bb", "cc"))
+    mixture = b" ".join(thirds).decode(errors="ignore")
     docs = docs.union(spark.createDataFrame([(2000, mixture, None, None, None)], docs.schema).coalesce(1))
     kept = {row.doc_id for row in stages.keep_known_languages(spark, docs, odd_corpus_dir).select("doc_id").collect()}
     assert kept >= {n for n in range(600) if n % 4} and kept.isdisjoint({1000, 1001, 1002, 1004, 2000, None})

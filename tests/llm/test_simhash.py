@@ -81,7 +81,8 @@ def test_groups_match_brute_force(spark):
     texts += [None, "", "  "]
     random.shuffle(texts)
     found = simhash.near_duplicates(texts_frame(spark, texts), simhash.SimHash(block_rows=16)).collect()
-    assert sorted((n, value % 2**64, group) for n, value, group in found) == plain_groups(list(range(len(texts))), texts)
+    expected = plain_groups(list(range(len(texts))), texts)
+    assert sorted((n, value % 2**64, group) for n, value, group in found) == expected
 
 
 def test_groups_of_a_corpus(spark, sample_dir):
