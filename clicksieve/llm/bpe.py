@@ -14,6 +14,7 @@ from itertools import chain
 from pathlib import Path
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
@@ -41,6 +42,12 @@ def _byte_of_character() -> dict[int, int]:
     return {byte: byte for byte in printable} | {256 + number: byte for number, byte in enumerate(others)}
 
 
+def ids_of_bytes(model: dict, suffix: str = "") -> np.ndarray:
+    """The id that the ``model`` of a tokenizer file gives to each single byte, followed by a suffix."""
+    to_byte = _byte_of_character()
+    return np.array([model["vocab"][chr(code) + suffix] for code in sorted(to_byte, key=to_byte.get)], np.int32)
+
+
 @dataclass(frozen=True)
 class Merges:
     """By rank, the ``left`` and ``right`` token of each merge and its ``result``."""
@@ -48,25 +55,24 @@ class Merges:
     left: np.ndarray
     right: np.ndarray
     result: np.ndarray
-    sorted_pairs: np.ndarray
-    sorted_ranks: np.ndarray
+    pairs: pd.Index
 
     @classmethod
-    def of(cls, triples: list[tuple[int, int, int]]) -> Merges:
-        left, right, result = np.array(triples, np.int64).T
-        made_at = np.full(max(map(max, triples)) + 1, _NONE)
-        made_at[result] = np.arange(len(result))
-        if (np.maximum(made_at[left], made_at[right]) >= np.arange(len(result))).any():
-            raise ValueError("a merge uses a token that a later merge makes")
-        pairs = left << 32 | right
-        ranks = np.argsort(pairs)
-        return cls(left, right, result, pairs[ranks], ranks)
+    def of(cls, model: dict) -> Merges:
+        ids, pairs = model["vocab"], (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
+        left, right, result = np.array([(ids[first], ids[second], ids[first + second]) for first, second in pairs]).T
+        return cls(left, right, result, pd.Index(left << 32 | right))
+
+    def build_on_earlier_ones(self) -> bool:
+        """Whether no merge uses a token that a later one makes, so that each rank comes up only once."""
+        ranks = np.arange(len(self.result))
+        made_at = np.full(np.max([self.left, self.right, self.result]) + 1, _NONE)
+        made_at[self.result] = ranks
+        return bool((np.maximum(made_at[self.left], made_at[self.right]) < ranks).all())
 
     def ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """The rank of each pair of tokens, negative where there is no such merge."""
-        pairs = left.astype(np.int64) << 32 | right
-        found = np.minimum(np.searchsorted(self.sorted_pairs, pairs), len(self.sorted_pairs) - 1)
-        return np.where(self.sorted_pairs[found] == pairs, self.sorted_ranks[found], _NONE)
+        """The rank of each pair of tokens, or -1 where there is no such merge."""
+        return self.pairs.get_indexer(left.astype(np.int64) << 32 | right)
 
 
 class PairIndex:
@@ -91,7 +97,7 @@ class PairIndex:
         ranks = self._merges.ranks(self._token[positions], self._token[self._next[positions]])
         entries = np.sort((ranks << 32 | positions)[ranks >= 0])
         ranks, positions = entries >> 32, entries.astype(np.int32)
-        starts = np.flatnonzero(np.diff(ranks, prepend=_NONE)).tolist()
+        starts = [0, *(1 + (ranks[1:] != ranks[:-1]).nonzero()[0]).tolist()] if len(ranks) else []
         for rank, start, stop in zip(ranks[starts].tolist(), starts, [*starts[1:], None]):
             if rank not in self._occurrences:
                 self._occurrences[rank] = []
@@ -151,19 +157,14 @@ class Vocabulary:
             *map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")),
             *(token[option] for token in added for option in ("single_word", "lstrip", "rstrip")),
         ]
-        if any(unsupported):
+        if any(unsupported) or not (merges := Merges.of(model)).build_on_earlier_ones():
             raise ValueError(f"{path} is not a plain byte-level BPE tokenizer")
         ids, to_byte = model["vocab"], _byte_of_character()
         special_ids = {token["content"]: token["id"] for token in added}
         tokens = {number: token.translate(to_byte).encode("latin-1") for token, number in ids.items()}
         tokens |= {number: token.encode() for token, number in special_ids.items()}
-        pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
-        return cls(
-            pa.array([tokens.get(number, b"") for number in range(max(tokens) + 2)], pa.large_binary()),
-            np.array([ids[chr(character)] for character in sorted(to_byte, key=to_byte.get)], np.int32),
-            Merges.of([(ids[left], ids[right], ids[left + right]) for left, right in pairs]),
-            special_ids,
-        )
+        by_id = pa.array([tokens.get(number, b"") for number in range(max(tokens) + 2)], pa.large_binary())
+        return cls(by_id, ids_of_bytes(model), merges, special_ids)
 
     def _chunks(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """Cut texts before each space that is sure to start a word. Gives the chunks and each text's first."""

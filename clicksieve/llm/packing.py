@@ -8,22 +8,19 @@ Each task packs the documents it reads as they come, so neither texts nor tokens
 
 from __future__ import annotations
 
-import os
-from array import array
 from collections.abc import Iterator
 from itertools import count
-from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from clicksieve.llm.batches import MEGABYTE, flat_bytes, joined_lists, text_stretches, whole_text
+from clicksieve.llm.batches import MEGABYTE, text_stretches
+from clicksieve.llm.expressions import whole_text
+from clicksieve.llm.word_bpe import Encoder
 
 # Tokens are stored as little-endian unsigned 32-bit integers.
 TOKEN_TYPE = np.dtype("<u4")
@@ -33,8 +30,7 @@ MAX_OPEN_WINDOWS = 4096
 
 _PIECE_FIELDS = ("doc_id", "start", "length", "doc_tokens", "offset")
 _PIECES = f"array<struct<{', '.join(f'{name} bigint' for name in _PIECE_FIELDS)}>>"
-_PORTION_BYTES = 4 * MEGABYTE
-_MAX_KNOWN_WORDS = 400_000
+_PORTION_BYTES = 8 * MEGABYTE
 _BATCH_SIZE = 1024
 
 
@@ -100,42 +96,6 @@ class SumOfSquaresPacker:
             yield spare
 
 
-class Encoder:
-    """Gives texts the ids of the tokenizers library. If the tokenizer marks the ends of words, it sees each once."""
-
-    def __init__(self, tokenizer_json: str):
-        # Spark gives a task one core, so the library must not start a thread for every core of the machine.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = Tokenizer.from_str(tokenizer_json)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._known: dict[str, bytes] = {}
-
-    def _encode_each(self, strings: list[str]) -> Iterator[bytes]:
-        for start in range(0, len(strings), _BATCH_SIZE):
-            for found in self._tokenizer.encode_batch_fast(strings[start : start + _BATCH_SIZE], add_special_tokens=False):
-                yield array("I", found.ids).tobytes()
-
-    @staticmethod
-    def _as_lists(packed_ids: list[bytes]) -> pa.ListArray:
-        data, borders = flat_bytes(pa.array(packed_ids, pa.binary()))
-        return pa.ListArray.from_arrays(borders // TOKEN_TYPE.itemsize, data.view(np.uint32))
-
-    def encode(self, texts: pa.Array) -> pa.ListArray:
-        if not getattr(self._tokenizer.model, "end_of_word_suffix", None):
-            return self._as_lists(list(self._encode_each(texts.to_pylist())))
-        word_lists = pc.ascii_split_whitespace(texts)
-        words = word_lists.flatten().dictionary_encode()
-        distinct = words.dictionary.to_numpy(zero_copy_only=False)
-        ids = list(map(self._known.get, distinct))
-        new = [number for number, known in enumerate(ids) if known is None]
-        for number, found in zip(new, self._encode_each(distinct[new].tolist())):
-            ids[number] = found
-        if len(self._known) < _MAX_KNOWN_WORDS:
-            self._known.update((distinct[number], ids[number]) for number in new if len(ids[number]) <= 64)
-        return joined_lists(self._as_lists(ids).take(words.indices), word_lists.offsets.to_numpy())
-
-
 def pack(
     docs: DataFrame,
     tokenizer_path: str,
@@ -157,13 +117,10 @@ def pack(
     A null or empty text is the end id alone. Repeated rows are each packed, and a null id stays
     null. Other columns are ignored, and no rows give no sequences.
     """
-    tokenizer_json = Path(tokenizer_path).read_text(encoding="utf-8")
-    end = np.array([end_id], TOKEN_TYPE)
+    encoder, end = Encoder(tokenizer_path), np.array([end_id], np.int32)
 
     def cut_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[Piece]:
-        encoder = None
         for doc_ids, texts in (batch.columns for batch in batches):
-            encoder = encoder or Encoder(tokenizer_json)
             for stretch in text_stretches(texts, _PORTION_BYTES):
                 for doc_id, text_ids in zip(doc_ids[stretch].to_pylist(), encoder.encode(texts[stretch])):
                     ids = np.concatenate([text_ids.values.to_numpy(), end])

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from hashlib import sha256
 from random import Random
@@ -17,19 +18,21 @@ from tokenizers import Tokenizer
 
 from clicksieve.llm import bpe, packing, queries
 from clicksieve.llm.packing import Piece, SumOfSquaresPacker
+from clicksieve.llm.word_bpe import EVERYDAY_WORD, Encoder
 from tests.llm.corpus import ODD_TEXTS, prose, texts_frame, values_of
 
 BYTE_FILE, WORD_FILE = map(queries.tokenizer_file, ("byte_bpe_50k.json", "word_bpe_49k.json"))
 BYTE_TOKENIZER, WORD_TOKENIZER = map(Tokenizer.from_file, (BYTE_FILE, WORD_FILE))
 VOCABULARY = bpe.Vocabulary.load(BYTE_FILE)
-ENCODERS = [(tokenizer, packing.Encoder(tokenizer.to_str())) for tokenizer in (WORD_TOKENIZER, BYTE_TOKENIZER)]
+ENCODERS = [(WORD_TOKENIZER, Encoder(WORD_FILE)), (BYTE_TOKENIZER, Encoder(BYTE_FILE))]
 
-FRAGMENTS = [*" \n\t\xa0 \x85\x1c'=.0aeéßΣ́<", "  ", "'s", "'ll", "the", "ing", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\xa0 \x85\x1c'=.0aeéßΣ\u0301<", "  ", "'s", "'ll", "the", "ing", "<|endoftext|>"]
 TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.characters(exclude_categories=["Cs", "Cn"])).map("".join)
 
 
 def ids_by(tokenizer: Tokenizer, texts) -> list[list[int]]:
-    return [found.ids for found in tokenizer.encode_batch_fast([text or "" for text in texts], add_special_tokens=False)]
+    encodings = tokenizer.encode_batch_fast([text or "" for text in texts], add_special_tokens=False)
+    return [encoding.ids for encoding in encodings]
 
 
 def sample_texts(sample_dir: str) -> dict[int, str]:
@@ -46,6 +49,12 @@ def test_any_texts_get_the_ids_of_the_library(texts):
         assert encoder.encode(pa.array(["sliced off", *texts])[1:]).to_pylist() == ids_by(tokenizer, texts)
 
 
+def test_every_everyday_character_is_encoded_as_by_the_library():
+    characters = filter(re.compile(EVERYDAY_WORD).match, map(chr, range(0x10000)))
+    texts = [f"{character} a{character}{character}'s.{character}1" for character in characters]
+    assert Encoder(WORD_FILE).encode(pa.array(texts)).to_pylist() == ids_by(WORD_TOKENIZER, texts)
+
+
 def test_odd_texts_survive_the_round_trip(spark):
     assert values_of(spark, ODD_TEXTS, bpe.encode("text", VOCABULARY)) == ids_by(BYTE_TOKENIZER, ODD_TEXTS)
     back = values_of(spark, ODD_TEXTS * 2, bpe.decode(bpe.encode("text", VOCABULARY), VOCABULARY))
@@ -54,7 +63,8 @@ def test_odd_texts_survive_the_round_trip(spark):
 
 def test_decoding_ids_that_no_text_has(spark):
     broken = [[Random(seed).randrange(90, 260) for seed in range(start, start + 9)] for start in range(0, 900, 9)]
-    rows = spark.createDataFrame(list(enumerate([None, [64, None, -1, 99_999, 50256], *broken])), "n int, ids array<int>")
+    id_lists = [None, [64, None, -1, 99_999, 50256], *broken]
+    rows = spark.createDataFrame(list(enumerate(id_lists)), "n int, ids array<int>")
     decoded = [text for _, text in sorted(rows.select("n", bpe.decode("ids", VOCABULARY)).collect())]
     assert decoded == ["", "a<|endoftext|>", *map(BYTE_TOKENIZER.decode, broken)]
 
@@ -83,7 +93,8 @@ def test_each_piece_goes_where_the_sum_of_squares_is_least():
         return (counts[1:20] ** 2).sum()
 
     for size in (random.randint(1, 20) for _ in range(2000)):
-        least = min(squares_after(level, size) for level in range(21 - size) if level == 0 or packer.level_counts[level])
+        levels = [level for level in range(21 - size) if level == 0 or packer.level_counts[level]]
+        least = min(squares_after(level, size) for level in levels)
         packer.place(Piece(0, 0, size, np.zeros(size)))
         assert (packer.level_counts**2).sum() == least
         assert packer.n_open == packer.level_counts.sum()
