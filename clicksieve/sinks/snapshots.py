@@ -45,9 +45,10 @@ class _Version(NamedTuple):
     writes: list[str]
 
 
-def _worth_remembering(writes: Iterable[str]) -> list[str]:
-    """The writes that might be repeated: those with a name, and of a stream's numbered ones only the last."""
-    return list({re.sub(r"-\d{9}$", "-", name): name for name in writes if not name.startswith("unnamed.")}.values())
+def _worth_remembering(writes: list[str]) -> list[str]:
+    """In order, the writes that might be repeated: those with a name, and of a stream's numbered ones the last."""
+    last = {re.sub(r"-\d{9}$", "-", name): place for place, name in enumerate(writes)}
+    return [writes[place] for place in sorted(last.values()) if not writes[place].startswith("unnamed.")]
 
 
 class SnapshotTable(Table):

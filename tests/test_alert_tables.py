@@ -51,6 +51,16 @@ def test_on_a_clock_a_slot_waits_until_every_partition_has_passed_it(spark, tmp_
     assert (sink.added, sink.withdrawn) == ([("bot",)], [])
 
 
+def test_every_pause_flushes_the_slot_before_it(spark, tmp_path):
+    sink = Calls()
+    judge = SlotJudge(spark, ONE_PASS, str(tmp_path), sink, every_seconds=10)
+    for number in (1, 2):
+        two_slots = acts("bot", "view", 31, T0 + 100 * number) + acts("bot", "view", 31, T0 + 100 * number + 10)
+        judge.take(action_frame(spark, two_slots), f"job-{number:09d}")
+        judge.flush()
+        assert len(sink.added) == 2 * number
+
+
 def test_what_a_judge_keeps_stays_flat_and_late_pieces_are_reported(spark, tmp_path, caplog):
     sink, kept = Calls(), []
     judge = SlotJudge(spark, ONE_PASS, str(tmp_path), sink, every_seconds=10)
