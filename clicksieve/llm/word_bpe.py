@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import json
 import os
-from functools import cached_property
 from pathlib import Path
 
 import numpy as np
@@ -78,6 +77,7 @@ class Encoder:
 
     def __init__(self, path: str):
         self._json = Path(path).read_text(encoding="utf-8")
+        self._tokenizer: Tokenizer | None = None
         spec = json.loads(self._json)
         model, self._specials = spec["model"], [token["content"] for token in spec["added_tokens"]]
         self._works_by_word = (
@@ -121,15 +121,16 @@ class Encoder:
         ids = [pa.array([], _IDS)]
         for start in range(0, len(strings), _STRINGS_PER_CALL):
             batch = strings.slice(start, _STRINGS_PER_CALL).to_pylist()
-            encodings = self._library.encode_batch_fast(batch, add_special_tokens=False)
+            encodings = self._library().encode_batch_fast(batch, add_special_tokens=False)
             ids.append(pa.array([encoding.ids for encoding in encodings], _IDS))
         return pa.concat_arrays(ids)
 
-    @cached_property
     def _library(self) -> Tokenizer:
-        # Spark gives a task one core, so the library must not start a thread for every core of the machine.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        tokenizer = Tokenizer.from_str(self._json)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        return tokenizer
+        """The library's tokenizer, loaded only when a text needs it."""
+        if self._tokenizer is None:
+            # Spark gives a task one core, so the library must not start a thread for every core of the machine.
+            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+            self._tokenizer = Tokenizer.from_str(self._json)
+            self._tokenizer.no_truncation()
+            self._tokenizer.no_padding()
+        return self._tokenizer
