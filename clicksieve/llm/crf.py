@@ -9,12 +9,14 @@ import numpy as np
 from clicksieve.llm.batches import enumerate_members
 from clicksieve.llm.training import Adam, softmax
 
+_DECAY = 0.1
+
 
 class Chains:
     """Chains back to back: a row of ``features`` per item, and in ``links`` the kind of its link to the one before."""
 
     def __init__(self, features: np.ndarray, links: np.ndarray, lengths: list[int]):
-        self.features, self.links = features, links
+        self.features, self.links = features.astype(float), links
         _, places = enumerate_members(np.array(lengths, np.int64))
         self.followers = np.flatnonzero(places)
         # The second items of all chains, then the third ones, and so on.
@@ -60,14 +62,15 @@ class Crf:
 
     @classmethod
     def fit(cls, chains: Chains, labels: np.ndarray, n_labels: int, n_links: int, steps: int = 60) -> Crf:
-        """Maximise the likelihood of the labels, under a standard normal prior on the weights."""
+        """Maximise the likelihood of the labels, under a wide normal prior on the weights."""
         model = cls(np.zeros((chains.features.shape[1], n_labels)), np.zeros((n_links, n_labels, n_labels)))
         seen = np.eye(n_labels)[labels]
         seen_pairs = seen[chains.followers - 1, :, None] * seen[chains.followers, None, :]
         of_kind = np.eye(n_links)[chains.links[chains.followers]].T
-        optimiser = Adam([model.emission, model.transition], 0.3, steps)
+        optimiser = Adam([model.emission, model.transition], 0.6, steps)
         for _ in range(steps):
             expected, expected_pairs = model.marginals(chains)
-            by_emission = chains.features.T @ (expected - seen) + model.emission
-            optimiser.step([by_emission, np.tensordot(of_kind, expected_pairs - seen_pairs, 1) + model.transition])
+            by_emission = chains.features.T @ (expected - seen)
+            by_transition = np.tensordot(of_kind, expected_pairs - seen_pairs, 1)
+            optimiser.step([by_emission + _DECAY * model.emission, by_transition + _DECAY * model.transition])
         return model

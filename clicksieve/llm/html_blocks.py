@@ -29,6 +29,8 @@ _CUES = {
     "sharing": ("", "share sharing social tags toolbar"),
     "comments": ("", "comment comments commentlist reply replies respond responses discussion disqus"),
 }
+
+# One bit per cue. As many bits above these say that a second ancestor gives the cue too, as a form in a form does.
 CUE = {name: 1 << bit for bit, name in enumerate(_CUES)}
 
 # The cues, from "menu" on, of what surrounds an article.
@@ -134,7 +136,8 @@ class _Page:
             return
         outer = self._open[-1]
         container = Container(outer.container, len(self.blocks)) if tag in _CONTAINERS else outer.container
-        cues |= outer.cues | _CUE_OF_TAG.get(tag, 0)
+        cues |= _CUE_OF_TAG.get(tag, 0)
+        cues |= outer.cues | (cues & outer.cues) << len(CUE)
         self._open.append(_Element(tag, cues, container, outer.unseen or hidden or tag in _UNSEEN))
         self._n_open[tag] += 1
 

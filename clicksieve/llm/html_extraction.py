@@ -7,10 +7,12 @@ neighbouring blocks, above all those in one element, tend to share their label.
 
 from __future__ import annotations
 
+import operator
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Sequence
 from difflib import SequenceMatcher
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -36,29 +38,47 @@ _SENTENCE_ENDS = '.!?…。"”»'
 _STOCK_PHRASE = re.compile("©|copyright|rights reserved|cookie|privacy policy|subscribe|advertisement|sponsored")
 _SHORT_BLOCK = 300
 
+# The length of a block's description.
+_N_TRAITS = 18
+
 LabelledBlocks = tuple[list[Block], list[bool]]
 
 
-def _focus(blocks: list[Block]) -> tuple[Container, int]:
-    """The container with the most running text in it or just below it, and the cues that all its blocks have."""
+def _weights(blocks: list[Block]) -> dict[Container, float]:
+    """How much running text each container has in it or just below it. Text with cues against it counts little."""
     weights: dict[Container, float] = defaultdict(float)
     for text, link_share, tag, cues, container in blocks:
-        weight = (len(text) + 200 * (tag == "h1")) * (1 - link_share) * 0.02 ** (cues & FURNITURE).bit_count()
+        weight = len(text) * (10 if tag == "h1" else 1) * (1 - link_share) * 0.02 ** (cues & FURNITURE).bit_count()
         weights[container] += weight
         if container.parent:
             weights[container.parent] += 0.6 * weight
-    focus = max(weights, key=weights.get)
-    shared = -1
-    for block in blocks[focus.first : min(focus.stop, len(blocks))]:
-        shared &= block.cues
-    return focus, shared
+    return weights
+
+
+def _span(container: Container, blocks: list[Block]) -> range:
+    return range(container.first, min(container.stop, len(blocks)))
+
+
+def _under_title(blocks: list[Block]) -> range:
+    """The page's longest top heading, and what follows it in the smallest container that holds more."""
+    titles = [number for number, block in enumerate(blocks) if block.tag == "h1"]
+    if not titles:
+        return range(0)
+    title = max(titles, key=lambda number: len(blocks[number].text))
+    container = blocks[title].container
+    while container.parent and container.stop == title + 1:
+        container = container.parent
+    return range(title, _span(container, blocks).stop)
 
 
 def _describe(blocks: list[Block]) -> list[tuple]:
-    focus, focus_cues = _focus(blocks)
-    around = focus.parent or focus
+    weights = _weights(blocks)
+    focus = max(weights, key=weights.get)
+    in_focus, around, under_title = _span(focus, blocks), _span(focus.parent or focus, blocks), _under_title(blocks)
+    focus_cues = reduce(operator.and_, (blocks[number].cues for number in in_focus))
     # A cue that every block has comes from a wrapper around the page, and says nothing of the focus.
     focus_is_furniture = any(focus_cues & ~block.cues & FURNITURE for block in blocks)
+    siblings = Counter(block.container for block in blocks)
     return [
         (
             cues & ~focus_cues,
@@ -66,13 +86,17 @@ def _describe(blocks: list[Block]) -> list[tuple]:
             _GROUP_OF_TAG.get(tag, 0),
             len(text),
             link_share,
+            siblings[container],
+            weights[container] / (weights[focus] or 1),
             container is blocks[number - 1].container,
-            (number >= focus.first) + (number >= focus.stop),
+            (number >= in_focus.start) + (number >= in_focus.stop),
             container is focus,
-            around.first <= number < around.stop,
-            number == focus.first - 1,
+            number in around,
+            number in under_title,
+            number == in_focus.start - 1,
             bool(focus_cues & ~cues),
             focus_is_furniture,
+            bool(under_title),
             text[-1] in _SENTENCE_ENDS,
             len(text) < _SHORT_BLOCK and bool(_STOCK_PHRASE.search(text.lower())),
         )
@@ -82,20 +106,24 @@ def _describe(blocks: list[Block]) -> list[tuple]:
 
 def block_chains(pages: Sequence[list[Block]]) -> Chains:
     """One chain of binary features per page. A link's kind is whether both blocks lie in one container."""
-    rows = np.array([row for blocks in pages if blocks for row in _describe(blocks)], float).reshape(-1, 14)
-    own_cues, shared_cues, tag, length, link_share, same_container, side, *flags = rows.T[:, :, None]
+    rows = np.array([row for blocks in pages if blocks for row in _describe(blocks)], float).reshape(-1, _N_TRAITS)
+    own_cues, shared_cues, tag, length, link_share, siblings, weight, same_container, side, *flags = rows.T[:, :, None]
     own_cues, shared_cues, bits = own_cues.astype(int), shared_cues.astype(int), [*CUE.values(), FURNITURE]
+    own_cues |= own_cues >> len(CUE)
     in_article = (own_cues | shared_cues) & (CUE["article"] | CUE["main"] | CUE["content"]) > 0
-    is_title = tag == _GROUP_OF_TAG["h1"]
     features = [
         own_cues & bits > 0,
         shared_cues & bits > 0,
         tag == range(len(_TAG_GROUPS)),
         length >= _LENGTH_BORDERS,
         link_share >= _LINK_SHARE_BORDERS,
+        siblings >= (2, 4, 7),
+        weight >= (0.1, 0.3),
         side == range(3),
         in_article & (own_cues & FURNITURE == 0),
-        in_article & is_title,
+        in_article & (own_cues & FURNITURE & ~CUE["header"] > 0),
+        ~in_article & (shared_cues & FURNITURE > 0),
+        in_article & (tag == _GROUP_OF_TAG["h1"]),
         *flags,
     ]
     return Chains(np.hstack(features), same_container.ravel().astype(int), list(map(len, pages)))
