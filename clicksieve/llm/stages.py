@@ -14,7 +14,8 @@ from clicksieve.llm.queries import MIN_QUALITY, held_out_of_language, learn_qual
 from clicksieve.llm.text_features import text_features
 from clicksieve.sources.tables import read_table
 
-MIN_LANGUAGE_SCORE = 0.5
+# Under a half, so that a text in two languages stays.
+MIN_LANGUAGE_SCORE = 0.4
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -28,7 +29,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the documents of which no language that this corpus is labelled with makes up at least half.
+    """Drop the documents of which no language that this corpus is labelled with makes up two fifths.
 
     Null texts and those without a letter go. A null ``lang`` is no reason to go, and if all are null,
     every text with a letter stays. Repeated rows share their fate.
