@@ -40,11 +40,11 @@ def held_out_of_language() -> Column:
 
 def learn_quality(docs: DataFrame, labels: DataFrame) -> tuple[QualityModel, DataFrame]:
     """A model that trusts the documents labelled good, but for a held-out fifth, and all documents' features."""
-    features = materialize(spread(docs).select("doc_id", text_features("text").alias("features")))
     good = labels.where(F.col("quality") == 1).select("doc_id", F.lit(True).alias("trusted")).distinct()
-    rows = features.where(~held_out_of_quality()).join(good, "doc_id", "left")
-    rows = rows.select(F.col("doc_id").alias("id"), "features", "trusted", F.lit(True).alias("unlabelled"))
-    return fit_quality_model(materialize(rows)), features
+    features = spread(docs).select("doc_id", text_features("text").alias("features"))
+    features = materialize(features.join(good, "doc_id", "left"))
+    training = features.where(~held_out_of_quality()).withColumns({"id": F.col("doc_id"), "unlabelled": F.lit(True)})
+    return fit_quality_model(training), features
 
 
 def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
