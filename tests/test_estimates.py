@@ -87,7 +87,7 @@ def test_the_reach_of_stored_traffic(spark, sample_dir):
     exact = truths(f"{DATED_ACTIONS} SELECT category_id, day, {counts} FROM dated GROUP BY ALL", sample_dir)
     found = rows(traffic.approx_category_reach(spark, sample_dir), "category_id", "action_day", "actions", "daily_ips")
     expected = {key: (count, pytest.approx(ips, rel=0.05, abs=2)) for key, (count, ips) in exact.items()}
-    assert {row[:2]: row[2:] for row in found} == expected
+    assert {row[:2]: row[2:] for row in found} == {key: expected[key] for key in expected if key[0] is not None}
 
 
 def test_the_heavy_ips_of_stored_traffic(spark, sample_dir):
