@@ -40,6 +40,11 @@ class CoverTree:
         nodes = np.flatnonzero(self.n_leaves == 1)
         return nodes[np.argsort(self.first_leaf[nodes])]
 
+    def radii(self, nodes: np.ndarray) -> np.ndarray | float:
+        """The radii of some nodes, or a plain zero if none has one."""
+        radii = self.radius[nodes]
+        return radii if radii.any() else 0.0
+
     def over_leaves(self, combine: np.ufunc, values: np.ndarray) -> np.ndarray:
         """For each node, combine the values of the leaves below it."""
         combined = values[self.first_leaf]
@@ -94,7 +99,10 @@ def _children(shifted: np.ndarray, radius: float) -> tuple[np.ndarray, np.ndarra
     child = np.zeros(len(shifted), np.int64)
     child[centres] = np.arange(len(centres))
     child[is_covered] = nearest(shifted[is_covered], shifted[centres])
-    return np.lexsort((is_covered, child)), np.bincount(child)
+    # After the first child come the leaves, so that whole runs of siblings have no radius to allow for.
+    sizes = np.bincount(child)
+    comes_late = np.append(False, sizes[1:] > 1)
+    return np.lexsort((is_covered, child, comes_late[child])), sizes[np.argsort(comes_late, kind="stable")]
 
 
 def build_tree(points: np.ndarray) -> tuple[CoverTree, np.ndarray]:
@@ -162,10 +170,11 @@ def walk_pairs(
     """
 
     def descend(a: np.ndarray, b: np.ndarray, products: np.ndarray) -> Iterator[NodePairs]:
-        hopeful = may_match(a, b, products)
-        if not hopeful.any():
+        hopeful = np.flatnonzero(may_match(a, b, products))
+        if not len(hopeful):
             return
-        a, b, products = (np.broadcast_to(values, hopeful.shape)[hopeful] for values in (a, b, products))
+        cells = np.unravel_index(hopeful, products.shape)
+        a, b, products = a.take(cells[0]), b.take(cells[-1]), products.take(hopeful)
         arrived = (left.n_leaves[a] == 1) & (right.n_leaves[b] == 1)
         if arrived.any():
             yield a[arrived], b[arrived], products[arrived]

@@ -46,7 +46,7 @@ def close_leaves(left: CoverTree, right: CoverTree, min_cosine: float) -> Iterat
     max_distance = np.sqrt(2 - 2 * min_cosine) + _SLACK
 
     def may_match(a: np.ndarray, b: np.ndarray, cosines: np.ndarray) -> np.ndarray:
-        return cosines >= 1 - 0.5 * (left.radius[a] + max_distance + right.radius[b]) ** 2
+        return cosines >= 1 - 0.5 * (left.radii(a) + max_distance + right.radii(b)) ** 2
 
     return walk_pairs(left, right, may_match)
 

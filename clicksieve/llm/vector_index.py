@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -31,11 +32,17 @@ _ANCHORS_PER_BLOCK = 32
 
 @dataclass(frozen=True)
 class IndexSize:
-    """A task holds two blocks of about ``block_rows`` vectors. At most ``max_anchors`` are sampled for the crown."""
+    """The bounds of a block, of which a task holds two, and of the sample of anchors."""
 
-    block_rows: int = 8192
+    min_block_rows: int = 8192
+    max_block_bytes: int = 64 << 20
     max_anchors: int = 2048
 
+    def block_rows(self, count: int, width: int, cores: int) -> int:
+        """A block is sent to every block that it meets, so blocks are as large as still gives each core a few pairs."""
+        for_all_cores = int(count / (6 * cores) ** 0.5)
+        return max(1, min(self.max_block_bytes // (8 * width), max(self.min_block_rows, for_all_cores)))
+
 
 def is_finite(vector: Column) -> Column:
     """Whether a vector is there and all its components are finite numbers."""
@@ -63,7 +70,7 @@ def hang_below_anchors(
     numbered = rows.withColumn("node", F.monotonically_increasing_id())
     stored, measured = materialize_and_measure(numbered, count=F.count("*"), width=F.max(F.size("vector")))
     count, width = measured["count"], measured["width"] or 1
-    wanted = min(size.max_anchors, 1 + count * _ANCHORS_PER_BLOCK // size.block_rows)
+    wanted = min(size.max_anchors, 1 + count * _ANCHORS_PER_BLOCK // size.min_block_rows)
     sample = bounded_sample(stored, lot("node") * count, wanted)["vector"]
     crown, _ = build_tree(to_points(_padded(sample, width) if len(sample) else np.ones((1, width))))
     anchors = crown.centre[crown.leaves()]
@@ -95,12 +102,14 @@ class Blocks:
         self.counts, radii = per_anchor(rows, crown, F.count("*"), F.max("distance"))
         self.crown = crown.widened(radii)
         total = max(1, int(self.counts.sum()))
-        self._block_rows = -(-total // -(-total // size.block_rows))
+        most = size.block_rows(total, crown.centre.shape[1], rows.sparkSession.sparkContext.defaultParallelism)
+        self._block_rows = ceil(total / ceil(total / most))
         self._starts = np.minimum(offsets_of(self.counts)[:-1], total - 1)
 
     def block(self) -> Column:
         """A row's block: one of those that its anchor reaches into, by lot."""
-        start, count = (F.get(long_array(values), F.col("anchor").cast("int")) for values in (self._starts, self.counts))
+        anchor = F.col("anchor").cast("int")
+        start, count = F.get(long_array(self._starts), anchor), F.get(long_array(self.counts), anchor)
         return F.floor((start + F.floor(lot("node", "anchor") * count)) / self._block_rows)
 
     def spans(self, leaves: np.ndarray) -> np.ndarray:

@@ -15,7 +15,7 @@ from clicksieve.llm.vector_index import Blocks, IndexSize, block_pairs, hang_bel
 from tests.compare import assert_same_table, run_sql
 from tests.llm.corpus import smallest_reachable
 
-SMALL_BLOCKS = IndexSize(block_rows=100)
+SMALL_BLOCKS = IndexSize(min_block_rows=100, max_block_bytes=100 * 12 * 8)
 NAN, INFINITY = float("nan"), float("inf")
 
 
