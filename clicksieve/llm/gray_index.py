@@ -19,15 +19,20 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clicksieve.llm.batches import flat_bytes
 from clicksieve.plans.workspace import materialize, materialize_and_measure
 
-# A task compares two blocks of at most this many fingerprints at a time.
-BLOCK_ROWS = 16_384
+# Sorted fingerprints are stored in chunks of this many.
+CHUNK_ROWS = 16_384
+
+# A task compares two blocks, and a block is sent to every block that it meets. So a block takes more
+# chunks as the index grows, to keep the blocks under 2^6, until it has 2^8 chunks (32 MB).
+_BLOCK_COUNT_BITS, _MAX_BLOCK_BITS = 6, 8
 
 _LEAF_ROWS = 8
 _FAN_OUT_IN_BLOCK = 4
 _FAN_OUT_BITS_ABOVE = 5
-_BLOCKS_PER_TASK = 256
+_CHUNKS_PER_TASK = 256
 _PAIRS_PER_STEP = 2048
 
 
@@ -91,40 +96,42 @@ def close_positions(left: np.ndarray, right: np.ndarray, max_distance: int) -> I
     return descend(0, np.zeros(1, np.int64), np.zeros(1, np.int64), np.zeros(1, np.uint64), np.zeros(1, np.uint8))
 
 
-def _sorted_blocks(fingerprints: DataFrame, count: int, block_rows: int) -> tuple[DataFrame, int]:
-    """Stored blocks with a ``node`` number that rises in Gray order, and a bound on those numbers."""
+def _sorted_chunks(fingerprints: DataFrame, count: int, chunk_rows: int) -> tuple[DataFrame, int]:
+    """Stored chunks with a ``node`` number that rises in Gray order, and a bound on those numbers."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ordered = np.concatenate([np.zeros(0, np.int64), *(batch[0].to_numpy() for batch in batches)])
-        for number, start in enumerate(range(0, len(ordered), block_rows)):
-            block = ordered[start : start + block_rows]
+        for number, start in enumerate(range(0, len(ordered), chunk_rows)):
+            chunk = ordered[start : start + chunk_rows]
             place = {"task": TaskContext.get().partitionId(), "number": number}
-            shared = {"in_all": np.bitwise_and.reduce(block), "in_any": np.bitwise_or.reduce(block)}
-            yield pa.RecordBatch.from_pylist([{**place, **shared, "members": block.tobytes()}])
+            shared = {"in_all": np.bitwise_and.reduce(chunk), "in_any": np.bitwise_or.reduce(chunk)}
+            yield pa.RecordBatch.from_pylist([{**place, **shared, "members": chunk.tobytes()}])
 
-    tasks = 1 + count // (block_rows * _BLOCKS_PER_TASK)
-    blocks = (
+    n_chunks, cores = 1 + count // chunk_rows, fingerprints.sparkSession.sparkContext.defaultParallelism
+    chunks = (
         fingerprints.select("fingerprint", gray_rank(F.col("fingerprint")).alias("rank"))
-        .repartitionByRange(tasks, "rank")
+        .repartitionByRange(max(min(n_chunks, cores), n_chunks // _CHUNKS_PER_TASK), "rank")
         .sortWithinPartitions("rank")
         .mapInArrow(cut, "task bigint, number bigint, in_all bigint, in_any bigint, members binary")
     )
-    blocks, measured = materialize_and_measure(blocks, stride=F.zeroifnull(F.max("number")) + 1)
-    return blocks.withColumn("node", F.col("task") * measured["stride"] + F.col("number")), tasks * measured["stride"]
+    bounds = {name: F.zeroifnull(F.max(name)) + 1 for name in ("task", "number")}
+    chunks, bounds = materialize_and_measure(chunks, **bounds)
+    node = F.col("task") * bounds["number"] + F.col("number")
+    return chunks.withColumn("node", node), bounds["task"] * bounds["number"]
 
 
-def _close_blocks(blocks: DataFrame, bound: int, max_distance: int) -> DataFrame:
+def _close_blocks(chunks: DataFrame, block_bits: int, height: int, max_distance: int) -> DataFrame:
     """Descend from the root to the pairs of blocks ``a`` <= ``b`` whose shared bits do not rule them out."""
 
     def level(shift: int, side: str) -> DataFrame:
-        nodes = blocks.groupBy(F.shiftright("node", shift).alias(f"child_{side}")).agg(
+        nodes = chunks.groupBy(F.shiftright("node", shift).alias(f"child_{side}")).agg(
             F.bitwise_not(F.bit_and("in_all").bitwiseXOR(F.bit_or("in_any"))).alias(f"mask_{side}"),
             F.bit_and("in_all").alias(f"pattern_{side}"),
         )
         return nodes.withColumn(side, F.shiftright(f"child_{side}", _FAN_OUT_BITS_ABOVE))
 
-    pairs = blocks.sparkSession.range(0, 1, 1, 1).selectExpr("id as a", "id as b", "0L as counted", "0 as differences")
-    for shift in reversed(range(0, bound.bit_length(), _FAN_OUT_BITS_ABOVE)):
+    pairs = chunks.sparkSession.range(0, 1, 1, 1).selectExpr("id as a", "id as b", "0L as counted", "0 as differences")
+    for shift in reversed(range(block_bits, height, _FAN_OUT_BITS_ABOVE)):
         children = pairs.join(level(shift, "a"), "a").join(level(shift, "b"), "b")
         pairs = children.selectExpr(
             "child_a as a",
@@ -139,25 +146,28 @@ def search_index(
     fingerprints: DataFrame,
     count: int,
     max_distance: int,
-    report: Callable[[np.ndarray, Iterator[tuple[np.ndarray, np.ndarray]]], Iterator[pa.RecordBatch]],
+    report: Callable[[np.ndarray, Iterator[tuple[np.ndarray, np.ndarray]]], pa.Table],
     schema: str,
-    block_rows: int = BLOCK_ROWS,
+    chunk_rows: int = CHUNK_ROWS,
 ) -> DataFrame:
     """Index ``count`` distinct values of the column ``fingerprint``, and find every close pair once.
 
     For each pair of blocks, ``report`` gets their fingerprints, and the close pairs as positions among these.
     """
 
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for sides in zip(*batch.columns):
-                left, right = (np.frombuffer(side.as_py(), np.int64) for side in sides)
-                links = ((a, b + len(left)) for a, b in close_positions(left, right, max_distance))
-                yield from report(np.concatenate([left, right]), links)
-
-    blocks, bound = _sorted_blocks(fingerprints, count, block_rows)
-    pairs = _close_blocks(blocks, bound, max_distance)
-    for side in ("a", "b"):
-        pairs = pairs.join(blocks.select(F.col("node").alias(side), F.col("members").alias(f"members_{side}")), side)
-    # A pair of blocks is few bytes but much work, so the number of tasks follows the blocks.
-    return pairs.repartition(bound, "a", "b").select("members_a", "members_b").mapInArrow(search, schema)
+    def search(met: pa.Table) -> pa.Table:
+        met = met.sort_by("node")
+        members, borders = flat_bytes(met["members"].combine_chunks())
+        values, n_left = members.view(np.int64), borders[np.equal(met["block"], met["a"]).sum()] // 8
+        first_right = n_left % len(values)
+        close = close_positions(values[:n_left], values[first_right:], max_distance)
+        return report(values, ((a, first_right + b) for a, b in close))
+
+    chunks, bound = _sorted_chunks(fingerprints, count, chunk_rows)
+    block_bits = min(max(bound.bit_length() - _BLOCK_COUNT_BITS, 0), _MAX_BLOCK_BITS)
+    pairs = _close_blocks(chunks, block_bits, bound.bit_length(), max_distance)
+    sides = pairs.withColumn("block", F.explode(F.array_distinct(F.array("a", "b"))))
+    # A block is few bytes but many copies and much work, so the number of tasks follows the index and not its size.
+    blocks = chunks.select("node", "members", F.shiftright("node", block_bits).alias("block"))
+    sent = blocks.repartition(1 + (bound >> block_bits), "block").join(sides, "block")
+    return sent.repartition(bound, "a", "b").groupBy("a", "b").applyInArrow(search, schema)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from clicksieve.llm.batches import MEGABYTE, map_texts
 from clicksieve.llm.components import EDGE_SCHEMA, Forest, with_component_ids
-from clicksieve.llm.gray_index import BLOCK_ROWS, search_index
+from clicksieve.llm.gray_index import CHUNK_ROWS, search_index
 from clicksieve.plans.skew import skew_join
 from clicksieve.plans.workspace import materialize, materialize_and_count
 
@@ -29,7 +29,7 @@ class SimHash:
     shingle_words: int = 4
     max_distance: int = 4
     seed: int = 42
-    block_rows: int = BLOCK_ROWS
+    chunk_rows: int = CHUNK_ROWS
 
 
 def _shingles(text: bytes, length: int) -> Iterator[Iterator[bytes]]:
@@ -77,16 +77,16 @@ def near_duplicates(
     ignored, and no rows give no rows.
     """
 
-    def spanning_forest(fingerprints: np.ndarray, links: Iterator[tuple]) -> Iterator[pa.RecordBatch]:
+    def spanning_forest(fingerprints: np.ndarray, links: Iterator[tuple]) -> pa.Table:
         forest = Forest(len(fingerprints))
         for first, second in links:
             forest.link(first, second)
-        yield forest.edges(fingerprints)
+        return pa.table(forest.edges(fingerprints))
 
     rows = materialize(docs.select(F.col(id_column).alias("id"), fingerprint(text_column, settings).alias("node")))
     distinct, count = materialize_and_count(rows.groupBy("node").agg(F.min("id").alias("least_id")))
     indexed = distinct.select(F.col("node").alias("fingerprint"))
-    edges = search_index(indexed, count, settings.max_distance, spanning_forest, EDGE_SCHEMA, settings.block_rows)
+    edges = search_index(indexed, count, settings.max_distance, spanning_forest, EDGE_SCHEMA, settings.chunk_rows)
     return skew_join(rows, with_component_ids(distinct, edges), ["node"]).select(
         F.col("id").alias(id_column), F.col("node").alias("fingerprint"), "component_id"
     )

@@ -63,14 +63,15 @@ def test_a_block_finds_each_close_pair_once(count, max_distance):
     assert sorted(found) == plain_pairs(values, max_distance)
 
 
-def test_many_blocks_find_each_close_pair_once(spark):
+@pytest.mark.parametrize("chunk_rows", [37, 5])
+def test_many_blocks_find_each_close_pair_once(spark, chunk_rows):
     def list_pairs(values, links):
-        for a, b in links:
-            yield pa.record_batch({"a": np.minimum(values[a], values[b]), "b": np.maximum(values[a], values[b])})
+        ends = values[np.hstack([np.zeros((2, 0), int), *links])]
+        return pa.table({"a": ends.min(axis=0), "b": ends.max(axis=0)})
 
     values = clustered_fingerprints(1500)
     rows = spark.createDataFrame(pa.table({"fingerprint": values}))
-    found = search_index(rows, len(values), 4, list_pairs, "a bigint, b bigint", block_rows=37)
+    found = search_index(rows, len(values), 4, list_pairs, "a bigint, b bigint", chunk_rows)
     assert sorted(found.collect()) == plain_pairs(values, 4)
 
 
@@ -80,7 +81,7 @@ def test_groups_match_brute_force(spark):
     texts = [f"{text} {prose(random, n_words=random.randint(0, 12))}" for text in originals * 12] + [originals[0]] * 80
     texts += [None, "", "  "]
     random.shuffle(texts)
-    found = simhash.near_duplicates(texts_frame(spark, texts), simhash.SimHash(block_rows=16)).collect()
+    found = simhash.near_duplicates(texts_frame(spark, texts), simhash.SimHash(chunk_rows=16)).collect()
     expected = plain_groups(list(range(len(texts))), texts)
     assert sorted((n, value % 2**64, group) for n, value, group in found) == expected
 
