@@ -20,12 +20,12 @@ from clicksieve.llm.cover_tree import CoverTree, NodePairs, squared_norms, walk_
 from clicksieve.llm.vector_index import (
     Blocks,
     IndexSize,
+    Space,
     block_pairs,
     grow_trees,
     hang_below_anchors,
     is_finite,
     meet,
-    read_tree,
     sent_to_pairs,
 )
 from clicksieve.plans.skew import skew_join
@@ -54,9 +54,9 @@ def close_leaves(left: CoverTree, right: CoverTree, min_cosine: float) -> Iterat
 class _Meeting:
     """The trees of two blocks in one task. Their nodes are numbered through, the left ones first."""
 
-    def __init__(self, left: pa.Table, right: pa.Table):
+    def __init__(self, space: Space, left: pa.Table, right: pa.Table):
         self._alone = left["left_block"][0] == left["right_block"][0]
-        self._trees, self._rows = zip(*map(read_tree, [left] if self._alone else [left, right]))
+        self._trees, self._rows = zip(*map(space.read_tree, [left] if self._alone else [left, right]))
 
     def column(self, name: str) -> pa.Array:
         return pa.concat_arrays([rows[name].combine_chunks() for rows in self._rows])
@@ -72,6 +72,11 @@ def _can_link(vector: Column) -> Column:
     return is_finite(vector) & F.exists(vector, lambda x: x != 0)
 
 
+def _digest() -> dict[str, Column]:
+    """128 bits by which a row finds its distinct vector again, so that the vectors need not be shuffled to it."""
+    return {name: F.xxhash64(F.lit(name), "vector") for name in ("digest_high", "digest_low")}
+
+
 def _walk_distinct(
     rows: DataFrame, min_cosine: float, size: IndexSize, visit: Callable[[_Meeting], pa.Table], schema: str
 ) -> tuple[DataFrame, DataFrame]:
@@ -82,14 +87,15 @@ def _walk_distinct(
         rows.where(_can_link(F.col("vector")))
         .groupBy("vector")
         .agg(F.min("id").alias("least_id"), F.count("*").alias("copies"))
+        .withColumns(_digest())
     )
-    crown, distinct = hang_below_anchors(distinct, _to_unit_length, size)
+    space, crown, distinct = hang_below_anchors(distinct, _to_unit_length, size)
     blocks = Blocks(distinct, crown, size)
     pairs = block_pairs(rows.sparkSession, blocks, blocks, close_leaves(blocks.crown, blocks.crown, min_cosine))
     pairs = pairs.where(F.col("left_block") <= F.col("right_block"))
-    trees = grow_trees(distinct, blocks, "node", "least_id", "copies")
+    trees = grow_trees(distinct, space, blocks, "node", "least_id", "copies")
     sides = (sent_to_pairs(trees, pairs, side) for side in ("left_block", "right_block"))
-    return distinct, meet(*sides, lambda left, right: visit(_Meeting(left, right)), schema)
+    return distinct, meet(*sides, lambda left, right: visit(_Meeting(space, left, right)), schema)
 
 
 def near_pairs(
@@ -147,12 +153,12 @@ def near_duplicates(
     rows = vectors.select(F.col(id_column).cast("bigint").alias("id"), F.col(vector_column).alias("vector"))
     distinct, found = _walk_distinct(rows, min_cosine, size, count_links, "node bigint, parent bigint, links bigint")
     found = materialize(found)
-    counted = distinct.select("node", "vector", "least_id", "copies").join(
+    counted = distinct.select("node", *_digest(), "least_id", "copies").join(
         found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left"
     )
     grouped = with_component_ids(counted, found.where(F.col("node") != F.col("parent")))
     component = F.coalesce("component_id", "id")
-    return skew_join(rows, grouped, ["vector"], "left").select(
+    return skew_join(rows.withColumns(_digest()), grouped, [*_digest()], "left").select(
         F.col("id").alias(id_column),
         (F.zeroifnull("links") + F.zeroifnull(F.col("copies") - 1)).alias("n_links"),
         component.alias("component_id"),

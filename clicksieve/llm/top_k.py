@@ -20,14 +20,13 @@ from clicksieve.llm.cover_tree import CoverTree, NodePairs, squared_norms, walk_
 from clicksieve.llm.vector_index import (
     Blocks,
     IndexSize,
+    Space,
     block_pairs,
-    grow_tree,
     grow_trees,
     hang_below_anchors,
     is_finite,
     meet,
     per_anchor,
-    read_tree,
     sent_to_pairs,
 )
 from clicksieve.plans.workspace import materialize
@@ -89,9 +88,11 @@ def _as_bounds(bars: np.ndarray) -> np.ndarray:
     return np.where(bars == _LOWEST, -np.inf, bars)
 
 
-def _search(query_nodes: pa.Table, data_nodes: pa.Table, k: int, skip_own: bool) -> tuple[pa.Table, _Best]:
+def _search(
+    space: Space, query_nodes: pa.Table, data_nodes: pa.Table, k: int, skip_own: bool
+) -> tuple[pa.Table, _Best]:
     """The queries of one tree, and their best candidates in another."""
-    (queries, query_nodes), (data, data_nodes) = read_tree(query_nodes), read_tree(data_nodes)
+    (queries, query_nodes), (data, data_nodes) = space.read_tree(query_nodes), space.read_tree(data_nodes)
     asking = query_nodes.take(queries.leaves())
     best = _Best(k, asking["bar"].to_numpy(), asking["bar_id"].to_numpy())
     query_ids, data_ids = query_nodes["id"].to_numpy(), data_nodes["id"].to_numpy()
@@ -140,20 +141,21 @@ def top_k(
         return np.floor(scale * np.clip(components, -_MAX_COMPONENT, _MAX_COMPONENT))
 
     def raise_bars(query_rows: pa.Table, data_nodes: pa.Table) -> pa.Table:
-        asking, best = _search(grow_tree(query_rows), data_nodes, k, skip_own)
+        asking, best = _search(space, space.grow_tree(query_rows), data_nodes, k, skip_own)
         kept = {name: asking[name] for name in ("node", "id", "anchor", "point")}
         return pa.table({**kept, "bar": best.bar, "bar_id": best.bar_id})
 
     def find(query_nodes: pa.Table, data_nodes: pa.Table) -> pa.Table:
-        asking, best = _search(query_nodes, data_nodes, k, skip_own)
+        asking, best = _search(space, query_nodes, data_nodes, k, skip_own)
         asking = asking.select(["node", "id"]).take(np.nonzero(best.taken)[0])
         found = {"id": best.ids[best.taken], "score": best.scores[best.taken]}
         return pa.table({"node": asking["node"], "query_id": asking["id"], **found})
 
-    crown, rows = hang_below_anchors(usable(queries, True).unionByName(usable(vectors, False)), to_integers, size)
+    both = usable(queries, True).unionByName(usable(vectors, False))
+    space, crown, rows = hang_below_anchors(both, to_integers, size)
     data = rows.where(~F.col("is_query"))
     data_blocks = Blocks(data, crown, size)
-    data_trees = grow_trees(data, data_blocks, "id")
+    data_trees = grow_trees(data, space, data_blocks, "id")
     asking = rows.where(F.col("is_query") & F.lit(bool(data_blocks.counts.any())))
     query_blocks = Blocks(asking, crown, size)
 
@@ -169,7 +171,7 @@ def top_k(
     anchor_pairs = promising_leaves(query_blocks.crown, data_blocks.crown, worst_bars)
     pairs = block_pairs(vectors.sparkSession, query_blocks, data_blocks, anchor_pairs)
     candidates = meet(
-        sent_to_pairs(grow_trees(barred, query_blocks, "node", "id", "bar", "bar_id"), pairs, "left_block"),
+        sent_to_pairs(grow_trees(barred, space, query_blocks, "node", "id", "bar", "bar_id"), pairs, "left_block"),
         sent_to_pairs(data_trees, pairs, "right_block"),
         find,
         "node bigint, query_id bigint, id bigint, score bigint",

@@ -49,41 +49,66 @@ def is_finite(vector: Column) -> Column:
     return F.coalesce(F.forall(vector, lambda x: F.abs(x.cast("double")) < float("inf")), F.lit(False))
 
 
-def _padded(vectors: pa.Array, width: int) -> np.ndarray:
-    matrix = np.zeros((len(vectors), width))
-    matrix[np.arange(width) < pc.list_value_length(vectors).to_numpy()[:, None]] = pc.list_flatten(vectors).to_numpy()
-    return matrix
-
-
-def _points(rows: pa.Table) -> np.ndarray:
-    data, _ = flat_bytes(rows["point"].combine_chunks())
-    return data.view(np.float64).reshape(rows.num_rows, -1)
+@dataclass(frozen=True)
+class Space:
+    """How vectors become points. They are stored and sent as their own bytes, and converted where they are used."""
+
+    width: int
+    component_type: str
+    to_points: Callable[[np.ndarray], np.ndarray]
+
+    def packed(self, vectors: pa.Array) -> pa.Array:
+        """The bytes of each vector, padded with zeros to the common width."""
+        matrix = np.zeros((len(vectors), self.width), self.component_type)
+        is_given = np.arange(self.width) < pc.list_value_length(vectors).to_numpy()[:, None]
+        matrix[is_given] = pc.list_flatten(vectors).to_numpy()
+        borders = np.arange(len(matrix) + 1) * self.width * matrix.itemsize
+        return cut_bytes(matrix.view(np.uint8).ravel(), borders).cast(pa.binary())
+
+    def points(self, packed: pa.Array) -> np.ndarray:
+        return self.to_points(flat_bytes(packed)[0].view(self.component_type).reshape(-1, self.width).astype(float))
+
+    def grow_tree(self, rows: pa.Table) -> pa.Table:
+        """One row per node of the points' tree, with the other columns of the row at its centre."""
+        tree, at_centre = build_tree(self.points(rows["point"].combine_chunks()))
+        nodes = rows.take(at_centre).append_column("position", pa.array(np.arange(len(at_centre))))
+        for name in ("radius", *_SHAPE):
+            nodes = nodes.append_column(name, pa.array(getattr(tree, name)))
+        return nodes
+
+    def read_tree(self, nodes: pa.Table) -> tuple[CoverTree, pa.Table]:
+        """The tree that ``grow_tree`` wrote, and its rows in the order of its nodes."""
+        nodes = nodes.sort_by("position")
+        shape = {name: nodes[name].to_numpy() for name in ("radius", *_SHAPE)}
+        return CoverTree(self.points(nodes["point"].combine_chunks()), **shape), nodes
 
 
 def hang_below_anchors(
     rows: DataFrame, to_points: Callable[[np.ndarray], np.ndarray], size: IndexSize
-) -> tuple[CoverTree, DataFrame]:
-    """The crown, and the stored rows with a unique ``node``, their ``point``, ``anchor`` and ``distance`` to it.
+) -> tuple[Space, CoverTree, DataFrame]:
+    """The space that ``to_points`` makes of the column ``vector``, the crown, and the stored rows.
 
-    ``to_points`` makes the points from the column ``vector``, padded with zeros to one length.
+    In place of their vector, these have a unique ``node``, a ``point``, an ``anchor`` and the ``distance`` to it.
     """
     numbered = rows.withColumn("node", F.monotonically_increasing_id())
     stored, measured = materialize_and_measure(numbered, count=F.count("*"), width=F.max(F.size("vector")))
-    count, width = measured["count"], measured["width"] or 1
+    count, is_single = measured["count"], dict(rows.dtypes)["vector"] == "array<float>"
+    space = Space(measured["width"] or 1, "float32" if is_single else "float64", to_points)
     wanted = min(size.max_anchors, 1 + count * _ANCHORS_PER_BLOCK // size.min_block_rows)
     sample = bounded_sample(stored, lot("node") * count, wanted)["vector"]
-    crown, _ = build_tree(to_points(_padded(sample, width) if len(sample) else np.ones((1, width))))
+    crown, _ = build_tree(space.points(space.packed(sample if len(sample) else pa.array([[1.0]]))))
     anchors = crown.centre[crown.leaves()]
 
     @F.arrow_udf("point binary, anchor bigint, distance double")
     def located(vectors: pa.Array) -> pa.Array:
-        points = to_points(_padded(vectors, width))
+        packed = space.packed(vectors)
+        points = space.points(packed)
         anchor = nearest(points, anchors)
-        packed = cut_bytes(points.view(np.uint8).ravel(), np.arange(len(points) + 1) * 8 * width).cast(pa.binary())
         distance = np.sqrt(squared_norms(points - anchors[anchor]))
         return pa.StructArray.from_arrays([packed, anchor, distance], ["point", "anchor", "distance"])
 
-    return crown, materialize(stored.withColumn("place", located("vector")).select(*stored.columns, "place.*"))
+    placed = stored.withColumn("place", located("vector")).select(*stored.columns, "place.*").drop("vector")
+    return space, crown, materialize(placed)
 
 
 def per_anchor(rows: DataFrame, crown: CoverTree, *aggregates: Column) -> list[np.ndarray]:
@@ -135,25 +160,11 @@ def block_pairs(spark: SparkSession, left: Blocks, right: Blocks, anchor_pairs:
     )
 
 
-def grow_tree(rows: pa.Table) -> pa.Table:
-    """One row per node of the points' tree, with the other columns of the row at its centre."""
-    tree, at_centre = build_tree(_points(rows))
-    nodes = rows.take(at_centre).append_column("position", pa.array(np.arange(len(at_centre))))
-    for name in ("radius", *_SHAPE):
-        nodes = nodes.append_column(name, pa.array(getattr(tree, name)))
-    return nodes
-
-
-def read_tree(nodes: pa.Table) -> tuple[CoverTree, pa.Table]:
-    """The tree that ``grow_tree`` wrote, and its rows in the order of its nodes."""
-    nodes = nodes.sort_by("position")
-    return CoverTree(_points(nodes), **{name: nodes[name].to_numpy() for name in ("radius", *_SHAPE)}), nodes
-
-
-def grow_trees(rows: DataFrame, blocks: Blocks, *payload: str) -> DataFrame:
+def grow_trees(rows: DataFrame, space: Space, blocks: Blocks, *payload: str) -> DataFrame:
     """Build and store the tree of each ``block``, once for all the tasks that will walk it."""
     blocked = rows.select(blocks.block().alias("block"), "point", *payload)
-    return materialize(blocked.groupBy("block").applyInArrow(grow_tree, f"{blocked.schema.toDDL()}, {_NODE_SCHEMA}"))
+    schema = f"{blocked.schema.toDDL()}, {_NODE_SCHEMA}"
+    return materialize(blocked.groupBy("block").applyInArrow(lambda block: space.grow_tree(block), schema))
 
 
 def sent_to_pairs(trees: DataFrame, pairs: DataFrame, side: str) -> DataFrame:

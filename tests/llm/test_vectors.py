@@ -64,7 +64,7 @@ def test_blocks_of_distant_clusters_never_meet(spark):
     random = np.random.default_rng(2)
     vectors = np.eye(12).repeat(100, axis=0) + random.normal(0, 0.01, (1200, 12))
     rows = frame(spark, list(enumerate(vectors.tolist()))).withColumnRenamed("embedding", "vector")
-    crown, rows = hang_below_anchors(rows, lambda x: x / np.linalg.norm(x, axis=1)[:, None], SMALL_BLOCKS)
+    _, crown, rows = hang_below_anchors(rows, lambda x: x / np.linalg.norm(x, axis=1)[:, None], SMALL_BLOCKS)
     blocks = Blocks(rows, crown, SMALL_BLOCKS)
     assert block_pairs(spark, blocks, blocks, close_leaves(blocks.crown, blocks.crown, 0.95)).count() == 12
 
