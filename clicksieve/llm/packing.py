@@ -49,9 +49,12 @@ class SumOfSquaresPacker:
 
     def __init__(self, capacity: int):
         self.capacity = capacity
+        self._start_afresh()
+
+    def _start_afresh(self) -> None:
         self.n_open = 0
-        self.level_counts = np.zeros(capacity + 1, np.int64)
-        self._windows: list[list[list[Piece]]] = [[] for _ in range(capacity)]
+        self.level_counts = np.zeros(self.capacity + 1, np.int64)
+        self._windows: list[list[list[Piece]]] = [[] for _ in range(self.capacity)]
 
     def best_level(self, size: int) -> int:
         """The fill level to put so many tokens on; 0 opens a window. Ties go to the fullest."""
@@ -80,7 +83,7 @@ class SumOfSquaresPacker:
     def close_all(self, fill_gaps: bool) -> Iterator[list[Piece]]:
         """Hand back the open windows. With ``fill_gaps``, the emptiest are cut up to fill the others."""
         waiting = [(level, window) for level, windows in enumerate(self._windows) for window in windows]
-        self.__init__(self.capacity)
+        self._start_afresh()
         spare: list[Piece] = []
         while waiting:
             level, window = waiting.pop()
