@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import heapq
 import json
+from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import chain
 from pathlib import Path
@@ -20,12 +21,18 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from tokenizers import Regex
+from tokenizers.pre_tokenizers import Split
 
 from clicksieve.llm.batches import MEGABYTE, cut_bytes, flat_bytes, joined_lists, map_texts, offsets_of
 
 # What a byte-level tokenizer takes for a word. No merge reaches across two of them.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
+# Any character outside the long-settled parts of Latin, Greek, Cyrillic, punctuation, kana, Han and Hangul.
+# Whether such a character is a letter can depend on the version of Unicode that a pattern engine knows.
+_UNSETTLED = "[^\\x00-\u036f\u0386-\u052f\u2000-\u2064\u3000-\u30ff\u4e00-\u9fa5\uac00-\ud7a3\uff01-\uff5e]"
+
 # The bytes with which a white-space character can begin in UTF-8.
 _WHITE_SPACE_STARTS = b"\t\n\x0b\x0c\r \xc2\xe1\xe2\xe3"
 
@@ -48,6 +55,12 @@ def ids_of_bytes(model: dict, suffix: str = "") -> np.ndarray:
     return np.array([model["vocab"][chr(code) + suffix] for code in sorted(to_byte, key=to_byte.get)], np.int32)
 
 
+def _word_finder() -> Callable[[str], list[str]]:
+    """Splits a text into words with the tokenizers library's own pattern engine, which is exact but slow."""
+    split = Split(Regex(WORD_PATTERN), "isolated").pre_tokenize_str
+    return lambda text: [word for word, _ in split(text)]
+
+
 @dataclass(frozen=True)
 class Merges:
     """By rank, the ``left`` and ``right`` token of each merge and its ``result``."""
@@ -180,14 +193,16 @@ class Vocabulary:
 
     def _words(self, chunks: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """Split chunks into special tokens and words. Gives those and each chunk's first."""
-        find_words = regex.compile(WORD_PATTERN).findall
-        specials = regex.compile(r"(\L<tokens>)", tokens=self.special_ids)
+        find_words, specials = _word_finder(), regex.compile(r"(\L<tokens>)", tokens=self.special_ids)
         chunks = chunks.cast(pa.large_string())
-        words = list(map(find_words, chunks.to_numpy(zero_copy_only=False)))
+        words = list(map(regex.compile(WORD_PATTERN).findall, chunks.to_numpy(zero_copy_only=False)))
+        is_odd = np.array(pc.match_substring_regex(chunks, _UNSETTLED))
         for token in self.special_ids:
-            for number in np.flatnonzero(pc.match_substring(chunks, token)):
-                parts = enumerate(specials.split(chunks[number].as_py()))
-                words[number] = [word for n, part in parts for word in ([part] if n % 2 else find_words(part))]
+            is_odd |= np.asarray(pc.match_substring(chunks, token))
+        for number in np.flatnonzero(is_odd):
+            chunk = chunks[number].as_py()
+            parts = enumerate(specials.split(chunk) if self.special_ids else [chunk])
+            words[number] = [word for n, part in parts for word in ([part] if n % 2 else find_words(part))]
         return pa.array(list(chain.from_iterable(words)), pa.large_string()), offsets_of(list(map(len, words)))
 
     def _merge(self, words: pa.Array) -> pa.ListArray:

@@ -27,7 +27,7 @@ VOCABULARY = bpe.Vocabulary.load(BYTE_FILE)
 ENCODERS = [(WORD_TOKENIZER, Encoder(WORD_FILE)), (BYTE_TOKENIZER, Encoder(BYTE_FILE))]
 
 FRAGMENTS = [*" \n\t\xa0 \x85\x1c'=.0aeéßΣ\u0301<", "  ", "'s", "'ll", "the", "ing", "<|endoftext|>"]
-TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.characters(exclude_categories=["Cs", "Cn"])).map("".join)
+TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.characters(exclude_categories=["Cs"])).map("".join)
 
 
 def ids_by(tokenizer: Tokenizer, texts) -> list[list[int]]:
@@ -55,6 +55,12 @@ def test_every_everyday_character_is_encoded_as_by_the_library():
     assert Encoder(WORD_FILE).encode(pa.array(texts)).to_pylist() == ids_by(WORD_TOKENIZER, texts)
 
 
+def test_words_end_where_the_library_ends_them_whatever_the_age_of_a_character():
+    codes = [*range(0xD800), *range(0xE000, 0x10000), *range(0x10000, 0x34000, 7)]
+    texts = [f"{character}'s .{character}'d {character} a" for character in map(chr, codes)]
+    assert VOCABULARY.encode(pa.array(texts)).to_pylist() == ids_by(BYTE_TOKENIZER, texts)
+
+
 def test_odd_texts_survive_the_round_trip(spark):
     assert values_of(spark, ODD_TEXTS, bpe.encode("text", VOCABULARY)) == ids_by(BYTE_TOKENIZER, ODD_TEXTS)
     back = values_of(spark, ODD_TEXTS * 2, bpe.decode(bpe.encode("text", VOCABULARY), VOCABULARY))
