@@ -6,12 +6,17 @@ Processing of Hamming-Distance-Based Similarity-Search Queries Over MapReduce",
 pairs, each level adds the differences on the bits that it newly fixes for both sides. Once they
 exceed the limit, the two groups are dropped whole.
 
+Upper nodes fix only a few leading bits, so the limit alone would let most of them meet. The index is
+therefore built once for each ``Turn`` of the bits, and in each the leading bits get a far lower limit.
+A block then meets only itself and its neighbours, and what is shuffled grows with the rows alone.
+
 The upper levels are tables and are descended by joins. The levels below a block are arrays in a task.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -20,20 +25,75 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clicksieve.llm.batches import flat_bytes
+from clicksieve.llm.expressions import long_array
 from clicksieve.plans.workspace import materialize, materialize_and_measure
 
-# Sorted fingerprints are stored in chunks of this many.
+# Sorted fingerprints are stored in chunks of at most this many.
 CHUNK_ROWS = 16_384
 
-# A task compares two blocks, and a block is sent to every block that it meets. So a block takes more
-# chunks as the index grows, to keep the blocks under 2^6, until it has 2^8 chunks (32 MB).
-_BLOCK_COUNT_BITS, _MAX_BLOCK_BITS = 6, 8
+# A task compares two blocks. A block is about as long as the run of one lead, but at most 2^8 chunks (32 MB).
+_MAX_BLOCK_BITS = 8
+
+# Nodes hardly ever fix bits beyond this many segments, so limits on later ones would prune nothing.
+_LIMITED_SEGMENTS = 3
 
 _LEAF_ROWS = 8
 _FAN_OUT_IN_BLOCK = 4
 _FAN_OUT_BITS_ABOVE = 5
 _CHUNKS_PER_TASK = 256
 _PAIRS_PER_STEP = 2048
+_SIGN = np.uint64(1 << 63)
+
+
+@dataclass(frozen=True)
+class Turn:
+    """The bits as a ring of ``max_distance`` + 1 segments, turned so that the one with this ``number`` is the *lead*.
+
+    A close pair has fewer differences than there are segments. So in some turn it has none in the
+    lead, at most one in the first two segments, at most two in the first three, and so on (Qin and
+    Xiao, "Pigeonring: A Principle for Faster Thresholded Similarity Search", 2018).
+    """
+
+    max_distance: int
+    number: int
+
+    def _border(self, segments: int) -> int:
+        return 64 * (self.number + segments) // (self.max_distance + 1)
+
+    @property
+    def shift(self) -> int:
+        """By how many bits the fingerprints are rotated to the left."""
+        return self._border(0)
+
+    @property
+    def tails(self) -> list[int]:
+        """How many bits follow the first segment, the first two, and so on."""
+        limited = min(self.max_distance + 1, _LIMITED_SEGMENTS)
+        return [64 + self.shift - self._border(segments) for segments in range(1, limited + 1)]
+
+    def undo(self, turned: np.ndarray) -> np.ndarray:
+        return _rotated(turned, -self.shift)
+
+    def admits(self, unequal: np.ndarray) -> np.ndarray:
+        """Whether these differing bits, turned already, keep the limits of the leading segments."""
+        return np.logical_and.reduce([np.bitwise_count(unequal >> tail) <= n for n, tail in enumerate(self.tails)])
+
+    def owns(self, unequal: np.ndarray) -> np.ndarray:
+        """Whether this is the first turn that admits them."""
+        owned = self.admits(unequal)
+        for earlier in all_turns(self.max_distance)[: self.number]:
+            owned &= ~earlier.admits(_rotated(unequal, earlier.shift - self.shift))
+        return owned
+
+
+def all_turns(max_distance: int) -> list[Turn]:
+    if not 0 <= max_distance < 64:
+        raise ValueError("max_distance must lie between 0 and 63")
+    return [Turn(max_distance, number) for number in range(max_distance + 1)]
+
+
+def _rotated(bits: np.ndarray, left: int) -> np.ndarray:
+    return bits << left % 64 | bits >> -left % 64
 
 
 def gray_rank(fingerprint: Column) -> Column:
@@ -48,7 +108,7 @@ class BlockIndex:
 
     def __init__(self, fingerprints: np.ndarray, capacity: int):
         self.size = len(fingerprints)
-        self.leaves = self._runs(fingerprints.view(np.uint64), _LEAF_ROWS)
+        self.leaves = self._runs(fingerprints, _LEAF_ROWS)
         self.levels: list[tuple[np.ndarray, np.ndarray, int]] = []
         in_all = in_any = self.leaves
         while _LEAF_ROWS * _FAN_OUT_IN_BLOCK ** len(self.levels) < capacity:
@@ -62,18 +122,24 @@ class BlockIndex:
         return np.ascontiguousarray(np.pad(values, (0, -len(values) % length), "edge").reshape(-1, length).T)
 
 
-def close_positions(left: np.ndarray, right: np.ndarray, max_distance: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """In portions, the positions of all close pairs between two blocks. A block met with itself gives each once."""
+def close_positions(
+    left: np.ndarray, right: np.ndarray, max_distance: int, turn: Turn | None = None
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """In portions, the positions of all close pairs between two blocks, or of those that a ``turn`` owns.
+
+    A block met with itself gives each pair once.
+    """
+    left, right = left.view(np.uint64), right.view(np.uint64)
     alone = left[0] == right[0]
     first, second = (BlockIndex(side, max(len(left), len(right))) for side in (left, right))
 
     def crossed(mine: np.ndarray, a: np.ndarray, combine: np.ufunc, theirs: np.ndarray, b: np.ndarray) -> np.ndarray:
         return combine(mine.take(a, axis=1)[:, None], theirs.take(b, axis=1)[None])
 
-    def survivors(differences: np.ndarray, a: np.ndarray, b: np.ndarray, n_a: int, n_b: int):
-        cells = np.flatnonzero(differences <= max_distance)
-        i, j, pair = np.unravel_index(cells, differences.shape)
-        a, b = a[pair] * len(differences) + i, b[pair] * len(differences) + j
+    def survivors(is_close: np.ndarray, a: np.ndarray, b: np.ndarray, n_a: int, n_b: int):
+        cells = np.flatnonzero(is_close)
+        i, j, pair = np.unravel_index(cells, is_close.shape)
+        a, b = a[pair] * len(is_close) + i, b[pair] * len(is_close) + j
         real = (a <= b if alone else a < n_a) & (b < n_b)
         return a[real], b[real], cells[real]
 
@@ -81,14 +147,17 @@ def close_positions(left: np.ndarray, right: np.ndarray, max_distance: int) -> I
         if depth == len(first.levels):
             distances = np.bitwise_count(crossed(first.leaves, a, np.bitwise_xor, second.leaves, b))
             if distances.min() <= max_distance:
-                a, b, _ = survivors(distances, a, b, first.size, second.size)
-                yield (a[a != b], b[a != b]) if alone else (a, b)
+                a, b, _ = survivors(distances <= max_distance, a, b, first.size, second.size)
+                unequal = left[a] ^ right[b]
+                wanted = (unequal != 0) & (turn is None or turn.owns(unequal))
+                yield a[wanted], b[wanted]
             return
         (masks_a, patterns_a, n_a), (masks_b, patterns_b, n_b) = first.levels[depth], second.levels[depth]
         fixed = crossed(masks_a, a, np.bitwise_and, masks_b, b)
-        unequal = crossed(patterns_a, a, np.bitwise_xor, patterns_b, b)
-        differences = differences + np.bitwise_count(unequal & fixed & ~counted)
-        a, b, cells = survivors(differences, a, b, n_a, n_b)
+        unequal = crossed(patterns_a, a, np.bitwise_xor, patterns_b, b) & fixed
+        differences = differences + np.bitwise_count(unequal & ~counted)
+        is_close = (differences <= max_distance) & (turn is None or turn.admits(unequal))
+        a, b, cells = survivors(is_close, a, b, n_a, n_b)
         below = a, b, fixed.take(cells), differences.take(cells)
         for start in range(0, len(cells), _PAIRS_PER_STEP):
             yield from descend(depth + 1, *(values[start : start + _PAIRS_PER_STEP] for values in below))
@@ -96,50 +165,77 @@ def close_positions(left: np.ndarray, right: np.ndarray, max_distance: int) -> I
     return descend(0, np.zeros(1, np.int64), np.zeros(1, np.int64), np.zeros(1, np.uint64), np.zeros(1, np.uint8))
 
 
-def _sorted_chunks(fingerprints: DataFrame, count: int, chunk_rows: int) -> tuple[DataFrame, int]:
-    """Stored chunks with a ``node`` number that rises in Gray order, and a bound on those numbers."""
+def _chunk_spans(leads: np.ndarray, chunk_rows: int) -> Iterator[slice]:
+    """Cut ascending leads between two different ones, unless one of them fills a chunk alone."""
+    start = 0
+    while start < len(leads):
+        stop = start + chunk_rows
+        if stop < len(leads) and leads[stop] != leads[start]:
+            stop = int(np.searchsorted(leads, leads[stop]))
+        yield slice(start, stop)
+        start = stop
+
+
+def sorted_chunks(fingerprints: DataFrame, turns: list[Turn], chunk_rows: int, tasks: int) -> tuple[DataFrame, int]:
+    """Stored chunks of each ``turn`` with a ``node`` number that rises in Gray order, and the bits of those numbers."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ordered = np.concatenate([np.zeros(0, np.int64), *(batch[0].to_numpy() for batch in batches)])
-        for number, start in enumerate(range(0, len(ordered), chunk_rows)):
-            chunk = ordered[start : start + chunk_rows]
-            place = {"task": TaskContext.get().partitionId(), "number": number}
-            shared = {"in_all": np.bitwise_and.reduce(chunk), "in_any": np.bitwise_or.reduce(chunk)}
-            yield pa.RecordBatch.from_pylist([{**place, **shared, "members": chunk.tobytes()}])
-
-    n_chunks, cores = 1 + count // chunk_rows, fingerprints.sparkSession.sparkContext.defaultParallelism
+        arrays = (np.stack([column.to_numpy() for column in batch.columns]) for batch in batches)
+        turn_numbers, signed_ranks = np.hstack([np.zeros((2, 0), np.int64), *arrays])
+        for turn in np.unique(turn_numbers):
+            ranks = signed_ranks[turn_numbers == turn].view(np.uint64) ^ _SIGN
+            ordered, tail = (ranks ^ ranks >> 1).view(np.int64), turns[turn].tails[0]
+            leads = (ranks ^ _SIGN).view(np.int64) >> tail
+            for number, span in enumerate(_chunk_spans(leads, chunk_rows)):
+                chunk = ordered[span]
+                place = {"turn": turn, "task": TaskContext.get().partitionId(), "number": number}
+                reach = {"first_lead": leads[span][0], "last_lead": leads[span][-1]}
+                shared = {"in_all": np.bitwise_and.reduce(chunk), "in_any": np.bitwise_or.reduce(chunk)}
+                yield pa.RecordBatch.from_pylist([{**place, **reach, **shared, "members": chunk.tobytes()}])
+
+    def turned(turn: Turn) -> Column:
+        return F.shiftleft("fingerprint", turn.shift).bitwiseOR(F.shiftrightunsigned("fingerprint", -turn.shift % 64))
+
+    numbers = ("turn", "task", "number", "first_lead", "last_lead", "in_all", "in_any")
     chunks = (
-        fingerprints.select("fingerprint", gray_rank(F.col("fingerprint")).alias("rank"))
-        .repartitionByRange(max(min(n_chunks, cores), n_chunks // _CHUNKS_PER_TASK), "rank")
+        fingerprints.select(F.posexplode(F.transform(F.array(*map(turned, turns)), gray_rank)).alias("turn", "rank"))
+        .repartitionByRange(tasks, "turn", "rank")
         .sortWithinPartitions("rank")
-        .mapInArrow(cut, "task bigint, number bigint, in_all bigint, in_any bigint, members binary")
+        .mapInArrow(cut, ", ".join([*(f"{name} bigint" for name in numbers), "members binary"]))
     )
     bounds = {name: F.zeroifnull(F.max(name)) + 1 for name in ("task", "number")}
     chunks, bounds = materialize_and_measure(chunks, **bounds)
     node = F.col("task") * bounds["number"] + F.col("number")
-    return chunks.withColumn("node", node), bounds["task"] * bounds["number"]
+    return chunks.withColumn("node", node), (bounds["task"] * bounds["number"]).bit_length()
 
 
-def _close_blocks(chunks: DataFrame, block_bits: int, height: int, max_distance: int) -> DataFrame:
-    """Descend from the root to the pairs of blocks ``a`` <= ``b`` whose shared bits do not rule them out."""
+def close_blocks(chunks: DataFrame, turns: list[Turn], block_bits: int, height: int) -> DataFrame:
+    """Descend from each ``turn``'s root to the pairs of blocks ``a`` <= ``b`` that their shared bits leave over."""
 
     def level(shift: int, side: str) -> DataFrame:
-        nodes = chunks.groupBy(F.shiftright("node", shift).alias(f"child_{side}")).agg(
+        nodes = chunks.groupBy("turn", F.shiftright("node", shift).alias(f"child_{side}")).agg(
             F.bitwise_not(F.bit_and("in_all").bitwiseXOR(F.bit_or("in_any"))).alias(f"mask_{side}"),
             F.bit_and("in_all").alias(f"pattern_{side}"),
+            F.min("first_lead").alias(f"first_lead_{side}"),
+            F.max("last_lead").alias(f"last_lead_{side}"),
         )
         return nodes.withColumn(side, F.shiftright(f"child_{side}", _FAN_OUT_BITS_ABOVE))
 
-    pairs = chunks.sparkSession.range(0, 1, 1, 1).selectExpr("id as a", "id as b", "0L as counted", "0 as differences")
-    for shift in reversed(range(block_bits, height, _FAN_OUT_BITS_ABOVE)):
-        children = pairs.join(level(shift, "a"), "a").join(level(shift, "b"), "b")
-        pairs = children.selectExpr(
-            "child_a as a",
-            "child_b as b",
-            "mask_a & mask_b as counted",
-            "differences + bit_count((pattern_a ^ pattern_b) & mask_a & mask_b & ~counted) as differences",
-        ).where((F.col("a") <= F.col("b")) & (F.col("differences") <= max_distance))
-    return materialize(pairs.select("a", "b"))
+    fixed = F.col("mask_a").bitwiseAND(F.col("mask_b"))
+    unequal = F.col("pattern_a").bitwiseXOR(F.col("pattern_b")).bitwiseAND(fixed)
+    differences = F.col("differences") + F.bit_count(unequal.bitwiseAND(F.bitwise_not("counted")))
+    is_close = (differences <= turns[0].max_distance) & (F.col("first_lead_b") <= F.col("last_lead_a"))
+    for limit, tails in enumerate(zip(*(turn.tails for turn in turns))):
+        tail = F.get(long_array(tails), F.col("turn").cast("int")).cast("int")
+        is_close &= F.bit_count(F.call_function("shiftrightunsigned", unequal, tail)) <= limit
+
+    roots = chunks.sparkSession.range(0, len(turns), 1, 1)
+    pairs = roots.selectExpr("id as turn", "0L as a", "0L as b", "0L as counted", "0 as differences")
+    for shift in reversed(range(block_bits, max(height, block_bits + 1), _FAN_OUT_BITS_ABOVE)):
+        children = pairs.join(level(shift, "a"), ["turn", "a"]).join(level(shift, "b"), ["turn", "b"])
+        survivors = children.where((F.col("child_a") <= F.col("child_b")) & is_close)
+        pairs = survivors.select("turn", "child_a", "child_b", fixed, differences).toDF(*pairs.columns)
+    return materialize(pairs.select("turn", "a", "b"))
 
 
 def search_index(
@@ -154,20 +250,24 @@ def search_index(
 
     For each pair of blocks, ``report`` gets their fingerprints, and the close pairs as positions among these.
     """
+    turns = all_turns(max_distance)
 
     def search(met: pa.Table) -> pa.Table:
-        met = met.sort_by("node")
+        met, turn = met.sort_by("node"), turns[met["turn"][0].as_py()]
         members, borders = flat_bytes(met["members"].combine_chunks())
-        values, n_left = members.view(np.int64), borders[np.equal(met["block"], met["a"]).sum()] // 8
+        values, n_left = members.view(np.uint64), borders[np.equal(met["block"], met["a"]).sum()] // 8
         first_right = n_left % len(values)
-        close = close_positions(values[:n_left], values[first_right:], max_distance)
-        return report(values, ((a, first_right + b) for a, b in close))
-
-    chunks, bound = _sorted_chunks(fingerprints, count, chunk_rows)
-    block_bits = min(max(bound.bit_length() - _BLOCK_COUNT_BITS, 0), _MAX_BLOCK_BITS)
-    pairs = _close_blocks(chunks, block_bits, bound.bit_length(), max_distance)
+        close = close_positions(values[:n_left], values[first_right:], max_distance, turn)
+        return report(turn.undo(values).view(np.int64), ((a, first_right + b) for a, b in close))
+
+    n_chunks, cores = 1 + len(turns) * count // chunk_rows, fingerprints.sparkSession.sparkContext.defaultParallelism
+    # A block is few bytes but much work, so the number of tasks follows the index and not its size.
+    tasks = max(min(n_chunks, cores), n_chunks // _CHUNKS_PER_TASK)
+    chunks, height = sorted_chunks(fingerprints, turns, chunk_rows, tasks)
+    chunks_per_lead = (count >> 64 // len(turns)) // chunk_rows
+    block_bits = min(chunks_per_lead.bit_length(), _MAX_BLOCK_BITS)
+    pairs = close_blocks(chunks, turns, block_bits, height)
     sides = pairs.withColumn("block", F.explode(F.array_distinct(F.array("a", "b"))))
-    # A block is few bytes but many copies and much work, so the number of tasks follows the index and not its size.
-    blocks = chunks.select("node", "members", F.shiftright("node", block_bits).alias("block"))
-    sent = blocks.repartition(1 + (bound >> block_bits), "block").join(sides, "block")
-    return sent.repartition(bound, "a", "b").groupBy("a", "b").applyInArrow(search, schema)
+    blocks = chunks.select("turn", "node", "members", F.shiftright("node", block_bits).alias("block"))
+    sent = blocks.join(sides, ["turn", "block"])
+    return sent.repartition(2 * tasks, *pairs.columns).groupBy(*pairs.columns).applyInArrow(search, schema)

@@ -14,7 +14,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from clicksieve.llm import components, queries, simhash
-from clicksieve.llm.gray_index import close_positions, gray_rank, search_index
+from clicksieve.llm.gray_index import all_turns, close_blocks, close_positions, gray_rank, search_index, sorted_chunks
 from tests.llm.corpus import ODD_TEXTS, prose, smallest_reachable, texts_frame, values_of
 
 
@@ -63,16 +63,44 @@ def test_a_block_finds_each_close_pair_once(count, max_distance):
     assert sorted(found) == plain_pairs(values, max_distance)
 
 
-@pytest.mark.parametrize("chunk_rows", [37, 5])
-def test_many_blocks_find_each_close_pair_once(spark, chunk_rows):
+@pytest.mark.parametrize("max_distance", [0, 1, 2, 3, 4])
+def test_every_way_of_being_close_belongs_to_exactly_one_turn(max_distance):
+    choices = (bits for count in range(max_distance + 1) for bits in combinations([1 << n for n in range(64)], count))
+    unequal = np.fromiter(map(sum, choices), np.uint64)
+    owners = sum(turn.owns(unequal << turn.shift | unequal >> -turn.shift % 64) for turn in all_turns(max_distance))
+    assert (owners == 1).all()
+
+
+def indexed_pairs(spark, values: np.ndarray, max_distance: int, chunk_rows: int) -> list[tuple]:
     def list_pairs(values, links):
         ends = values[np.hstack([np.zeros((2, 0), int), *links])]
         return pa.table({"a": ends.min(axis=0), "b": ends.max(axis=0)})
 
-    values = clustered_fingerprints(1500)
     rows = spark.createDataFrame(pa.table({"fingerprint": values}))
-    found = search_index(rows, len(values), 4, list_pairs, "a bigint, b bigint", chunk_rows)
-    assert sorted(found.collect()) == plain_pairs(values, 4)
+    return sorted(search_index(rows, len(values), max_distance, list_pairs, "a bigint, b bigint", chunk_rows).collect())
+
+
+@pytest.mark.parametrize(("max_distance", "chunk_rows"), [(4, 37), (4, 5), (0, 100), (1, 100), (9, 8)])
+def test_many_blocks_find_each_close_pair_once(spark, max_distance, chunk_rows):
+    values = clustered_fingerprints(1500)
+    assert indexed_pairs(spark, values, max_distance, chunk_rows) == plain_pairs(values, max_distance)
+
+
+def test_a_lead_that_all_share_is_split_over_many_blocks(spark):
+    values = np.unique(clustered_fingerprints(600) | -1 << 48)
+    assert indexed_pairs(spark, values, 4, chunk_rows=25) == plain_pairs(values, 4)
+
+
+@pytest.mark.parametrize("count", [10_000, 80_000])
+def test_a_block_meets_few_others_however_many_there_are(spark, count):
+    turns = all_turns(4)
+    chunks, height = sorted_chunks(spark.range(count).select(F.xxhash64("id").alias("fingerprint")), turns, 200, 4)
+    assert close_blocks(chunks, turns, 0, height).count() <= chunks.count() + 3
+
+
+def test_a_distance_beyond_the_fingerprint_is_refused():
+    with pytest.raises(ValueError, match="max_distance"):
+        all_turns(64)
 
 
 def test_groups_match_brute_force(spark):
