@@ -20,6 +20,9 @@ NodePairs = tuple[np.ndarray, np.ndarray, np.ndarray]
 # Products are taken in squares of this side, which fit in a core's cache.
 _SIDE = 256
 
+# A product that is taken alone costs about as much as this many cells of a matrix product.
+_MATRIX_GAIN = 12
+
 # Below this level the radius has shrunk to rounding error, so all points become leaves.
 _MAX_DEPTH = 48
 
@@ -137,27 +140,51 @@ def build_tree(points: np.ndarray) -> tuple[CoverTree, np.ndarray]:
     return tree, at_centre
 
 
-def _child_pairs(left: CoverTree, right: CoverTree, a: np.ndarray, b: np.ndarray) -> Iterator[NodePairs]:
-    """Pair the children of each pair of nodes: many small families in one go, a large one as matrix products."""
+def _child_runs(tree: CoverTree, parents: np.ndarray) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The children of some nodes, in runs of: the children, the place of each one's parent, and their centres."""
+    family, number = enumerate_members(tree.n_children[parents])
+    children = tree.first_child[parents[family]] + number
+    runs = (slice(start, start + _SIDE) for start in range(0, len(children), _SIDE))
+    return [(children[run], family[run], tree.centre[children[run]]) for run in runs]
 
-    def runs(tree: CoverTree, node: int) -> list[tuple[np.ndarray, np.ndarray]]:
-        first, stop = tree.first_child[node], tree.first_child[node] + tree.n_children[node]
-        borders = [(start, min(start + _SIDE, stop)) for start in range(first, stop, _SIDE)]
-        return [(np.arange(start, end), tree.centre[start:end]) for start, end in borders]
 
+def _in_squares(
+    left: CoverTree, right: CoverTree, a: np.ndarray, b: np.ndarray, paired: np.ndarray | None = None
+) -> Iterator[NodePairs]:
+    """Multiply all children of the nodes ``a`` with all of ``b``. Where parents are not ``paired``, that gives NaN."""
+    column_runs = _child_runs(right, b)
+    for rows, row_parents, row_centres in _child_runs(left, a):
+        for columns, column_parents, column_centres in column_runs:
+            products = row_centres @ column_centres.T
+            if paired is not None:
+                np.putmask(products, ~paired[:, column_parents][row_parents], np.nan)
+            yield rows[:, None], columns[None, :], products
+
+
+def _one_by_one(left: CoverTree, right: CoverTree, a: np.ndarray, b: np.ndarray) -> Iterator[NodePairs]:
+    """Multiply just the children of each pair of nodes."""
     sizes = left.n_children[a] * right.n_children[b]
-    small = np.flatnonzero(sizes < 4 * _SIDE)
-    for stretch in stretches(sizes[small], 32 * _SIDE):
-        family, number = enumerate_members(sizes[small[stretch]])
-        parents_a, parents_b = a[small[stretch]][family], b[small[stretch]][family]
+    for stretch in stretches(sizes, 32 * _SIDE):
+        family, number = enumerate_members(sizes[stretch])
+        parents_a, parents_b = a[stretch][family], b[stretch][family]
         row, column = np.divmod(number, right.n_children[parents_b])
         rows, columns = left.first_child[parents_a] + row, right.first_child[parents_b] + column
         yield rows, columns, np.einsum("ij,ij->i", left.centre[rows], right.centre[columns])
-    for pair in np.flatnonzero(sizes >= 4 * _SIDE):
-        column_runs = runs(right, b[pair])
-        for rows, row_centres in runs(left, a[pair]):
-            for columns, column_centres in column_runs:
-                yield rows[:, None], columns[None, :], row_centres @ column_centres.T
+
+
+def _child_pairs(left: CoverTree, right: CoverTree, a: np.ndarray, b: np.ndarray) -> Iterator[NodePairs]:
+    """Pair the children of each pair of nodes, in matrix products wherever enough of their cells are wanted."""
+    sizes = left.n_children[a] * right.n_children[b]
+    (lefts, row), (rights, column) = (np.unique(nodes, return_inverse=True) for nodes in (a, b))
+    if left.n_children[lefts].sum() * right.n_children[rights].sum() <= _MATRIX_GAIN * sizes.sum():
+        paired = np.zeros((len(lefts), len(rights)), bool)
+        paired[row, column] = True
+        yield from _in_squares(left, right, lefts, rights, None if paired.all() else paired)
+        return
+    is_small = sizes < 4 * _SIDE
+    yield from _one_by_one(left, right, a[is_small], b[is_small])
+    for pair in np.flatnonzero(~is_small):
+        yield from _in_squares(left, right, a[pair, None], b[pair, None])
 
 
 def walk_pairs(
@@ -166,11 +193,13 @@ def walk_pairs(
     """Descend both trees together and yield, in portions, the pairs of leaves that ``may_match`` never ruled out.
 
     Nothing below a rejected pair of nodes is looked at. The walk is depth first and lazy, so a
-    caller may tighten its rule with what it has been given so far.
+    caller may tighten its rule with what it has been given so far. A product of NaN only fills up a
+    matrix: its pair is passed over whatever the rule says.
     """
 
     def descend(a: np.ndarray, b: np.ndarray, products: np.ndarray) -> Iterator[NodePairs]:
         hopeful = np.flatnonzero(may_match(a, b, products))
+        hopeful = hopeful[~np.isnan(products.take(hopeful))]
         if not len(hopeful):
             return
         cells = np.unravel_index(hopeful, products.shape)
@@ -178,8 +207,9 @@ def walk_pairs(
         arrived = (left.n_leaves[a] == 1) & (right.n_leaves[b] == 1)
         if arrived.any():
             yield a[arrived], b[arrived], products[arrived]
-        for children in _child_pairs(left, right, a[~arrived], b[~arrived]):
-            yield from descend(*children)
+        if not arrived.all():
+            for children in _child_pairs(left, right, a[~arrived], b[~arrived]):
+                yield from descend(*children)
 
     root = np.zeros(1, np.int64)
     return descend(root, root, left.centre[:1] @ right.centre[0])

@@ -2,6 +2,7 @@
 
 On the unit sphere a cosine is a distance. Two nodes whose centres are farther apart than that
 distance plus both covering radii can hold no pair, and are dropped with all that lies below them.
+If they are nearer than that distance less both radii, all their pairs link and are counted at once.
 The result is exact. How much is dropped depends on the data: clustered vectors prune well, while
 vectors spread evenly over many dimensions leave most pairs to be multiplied out.
 """
@@ -15,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clicksieve.llm.batches import enumerate_members
 from clicksieve.llm.components import Forest, with_component_ids
 from clicksieve.llm.cover_tree import CoverTree, NodePairs, squared_norms, walk_pairs
 from clicksieve.llm.vector_index import (
@@ -41,12 +43,22 @@ def _to_unit_length(vectors: np.ndarray) -> np.ndarray:
     return scaled / np.sqrt(squared_norms(scaled))[:, None]
 
 
+def _some_may_link(cosines: np.ndarray, radii: np.ndarray | float, min_cosine: float) -> np.ndarray:
+    """Whether two balls, given the cosine of their centres and the sum of their radii, may hold a link."""
+    return cosines >= 1 - 0.5 * (np.sqrt(2 - 2 * min_cosine) + _SLACK + radii) ** 2
+
+
+def _all_link(cosines: np.ndarray, radii: np.ndarray | float, min_cosine: float) -> np.ndarray:
+    """Whether each vector in the one ball is sure to link with each in the other."""
+    reach = np.sqrt(2 - 2 * min_cosine) - _SLACK - radii
+    return cosines >= np.where(reach > 0, 1 - 0.5 * reach**2, np.inf)
+
+
 def close_leaves(left: CoverTree, right: CoverTree, min_cosine: float) -> Iterator[NodePairs]:
     """The pairs of leaves whose balls may hold two unit vectors with that cosine."""
-    max_distance = np.sqrt(2 - 2 * min_cosine) + _SLACK
 
     def may_match(a: np.ndarray, b: np.ndarray, cosines: np.ndarray) -> np.ndarray:
-        return cosines >= 1 - 0.5 * (left.radii(a) + max_distance + right.radii(b)) ** 2
+        return _some_may_link(cosines, left.radii(a) + right.radii(b), min_cosine)
 
     return walk_pairs(left, right, may_match)
 
@@ -56,18 +68,79 @@ class _Meeting:
 
     def __init__(self, space: Space, left: pa.Table, right: pa.Table):
         self._alone = left["left_block"][0] == left["right_block"][0]
-        self._trees, self._rows = zip(*map(space.read_tree, [left] if self._alone else [left, right]))
+        self.trees, self._rows = zip(*map(space.read_tree, [left] if self._alone else [left, right]))
+        self.roots = [0] if self._alone else [0, left.num_rows]
 
     def column(self, name: str) -> pa.Array:
         return pa.concat_arrays([rows[name].combine_chunks() for rows in self._rows])
 
-    def links(self, min_cosine: float) -> Iterator[NodePairs]:
-        shift = 0 if self._alone else self._rows[0].num_rows
-        for a, b, cosines in close_leaves(self._trees[0], self._trees[-1], min_cosine):
-            linked = (cosines >= min_cosine) & (a < b + shift)
+    def links(self, min_cosine: float, take_whole: Callable[..., None] | None = None) -> Iterator[NodePairs]:
+        """Each linked pair of leaves once, but for those below the pairs of nodes that were given to ``take_whole``.
+
+        It gets left nodes, right nodes and a mask of the pairs among them below which everything links.
+        """
+        left, right, shift = self.trees[0], self.trees[-1], self.roots[-1]
+
+        def is_open(a: np.ndarray, b: np.ndarray, cosines: np.ndarray) -> np.ndarray:
+            radii = left.radii(a) + right.radii(b)
+            hopeful = _some_may_link(cosines, radii, min_cosine)
+            if self._alone:
+                hopeful &= left.first_leaf[a] <= left.first_leaf[b]
+            if take_whole and (cosines >= min_cosine).any():
+                whole = hopeful & (a != b + shift) & _all_link(cosines, radii, min_cosine)
+                take_whole(a, b + shift, whole)
+                hopeful &= ~whole
+            return hopeful
+
+        for a, b, cosines in walk_pairs(left, right, is_open):
+            linked = (cosines >= min_cosine) & (a != b + shift)
             yield a[linked], b[linked] + shift, cosines[linked]
 
 
+class _Tally:
+    """Counts and joins the links of a meeting. A link between two nodes stands for all pairs of rows below them."""
+
+    def __init__(self, meeting: _Meeting):
+        self._meeting = meeting
+        copies = meeting.column("copies").to_numpy()
+        below = (tree.over_leaves(np.add, copies[n + tree.leaves()]) for tree, n in zip(meeting.trees, meeting.roots))
+        self._rows_below = np.concatenate(list(below))
+        self._forest, self._links = Forest(len(copies)), np.zeros(len(copies), np.int64)
+
+    def add_pairs(self, a: np.ndarray, b: np.ndarray) -> None:
+        np.add.at(self._links, a, self._rows_below[b])
+        np.add.at(self._links, b, self._rows_below[a])
+        self._forest.link(a, b)
+
+    def add_marked(self, a: np.ndarray, b: np.ndarray, linked: np.ndarray) -> None:
+        """Add the pairs under a mask. A crowded matrix is summed by row and column, and its pairs are never listed."""
+        if np.count_nonzero(linked) <= a.size + b.size:
+            cells = np.unravel_index(np.flatnonzero(linked), linked.shape)
+            self.add_pairs(a.take(cells[0]), b.take(cells[-1]))
+            return
+        a, b = a.ravel(), b.ravel()
+        self._links[a] += np.einsum("ij,j->i", linked, self._rows_below[b])
+        self._links[b] += np.einsum("ij,i->j", linked, self._rows_below[a])
+        while (apart := linked & (self._forest.root[a, None] != self._forest.root[b])).any():
+            rows, columns = apart.any(axis=1), apart.any(axis=0)
+            self._forest.link(a[rows], b[apart.argmax(axis=1)[rows]])
+            self._forest.link(a[apart.argmax(axis=0)[columns]], b[columns])
+
+    def by_vector(self) -> pa.Table:
+        """Hand the links of inner nodes down, and give each linked ``node`` with a ``parent`` and its ``links``."""
+        for tree, root in zip(self._meeting.trees, self._meeting.roots):
+            level = np.zeros(1, np.int64)
+            while len(level := level[tree.n_leaves[level] > 1]):
+                family, number = enumerate_members(tree.n_children[level])
+                parents, level = root + level[family], tree.first_child[level[family]] + number
+                inherited = self._links[parents]
+                self._links[root + level] += inherited
+                self._forest.link(parents[inherited > 0], root + level[inherited > 0])
+        nodes, is_leaf = self._meeting.column("node").to_numpy(), self._meeting.column("n_leaves").to_numpy() == 1
+        table = pa.table({"node": nodes, "parent": nodes[self._forest.root], "links": self._links})
+        return table.filter(is_leaf & (self._links > 0))
+
+
 def _can_link(vector: Column) -> Column:
     return is_finite(vector) & F.exists(vector, lambda x: x != 0)
 
@@ -133,7 +206,7 @@ def near_duplicates(
     """For each row: its id, ``n_links``, ``component_id`` (the smallest id it reaches) and ``kept`` (it has that id).
 
     Cosines are taken in double precision, and one equal to ``min_cosine`` links. Equal vectors are
-    indexed once. A task hands on one row per linked vector, not one per pair.
+    indexed once, and near copies are counted in bulk. A task hands on one row per linked vector, not one per pair.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing.
     A shorter vector is padded with zeros. Repeated rows link with each other and each comes back. A
@@ -142,13 +215,10 @@ def near_duplicates(
     """
 
     def count_links(meeting: _Meeting) -> pa.Table:
-        nodes, copies = meeting.column("node").to_numpy(), meeting.column("copies").to_numpy()
-        forest, links = Forest(len(nodes)), np.zeros(len(nodes), np.int64)
-        for a, b, _ in meeting.links(min_cosine):
-            np.add.at(links, a, copies[b])
-            np.add.at(links, b, copies[a])
-            forest.link(a, b)
-        return pa.table({"node": nodes, "parent": nodes[forest.root], "links": links}).filter(links > 0)
+        tally = _Tally(meeting)
+        for a, b, _ in meeting.links(min_cosine, take_whole=tally.add_marked):
+            tally.add_pairs(a, b)
+        return tally.by_vector()
 
     rows = vectors.select(F.col(id_column).cast("bigint").alias("id"), F.col(vector_column).alias("vector"))
     distinct, found = _walk_distinct(rows, min_cosine, size, count_links, "node bigint, parent bigint, links bigint")

@@ -60,6 +60,15 @@ def test_a_walk_without_pruning_meets_every_pair_once():
     assert sorted(np.concatenate([at_left[a] * 90 + at_right[b] for a, b, _ in steps])) == list(range(300 * 90))
 
 
+@pytest.mark.parametrize("dimensions", [2, 4, 8])
+def test_a_pruned_walk_meets_every_close_pair_once(dimensions):
+    points = unit(np.random.default_rng(dimensions).normal(size=(1500, dimensions)))
+    (left, at_left), (right, at_right) = build_tree(points[:1000]), build_tree(points[1000:])
+    met = np.concatenate([at_left[a] * 500 + at_right[b] for a, b, _ in close_leaves(left, right, 0.9)])
+    cosines = (points[:1000] @ points[1000:].T).ravel()
+    assert sorted(met[cosines[met] >= 0.9]) == np.flatnonzero(cosines >= 0.9).tolist()
+
+
 def test_blocks_of_distant_clusters_never_meet(spark):
     random = np.random.default_rng(2)
     vectors = np.eye(12).repeat(100, axis=0) + random.normal(0, 0.01, (1200, 12))
@@ -69,12 +78,23 @@ def test_blocks_of_distant_clusters_never_meet(spark):
     assert block_pairs(spark, blocks, blocks, close_leaves(blocks.crown, blocks.crown, 0.95)).count() == 12
 
 
+def plain_duplicates(vectors: np.ndarray) -> list[tuple]:
+    linked = (unit(vectors) @ unit(vectors).T >= 0.95) & ~np.eye(len(vectors), dtype=bool)
+    components = smallest_reachable(range(len(vectors)), zip(*np.nonzero(np.triu(linked))))
+    return [(n, linked[n].sum(), component, n == component) for n, component in enumerate(components)]
+
+
 def test_near_duplicates_match_brute_force(spark, cloud):
-    linked = (unit(cloud) @ unit(cloud).T >= 0.95) & ~np.eye(len(cloud), dtype=bool)
-    components = smallest_reachable(range(len(cloud)), zip(*np.nonzero(np.triu(linked))))
-    expected = [(n, linked[n].sum(), component, n == component) for n, component in enumerate(components)]
     vectors = frame(spark, list(enumerate(cloud.tolist())))
-    assert sorted(near_duplicates(vectors, size=SMALL_BLOCKS).collect()) == expected
+    assert sorted(near_duplicates(vectors, size=SMALL_BLOCKS).collect()) == plain_duplicates(cloud)
+
+
+def test_crowds_that_link_wholly_mostly_or_hardly_match_brute_force(spark):
+    random = np.random.default_rng(3)
+    spreads = (1e-9, 0.02, 0.09, 0.16, 0.22, 0.35)
+    crowds = np.vstack([random.normal(size=32) + random.normal(0, spread, (300, 32)) for spread in spreads])
+    found = near_duplicates(frame(spark, list(enumerate(crowds.tolist()))), size=IndexSize(min_block_rows=400))
+    assert sorted(found.collect()) == plain_duplicates(crowds)
 
 
 def test_near_pairs_list_each_link_between_different_vectors(spark, cloud):
