@@ -97,11 +97,25 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The document with the smallest id of each group, with all its columns.
 
-    Of repeated rows one stays. Rows without an id cannot be told apart by a group, and all stay.
+    Only the ids that go, or that several rows share, are joined to the documents. They are stored
+    first, so Spark knows their size: it broadcasts few, and shuffles the texts only for many.
+
+    Rows that share an id are each judged by their own text, and of those with one fingerprint one
+    stays. Rows without an id cannot be told apart by a group, and all stay.
     """
-    groups = near_duplicates(docs, settings, id_column, text_column)
-    first_ids = groups.where(F.col(id_column) == F.col("component_id")).select(id_column)
-    rows = docs.select(id_column, F.struct("*").alias("row"))
-    repeats = Window.partitionBy(id_column, F.xxhash64(F.col("row")[text_column])).orderBy(id_column)
-    firsts = rows.join(first_ids, id_column, "left_semi").withColumn("repeat", F.row_number().over(repeats))
-    return firsts.where(F.col("repeat") == 1).select("row.*").union(docs.where(F.col(id_column).isNull()))
+    groups = near_duplicates(docs, settings, id_column, text_column).toDF("id", "fingerprint", "component_id")
+    groups = groups.dropna(subset="id").withColumn("is_first", F.col("id") == F.col("component_id"))
+    by_id = groups.groupBy("id").agg(F.count("*").alias("rows"), F.bool_or("is_first").alias("is_first"))
+    is_first = F.col("is_first")
+    listed, n_shared = materialize_and_count(by_id.where(~is_first | (F.col("rows") > 1)).drop("rows"), is_first)
+    rows = docs.select(F.col(id_column).alias("id"), F.struct("*").alias("row"))
+    kept = skew_join(rows, listed.select("id"), ["id"], "left_anti").select("row.*")
+    if not n_shared:
+        return kept
+
+    sharing = skew_join(rows, listed.where(is_first).select("id"), ["id"], "left_semi")
+    text = F.col("row")[text_column]
+    repeat_number = F.row_number().over(Window.partitionBy("id", "fingerprint").orderBy(F.xxhash64(text)))
+    sharing = sharing.withColumn("fingerprint", fingerprint(text, settings)).withColumn("repeat", repeat_number)
+    firsts = sharing.where(F.col("repeat") == 1).join(groups.where(is_first), ["id", "fingerprint"], "left_semi")
+    return kept.union(firsts.select("row.*"))

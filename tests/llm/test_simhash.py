@@ -128,6 +128,17 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     assert Counter(map(tuple, kept.collect())) == Counter((*rows[n], 8, 9) for n in (1, 3, 5, 6, 7))
 
 
+def test_rows_that_share_an_id_are_judged_by_their_own_texts(spark, as_if_large):
+    rows = [(1, "a"), (2, "a"), (2, "b"), (2, "b"), (2, "c"), (3, "c"), (3, "c"), (4, "d")]
+    kept = simhash.drop_near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string").coalesce(2))
+    assert sorted(kept.collect()) == [(1, "a"), (2, "b"), (2, "c"), (4, "d")]
+
+
+def test_texts_are_not_shuffled_to_drop_a_few(spark, sample_dir):
+    kept = simhash.drop_near_duplicates(spark.read.parquet(f"{sample_dir}/documents.parquet"))
+    assert "Exchange hashpartitioning" not in kept._jdf.queryExecution().executedPlan().toString()
+
+
 def test_components_span_tasks(spark, monkeypatch):
     monkeypatch.setattr(components, "EDGES_PER_TASK", 10)
     chain = Random(0).sample(range(-30, 30), 60)
