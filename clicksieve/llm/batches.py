@@ -78,10 +78,16 @@ def source_bytes(rows: DataFrame) -> int:
     return sum(int(sources.apply(number).stats().sizeInBytes()) for number in range(sources.size()))
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal rows out to all cores if they are so few that one task might read them all. More are not shuffled."""
+def spread(rows: DataFrame, *order: str) -> DataFrame:
+    """Deal rows out to all cores if they are so few that one task might read them all. More are not shuffled.
+
+    Rows that were dealt out reach a task in any order, unless columns are named to ``order`` them by.
+    """
     spark = rows.sparkSession
     size = source_bytes(rows)
     tasks = min(spark.sparkContext.defaultParallelism, size // MEGABYTE)
     fits_one_task = size <= spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
-    return rows.repartition(tasks) if fits_one_task and tasks > 1 else rows
+    if not fits_one_task or tasks < 2:
+        return rows
+    dealt = rows.repartition(tasks)
+    return dealt.sortWithinPartitions(*order) if order else dealt

@@ -108,6 +108,7 @@ def pack(
     fill_gaps: bool = True,
     id_column: str = "doc_id",
     text_column: str = "text",
+    in_fixed_order: bool = False,
 ) -> DataFrame:
     """One row per sequence: ``sequence_id``, ``n_tokens``, the ``tokens`` as bytes, and its ``pieces`` in order.
 
@@ -117,6 +118,9 @@ def pack(
     ``tokens`` is padded to ``max_tokens`` unless ``n_tokens`` is a power of two. The tokenizer is a
     JSON file of the tokenizers library, which only the submitting machine needs.
 
+    A task that is run again must make the same sequences, as parts of its first output may be in use.
+    So each task sorts its documents, unless they are ``in_fixed_order`` already, as those read from files are.
+
     A null or empty text is the end id alone. Repeated rows are each packed, and a null id stays
     null. Other columns are ignored, and no rows give no sequences.
     """
@@ -158,6 +162,8 @@ def pack(
             yield pa.RecordBatch.from_pylist(list(map(as_row, windows, sequence_ids)), schema)
 
     rows = docs.select(F.col(id_column).cast("bigint").alias("id"), whole_text(text_column).alias("text"))
+    if not in_fixed_order:
+        rows = rows.sortWithinPartitions(F.asc_nulls_last("id"), "text")
     return rows.mapInArrow(pack_partition, f"sequence_id bigint, n_tokens bigint, tokens binary, pieces {_PIECES}")
 
 

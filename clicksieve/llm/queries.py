@@ -47,6 +47,13 @@ def learn_quality(docs: DataFrame, labels: DataFrame) -> tuple[QualityModel, Dat
     return fit_quality_model(training), features
 
 
+def pack_stored(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The pieces of documents that are read straight from files, packed into sequences of 2,048 tokens."""
+    tokenizer = tokenizer_file("word_bpe_49k.json", tokenizer_dir)
+    sequences = packing.pack(spread(docs, "doc_id", "text"), tokenizer, max_tokens=2048, in_fixed_order=True)
+    return packing.pieces_of(sequences).withColumn("ids_crc32", F.crc32("tokens"))
+
+
 def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vector's number of others at a cosine of 0.95 or more, its group, and whether it stands for that group."""
     return embedding_dedup.near_duplicates(read_table(spark, data_dir, "embeddings"), min_cosine=0.95)
@@ -152,7 +159,5 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens, and the checksum of its ids."""
-    docs = spread(read_table(spark, data_dir, "documents"))
-    pieces = packing.pieces_of(packing.pack(docs, tokenizer_file("word_bpe_49k.json", tokenizer_dir), max_tokens=2048))
-    checksum = F.crc32("tokens").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+    pieces = pack_stored(read_table(spark, data_dir, "documents"), tokenizer_dir)
+    return pieces.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")

@@ -8,9 +8,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicksieve.llm import language, packing, pii, simhash
+from clicksieve.llm import language, pii, simhash
 from clicksieve.llm.batches import spread
-from clicksieve.llm.queries import MIN_QUALITY, held_out_of_language, learn_quality, tokenizer_file
+from clicksieve.llm.queries import MIN_QUALITY, held_out_of_language, learn_quality, pack_stored
 from clicksieve.llm.text_features import text_features
 from clicksieve.sources.tables import read_table
 
@@ -60,9 +60,8 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Pack every row into sequences of 2,048 tokens, and give each piece with its place and its ``tokens``.
+    """Pack every stored row into sequences of 2,048 tokens, and give each piece with its place and its ``tokens``.
 
     A null or empty text is the end id alone.
     """
-    sequences = packing.pack(spread(docs), tokenizer_file("word_bpe_49k.json", tokenizer_dir), max_tokens=2048)
-    return packing.pieces_of(sequences).withColumn("ids_crc32", F.crc32("tokens"))
+    return pack_stored(docs, tokenizer_dir)

@@ -134,6 +134,16 @@ def test_repeated_rows_and_null_ids_are_packed(spark):
     assert pieces.collect() == [(1, 2, 0), (1, 2, 2), (None, 1, 4)]
 
 
+def test_a_task_packs_alike_in_whatever_order_a_shuffle_delivers_its_rows(spark):
+    random = Random(1)
+    rows = [(n // 2 or None, prose(random, n_words=random.randint(1, 40))) for n in range(200)]
+    first, again = (
+        packing.pack(spark.createDataFrame(order, "doc_id bigint, text string").repartition(1), WORD_FILE, 100)
+        for order in (rows, random.sample(rows, len(rows)))
+    )
+    assert first.collect() == again.collect()
+
+
 def test_a_corpus_is_packed_with_little_padding(spark, sample_dir):
     texts = sample_texts(sample_dir)
     ids = {doc_id: np.array([*ids, 1], "<u4") for doc_id, ids in zip(texts, ids_by(WORD_TOKENIZER, texts.values()))}
