@@ -5,6 +5,9 @@ x (Curtin and Ram, "Dual-Tree Fast Exact Max-Kernel Search", 2014). A pair of no
 that bound is below the worst k-th score among the node's queries. Queries and data share one crown.
 Each query first searches the data block at its own anchor. Its k-th score there is the *bar* that
 prunes the pairs of blocks, and then the pairs of nodes within them.
+
+No bound can part equal vectors, since they tie. A block's tree therefore holds only those of them that
+can win a tie, and a crowd of copies costs a query no more than a few vectors do.
 """
 
 from __future__ import annotations
@@ -64,8 +67,11 @@ class _Best:
         self.scores, self.ids = np.zeros((2, len(bar), k), np.int64)
         self.taken = np.zeros((len(bar), k), bool)
 
-    def offer(self, query: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
+    def offer(self, query: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> bool:
+        """Take in the candidates that match their query's bar, and tell if there were any."""
         good = (scores > self.bar[query]) | ((scores == self.bar[query]) & (ids <= self.bar_id[query]))
+        if not good.any():
+            return False
         touched = np.unique(query[good])
         row, place = np.nonzero(self.taken[touched])
         query = np.concatenate([query[good], touched[row]])
@@ -78,6 +84,22 @@ class _Best:
         self.scores[cells], self.ids[cells], self.taken[cells] = scores[order], ids[order], True
         full = touched[self.taken[touched, -1]]
         self.bar[full], self.bar_id[full] = self.scores[full, -1], self.ids[full, -1]
+        return True
+
+
+def can_be_ranked(points: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
+    """The positions of the rows that are not beaten, for every query, by ``k`` rows with an equal point.
+
+    Ties go to the smaller id, and a query skips one id at most. So of equal points the ``k`` + 1
+    smallest ids are needed, and each of them at most ``k`` times.
+    """
+    _, point = np.unique(points.view(f"V{points[0].nbytes}").ravel(), return_inverse=True)
+    order = np.lexsort((ids, point))
+    point, ids = point[order], ids[order]
+    pair = np.cumsum(np.append(True, (point[1:] != point[:-1]) | (ids[1:] != ids[:-1])))
+    smaller_ids = pair - pair[np.searchsorted(point, point)]
+    earlier_repeats = np.arange(len(pair)) - np.searchsorted(pair, pair)
+    return np.sort(order[(smaller_ids <= k) & (earlier_repeats < k)])
 
 
 def _exact_product(first: np.ndarray, second: np.ndarray) -> int:
@@ -105,8 +127,8 @@ def _search(
         huge = query_norms[a] * data_norms[b] >= _EXACT_IN_DOUBLES
         scores = np.where(huge, 0, products).astype(np.int64)
         scores[huge] = [_exact_product(queries.centre[i], data.centre[j]) for i, j in zip(a[huge], b[huge])]
-        best.offer(queries.first_leaf[a], data_ids[b], scores)
-        worst_bars[:] = _as_bounds(queries.over_leaves(np.minimum, best.bar))
+        if best.offer(queries.first_leaf[a], data_ids[b], scores):
+            worst_bars[:] = _as_bounds(queries.over_leaves(np.minimum, best.bar))
     return asking, best
 
 
@@ -140,6 +162,9 @@ def top_k(
     def to_integers(components: np.ndarray) -> np.ndarray:
         return np.floor(scale * np.clip(components, -_MAX_COMPONENT, _MAX_COMPONENT))
 
+    def contenders(block: pa.Table) -> pa.Table:
+        return block.take(can_be_ranked(space.points(block["point"].combine_chunks()), block["id"].to_numpy(), k))
+
     def raise_bars(query_rows: pa.Table, data_nodes: pa.Table) -> pa.Table:
         asking, best = _search(space, space.grow_tree(query_rows), data_nodes, k, skip_own)
         kept = {name: asking[name] for name in ("node", "id", "anchor", "point")}
@@ -155,7 +180,7 @@ def top_k(
     space, crown, rows = hang_below_anchors(both, to_integers, size)
     data = rows.where(~F.col("is_query"))
     data_blocks = Blocks(data, crown, size)
-    data_trees = grow_trees(data, space, data_blocks, "id")
+    data_trees = grow_trees(data, space, data_blocks, "id", needed=contenders)
     asking = rows.where(F.col("is_query") & F.lit(bool(data_blocks.counts.any())))
     query_blocks = Blocks(asking, crown, size)
 

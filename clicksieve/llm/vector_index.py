@@ -160,11 +160,17 @@ def block_pairs(spark: SparkSession, left: Blocks, right: Blocks, anchor_pairs:
     )
 
 
-def grow_trees(rows: DataFrame, space: Space, blocks: Blocks, *payload: str) -> DataFrame:
-    """Build and store the tree of each ``block``, once for all the tasks that will walk it."""
+def grow_trees(
+    rows: DataFrame,
+    space: Space,
+    blocks: Blocks,
+    *payload: str,
+    needed: Callable[[pa.Table], pa.Table] = lambda block: block,
+) -> DataFrame:
+    """Build and store the tree over the ``needed`` rows of each ``block``, once for all the tasks that will walk it."""
     blocked = rows.select(blocks.block().alias("block"), "point", *payload)
     schema = f"{blocked.schema.toDDL()}, {_NODE_SCHEMA}"
-    return materialize(blocked.groupBy("block").applyInArrow(lambda block: space.grow_tree(block), schema))
+    return materialize(blocked.groupBy("block").applyInArrow(lambda block: space.grow_tree(needed(block)), schema))
 
 
 def sent_to_pairs(trees: DataFrame, pairs: DataFrame, side: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pytest
@@ -10,7 +11,7 @@ import pytest
 from clicksieve.llm import queries
 from clicksieve.llm.cover_tree import build_tree, walk_pairs
 from clicksieve.llm.embedding_dedup import close_leaves, near_duplicates, near_pairs
-from clicksieve.llm.top_k import top_k
+from clicksieve.llm.top_k import can_be_ranked, top_k
 from clicksieve.llm.vector_index import Blocks, IndexSize, block_pairs, hang_below_anchors
 from tests.compare import assert_same_table, run_sql
 from tests.llm.corpus import smallest_reachable
@@ -125,6 +126,21 @@ def test_top_k_matches_brute_force_and_breaks_ties_by_id(spark, cloud):
     assert sorted(top_k(vectors.where("vec_id % 3 = 0"), vectors, 7, scale=4, size=SMALL_BLOCKS).collect()) == expected
 
 
+@pytest.mark.parametrize("k", [1, 3])
+def test_copies_that_lose_every_tie_change_no_result(k):
+    random = np.random.default_rng(k)
+    points, ids = random.integers(-1, 2, (3000, 2)).astype(float), random.integers(0, 150, 3000)
+    needed = can_be_ranked(points, ids, k)
+
+    def best(rows: np.ndarray, query: np.ndarray, own_id: int) -> list[tuple]:
+        rows = rows[ids[rows] != own_id]
+        return sorted(zip(-points[rows] @ query, ids[rows]))[:k]
+
+    assert len(needed) <= 9 * (k + 1) * k
+    for query, own_id in product(np.unique(points, axis=0), range(8)):
+        assert best(needed, query, own_id) == best(np.arange(len(ids)), query, own_id)
+
+
 def test_top_k_of_odd_vectors(spark):
     large = 2.0**30 + 1
     usable = [(1, [large, -0.5]), (2, [large]), (2, [large]), (3, []), (4, [-1e300, 0.0])]
