@@ -65,6 +65,13 @@ def _is_ip(span: Column) -> Column:
     return F.forall(F.split(span, r"\."), lambda part: part.try_cast("int") <= 255)
 
 
+def _is_ipv6(span: Column) -> Column:
+    """Eight groups of up to four hex digits, or from three to seven with one "::" in place of the others."""
+    groups = F.regexp_count(span, F.lit("[^:]+"))
+    is_malformed = span.rlike("[^:]{5}|:::|::.*::|[^:]:$")
+    return ~is_malformed & F.when(span.contains("::"), groups.between(3, 7)).otherwise(groups == 8)
+
+
 def _is_issued_ssn(span: Column) -> Column:
     return ~span.rlike("^(000|666|9)|-00-|-0000$")
 
@@ -128,6 +135,22 @@ RECOGNIZERS = (
         "ssn", r"[0-9](?<![\w-].)[0-9]{2}-[0-9]{2}-[0-9]{4}(?![\w-])", _is_issued_ssn, 0.5, "ssn|social security"
     ),
     Recognizer("short_card", r"4(?<![0-9].)(?<![0-9][ -].)(?:[ -]?[0-9])++", _is_card(13, 13), 0.4, _CARD_WORDS),
+    # A card number that runs into its expiry date or security code fails the checksum as a whole.
+    Recognizer(
+        "run_on_card",
+        r"[2-6](?<![0-9].)(?<![0-9][ -].)[0-9]{3}(?:(?:[ -]?[0-9]{4}){3}|[ -]?[0-9]{6}[ -]?[0-9]{5})(?=[ -][0-9])",
+        passes_luhn,
+        0.4,
+        _CARD_WORDS,
+    ),
+    Recognizer(
+        "ipv6",
+        r"[23Ff](?<!\w.)[0-9A-Fa-f]{3}:[0-9A-Fa-f:]{3,34}+(?![\w:])",
+        _is_ipv6,
+        0.6,
+        raised_by="ip|ipv6|address|host|client|login",
+        needs=":",
+    ),
     Recognizer(
         "local_phone",
         r"[(0-9](?<![\w+().-].)(?<![0-9)] .)[0-9]{2,4}\)?[ .-][0-9]{3,4}[ .-][0-9]{4}(?![ .-]?[0-9]|\w)",

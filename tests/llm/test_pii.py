@@ -59,6 +59,12 @@ def test_checksums_confirm_and_context_moves_the_score(spark):
         "iban GB83 WEST 1234 5698 7654 32": [],
         "visa 4222222222222": [("short_card", 0.7)],
         "see 4222222222222": [],
+        f"card {CARD} 12/27": [("run_on_card", 0.7)],
+        "amex 3782 822463 10005 1234": [("run_on_card", 0.7)],
+        f"rows {CARD} 12 27": [],
+        "from 2001:db8::8a2e:370:7334.": [("ipv6", 0.6)],
+        "client [2001:0db8:0:0:0:ff00:42:8329]:443": [("ipv6", 0.9)],
+        "2025:03:04 12:30, face::add, 2001:db8::1::2, 2001:db8::12345": [],
         "ssn 123-45-6789": [("ssn", 0.8)],
         "ssn 666-45-6789, serial 123-45-6789": [],
         "call (555) 010-0199": [("local_phone", 0.6)],
@@ -73,6 +79,7 @@ def test_masking_covers_overlaps_and_leaves_the_rest(spark):
         "🙂 é a@b.example, 10.0.0.1 ü": "🙂 é <EMAIL>, <IP> ü",
         "joe@10.0.0.1 and 10.0.0.1x@b.example!": "<EMAIL> and <EMAIL>!",
         f"{CARD}+1 555 010 0199": "<CARD><PHONE>",
+        f"visa {CARD} 12/27 from 2001:db8::17": "visa <RUN_ON_CARD> 12/27 from <IPV6>",
         **{text: text for text in ODD_TEXTS},
     }
     assert values_of(spark, list(cases), pii.redact("text")) == list(cases.values())
