@@ -9,7 +9,10 @@ import numpy as np
 from clicksieve.llm.batches import enumerate_members
 from clicksieve.llm.training import Adam, softmax
 
-_DECAY = 0.1
+_DECAY, _RATE = 3.0, 0.3
+
+# Keeps the steps short in directions in which the features hardly vary.
+_LEAST_VARIANCE = 0.01
 
 
 class Chains:
@@ -61,16 +64,22 @@ class Crf:
         return _normalised(forward * backward), _normalised(pairs)
 
     @classmethod
-    def fit(cls, chains: Chains, labels: np.ndarray, n_labels: int, n_links: int, steps: int = 60) -> Crf:
-        """Maximise the likelihood of the labels, under a wide normal prior on the weights."""
+    def fit(cls, chains: Chains, labels: np.ndarray, n_labels: int, n_links: int, steps: int = 100) -> Crf:
+        """Maximise the likelihood of the labels, under a normal prior on the weights.
+
+        Steps are taken in a basis in which the features are uncorrelated, so that few of them reach the optimum.
+        """
         model = cls(np.zeros((chains.features.shape[1], n_labels)), np.zeros((n_links, n_labels, n_labels)))
         seen = np.eye(n_labels)[labels]
         seen_pairs = seen[chains.followers - 1, :, None] * seen[chains.followers, None, :]
         of_kind = np.eye(n_links)[chains.links[chains.followers]].T
-        optimiser = Adam([model.emission, model.transition], 0.6, steps)
+        variances, directions = np.linalg.eigh(chains.features.T @ chains.features / len(labels))
+        basis, coordinates = directions / np.sqrt(variances + _LEAST_VARIANCE), np.zeros_like(model.emission)
+        optimiser = Adam([coordinates, model.transition], _RATE, steps)
         for _ in range(steps):
             expected, expected_pairs = model.marginals(chains)
-            by_emission = chains.features.T @ (expected - seen)
+            by_emission = chains.features.T @ (expected - seen) + _DECAY * model.emission
             by_transition = np.tensordot(of_kind, expected_pairs - seen_pairs, 1)
-            optimiser.step([by_emission + _DECAY * model.emission, by_transition + _DECAY * model.transition])
+            optimiser.step([basis.T @ by_emission, by_transition + _DECAY * model.transition])
+            model.emission[:] = basis @ coordinates
         return model

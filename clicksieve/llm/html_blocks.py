@@ -1,5 +1,8 @@
 """The leaf blocks of a page: its runs of text between block-level tags, each with what its ancestors say of it.
 
+A *cue* says what part of a page a block seems to be. It comes from an ancestor's tag or name, or from
+a caption before the block, such as "3 comments". Cues are evidence only, and no block is left out for one.
+
 Broken markup is taken much as a browser takes it, in one pass and in time linear in the page's length.
 """
 
@@ -22,7 +25,7 @@ _CUES = {
     "menu": ("nav menu", "nav navbar navigation menu menubar breadcrumb breadcrumbs pagination pager toc skip"),
     "header": ("header", "header masthead topbar logo"),
     "footer": ("footer", "footer foot contentinfo copyright legal colophon"),
-    "sidebar": ("aside", "aside side sidebar complementary widget rail related recommended popular trending"),
+    "sidebar": ("aside", "aside side sidebar complementary widget rail related recommended popular trending bio"),
     "notice": ("dialog", "notice cookie cookies consent gdpr alert dialog modal popup overlay paywall disclaimer"),
     "advert": ("", "ad ads advert adverts advertisement advertising adsbygoogle sponsor sponsored promo banner"),
     "form": ("form fieldset", "form search login signup subscribe newsletter"),
@@ -39,6 +42,31 @@ FURNITURE = (1 << len(CUE)) - CUE["menu"]
 _CUE_OF_TAG = {tag: CUE[name] for name, (tags, _) in _CUES.items() for tag in tags.split()}
 _CUE_OF_WORD = {word: CUE[name] for name, (_, words) in _CUES.items() for word in words.split()}
 
+# Short blocks that announce a part of the page, in English, German, French and Spanish.
+_CAPTION = re.compile(
+    r"""[\W\d]*(?:
+          (?P<comments> (?:(?:no|one|all|user|readers?'?)\ )?(?:comments?|replies) | leave\ a\ (?:reply|comment)
+            | (?<=\d\ )responses? | (?:leser)?kommentare? | commentaires? | comentarios? )
+        | (?P<sidebar> (?:related|more|popular|recent|latest)\ (?:articles|posts|stories|news|links) | related
+            | most\ read | read\ (?:more|next) | you\ m(?:ay|ight)\ also\ like
+            | mehr\ zum\ thema | à\ lire\ aussi | noticias\ relacionadas )
+        | (?P<advert> advert(?:isement)?s? | sponsored(?:\ content|\ links)? | anzeige | publicité | publicidad )
+        | (?P<sharing> share\ this(?:\ \w+)? | follow\ us )
+        )[\W\d]*""",
+    re.IGNORECASE | re.VERBOSE,
+)
+_LONGEST_CAPTION = 40
+
+_NAMING_ATTRIBUTES = frozenset("class id role itemprop aria-label data-testid data-component".split())
+
+# A name such as "has-comments" or "tag-social" tells an element's state or topic, not what it is.
+_STATE_NAME = re.compile(r"(?<![\w-])(?:has|no|with|without|is|tag|category)(?:[-_]|(?=[A-Z]))[\w-]*")
+
+# What is glued to a cue's word in names such as "topnav" and "adbox".
+_GLUED_WORD = re.compile(
+    "(?:top|bottom|left|right|main|sub|site|page|user)?(.+?)(?:box|bar|area|block|list|slot|unit|wrap|wrapper)?"
+)
+
 _CONTAINERS = frozenset("div section article main aside nav header footer form td center dialog details".split())
 _UNSEEN = frozenset("template svg select button object canvas video audio".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -46,6 +74,7 @@ _OTHER_BLOCKS = (
     "p ul ol li dl dt dd table tr th caption blockquote pre figure figcaption address fieldset menu summary hr"
 )
 _BLOCKS = _CONTAINERS | _UNSEEN | _HEADINGS | frozenset(_OTHER_BLOCKS.split())
+_INLINE = frozenset("a span ins small font label b i em strong sup".split())
 
 # Besides a paragraph, a start tag ends these elements if they were left open.
 _ENDS = {"li": "li", "dt": "dt dd", "dd": "dt dd", "td": "td th", "th": "td th", "tr": "td th tr"}
@@ -60,17 +89,22 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_MAY_BE_MARKED = re.compile("class|hidden|style", re.IGNORECASE)
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
 
 @dataclass(eq=False)
 class Container:
-    """An element that lays out blocks: those numbered from ``first`` up to ``stop``."""
+    """An element that holds the blocks from ``first`` up to ``stop``. Its ``parent`` is the next that holds more."""
 
     parent: Container | None
     first: int
-    stop: float = float("inf")
+    stop: int = 0
+
+    @property
+    def span(self) -> range:
+        return range(self.first, self.stop)
 
 
 class Block(NamedTuple):
@@ -88,14 +122,34 @@ class _Element(NamedTuple):
     unseen: bool
 
 
-def _read_attributes(attributes: str) -> tuple[int, bool]:
-    """The cues in an element's names, and whether it is hidden."""
+@dataclass
+class _Mark:
+    """An inline element that is hidden or named as furniture. It ends with the block-level element at ``depth``."""
+
+    tag: str
+    cues: int
+    hidden: bool
+    depth: int
+    n_open: int = 1
+
+
+def _cues_of_names(names: str) -> int:
+    cues = 0
+    for word in map(str.lower, _NAME_WORD.findall(_STATE_NAME.sub("", names))):
+        cues |= _CUE_OF_WORD.get(word) or _CUE_OF_WORD.get(_GLUED_WORD.fullmatch(word)[1], 0)
+    return cues
+
+
+def _read_attributes(tag: str, attributes: str) -> tuple[int, bool]:
+    """The cues in an element's names, and whether it is hidden. A heading's id and a long label are not names."""
     cues, hidden = 0, False
     for name, value in _ATTRIBUTE.findall(attributes):
         name = name.lower()
-        if name in ("class", "id", "role"):
-            for word in _NAME_WORD.findall(value):
-                cues |= _CUE_OF_WORD.get(word.lower(), 0)
+        is_prose = name == "id" and tag in _HEADINGS or name == "aria-label" and value.count(" ") > 1
+        if name in _NAMING_ATTRIBUTES and not is_prose:
+            cues |= _cues_of_names(value)
+        elif name.split("-")[:2] == ["data", "ad"]:
+            cues |= CUE["advert"]
         hidden |= name == "hidden" or name == "style" and bool(_INVISIBLE.search(value))
     return cues, hidden
 
@@ -106,37 +160,57 @@ class _Page:
     def __init__(self):
         self.blocks: list[Block] = []
         self.in_link = False
-        self._open = [_Element("body", 0, Container(None, 0), False)]
+        self._containers = [Container(None, 0)]
+        self._open = [_Element("body", 0, self._containers[0], False)]
         self._n_open = Counter()
+        self._mark: _Mark | None = None
         self._parts: list[str] = []
         self._linked = 0
+        # The cues of inline elements count for a block only if they hold for all its text.
+        self._inline_cues = FURNITURE
 
     def add(self, text: str) -> None:
-        if self._open[-1].unseen:
+        if self._open[-1].unseen or self._mark and self._mark.hidden:
             return
         if "&" in text:
             text = unescape(_ENDLESS_REFERENCE.sub("\ufffd", text))
         self._parts.append(text)
         if self.in_link:
             self._linked += len(text.strip())
+        if not text.isspace():
+            self._inline_cues &= self._mark.cues if self._mark else 0
 
     def end_block(self) -> None:
         if self._parts and not self._open[-1].unseen:
             if text := " ".join("".join(self._parts).split()):
-                self.blocks.append(Block(text, self._linked / len(text), *self._open[-1][:3]))
-            self._parts, self._linked = [], 0
+                tag, cues, container, _ = self._open[-1]
+                self.blocks.append(Block(text, self._linked / len(text), tag, cues | self._inline_cues, container))
+            self._parts, self._linked, self._inline_cues = [], 0, FURNITURE
+
+    def inline(self, tag: str, closing: bool, attributes: str) -> None:
+        if tag == "a":
+            self.in_link = not closing
+        if self._mark and self._mark.tag == tag:
+            self._mark.n_open += -1 if closing else 1
+            self._mark = self._mark if self._mark.n_open else None
+        elif not (self._mark or closing or attributes.endswith("/")) and _MAY_BE_MARKED.search(attributes):
+            cues, hidden = _read_attributes(tag, attributes)
+            if hidden or cues & FURNITURE:
+                self._mark = _Mark(tag, cues, hidden, len(self._open))
 
     def start(self, tag: str, attributes: str) -> None:
-        cues, hidden = _read_attributes(attributes) if attributes else (0, False)
+        cues, hidden = _read_attributes(tag, attributes) if attributes else (0, False)
         if tag not in _UNSEEN:
             self.end_block()
-            while self._open[-1].tag in _ENDED_BY[tag]:
+            while self._open[-1].tag in _ENDED_BY.get(tag, ()):
                 self._pop()
-        if tag == "hr" or tag in _UNSEEN and attributes.endswith("/"):
+        if tag == "hr" or (tag in _UNSEEN or "-" in tag) and attributes.endswith("/"):
             return
         outer = self._open[-1]
-        container = Container(outer.container, len(self.blocks)) if tag in _CONTAINERS else outer.container
-        cues |= _CUE_OF_TAG.get(tag, 0)
+        container = outer.container
+        if tag in _CONTAINERS or "-" in tag:
+            self._containers.append(container := Container(container, len(self.blocks)))
+        cues |= _cues_of_names(tag) if "-" in tag else _CUE_OF_TAG.get(tag, 0)
         cues |= outer.cues | (cues & outer.cues) << len(CUE)
         self._open.append(_Element(tag, cues, container, outer.unseen or hidden or tag in _UNSEEN))
         self._n_open[tag] += 1
@@ -150,14 +224,58 @@ class _Page:
         while self._n_open[tag] and self._pop() != tag:
             pass
 
+    def finish(self) -> None:
+        """Close what is still open, and have each container pass over the ancestors that merely wrap it."""
+        while self._open[-1].unseen:
+            self._pop()
+        self.end_block()
+        while self._open:
+            self._pop()
+        for container in self._containers[1:]:
+            if container.span == container.parent.span:
+                container.parent = container.parent.parent
+
     def _pop(self) -> str:
         element = self._open.pop()
         self._n_open[element.tag] -= 1
-        if element.tag in _CONTAINERS:
-            element.container.stop = len(self.blocks)
+        element.container.stop = len(self.blocks)
+        if self._mark and self._mark.depth > len(self._open):
+            self._mark = None
         return element.tag
 
 
+def section_of(heading: Block) -> Container:
+    """The smallest container that holds more than this block, if there is one."""
+    own = heading.container
+    return own.parent if len(own.span) == 1 and own.parent else own
+
+
+def _announced(blocks: list[Block], number: int, part: str) -> range:
+    """A caption and, if it is a heading, the blocks up to the next heading of its rank or the end of its section.
+
+    Running text goes on after a box of links, so in mid-section only a caption of comments reaches beyond links.
+    """
+    caption, stop = blocks[number], number + 1
+    section = section_of(caption)
+    takes_prose = part == "comments" or section.first == number
+    while caption.tag in _HEADINGS and not caption.link_share and stop < section.stop:
+        block = blocks[stop]
+        outranks = block.tag in _HEADINGS and block.tag <= caption.tag and block.container is caption.container
+        if outranks or block.tag == "h1" or not (takes_prose or block.link_share > 0.5):
+            break
+        stop += 1
+    return range(number, stop)
+
+
+def _add_cues_of_captions(blocks: list[Block]) -> None:
+    reach = range(0)
+    for number, block in enumerate(blocks):
+        may_be_caption = len(block.text) <= _LONGEST_CAPTION and block.tag != "h1" and number not in reach
+        if may_be_caption and (caption := _CAPTION.fullmatch(block.text)):
+            for below in (reach := _announced(blocks, number, caption.lastgroup)):
+                blocks[below] = blocks[below]._replace(cues=blocks[below].cues | CUE[caption.lastgroup])
+
+
 def leaf_blocks(html: str) -> list[Block]:
     """The visible blocks in page order, with references decoded and each run of white space as one space."""
     page = _Page()
@@ -165,14 +283,17 @@ def leaf_blocks(html: str) -> list[Block]:
     for text, _, closing, tag, attributes in zip(parts, parts, parts, parts, parts):
         if text:
             page.add(text)
-        tag = tag and tag.lower()
-        if tag in _BLOCKS and closing:
+        tag = (tag or "").lower()
+        # A custom element is inline, unless its name says that it is a part of the page.
+        is_block = tag in _BLOCKS or "-" in tag and _cues_of_names(tag) & FURNITURE
+        if is_block and closing:
             page.end(tag)
-        elif tag in _BLOCKS:
+        elif is_block:
             page.start(tag, attributes)
-        elif tag == "a":
-            page.in_link = not closing
+        elif tag in _INLINE:
+            page.inline(tag, bool(closing), attributes)
         elif tag == "br":
             page.add(" ")
-    page.end_block()
+    page.finish()
+    _add_cues_of_captions(page.blocks)
     return page.blocks

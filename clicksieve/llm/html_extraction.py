@@ -22,13 +22,13 @@ from pyspark.sql import functions as F
 from clicksieve.llm.batches import map_texts
 from clicksieve.llm.crf import Chains, Crf
 from clicksieve.llm.expressions import whole_text
-from clicksieve.llm.html_blocks import CUE, FURNITURE, Block, Container, leaf_blocks
+from clicksieve.llm.html_blocks import CUE, FURNITURE, Block, Container, leaf_blocks, section_of
 from clicksieve.llm.page_layouts import layout_page
 from clicksieve.llm.training import bounded_sample, lot
 
 BLOCK_BREAK = "\n\n"
 
-_TAG_GROUPS = ("", "p", "h1", "h2 h3 h4 h5 h6", "li dt dd", "td th", "pre blockquote")
+_TAG_GROUPS = ("", "p", "h1", "h2", "h3 h4 h5 h6", "li dt dd", "td th", "pre blockquote")
 _GROUP_OF_TAG = {tag: group for group, tags in enumerate(_TAG_GROUPS) for tag in tags.split()}
 _LENGTH_BORDERS = (12, 25, 50, 100, 200, 400)
 _LINK_SHARE_BORDERS = (0.01, 0.35, 0.7, 0.95)
@@ -38,62 +38,75 @@ _SENTENCE_ENDS = '.!?…。"”»'
 _STOCK_PHRASE = re.compile("©|copyright|rights reserved|cookie|privacy policy|subscribe|advertisement|sponsored")
 _SHORT_BLOCK = 300
 
-# The length of a block's description.
-_N_TRAITS = 18
+_ARTICLE_CUES = CUE["article"] | CUE["main"] | CUE["content"]
 
-LabelledBlocks = tuple[list[Block], list[bool]]
+# In the search for the focus, text under the page's title counts this many times, so that it outweighs long comments.
+_TITLE_BONUS = 5
 
+# The length of a block's description.
+_N_TRAITS = 23
 
-def _weights(blocks: list[Block]) -> dict[Container, float]:
-    """How much running text each container has in it or just below it. Text with cues against it counts little."""
-    weights: dict[Container, float] = defaultdict(float)
-    for text, link_share, tag, cues, container in blocks:
-        weight = len(text) * (10 if tag == "h1" else 1) * (1 - link_share) * 0.02 ** (cues & FURNITURE).bit_count()
-        weights[container] += weight
-        if container.parent:
-            weights[container.parent] += 0.6 * weight
-    return weights
+# A link's kind tells whether both blocks lie in one container, and whether their cues of furniture differ.
+_N_LINK_KINDS = 4
 
+LabelledBlocks = tuple[list[Block], list[bool]]
 
-def _span(container: Container, blocks: list[Block]) -> range:
-    return range(container.first, min(container.stop, len(blocks)))
+
+def _running_text(block: Block) -> float:
+    """The length of a block without its links. It counts little if cues speak against it."""
+    return len(block.text) * max(0, 1 - block.link_share) * 0.02 ** (block.cues & FURNITURE).bit_count()
 
 
 def _under_title(blocks: list[Block]) -> range:
-    """The page's longest top heading, and what follows it in the smallest container that holds more."""
+    """The page's weightiest top heading, and what follows it in its section."""
     titles = [number for number, block in enumerate(blocks) if block.tag == "h1"]
     if not titles:
         return range(0)
-    title = max(titles, key=lambda number: len(blocks[number].text))
-    container = blocks[title].container
-    while container.parent and container.stop == title + 1:
-        container = container.parent
-    return range(title, _span(container, blocks).stop)
+    title = max(titles, key=lambda number: (blocks[number].cues & _ARTICLE_CUES > 0, len(blocks[number].text)))
+    return range(title, section_of(blocks[title]).stop)
+
+
+def _weights(blocks: list[Block], under_title: range) -> dict[Container, float]:
+    """How much running text each container has in it or just below it."""
+    weights: dict[Container, float] = defaultdict(float)
+    for number, block in enumerate(blocks):
+        weight = _running_text(block) * (_TITLE_BONUS if under_title.start < number < under_title.stop else 1)
+        weights[block.container] += weight
+        if block.container.parent:
+            weights[block.container.parent] += 0.6 * weight
+    return weights
 
 
 def _describe(blocks: list[Block]) -> list[tuple]:
-    weights = _weights(blocks)
+    under_title = _under_title(blocks)
+    weights = _weights(blocks, under_title)
     focus = max(weights, key=weights.get)
-    in_focus, around, under_title = _span(focus, blocks), _span(focus.parent or focus, blocks), _under_title(blocks)
+    in_focus, around = focus.span, (focus.parent or focus).span
     focus_cues = reduce(operator.and_, (blocks[number].cues for number in in_focus))
     # A cue that every block has comes from a wrapper around the page, and says nothing of the focus.
     focus_is_furniture = any(focus_cues & ~block.cues & FURNITURE for block in blocks)
+    focus_has_title = bool(under_title) and under_title.start in range(focus.first - 1, focus.stop)
     siblings = Counter(block.container for block in blocks)
     return [
         (
             cues & ~focus_cues,
             cues & focus_cues,
             _GROUP_OF_TAG.get(tag, 0),
+            _GROUP_OF_TAG.get(blocks[container.first].tag, 0),
             len(text),
             link_share,
             siblings[container],
             weights[container] / (weights[focus] or 1),
-            container is blocks[number - 1].container,
+            (container is blocks[number - 1].container) + 2 * bool((cues ^ blocks[number - 1].cues) & FURNITURE),
             (number >= in_focus.start) + (number >= in_focus.stop),
+            focus_has_title,
             container is focus,
+            container.parent is focus,
             number in around,
             number in under_title,
             number == in_focus.start - 1,
+            container.first == 0 and container.stop < len(blocks),
+            container.first > 0 and container.stop == len(blocks),
             bool(focus_cues & ~cues),
             focus_is_furniture,
             bool(under_title),
@@ -105,28 +118,34 @@ def _describe(blocks: list[Block]) -> list[tuple]:
 
 
 def block_chains(pages: Sequence[list[Block]]) -> Chains:
-    """One chain of binary features per page. A link's kind is whether both blocks lie in one container."""
+    """One chain of binary features per page."""
     rows = np.array([row for blocks in pages if blocks for row in _describe(blocks)], float).reshape(-1, _N_TRAITS)
-    own_cues, shared_cues, tag, length, link_share, siblings, weight, same_container, side, *flags = rows.T[:, :, None]
+    own_cues, shared_cues, tag, opening_tag, length, link_share, siblings, weight, *placement = rows.T[:, :, None]
+    link_kind, side, focus_has_title, *flags = placement
     own_cues, shared_cues, bits = own_cues.astype(int), shared_cues.astype(int), [*CUE.values(), FURNITURE]
     own_cues |= own_cues >> len(CUE)
-    in_article = (own_cues | shared_cues) & (CUE["article"] | CUE["main"] | CUE["content"]) > 0
+    in_article = (own_cues | shared_cues) & _ARTICLE_CUES > 0
+    is_heading = tag == [_GROUP_OF_TAG["h1"], _GROUP_OF_TAG["h2"]]
+    place = np.hstack([side == range(3), weight >= (0.1, 0.3), *flags]) > 0
     features = [
         own_cues & bits > 0,
         shared_cues & bits > 0,
         tag == range(len(_TAG_GROUPS)),
+        opening_tag == range(len(_TAG_GROUPS)),
         length >= _LENGTH_BORDERS,
         link_share >= _LINK_SHARE_BORDERS,
         siblings >= (2, 4, 7),
-        weight >= (0.1, 0.3),
-        side == range(3),
+        # A focus that holds the title is surer, so a block's place then has weights of its own.
+        place,
+        place & (focus_has_title > 0),
         in_article & (own_cues & FURNITURE == 0),
         in_article & (own_cues & FURNITURE & ~CUE["header"] > 0),
         ~in_article & (shared_cues & FURNITURE > 0),
-        in_article & (tag == _GROUP_OF_TAG["h1"]),
-        *flags,
+        in_article & is_heading,
+        in_article & is_heading & (own_cues & FURNITURE == CUE["header"]),
+        (side == 1) & (focus_has_title > 0) & ((own_cues | shared_cues) & FURNITURE == 0) & (link_share < 0.7),
     ]
-    return Chains(np.hstack(features), same_container.ravel().astype(int), list(map(len, pages)))
+    return Chains(np.hstack(features), link_kind.ravel().astype(int), list(map(len, pages)))
 
 
 def label_by_text(html: str, main_text: str) -> LabelledBlocks:
@@ -143,7 +162,7 @@ def label_by_markup(html: str) -> LabelledBlocks:
     """Label a page's blocks as its author did with an ``article`` element. A page without one gives no blocks."""
 
     def is_main(block: Block) -> bool:
-        allowed = CUE["header"] if block.tag == "h1" else 0
+        allowed = CUE["header"] if block.tag in ("h1", "h2") else 0
         return block.cues & (CUE["article"] | FURNITURE) & ~allowed == CUE["article"]
 
     blocks = leaf_blocks(html)
@@ -151,10 +170,10 @@ def label_by_markup(html: str) -> LabelledBlocks:
     return (blocks, labels) if any(labels) else ([], [])
 
 
-def train_extractor(examples: Sequence[LabelledBlocks], layout_pages: int = 600) -> Crf:
+def train_extractor(examples: Sequence[LabelledBlocks], layout_pages: int = 1000) -> Crf:
     """Train on some labelled pages, and on so many pages in common layouts."""
     pages, labels = zip(*examples, *(label_by_text(*layout_page(seed)) for seed in range(layout_pages)))
-    return Crf.fit(block_chains(pages), np.concatenate(labels).astype(int), n_labels=2, n_links=2)
+    return Crf.fit(block_chains(pages), np.concatenate(labels).astype(int), n_labels=2, n_links=_N_LINK_KINDS)
 
 
 def fit_extractor(

@@ -23,6 +23,9 @@ _PARTS = {
     "article": ("article", "content post entry-content story main"),
 }
 
+# Headings with which a part may announce itself.
+_CAPTIONS = {"comments": "Comments", "sidebar": "Related posts"}
+
 # What an article may hold besides paragraphs: the outer tag, that of an item, and the most words in an item.
 _EXHIBITS = [("ul", "li", 14), ("table", "td", 4), ("blockquote", "p", 40), ("div", "pre", 20)]
 
@@ -49,6 +52,10 @@ class _Layout(Random):
         links = [f"<a>{self.words(1, most_words)}</a>" for _ in range(self.randint(2, 5))]
         return f"<ul><li>{'<li>'.join(links)}</ul>" if self.chance(0.6) else " | ".join(links)
 
+    def teaser(self) -> str:
+        tag = "article" if self.style == "semantic" else "div"
+        return f"<{tag}><h3><a>{self.words(2, 9)}</a></h3><p>{self.prose(20)}</p></{tag}>"
+
     def wrap(self, part: str, inner: str) -> str:
         tag, names = _PARTS[part]
         if tag and (self.style == "semantic" and self.chance(0.85) or tag == "form"):
@@ -62,11 +69,13 @@ class _Layout(Random):
         return f"<{tag}>{author}<p>{self.prose(90)}</p>{reply}</{tag}>"
 
     def furniture(self, part: str) -> str:
-        heading = f"<h3>{self.words(1, 3)}</h3>" * self.chance(0.6)
+        caption = _CAPTIONS[part] if part in _CAPTIONS and self.chance(0.4) else self.words(1, 3)
+        heading = self.choice(["<h2>{}</h2>", "<h3>{}</h3>", "<h4>{}</h4>"]).format(caption) * self.chance(0.6)
+        site_name = f"<{(tag := self.choice(['h1', 'div', 'a', 'a']))}>{self.words(1, 5)}</{tag}>"
         blurb = f"<p>{self.prose(50)}</p>" * self.chance(0.5)
         opening = self.choice(["", "<p>"])
         contents = {
-            "header": lambda: f"<{(tag := self.choice(['h1', 'div', 'a', 'a']))}>{self.words(1, 3)}</{tag}>",
+            "header": lambda: site_name + self.links(2) * self.chance(0.3),
             "menu": lambda: self.links(2),
             "notice": lambda: opening + "We use cookies. " * self.chance(0.5) + self.prose(40),
             "advert": lambda: self.choice(["", "<p>", "<a>"]) + self.prose(30),
@@ -87,30 +96,40 @@ class _Layout(Random):
         self.main_blocks.append(f"{link} {text}".strip())
         return f"<{tag}><a>{link}</a> {text}</{tag}>"
 
-    def passage(self, paragraph: str) -> str:
-        """Some paragraphs, perhaps under a heading and followed by a list, a table or a quotation."""
+    def loose_insert(self) -> str:
+        """Furniture that lies between paragraphs, with no container of its own."""
+        advert = "<p>Advertisement</p>" if self.style == "bare" else f"<p class='sponsored'>{self.prose(30)}</p>"
+        return self.choice([advert, f"<h3>{_CAPTIONS['sidebar']}</h3><div>{self.links(9)}</div>"])
+
+    def passage(self, paragraph: str, box: str) -> str:
+        """Some paragraphs, each in a ``box``, perhaps under a heading and followed by a list, table or quotation."""
         html = self.main_block("h2", self.words(1, 8)) if self.chance(0.3) else ""
-        html += "".join(self.main_block(paragraph, self.prose(110)) for _ in range(self.randint(1, 4)))
+        html += "".join(box.format(self.main_block(paragraph, self.prose(110))) for _ in range(self.randint(1, 4)))
+        html += self.loose_insert() if self.chance(0.08) else ""
         outer, inner, most = self.choice(_EXHIBITS)
         if self.chance(0.35):
             html += f"<{outer}>{''.join(self.main_block(inner, self.words(1, most)) for _ in range(3))}</{outer}>"
         return html
 
     def article(self) -> str:
-        title = self.main_block("h1", self.words(2, 12)) if self.chance(0.9) else ""
+        title = self.main_block(self.choice(["h1"] * 6 + ["h2"]), self.words(2, 12)) if self.chance(0.9) else ""
         title = self.wrap("header", title) if self.chance(0.2) else title
         paragraph, section = self.choice(["p"] * 5 + ["div"]), self.choice(["{}"] * 4 + ["<section>{}</section>"])
         inserts = "sharing" if self.style == "bare" else "advert sidebar form notice menu"
         endings = "sharing" if self.style == "bare" else "sharing footer comments"
-        count = self.randint(1, 3)
-        passages = (section.format(self.passage(paragraph)) + self.some(inserts, 0.1) for _ in range(count))
+        count, box = self.randint(1, 3), self.choice(["{}"] * 9 + ["<div>{}</div>"])
+        passages = (section.format(self.passage(paragraph, box)) + self.some(inserts, 0.1) for _ in range(count))
         body = self.choice(["{}", "{}", "<div>{}</div>"]).format("".join(passages))
         if self.chance(0.1) and title.startswith("<h1>"):
             return title + self.wrap("article", body)
-        return self.wrap("article", title + body + self.some(endings, 0.2))
+        if self.chance(0.1):
+            return title + body
+        remarks = f"<h2>{_CAPTIONS['comments']}</h2>" + f"<p>{self.prose(60)}</p>" * self.randint(1, 3)
+        return self.wrap("article", title + body + self.some(endings, 0.2) + remarks * self.chance(0.08))
 
     def page(self) -> str:
         middle = (self.article() if self.chance(0.8) else "") + self.some("advert comments form", 0.4)
+        middle += f"<div>{self.teaser() * self.randint(2, 4)}</div>" * self.chance(0.1)
         middle = f"<main>{middle}</main>" if self.style == "semantic" and self.chance(0.5) else middle
         frame = self.choice(["{}{}", "{}{}", "<div>{}{}</div>", "<div>{1}{0}</div>", "<table><td>{1}<td>{0}</table>"])
         top, bottom = self.some("notice header menu advert", 0.6), self.some("footer", 0.9) + self.some("notice", 0.2)

@@ -5,22 +5,34 @@ from __future__ import annotations
 import re
 from html import unescape
 from itertools import product
+from random import Random
 
 import numpy as np
 import pytest
 
 from clicksieve.llm import html_extraction, queries
 from clicksieve.llm.crf import Chains, Crf
-from clicksieve.llm.html_blocks import leaf_blocks
+from clicksieve.llm.html_blocks import FURNITURE, leaf_blocks
 from clicksieve.llm.page_layouts import layout_page
 from tests.llm.corpus import values_of
 
 TITLE = "The ferry returns"
 FIRST = "After two winters in the yard, the old ferry crossed the sound again on Monday, with forty people on board."
 SECOND = "The council paid for a new engine and says that the timetable will stay as it is until the end of the summer."
-BODY = f"<h1>{TITLE}</h1><p>{FIRST}</p><p>Yes.</p><p>{SECOND}</p>"
+PARAGRAPHS = f"<p>{FIRST}</p><p>Yes.</p><p>{SECOND}</p>"
+BODY = f"<h1>{TITLE}</h1>{PARAGRAPHS}"
 LINKS = "<ul><li><a href='/'>Home</a><li><a href='/n'>Local news</a><li><a href='/s'>Sport</a></ul>"
 REMARK = f"<p>{'I took this ferry as a child and I am glad to see it back, though the fare seems high. ' * 3}</p>"
+ADVERT = "Try our new garden chairs, now at half the price."
+MENU, FOOTER = f"<nav>{LINKS}</nav>", "<footer>Printed by the Gazette.</footer>"
+TEASER = f"<article><h3><a>Another story</a></h3><p>{ADVERT}</p></article>"
+SIGNED_REMARK = f"<div><b>ann</b> wrote:{REMARK}</div>"
+
+
+def interrupted(first: str, second: str) -> str:
+    """A page whose article has something before and after its shortest paragraph."""
+    return f"{MENU}<article><h1>{TITLE}</h1><p>{FIRST}</p>{first}<p>Yes.</p>{second}<p>{SECOND}</p></article>{FOOTER}"
+
 
 LAYOUTS = {
     "semantic": f"<header><h1>Gazette</h1><nav>{LINKS}</nav></header><main><article>{BODY}</article>"
@@ -34,6 +46,26 @@ LAYOUTS = {
     f"<aside>{REMARK}</aside><p>{SECOND}<form><p>Get our letter every week.</p></form></article>",
     "wrapped": f"<body class='has-sidebar'><form><nav>{LINKS}</nav><div id=content>{BODY}</div><footer>Us</footer>",
     "plain": BODY,
+    "topics as classes": f"{MENU}<article class='post tag-social category-legal has-comments'>{BODY}</article>{FOOTER}",
+    "state as a class": f"<div id=menu>{LINKS}</div><div class='entry no-sidebar'>{BODY}</div>",
+    "glued names": f"<div id=topnav>Home News</div><div id=maincontent>{BODY}<div class=adbox>{ADVERT}</div></div>"
+    f"<div id=rightsidebar>{REMARK * 2}</div><div id=usercomments>{REMARK * 4}</div><div id=pagefooter>Us</div>",
+    "microdata": f"<div>{LINKS}</div><div itemprop=articleBody>{BODY}</div><div itemprop=comment>{REMARK * 3}</div>",
+    "inline adverts": interrupted(f"<span class='ad'>{ADVERT}</span>", f"<ins class='adsbygoogle'>{ADVERT}</ins>"),
+    "labelled adverts": interrupted(f"<div aria-label=Advertisement>{ADVERT}</div>", f"<p data-ad-slot=3>{ADVERT}"),
+    "loose adverts": interrupted(f"<p class=sponsored>{ADVERT}</p>", "<p>Advertisement</p>"),
+    "custom elements": interrupted(f"<amp-ad><p>{ADVERT}</p></amp-ad>", f"<comment-list>{REMARK}</comment-list>"),
+    "signed comments": f"<div>{LINKS}</div><div>{BODY}</div><div><h3>3 comments</h3>{SIGNED_REMARK * 3}</div>",
+    "long comments": f"<div>{LINKS}</div><div>{BODY}</div><div><h2>Comments</h2>{REMARK * 5}</div><div>© Gazette</div>",
+    "unannounced comments": f"<div>{LINKS}</div><div><div>{BODY}</div><div><h3>About us</h3>{REMARK}</div></div>"
+    f"<div>{SIGNED_REMARK * 5}</div>",
+    "comments in the article": f"<div>{LINKS}</div><div>{BODY}<h3>Reader comments</h3>{REMARK * 2}</div>",
+    "related links": f"{MENU}<article>{BODY}<h3>Related articles</h3>{LINKS}</article>{FOOTER}",
+    "teasers": f"{MENU}<main><article>{BODY}</article><section>{TEASER * 4}</section></main>{FOOTER}",
+    "boxed paragraphs": f"{MENU}<div><div><h1>{TITLE}</h1></div>"
+    f"{PARAGRAPHS.replace('<p>', '<div><div><p>').replace('</p>', '</div></div>')}</div>{FOOTER}",
+    "lesser title": f"{MENU}<article><header><h2>{TITLE}</h2></header>{PARAGRAPHS}</article>{FOOTER}",
+    "no wrapper": f"{MENU}<div class=cookie>{ADVERT}</div>{BODY}<div class=comments>{REMARK * 3}</div>{FOOTER}",
 }
 
 
@@ -51,6 +83,9 @@ def model() -> Crf:
         ("<div>a<div>b</div>c</div></div>d<hr>e", ["a", "b", "c", "d", "e"]),
         ("<p>a <svg><text>x</text></svg>b<svg/> c<button>x</button>", ["a b c"]),
         ("<div hidden>x</div>a<p style='display: none'>x", ["a"]),
+        ("<p>a<span hidden>x<span>y</span>z</span>b<b style='display:none'>open</p>c", ["ab", "c"]),
+        ("<p>a <time-ago>b</time-ago> c<ad-slot/>d", ["a b c", "d"]),
+        ("<p>a<button>never closed", ["a"]),
         ("<h2>a</h3>b<script src=x />c<script>never closed", ["a", "bc"]),
         ("a&#" + "9" * 5000 + ";<p class='cut off", ["a\ufffd"]),
     ],
@@ -60,12 +95,37 @@ def test_leaf_blocks(html, texts):
 
 
 @pytest.mark.parametrize(
-    "piece", ["<div>x", "</div>", "<a b='", "<!--", "<script ", "<", "<p a=", "&#", "<script>x</script "]
+    "html, marked",
+    [
+        ("<p>a<h3>2 Comments</h3><p>b<h4>c</h4><p>d<h3>e</h3><p>f", ["2 Comments", "b", "c", "d"]),
+        ("<div><h3>Kommentare</h3><p>a</div><p>b", ["Kommentare", "a"]),
+        ("<h4><a>3 comments</a></h4><p>a<p>Comments are welcome.", ["3 comments"]),
+        ("<p>a<h3>Read more:</h3><p><a>b</a><p>c", ["Read more:", "b"]),
+        ("<p><span class=ad>a</span> <p>b <a class=comment>c</a><h2 id=legal-notice>d</h2>", ["a"]),
+    ],
+)
+def test_how_far_captions_and_inline_names_reach(html, marked):
+    assert [block.text for block in leaf_blocks(html) if block.cues & FURNITURE] == marked
+
+
+@pytest.mark.parametrize(
+    "piece",
+    ["<div>x", "</div>", "<a b='", "<!--", "<script ", "<", "<p a=", "&#", "<script>x</script ", "<div><h3>Comments"],
 )
 def test_hostile_markup_takes_linear_time(model, piece):
     assert len(html_extraction.extract([piece * 50_000], model)) == 1
 
 
+def test_tag_soup_gives_some_of_its_own_blocks_in_order(model):
+    tags = "div article p h1 h3 td li span a button svg amp-ad nav".split()
+    pieces = [form.format(tag) for tag in tags for form in ("<{}>", "</{}>", "<{} hidden>", "<{} class=ad>", "<{}/>")]
+    pieces += ["Comments", FIRST, " ", "&nbsp;"] * 8
+    pages = ["".join(Random(seed).choices(pieces, k=seed % 40)) for seed in range(5000)]
+    for page, text in zip(pages, html_extraction.extract(pages, model)):
+        remaining = iter(block.text for block in leaf_blocks(page))
+        assert all(block in remaining for block in filter(None, text.split("\n\n")))
+
+
 def test_viterbi_and_marginals_match_enumeration():
     random, lengths = np.random.default_rng(0), [4, 0, 1, 5]
     field = Crf(random.normal(size=(3, 2)), random.normal(size=(2, 2, 2)))
