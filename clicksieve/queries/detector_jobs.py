@@ -97,7 +97,8 @@ def shared_alert_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
     checkpoint, table = new_checkpoint_and_output(spark)
     actions, jobs = valid_actions(stream_table(spark, data_dir, "ad_actions")), Job([])
     for name in DETECTORS:
-        jobs += start_shared_detector(name, actions, f"{checkpoint}/{name}", table)
+        with jobs.stopped_on_error():
+            jobs += start_shared_detector(name, actions, f"{checkpoint}/{name}", table)
     jobs.wait()
     counts = [F.count_if(F.col("job") == name).alias(f"{name}_alerts") for name in DETECTORS]
     return shared_alert_table(spark, table).read().groupBy("ip", "datets").agg(*counts)

@@ -24,7 +24,7 @@ TABLE_SCHEMAS = {
 }
 
 # A file stream silently skips files a week older than the newest it has seen, unless told otherwise.
-ANY_FILE_AGE = "36500d"
+_ANY_FILE_AGE_DAYS = 36_500
 
 # The size of a micro-batch, for jobs without a watermark. For the others, cutting a backlog that
 # is not in order of time would make rows late.
@@ -47,13 +47,21 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, max_bytes: int |
 
 
 def stream_parquet(
-    spark: SparkSession, path: str, schema: StructType | str, max_files: int | None = None, max_bytes: int | None = None
+    spark: SparkSession,
+    path: str,
+    schema: StructType | str,
+    max_files: int | None = None,
+    max_bytes: int | None = None,
+    remembered_days: int | None = None,
 ) -> DataFrame:
     """A stream of the Parquet files that appear anywhere below a folder, or of a single file.
 
     A batch has at most ``max_files`` files, or else as many as fit in ``max_bytes``, and at least one.
+    Files are read oldest first. Their names are kept for good, or for ``remembered_days`` behind the
+    newest file read; a file that turns up with an even older time is then passed over.
     """
-    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge=ANY_FILE_AGE)
+    age = f"{remembered_days or _ANY_FILE_AGE_DAYS}d"
+    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge=age)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     elif max_bytes:

@@ -77,10 +77,14 @@ class FolderTopic:
 
     Published rows keep their own offsets and arrival times if they have any. Otherwise they have no
     offsets and arrive at the moment of publishing.
+
+    A subscriber remembers the name of every file, in case old ones are moved in. If files come only
+    through ``publish``, ``remembered_days`` bounds that memory and loses nothing, however long a backlog is.
     """
 
     path: str
     max_files_per_trigger: int | None = None
+    remembered_days: int | None = None
 
     def _folder(self, spark: SparkSession) -> Folder:
         folder = Folder(spark, self.path)
@@ -89,7 +93,8 @@ class FolderTopic:
         return folder
 
     def subscribe(self, spark: SparkSession, max_bytes: int | None = None) -> DataFrame:
-        return stream_parquet(spark, self._folder(spark).uri, MESSAGE_SCHEMA, self.max_files_per_trigger, max_bytes)
+        limits = self.max_files_per_trigger, max_bytes, self.remembered_days
+        return stream_parquet(spark, self._folder(spark).uri, MESSAGE_SCHEMA, *limits)
 
     def read(self, spark: SparkSession) -> DataFrame:
         return spark.read.schema(MESSAGE_SCHEMA).parquet(self.path, recursiveFileLookup=True)

@@ -44,13 +44,13 @@ def start_spool_to_alerts(
     ``table`` is the path of an ``AlertLog``, or any sink. Without a ``topic``, the messages pass
     through a folder beside the checkpoints and keep the arrival times of their files.
     """
-    topic = topic or FolderTopic(f"{checkpoint}/topic")
+    topic = topic or FolderTopic(f"{checkpoint}/topic", remembered_days=7)
     sink = table if isinstance(table, AlertSink) else AlertLog(spool.spark, table)
-    relay = _feed(spool, topic, checkpoint, every_seconds)
     # A spool delivers in order of arrival, so no finished slot has to be remembered.
     options = {"quarantine": quarantine, "every_seconds": every_seconds, "remembered_fetches": 0}
-    messages = topic.subscribe(spool.spark, BYTES_PER_TRIGGER)
-    return relay + start_three_rule_job(messages, f"{checkpoint}/three-rules", sink, rules, windowing, **options)
+    with _feed(spool, topic, checkpoint, every_seconds).stopped_on_error() as relay:
+        messages = topic.subscribe(spool.spark, BYTES_PER_TRIGGER)
+        return relay + start_three_rule_job(messages, f"{checkpoint}/three-rules", sink, rules, windowing, **options)
 
 
 def start_all_detectors(
@@ -67,10 +67,11 @@ def start_all_detectors(
     The topic is read and parsed once for all of them. Each has its own time to live, and the store
     does the expiring. Unusable messages are kept in ``<checkpoint>/main/quarantine``.
     """
-    relay = _feed(spool, topic, checkpoint, every_seconds) if spool else Job([])
     judges = [SlotJudge(spark, one, f"{checkpoint}/{name}", store, every_seconds) for name, one in _BY_SLOT.items()]
-    messages = topic.subscribe(spark)
-    return relay + start_fraud_job(messages, f"{checkpoint}/main", store, judges=judges, every_seconds=every_seconds)
+    relay = _feed(spool, topic, checkpoint, every_seconds) if spool else Job([])
+    with relay.stopped_on_error():
+        options = {"judges": judges, "every_seconds": every_seconds}
+        return relay + start_fraud_job(topic.subscribe(spark), f"{checkpoint}/main", store, **options)
 
 
 def shared_alert_table(spark: SparkSession, path: str) -> AlertLog:

@@ -90,12 +90,9 @@ def start_fraud_job(
         parser.wait()
     for judge in judges:
         parser = judge.follow(parser)
-    try:
+    with parser.stopped_on_error():
         options |= {"every_seconds": every_seconds, "name": name}
         detector = start_window_detector(handover.actions(), checkpoint, sink, ttl_seconds, **options)
-    except BaseException:
-        parser.stop()
-        raise
     return parser + handover.follow(detector, every_seconds)
 
 

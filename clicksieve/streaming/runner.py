@@ -9,7 +9,8 @@ from __future__ import annotations
 import threading
 import time
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -98,13 +99,22 @@ class Job:
     def __exit__(self, *_) -> None:
         self.stop()
 
+    @contextmanager
+    def stopped_on_error(self) -> Iterator[Job]:
+        """For starting further parts: if that fails, this one is not left running with nobody to stop it."""
+        try:
+            yield self
+        except BaseException:
+            self.stop()
+            raise
+
     def wait(self, timeout_seconds: float = float("inf")) -> bool:
         """Block until the job ends, and tell if it did. If a part fails, stop the rest and raise.
 
         A drain is complete only when this has returned true.
         """
         deadline = time.monotonic() + timeout_seconds
-        try:
+        with self.stopped_on_error():
             while not all([query.awaitTermination(_POLL_SECONDS) for query in self.queries]):
                 for error in filter(None, (chore.error for chore in self._chores)):
                     raise error
@@ -112,9 +122,6 @@ class Job:
                     return False
             for chore in self._chores:
                 chore.finish()
-        except BaseException:
-            self.stop()
-            raise
         return True
 
     def catch_up(self) -> None:
