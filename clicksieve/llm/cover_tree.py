@@ -17,6 +17,9 @@ from clicksieve.llm.batches import enumerate_members, offsets_of, stretches
 # Nodes of the left tree, nodes of the right tree, and the inner products of their centres. The shapes broadcast.
 NodePairs = tuple[np.ndarray, np.ndarray, np.ndarray]
 
+# Tells at little cost that no pair of these left and right nodes can match.
+Screen = Callable[[np.ndarray, np.ndarray], bool]
+
 # Products are taken in squares of this side, which fit in a core's cache.
 _SIDE = 256
 
@@ -149,12 +152,14 @@ def _child_runs(tree: CoverTree, parents: np.ndarray) -> list[tuple[np.ndarray,
 
 
 def _in_squares(
-    left: CoverTree, right: CoverTree, a: np.ndarray, b: np.ndarray, paired: np.ndarray | None = None
+    left: CoverTree, right: CoverTree, a: np.ndarray, b: np.ndarray, screen: Screen, paired: np.ndarray | None = None
 ) -> Iterator[NodePairs]:
     """Multiply all children of the nodes ``a`` with all of ``b``. Where parents are not ``paired``, that gives NaN."""
     column_runs = _child_runs(right, b)
     for rows, row_parents, row_centres in _child_runs(left, a):
         for columns, column_parents, column_centres in column_runs:
+            if screen(rows, columns):
+                continue
             products = row_centres @ column_centres.T
             if paired is not None:
                 np.putmask(products, ~paired[:, column_parents][row_parents], np.nan)
@@ -172,29 +177,34 @@ def _one_by_one(left: CoverTree, right: CoverTree, a: np.ndarray, b: np.ndarray)
         yield rows, columns, np.einsum("ij,ij->i", left.centre[rows], right.centre[columns])
 
 
-def _child_pairs(left: CoverTree, right: CoverTree, a: np.ndarray, b: np.ndarray) -> Iterator[NodePairs]:
+def _child_pairs(
+    left: CoverTree, right: CoverTree, a: np.ndarray, b: np.ndarray, screen: Screen
+) -> Iterator[NodePairs]:
     """Pair the children of each pair of nodes, in matrix products wherever enough of their cells are wanted."""
     sizes = left.n_children[a] * right.n_children[b]
     (lefts, row), (rights, column) = (np.unique(nodes, return_inverse=True) for nodes in (a, b))
     if left.n_children[lefts].sum() * right.n_children[rights].sum() <= _MATRIX_GAIN * sizes.sum():
         paired = np.zeros((len(lefts), len(rights)), bool)
         paired[row, column] = True
-        yield from _in_squares(left, right, lefts, rights, None if paired.all() else paired)
+        yield from _in_squares(left, right, lefts, rights, screen, None if paired.all() else paired)
         return
     is_small = sizes < 4 * _SIDE
     yield from _one_by_one(left, right, a[is_small], b[is_small])
     for pair in np.flatnonzero(~is_small):
-        yield from _in_squares(left, right, a[pair, None], b[pair, None])
+        yield from _in_squares(left, right, a[pair, None], b[pair, None], screen)
 
 
 def walk_pairs(
-    left: CoverTree, right: CoverTree, may_match: Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
+    left: CoverTree,
+    right: CoverTree,
+    may_match: Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray],
+    screen: Screen = lambda a, b: False,
 ) -> Iterator[NodePairs]:
     """Descend both trees together and yield, in portions, the pairs of leaves that ``may_match`` never ruled out.
 
     Nothing below a rejected pair of nodes is looked at. The walk is depth first and lazy, so a
     caller may tighten its rule with what it has been given so far. A product of NaN only fills up a
-    matrix: its pair is passed over whatever the rule says.
+    matrix: its pair is passed over whatever the rule says. A matrix that the ``screen`` rules out is not computed.
     """
 
     def descend(a: np.ndarray, b: np.ndarray, products: np.ndarray) -> Iterator[NodePairs]:
@@ -208,7 +218,7 @@ def walk_pairs(
         if arrived.any():
             yield a[arrived], b[arrived], products[arrived]
         if not arrived.all():
-            for children in _child_pairs(left, right, a[~arrived], b[~arrived]):
+            for children in _child_pairs(left, right, a[~arrived], b[~arrived], screen):
                 yield from descend(*children)
 
     root = np.zeros(1, np.int64)

@@ -4,7 +4,7 @@ On the unit sphere a cosine is a distance. Two nodes whose centres are farther a
 distance plus both covering radii can hold no pair, and are dropped with all that lies below them.
 If they are nearer than that distance less both radii, all their pairs link and are counted at once.
 The result is exact. How much is dropped depends on the data: clustered vectors prune well, while
-vectors spread evenly over many dimensions leave most pairs to be multiplied out.
+vectors spread evenly over many dimensions leave most pairs to be compared, if only in outline.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from clicksieve.llm.batches import enumerate_members
 from clicksieve.llm.components import Forest, with_component_ids
-from clicksieve.llm.cover_tree import CoverTree, NodePairs, squared_norms, walk_pairs
+from clicksieve.llm.cover_tree import CoverTree, NodePairs, Screen, squared_norms, walk_pairs
 from clicksieve.llm.vector_index import (
     Blocks,
     IndexSize,
@@ -54,6 +54,29 @@ def _all_link(cosines: np.ndarray, radii: np.ndarray | float, min_cosine: float)
     return cosines >= np.where(reach > 0, 1 - 0.5 * reach**2, np.inf)
 
 
+def screen_by_outlines(left: CoverTree, right: CoverTree, min_cosine: float) -> Screen:
+    """Apply the covering-radius bound to whole runs of nodes, with a cheap upper bound in place of their cosines.
+
+    A centre's *outline* is its leading components and the length of the rest, in single precision.
+    By the Cauchy-Schwarz inequality, two outlines have at least the product of their centres.
+    """
+    leading = 3 * left.centre.shape[1] // 8
+    rounding = (leading + 3) * float(np.finfo(np.float32).eps)
+
+    def outlines(centres: np.ndarray) -> np.ndarray:
+        return np.column_stack([centres[:, :leading], np.sqrt(squared_norms(centres[:, leading:]))]).astype(np.float32)
+
+    def none_can_link(a: np.ndarray, b: np.ndarray) -> bool:
+        radii = left.radius[a].max() + right.radius[b].max()
+        # Outlines seldom have a negative product, so for balls this wide the attempt would be wasted.
+        if _some_may_link(0.0, radii, min_cosine):
+            return False
+        return not _some_may_link(float((of_left[a] @ of_right[b].T).max()) + rounding, radii, min_cosine)
+
+    of_left, of_right = outlines(left.centre), outlines(right.centre)
+    return none_can_link
+
+
 def close_leaves(left: CoverTree, right: CoverTree, min_cosine: float) -> Iterator[NodePairs]:
     """The pairs of leaves whose balls may hold two unit vectors with that cosine."""
 
@@ -92,7 +115,7 @@ class _Meeting:
                 hopeful &= ~whole
             return hopeful
 
-        for a, b, cosines in walk_pairs(left, right, is_open):
+        for a, b, cosines in walk_pairs(left, right, is_open, screen_by_outlines(left, right, min_cosine)):
             linked = (cosines >= min_cosine) & (a != b + shift)
             yield a[linked], b[linked] + shift, cosines[linked]
 

@@ -10,7 +10,7 @@ import pytest
 
 from clicksieve.llm import queries
 from clicksieve.llm.cover_tree import build_tree, walk_pairs
-from clicksieve.llm.embedding_dedup import close_leaves, near_duplicates, near_pairs
+from clicksieve.llm.embedding_dedup import close_leaves, near_duplicates, near_pairs, screen_by_outlines
 from clicksieve.llm.top_k import can_be_ranked, top_k
 from clicksieve.llm.vector_index import Blocks, IndexSize, block_pairs, hang_below_anchors
 from tests.compare import assert_same_table, run_sql
@@ -70,6 +70,19 @@ def test_a_pruned_walk_meets_every_close_pair_once(dimensions):
     assert sorted(met[cosines[met] >= 0.9]) == np.flatnonzero(cosines >= 0.9).tolist()
 
 
+@pytest.mark.parametrize("dimensions", [16, 64, 700])
+def test_outlines_rule_out_distant_pairs_but_none_on_the_threshold(dimensions):
+    random = np.random.default_rng(dimensions)
+    points = random.normal(size=(40, dimensions))
+    # With equal last components, the bound is as tight as it can be.
+    points[20:, 3:] = points[20, 3:]
+    tree, _ = build_tree(unit(points))
+    pairs = [(tree.leaves()[[a]], tree.leaves()[[b]]) for a in range(40) for b in range(a)]
+    for a, b in pairs:
+        assert not screen_by_outlines(tree, tree, (tree.centre[a] @ tree.centre[b].T).item())(a, b)
+    assert np.mean([screen_by_outlines(tree, tree, 0.95)(a, b) for a, b in pairs]) > 0.7
+
+
 def test_blocks_of_distant_clusters_never_meet(spark):
     random = np.random.default_rng(2)
     vectors = np.eye(12).repeat(100, axis=0) + random.normal(0, 0.01, (1200, 12))
