@@ -190,7 +190,8 @@ def _walk_distinct(
     pairs = block_pairs(rows.sparkSession, blocks, blocks, close_leaves(blocks.crown, blocks.crown, min_cosine))
     pairs = pairs.where(F.col("left_block") <= F.col("right_block"))
     trees = grow_trees(distinct, space, blocks, "node", "least_id", "copies")
-    sides = (sent_to_pairs(trees, pairs, side) for side in ("left_block", "right_block"))
+    unequal = pairs.where(F.col("left_block") != F.col("right_block"))
+    sides = sent_to_pairs(trees, pairs, "left_block"), sent_to_pairs(trees, unequal, "right_block")
     return distinct, meet(*sides, lambda left, right: visit(_Meeting(space, left, right)), schema)
 
 
