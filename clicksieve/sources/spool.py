@@ -9,8 +9,10 @@ import time
 import uuid
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
+from heapq import nsmallest
 from itertools import islice
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +24,7 @@ UNFINISHED = r"^\.|\._COPYING_$"
 # Renaming a file is a slow request on remote storage, so several are under way at a time.
 _PARALLEL_MOVES = 8
 
-# So many deliveries' worth of files are listed, and put in order of time, at once.
+# So many deliveries' worth of files, the earliest of all that wait, are kept from one listing.
 _DELIVERIES_PER_LISTING = 20
 
 _log = logging.getLogger(__name__)
@@ -58,7 +60,8 @@ class Spool:
     files one by one. A spool takes one relay at a time.
 
     A file's lines arrive at its modification time, but not before those of an earlier delivery.
-    ``arrival`` may derive another time from the ``file_name``.
+    ``arrival`` may derive another time from the ``file_name``. Waiting files are delivered in order
+    of that time, however many there are, so that cutting up a backlog does not mix old and new.
     """
 
     def __init__(
@@ -90,7 +93,7 @@ class Spool:
         with self._one_taker:
             self._give_notice()
             limit, size = _DELIVERIES_PER_LISTING * self._max_files_per_trigger, self._max_files_per_trigger
-            while files := sorted(islice(self.waiting(), limit), key=lambda file: file.modified_millis):
+            while files := [file for _, file in nsmallest(limit, self._arrivals(limit))]:
                 moved = sum(self._deliver(files[start : start + size]) for start in range(0, len(files), size))
                 if len(files) < limit or not moved:
                     return
@@ -127,6 +130,16 @@ class Spool:
             self._own_notices.remove(delivery)
             self._notices.remove(delivery)
 
+    def _arrivals(self, at_once: int) -> Iterator[tuple[int, File]]:
+        """The epoch microsecond at which each waiting file arrived, and the file."""
+        waiting = self.waiting()
+        while files := list(islice(waiting, at_once)):
+            derived = {}
+            if self._arrival is not None:
+                names = self.spark.createDataFrame(pa.table({"file_name": [file.name for file in files]}))
+                derived = dict(names.select("file_name", F.unix_micros(self._arrival).alias("at")).dropna().collect())
+            yield from ((derived.get(file.name, 1000 * file.modified_millis), file) for file in files)
+
     def _deliver(self, files: list[File]) -> int:
         # The modification time of this folder records the newest arrival so far.
         clock = "_relay/clock"
@@ -138,7 +151,8 @@ class Spool:
         if moved < len(files):
             _log.warning("%d files in %s cannot be moved, and stay there", len(files) - moved, self._inbox.uri)
         self._inbox.make(clock)
-        self._inbox.set_modified_millis(clock, max(earliest, min(files[-1].modified_millis, int(time.time() * 1000))))
+        newest = max(file.modified_millis for file in files)
+        self._inbox.set_modified_millis(clock, max(earliest, min(newest, int(time.time() * 1000))))
         self._give_notice()
         return moved
 

@@ -10,6 +10,7 @@ from random import Random
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from clicksieve.operators.cooldown import NUMBERED_ALERT_SCHEMA, space_out
 from clicksieve.operators.rules import CombinedRule
@@ -200,6 +201,19 @@ def test_an_old_file_does_not_arrive_before_earlier_deliveries(spark, tmp_path,
     assert arrivals == [(b"first", T0 + 500), (b"old", T0 + 500), (b"third", T0 + 600)]
 
 
+@pytest.mark.parametrize("by_name", [False, True])
+def test_a_backlog_of_several_listings_is_sent_in_order_of_arrival(spark, tmp_path, spool_folder, monkeypatch, by_name):
+    for second in Random(0).sample(range(10), 10):
+        (path := spool_folder / str(T0 + second)).write_text("line")
+        os.utime(path, (T0, T0 - second if by_name else T0 + second))
+    sent, arrival = [], F.timestamp_seconds(F.col("file_name").cast("long")) if by_name else None
+    monkeypatch.setattr("clicksieve.sources.spool._DELIVERIES_PER_LISTING", 2)
+    monkeypatch.setattr(FolderTopic, "publish", lambda _, lines, write: sent.append(rows(lines, "arrived_at")))
+    spool = Spool(spark, str(spool_folder), arrival=arrival, max_files_per_trigger=2)
+    start_relay(spool, FolderTopic(f"{tmp_path}/topic"), f"{tmp_path}/checkpoint").wait()
+    assert sent == [[(T0 + second,), (T0 + second + 1,)] for second in range(0, 10, 2)]
+
+
 def test_the_relay_sends_every_line_once_and_archives_the_files(spark, tmp_path, spool_folder):
     (tmp_path / "topic").mkdir()
     spool, topic = Spool(spark, str(spool_folder), max_files_per_trigger=2), FolderTopic(f"{tmp_path}/topic")
