@@ -118,8 +118,10 @@ class LanguageModel:
 
 
 def _sample_excerpts(labelled: DataFrame, max_documents: int, excerpt_bytes: int) -> pa.Table:
-    """An equal share of documents for each language, and of each an excerpt from any place in it."""
-    counts = labelled.groupBy("lang").count().collect()
+    """An equal share of distinct texts for each language, and of each an excerpt from any place in it."""
+    with_text = labelled.where(F.octet_length("text") > 0)
+    # Copies draw the same lot, so they count as one rival.
+    counts = with_text.groupBy("lang").agg(F.count_distinct(F.xxhash64("text"))).collect()
     rivals = F.create_map(*(F.lit(value) for lang, count in counts for value in (lang, count * len(counts))))
     content = F.col("text").cast("binary")
     start = F.floor(lot("lang", "text") * F.greatest(F.length(content) - excerpt_bytes + 1, F.lit(1))).cast("int")

@@ -98,6 +98,16 @@ def test_languages_of_whole_and_odd_texts(spark, odd_corpus_dir):
     assert all(row.score == 0 if row.lang == "und" else 1 / 3 <= row.score <= 1 for row in found)
 
 
+@pytest.mark.parametrize("text, lang", [("bb 0", "bb"), (None, "bb"), ("", "bb"), (None, "cc")])
+def test_copies_and_missing_texts_do_not_thin_the_language_sample(spark, text, lang):
+    texts = [(f"{name} {number}", name) for name, count in {"aa": 500, "bb": 20}.items() for number in range(count)]
+    distinct = spark.createDataFrame(texts, "text string, lang string").coalesce(2)
+    crowded = distinct.union(spark.range(100_000).select(F.lit(text), F.lit(lang)))
+    sample = language._sample_excerpts(crowded, 100, 64)
+    assert sample["lang"].to_pylist().count("bb") == 20 and sample.num_rows <= 100
+    assert sample.to_pylist() == language._sample_excerpts(distinct, 100, 64).to_pylist()
+
+
 @pytest.mark.parametrize(
     "rows, expected", [([], ("und", 0)), ([(None, "aa"), ("x", None)], ("und", 0)), ([("x", "aa")], ("aa", 1))]
 )
