@@ -252,7 +252,10 @@ def near_duplicates(
     )
     grouped = with_component_ids(counted, found.where(F.col("node") != F.col("parent")))
     component = F.coalesce("component_id", "id")
-    return skew_join(rows.withColumns(_digest()), grouped, [*_digest()], "left").select(
+    # The hash skips null components, so a vector that cannot link might share the digest of one that can.
+    digest = {name: F.when(F.col("can_link"), half) for name, half in _digest().items()}
+    keyed = rows.withColumn("can_link", _can_link(F.col("vector"))).withColumns(digest)
+    return skew_join(keyed, grouped, [*digest], "left").select(
         F.col("id").alias(id_column),
         (F.zeroifnull("links") + F.zeroifnull(F.col("copies") - 1)).alias("n_links"),
         component.alias("component_id"),

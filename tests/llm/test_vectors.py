@@ -125,6 +125,11 @@ def test_odd_vectors_link_as_documented(spark):
     expected = [(n, 0, n, True) for n in range(len(loners))] + [(n, 4, 20, n == 20) for n, _ in linked]
     assert Counter(map(tuple, near_duplicates(vectors).collect())) == Counter(expected)
 
+    # Spark's hashes skip null components, so all of these hash alike.
+    alike = frame(spark, list(enumerate([[1.0], [1.0], [1.0, None], [None, 1.0]])))
+    expected = [(0, 1, 0, True), (1, 1, 0, False), (2, 0, 2, True), (3, 0, 3, True)]
+    assert sorted(map(tuple, near_duplicates(alike).collect())) == expected
+
 
 def test_top_k_matches_brute_force_and_breaks_ties_by_id(spark, cloud):
     steps = np.floor(4 * cloud).astype(int)
