@@ -9,16 +9,18 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import asdict
 from itertools import product
+from math import gcd, lcm
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicksieve.functions.address import is_held_out
-from clicksieve.functions.time import floor_to
+from clicksieve.functions.time import DAY, floor_to
 from clicksieve.operators.alerts import TTLS_IN_USE
-from clicksieve.operators.profile import FIVE_MINUTES, action_counts, measures, summed
+from clicksieve.operators.profile import COUNTS, FIVE_MINUTES, action_counts, measures, summed
 from clicksieve.operators.rules import BURST, NULL_RATIO_RULE, RATIO, REPEAT, CombinedRule, ThreeRules
 from clicksieve.plans.ordered import with_earlier_sum
+from clicksieve.plans.sizing import tasks_for
 from clicksieve.plans.skew import skew_join
 from clicksieve.plans.workspace import materialize
 
@@ -45,27 +47,58 @@ def agreement(profile: DataFrame) -> DataFrame:
     )
 
 
+def _families(lengths: Sequence[int]) -> list[list[int]]:
+    """Window lengths in groups whose borders all meet at least once a day. A longer window stands alone."""
+    families: list[list[int]] = []
+    for length in sorted(lengths):
+        if family := next((family for family in families if lcm(length, *family) <= DAY), None):
+            family.append(length)
+        else:
+            families.append([length])
+    return families
+
+
+def _profiles(actions: DataFrame, lengths: Sequence[int]) -> DataFrame:
+    """The measures of each ip's windows of several lengths, which ``window_seconds`` tells apart.
+
+    A family's windows are made of whole ticks, and none crosses the border of a block. So the tallies of
+    the ticks are dealt out once, by ip and block, and all lengths are counted where they then lie.
+    """
+    families = _families(lengths)
+
+    def of_family(values: list, kind: str = "bigint") -> Column:
+        return F.lit(values).cast(f"array<{kind}>")[F.col("family")]
+
+    tick, block = (of_family([common(*family) for family in families]) for common in (gcd, lcm))
+    place = ["family", "ip", "block"]
+    window = [*place, "window_seconds", "window_start"]
+    return (
+        actions.withColumn("family", F.explode(F.lit(list(range(len(families)))).cast("array<int>")))
+        .groupBy("family", "ip", floor_to("unix_time", tick).alias("tick"), "category_id")
+        .agg(*action_counts())
+        .withColumn("block", floor_to("tick", block))
+        .repartition(tasks_for(actions.sparkSession, actions.count() * len(lengths)), *place)
+        .withColumn("window_seconds", F.explode(of_family(families, "array<bigint>")))
+        .withColumn("window_start", floor_to("tick", F.col("window_seconds")))
+        .groupBy(*window, "category_id")
+        .agg(*summed(*COUNTS))
+        .groupBy(*window)
+        .agg(*measures())
+    )
+
+
 def backtest(actions: DataFrame, settings: DataFrame, labels: DataFrame) -> DataFrame:
     """What the combined rule would have flagged under each row of a settings table.
 
     A setting has ``setting_id``, ``window_seconds`` and the fields of ``CombinedRule``; nulls take the
-    defaults, and settings without a positive window are skipped. The traffic is scanned once and
-    counted once per distinct window length, however many settings share it.
+    defaults, and settings without a positive window are skipped. The traffic is counted once per
+    distinct window length, however many settings share it, and lengths that fit together share their shuffles.
     """
     limits = asdict(CombinedRule())
     defaults = {"window_seconds": FIVE_MINUTES.length_seconds, **limits}
     filled = settings.withColumns({name: F.coalesce(name, F.lit(value)) for name, value in defaults.items()})
     usable = filled.where(F.col("window_seconds") > 0)
-    window = ["window_seconds", "ip", "window_start"]
-    profile = (
-        actions.withColumn("lengths", usable.select(F.collect_set("window_seconds")).scalar())
-        .withColumn("window_seconds", F.explode("lengths"))
-        .withColumn("window_start", floor_to("unix_time", F.col("window_seconds")))
-        .groupBy(*window, "category_id")
-        .agg(*action_counts())
-        .groupBy(*window)
-        .agg(*measures())
-    )
+    profile = _profiles(actions, usable.select(F.collect_set("window_seconds")).first()[0])
     rule = CombinedRule(**{name: F.col(name) for name in limits})
     outcomes = (
         skew_join(profile, usable, ["window_seconds"])
