@@ -6,11 +6,31 @@ is sorted or counted, so a task of the default size would need gigabytes.
 
 from __future__ import annotations
 
+from contextlib import AbstractContextManager
+
 from pyspark.sql import SparkSession
 
+from clicksieve.session import temporary_settings
+
 ROWS_PER_TASK = 1_000_000
 
+# About what one compressed action takes in a file and in a shuffle, by the setting that limits each.
+_BYTES_PER_ROW = {"spark.sql.files.maxPartitionBytes": 8, "spark.sql.adaptive.advisoryPartitionSizeInBytes": 16}
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def tasks_for(spark: SparkSession, rows: int) -> int:
     """How many tasks should share so many rows: at least one per core."""
     return max(spark.sparkContext.defaultParallelism, -(-rows // ROWS_PER_TASK))
+
+
+def small_tasks(spark: SparkSession, actions: int) -> AbstractContextManager:
+    """For a while, cut the scans and shuffles of so many actions into tasks of about ``ROWS_PER_TASK``.
+
+    A stream cuts its files anew for each batch, so wait for it inside the block.
+    """
+    settings = {key: str(size * ROWS_PER_TASK) for key, size in _BYTES_PER_ROW.items()}
+    needed = tasks_for(spark, actions)
+    if needed > int(spark.conf.get(_PARTITIONS, None) or spark.sparkContext.defaultParallelism):
+        settings[_PARTITIONS] = str(needed)
+    return temporary_settings(spark, settings)

@@ -6,6 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clicksieve.plans.sizing import small_tasks
 from clicksieve.queries.common import (
     ACTIONS,
     IS_CLOSED,
@@ -18,7 +19,7 @@ from clicksieve.queries.common import (
 )
 from clicksieve.sinks.snapshots import KeyedTable, SnapshotTable
 from clicksieve.sinks.table import AppendTable
-from clicksieve.sources.tables import BYTES_PER_TRIGGER
+from clicksieve.sources.tables import BYTES_PER_TRIGGER, read_table
 from clicksieve.streaming import closed_windows, live_tables
 from clicksieve.streaming.runner import Job
 
@@ -88,7 +89,8 @@ FROM profile WHERE flagged AND ended + 301 <= (SELECT max(unix_time) FROM action
 
 def session_fraud_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The finished visits that break the combined rule as a whole."""
-    return spark.read.parquet(_drain(spark, data_dir, closed_windows.start_session_detector))
+    with small_tasks(spark, read_table(spark, data_dir, "ad_actions").count()):
+        return spark.read.parquet(_drain(spark, data_dir, closed_windows.start_session_detector))
 
 
 def approx_category_spread_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -154,7 +154,10 @@ def start_session_detector(
     delay_seconds: int = WATERMARK_SECONDS,
     every_seconds: int | None = None,
 ) -> Job:
-    """Append each visit that breaks the combined rule, once no action can prolong it any more."""
+    """Append each visit that breaks the combined rule, once no action can prolong it any more.
+
+    Each task sorts all the actions that it reads, so drain a large backlog within ``small_tasks``.
+    """
     alerts = flagged_sessions(with_watermark(actions, delay_seconds), rule, gap_seconds)
     return to_files(alerts, output, checkpoint, "session-alerts", every_seconds)
 

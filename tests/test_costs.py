@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from itertools import takewhile
 
+import pyarrow.parquet as pq
 import pytest
 
-from clicksieve.queries import tuning
-from tests.builders import T0, acts, roams, rows, write_tables
+from clicksieve.queries import streams, tuning
+from tests.builders import T0, acts, arrow_table, roams, rows, write_tables
 from tests.compare import assert_same_table, run_sql
 
 VISITS = [row for ip in range(100) for row in roams(f"ip {ip}", 20, T0 + 7 * ip)]
@@ -33,6 +34,22 @@ def stages_of(spark):
     return run
 
 
+@pytest.fixture
+def backlog_dir(spark, tmp_path, monkeypatch) -> str:
+    """Traffic of 4,000 actions per core, where a task should get 1,000."""
+    monkeypatch.setattr("clicksieve.plans.sizing.ROWS_PER_TASK", 1_000)
+    seconds = range(4_000 * spark.sparkContext.defaultParallelism)
+    actions = [row for n in seconds for row in acts(f"ip {n // 8}", "click" if n % 100 < 50 else "view", 1, T0 + n)]
+    pq.write_table(arrow_table("ad_actions", actions), tmp_path / "ad_actions.parquet", row_group_size=250)
+    return str(tmp_path)
+
+
+def most_rows_per_task(stages: list) -> float:
+    """Over the stages that sort or group, the highest mean number of rows that a task read."""
+    holding = [stage for stage in stages if stage.peakExecutionMemory()]
+    return max((stage.inputRecords() + stage.shuffleReadRecords()) / stage.numTasks() for stage in holding)
+
+
 def shuffled_rows(stages: list) -> int:
     return sum(stage.shuffleWriteRecords() for stage in stages)
 
@@ -51,3 +68,11 @@ def test_a_backtest_is_exact_for_lengths_that_do_not_fit_together(spark, tmp_pat
     actions = [row for n in range(900) for row in acts(f"ip {n % 2}", "click", 1 + n % 3, T0 + n * n // 4, str(n % 7))]
     data_dir = backtest_tables(tmp_path, actions, [1, 60, 90, 301, 3607, 86_400, 604_800, 2**31 - 1], 9, 3, 7.0, True)
     assert_same_table(tuning.settings_backtest(spark, data_dir), run_sql(tuning.SETTINGS_BACKTEST_SQL, data_dir))
+
+
+def test_sessions_of_a_backlog_are_sorted_in_small_tasks(spark, backlog_dir, stages_of):
+    before, found = spark.conf.getAll, []
+    stages = stages_of(lambda: found.append(streams.session_fraud_stream(spark, backlog_dir)))
+    assert most_rows_per_task(stages) <= 2_000
+    assert spark.conf.getAll == before
+    assert_same_table(found[0], run_sql(streams.SESSION_FRAUD_STREAM_SQL, backlog_dir))
