@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from clicksieve.jobs.alert_tables import backfill
 from clicksieve.operators.parsing import valid_actions
+from clicksieve.plans.sizing import small_tasks
 from clicksieve.queries.common import (
     ACTIONS,
     IS_CLOSED,
@@ -18,7 +19,7 @@ from clicksieve.queries.common import (
     profile,
 )
 from clicksieve.sinks.alerts import AlertLog, AlertStore
-from clicksieve.sources.tables import BYTES_PER_TRIGGER, stream_table, table_path
+from clicksieve.sources.tables import BYTES_PER_TRIGGER, read_table, stream_table, table_path
 from clicksieve.streaming.chains import DETECTORS, shared_alert_table, start_shared_detector
 from clicksieve.streaming.closed_windows import start_fraud_job
 from clicksieve.streaming.micro_batch import start_one_pass_job, start_three_rule_job
@@ -96,9 +97,10 @@ def shared_alert_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many alerts each detector stored for each ip and time, all three having written to one table at once."""
     checkpoint, table = new_checkpoint_and_output(spark)
     actions, jobs = valid_actions(stream_table(spark, data_dir, "ad_actions")), Job([])
-    for name in DETECTORS:
-        with jobs.stopped_on_error():
-            jobs += start_shared_detector(name, actions, f"{checkpoint}/{name}", table)
-    jobs.wait()
+    with small_tasks(spark, read_table(spark, data_dir, "ad_actions").count()):
+        for name in DETECTORS:
+            with jobs.stopped_on_error():
+                jobs += start_shared_detector(name, actions, f"{checkpoint}/{name}", table)
+        jobs.wait()
     counts = [F.count_if(F.col("job") == name).alias(f"{name}_alerts") for name in DETECTORS]
     return shared_alert_table(spark, table).read().groupBy("ip", "datets").agg(*counts)

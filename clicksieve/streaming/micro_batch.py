@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicksieve.files import Folder
-from clicksieve.functions.time import floor_to, slot_start
+from clicksieve.functions.time import floor_to, plus_seconds, slot_start
 from clicksieve.operators.alerts import MICRO_BATCH_TTL, as_writes
 from clicksieve.operators.lateness import BATCH_SECONDS
 from clicksieve.operators.parsing import inspect_messages
@@ -25,8 +25,8 @@ from clicksieve.operators.profile import (
     Windowing,
     before_and_after,
     category_tallies,
+    measures,
     merge_tallies,
-    profile_of,
 )
 from clicksieve.operators.rules import NULL_RATIO_RULE, CombinedRule, Rule, ThreeRules
 from clicksieve.plans.skew import skew_join
@@ -46,6 +46,9 @@ _TALLIES = (
     "actions bigint, clicks bigint, views bigint, fetch bigint"
 )
 
+# A task that judges tallies holds them all in memory.
+_TALLIES_PER_TASK = 200_000
+
 _log = logging.getLogger(__name__)
 
 
@@ -101,7 +104,9 @@ class SlotJudge:
     def take(self, actions: DataFrame, write: str) -> None:
         """Add a fetch. On a clock, judge the slots that it completes; a drain waits for its end."""
         slotted = actions.withColumn("batch_start", slot_start("arrived_at", self._batch_seconds))
-        tallies = category_tallies(slotted, self._detector.windowing, ["batch_start"])
+        # An ip's slot stays together, so that its tallies compress well. A flood is split as its input was.
+        pieces = slotted.withColumn("piece", F.spark_partition_id()).repartition("batch_start", "ip", "piece")
+        tallies = category_tallies(pieces, self._detector.windowing, ["batch_start", "piece"])
         with self._one_at_a_time:
             self._tallies.append(tallies.withColumn("fetch", F.lit(None)), write)
             if self._every_seconds is not None:
@@ -134,9 +139,18 @@ class SlotJudge:
 
         return job + Job([Chore(self.flush, self._every_seconds, flush_if_idle)])
 
-    def _alerts(self, tallies: DataFrame, *by: str) -> DataFrame:
-        by = ("batch_start", *by)
-        flagged = self._detector.rule.alerts(profile_of(merge_tallies(tallies, by), by))
+    def _alerts(self, tallies: DataFrame, count: int, *by: str) -> DataFrame:
+        """Judge at most ``count`` tallies. They are combined already, so one shuffle serves both levels of sums.
+
+        A window travels as its distance from the slot and its length, which are much smaller than two instants.
+        """
+        slot, opens, closes = map(F.unix_seconds, ("batch_start", "window.start", "window.end"))
+        narrow = tallies.withColumns({"window": opens - slot, "length": closes - opens})
+        dealt = narrow.repartition(1 + count // _TALLIES_PER_TASK, "batch_start", "ip", "window")
+        by, start = ("batch_start", "length", *by), plus_seconds("batch_start", F.col("window"))
+        profile = merge_tallies(dealt, by).groupBy(*by, "ip", "window").agg(*measures())
+        bounds = {"window_start": start, "window_end": plus_seconds(start, F.col("length"))}
+        flagged = self._detector.rule.alerts(profile.withColumns(bounds))
         return flagged.withColumnRenamed(self._detector.dated_at, "datets")
 
     def _stamped(self, alerts: DataFrame) -> DataFrame:
@@ -147,28 +161,30 @@ class SlotJudge:
         rows, write = self._tallies.read(), f"{self._detector.name}.{write}"
         slot, fetch, is_mark = F.unix_seconds("batch_start"), F.col("fetch"), F.col("ip").isNull()
         due = fetch.isNull() if whole_before is None else fetch.isNull() & (slot < whole_before)
-        first_due, last_judged, newest, forgotten, number = rows.agg(
+        first_due, last_judged, newest, forgotten, number, n_due, n_all = rows.agg(
             F.min(F.when(due, slot)),
             F.max(F.when(fetch.isNotNull(), slot)),
             F.max(slot),
             F.max(F.when(is_mark, slot)),
             F.zeroifnull(F.max(fetch)) + 1,
+            F.count_if(due),
+            F.count("*"),
         ).first()
         if first_due is None:
             return
         tallies = rows.where(~is_mark)
         if last_judged is None or first_due > last_judged:
-            self._sink.add(self._stamped(self._alerts(tallies.where(due))), write)
+            self._sink.add(self._stamped(self._alerts(tallies.where(due), n_due)), write)
             tallies = tallies.withColumn("touched", due)
         else:
-            tallies = self._revise(tallies, due, forgotten, write)
+            tallies = self._revise(tallies, n_all, due, forgotten, write)
         tallies = tallies.withColumn("fetch", F.when(F.col("touched"), number).otherwise(fetch))
         finished = fetch.isNotNull() & (fetch <= number - self._remembered_fetches) & (slot < newest)
         newest_forgotten = F.timestamp_seconds(F.greatest(F.max(slot), F.lit(forgotten))).alias("batch_start")
         mark = tallies.where(finished).agg(newest_forgotten, F.lit(number).alias("fetch"))
         self._tallies.replace(tallies.where(~finished).unionByName(mark, allowMissingColumns=True), write=write)
 
-    def _revise(self, tallies: DataFrame, due: Column, forgotten: int | None, write: str) -> DataFrame:
+    def _revise(self, tallies: DataFrame, count: int, due: Column, forgotten: int | None, write: str) -> DataFrame:
         """Judge pieces that may belong to slots judged before. Gives the tallies to keep, marked if ``touched``."""
         slots = tallies.groupBy("batch_start").agg(F.bool_or(due).alias("touched"), F.max("fetch").alias("judged"))
         late = F.col("judged").isNull() & F.col("touched") & (F.unix_seconds("batch_start") <= F.lit(forgotten))
@@ -177,11 +193,11 @@ class SlotJudge:
         if n_late:
             path = f"{self._checkpoint}/late"
             aside = AppendTable(tallies.sparkSession, path, _TALLIES, Layout("batch_start"))
-            aside.append(tallies.where("late"), write)
+            aside.append(merge_tallies(tallies.where("late"), ["batch_start", "fetch"]), write)
             _log.warning("%d tallies came for slots that were finished, and were set aside in %s", n_late, path)
 
         tallies, change = tallies.where("not late"), F.col("change")
-        both = self._alerts(before_and_after(tallies.where("touched").where(~due), tallies.where(due)), "sign")
+        both = self._alerts(before_and_after(tallies.where("touched").where(~due), tallies.where(due)), count, "sign")
         changes, found = materialize_and_measure(
             both.groupBy(*_ALERT).agg(F.sum("sign").alias("change")).where(change != 0),
             raised=F.count_if(change > 0),

@@ -8,7 +8,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from clicksieve.queries import streams, tuning
-from tests.builders import T0, acts, arrow_table, roams, rows, write_tables
+from clicksieve.sinks.alerts import FunctionSink
+from clicksieve.streaming.micro_batch import ONE_PASS, SlotJudge
+from tests.builders import T0, action_frame, acts, arrow_table, roams, rows, write_tables
 from tests.compare import assert_same_table, run_sql
 
 VISITS = [row for ip in range(100) for row in roams(f"ip {ip}", 20, T0 + 7 * ip)]
@@ -76,3 +78,13 @@ def test_sessions_of_a_backlog_are_sorted_in_small_tasks(spark, backlog_dir, sta
     assert most_rows_per_task(stages) <= 2_000
     assert spark.conf.getAll == before
     assert_same_table(found[0], run_sql(streams.SESSION_FRAUD_STREAM_SQL, backlog_dir))
+
+
+def test_judging_slots_shuffles_their_tallies_once(spark, tmp_path, stages_of):
+    alerts, people = [], [row for ip in range(1_000) for row in acts(f"ip {ip}", "view")]
+    sink = FunctionSink(lambda raised, _: alerts.extend(rows(raised, "ip")))
+    judge = SlotJudge(spark, ONE_PASS, str(tmp_path), sink, every_seconds=None)
+    actions = people + acts("bot", "view", 31) + 3 * roams("at the limits", 10)
+    judge.take(action_frame(spark, actions).repartition(4), "fetch")
+    assert shuffled_rows(stages_of(judge.flush)) < 1.5 * len(people)
+    assert alerts == [("bot",)]
