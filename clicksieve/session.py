@@ -7,8 +7,14 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-# Spark would otherwise start one task per spooled file just to look at it.
-MANY_SMALL_FILES = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": "32"}
+# Spark would otherwise start one task per spooled file just to look at it, and one per 32 files to read them.
+MANY_SMALL_FILES = {
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
+    "spark.sql.files.openCostInBytes": "16k",
+}
+
+# By default Spark stores a timestamp as twelve raw bytes, which are slower to write and read than a number.
+NUMERIC_TIMESTAMPS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
 # Settings to opt in to where stream checkpoints lie on a local disk. It renames atomically and Hadoop
 # checksums it already, while Spark's default way of writing checkpoints starts several processes per file.
@@ -21,13 +27,13 @@ LOCAL_DISK_CHECKPOINTS = {
 
 SESSION_DEFAULTS = {
     **MANY_SMALL_FILES,
+    **NUMERIC_TIMESTAMPS,
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Micro-batches build their plans anew each time, and noting where each column came from slows that down.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

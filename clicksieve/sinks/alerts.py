@@ -75,8 +75,7 @@ class AlertTable(SnapshotTable, AlertSink):
         A key that is shed is forgotten, so pass an earlier time if writes from before it can still come.
         """
         alive = is_alive(F.current_timestamp() if now is None else now)
-        stored, partition = self._stored(self._versions(None)), self.layout.partition()
-        surplus = stored.select(partition).exceptAll(self._in_force(self._merged(stored), alive).select(partition))
+        surplus = self._surplus(self._stored(self._versions(None)), alive)
         if partitions := [name for (name,) in surplus.distinct().collect()]:
             self.rewrite(lambda rows: self._in_force(rows, alive), partitions)
         self.tidy_up()
@@ -84,6 +83,11 @@ class AlertTable(SnapshotTable, AlertSink):
     def _in_force(self, rows: DataFrame, alive: Column) -> DataFrame:
         return rows.where(alive)
 
+    def _surplus(self, stored: DataFrame, alive: Column) -> DataFrame:
+        """The partitions, with repeats, that hold rows which are not in force."""
+        partition = self.layout.partition()
+        return stored.select(partition).exceptAll(self._in_force(self._merged(stored), alive).select(partition))
+
 
 class AlertStore(AlertTable):
     """A table keyed by (ip, datets) and divided by day, in which the latest write wins, in whatever order they come.
@@ -125,6 +129,13 @@ class AlertStore(AlertTable):
         # An expired winner takes the older writes of its key with it, instead of uncovering them.
         return rows.join(winning_writes(rows).where(alive), [*ALERT_KEY], "left_semi")
 
+    def _surplus(self, stored: DataFrame, alive: Column) -> DataFrame:
+        # That a key has something to shed can be told without working out what it keeps.
+        is_stale = (F.count("*") > 1) | F.bool_or("withdrawn")
+        origins = stored.groupBy(*ALERT_KEY, "origin").agg(F.max(precedence()).alias("won"), is_stale.alias("stale"))
+        keys = origins.groupBy(*ALERT_KEY).agg(F.max("won").alias("won"), F.bool_or("stale").alias("stale"))
+        return keys.select("datets", "stale", "won.*").where(F.col("stale") | ~alive).select(self.layout.partition())
+
 
 class AlertLog(KeyedTable, AlertTable):
     """A table that holds every alert once, also where several share their ip and time.
