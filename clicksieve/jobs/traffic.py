@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from clicksieve.operators.reports import mark_suspect
 from clicksieve.operators.rules import CombinedRule
 from clicksieve.operators.sketches import merge_reach_summaries, reach_summaries
+from clicksieve.plans.sizing import small_tasks
 from clicksieve.sinks.parquet import write_parquet
 from clicksieve.sinks.snapshots import SnapshotTable
 from clicksieve.sinks.table import Layout
@@ -19,7 +20,8 @@ def separate_suspect_traffic(
 
     Returns both tables as one.
     """
-    return write_parquet(mark_suspect(actions, rule, window_seconds), output, "verdict")
+    with small_tasks(actions.sparkSession, actions.count()):
+        return write_parquet(mark_suspect(actions, rule, window_seconds), output, "verdict")
 
 
 def store_reach_summaries(actions: DataFrame, table: str, write: str | None = None) -> DataFrame:

@@ -4,8 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from clicksieve.session import temporary_settings
+
+# With only one file open at a time, each task would first sort all its rows by their subfolder.
+_SEVERAL_OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": "4"}
+
 
 def write_parquet(rows: DataFrame, folder: str, *divided_by: str) -> DataFrame:
     """Write rows to a new folder and return them as stored. An existing folder is an error."""
-    rows.write.partitionBy(*divided_by).parquet(folder)
+    with temporary_settings(rows.sparkSession, _SEVERAL_OPEN_FILES if divided_by else {}):
+        rows.write.partitionBy(*divided_by).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)

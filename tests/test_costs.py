@@ -7,8 +7,12 @@ from itertools import takewhile
 import pyarrow.parquet as pq
 import pytest
 
+from clicksieve.jobs.traffic import separate_suspect_traffic
 from clicksieve.queries import streams, tuning
+from clicksieve.queries.common import stored_actions
+from clicksieve.session import temporary_settings
 from clicksieve.sinks.alerts import FunctionSink
+from clicksieve.sinks.parquet import write_parquet
 from clicksieve.streaming.micro_batch import ONE_PASS, SlotJudge
 from tests.builders import T0, action_frame, acts, arrow_table, roams, rows, write_tables
 from tests.compare import assert_same_table, run_sql
@@ -37,13 +41,14 @@ def stages_of(spark):
 
 
 @pytest.fixture
-def backlog_dir(spark, tmp_path, monkeypatch) -> str:
-    """Traffic of 4,000 actions per core, where a task should get 1,000."""
+def backlog_dir(spark, tmp_path, monkeypatch):
+    """Traffic of 4,000 actions per core, where a task should get 1,000. Spark's least task size shrinks alike."""
     monkeypatch.setattr("clicksieve.plans.sizing.ROWS_PER_TASK", 1_000)
     seconds = range(4_000 * spark.sparkContext.defaultParallelism)
     actions = [row for n in seconds for row in acts(f"ip {n // 8}", "click" if n % 100 < 50 else "view", 1, T0 + n)]
     pq.write_table(arrow_table("ad_actions", actions), tmp_path / "ad_actions.parquet", row_group_size=250)
-    return str(tmp_path)
+    with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}):
+        yield str(tmp_path)
 
 
 def most_rows_per_task(stages: list) -> float:
@@ -88,3 +93,15 @@ def test_judging_slots_shuffles_their_tallies_once(spark, tmp_path, stages_of):
     judge.take(action_frame(spark, actions).repartition(4), "fetch")
     assert shuffled_rows(stages_of(judge.flush)) < 1.5 * len(people)
     assert alerts == [("bot",)]
+
+
+def test_rows_are_written_to_two_subfolders_without_being_sorted(spark, tmp_path, stages_of):
+    numbers = spark.range(1_000).selectExpr("id", "id % 2 AS side")
+    stages = stages_of(lambda: write_parquet(numbers, f"{tmp_path}/out", "side"))
+    assert {stage.peakExecutionMemory() for stage in stages} == {0}
+    assert rows(spark.read.parquet(f"{tmp_path}/out/side=1")) == [(number,) for number in range(1, 1_000, 2)]
+
+
+def test_traffic_is_separated_in_small_tasks(spark, backlog_dir, stages_of):
+    stages = stages_of(lambda: separate_suspect_traffic(stored_actions(spark, backlog_dir), f"{backlog_dir}/out"))
+    assert most_rows_per_task(stages) <= 2_000
