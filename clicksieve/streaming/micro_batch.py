shared_alert_table_job: forget finished slots without rereading them

Symptom: each slot detector scanned all its stored tallies four times, so the job read 53.8M rows for 6M actions.
Evidence: in the event log, two of the four scans only found the newest finished slot and the few dozen tallies to keep; slots were stored as INT96, on which Parquet cannot skip pages.
Fix: the first pass now also finds the newest finished slot, slots are stored as numbers, and the tallies to keep are read with a pushed filter. All slot jobs that remember no fetches gain from it.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2310 -> 1645 s, shuffle 5.69 -> 5.69 GB, spill 0.00 -> 0.00 GB, read 4.49 -> 3.05 GB, longest task 15 -> 6 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 12630 -> 7945 s, shuffle 36.55 -> 36.56 GB, spill 0.00 -> 0.00 GB, read 29.37 -> 20.01 GB, longest task 23 -> 11 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 2793 -> 2543 s, shuffle 5.77 -> 5.77 GB, spill 0.00 -> 0.00 GB, read 4.48 -> 3.03 GB, longest task 16 -> 11 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -31,6 +31,7 @@ from clicksieve.operators.profile import (
 from clicksieve.operators.rules import NULL_RATIO_RULE, CombinedRule, Rule, ThreeRules
 from clicksieve.plans.skew import skew_join
 from clicksieve.plans.workspace import materialize_and_count, materialize_and_measure, scratch_scope
+from clicksieve.session import NUMERIC_TIMESTAMPS, temporary_settings
 from clicksieve.sinks.alerts import AlertSink
 from clicksieve.sinks.snapshots import SnapshotTable
 from clicksieve.sinks.table import AppendTable, Layout
@@ -108,7 +109,9 @@ class SlotJudge:
         pieces = slotted.withColumn("piece", F.spark_partition_id()).repartition("batch_start", "ip", "piece")
         tallies = category_tallies(pieces, self._detector.windowing, ["batch_start", "piece"])
         with self._one_at_a_time:
-            self._tallies.append(tallies.withColumn("fetch", F.lit(None)), write)
+            # A reader can skip pages by their slots only if those are stored as numbers.
+            with temporary_settings(actions.sparkSession, NUMERIC_TIMESTAMPS):
+                self._tallies.append(tallies.withColumn("fetch", F.lit(None)), write)
             if self._every_seconds is not None:
                 newest = F.max(floor_to(F.unix_seconds("arrived_at"), self._batch_seconds)).alias("newest")
                 by_partition = actions.groupBy(*{"partition_id"}.intersection(actions.columns)).agg(newest)
@@ -161,7 +164,8 @@ class SlotJudge:
         rows, write = self._tallies.read(), f"{self._detector.name}.{write}"
         slot, fetch, is_mark = F.unix_seconds("batch_start"), F.col("fetch"), F.col("ip").isNull()
         due = fetch.isNull() if whole_before is None else fetch.isNull() & (slot < whole_before)
-        first_due, last_judged, newest, forgotten, number, n_due, n_all = rows.agg(
+        is_even = slot % (2 * self._batch_seconds) == 0
+        first_due, last_judged, newest, forgotten, number, n_due, n_all, last_even, last_odd = rows.agg(
             F.min(F.when(due, slot)),
             F.max(F.when(fetch.isNotNull(), slot)),
             F.max(slot),
@@ -169,6 +173,8 @@ class SlotJudge:
             F.zeroifnull(F.max(fetch)) + 1,
             F.count_if(due),
             F.count("*"),
+            F.max(F.when(due & is_even, slot)),
+            F.max(F.when(due & ~is_even, slot)),
         ).first()
         if first_due is None:
             return
@@ -176,12 +182,18 @@ class SlotJudge:
         if last_judged is None or first_due > last_judged:
             self._sink.add(self._stamped(self._alerts(tallies.where(due), n_due)), write)
             tallies = tallies.withColumn("touched", due)
+            if self._remembered_fetches == 0 and None not in (last_even, last_odd):
+                # The older of two due slots is finished, as are all before it, so none of them is read again.
+                forgotten, start = min(last_even, last_odd), F.col("batch_start")
+                tallies = tallies.where((start > F.timestamp_seconds(F.lit(forgotten))) | start.isNull())
         else:
             tallies = self._revise(tallies, n_all, due, forgotten, write)
         tallies = tallies.withColumn("fetch", F.when(F.col("touched"), number).otherwise(fetch))
         finished = fetch.isNotNull() & (fetch <= number - self._remembered_fetches) & (slot < newest)
+        # In steady traffic no slot lies between the forgotten ones and the newest, which saves looking for one.
+        candidates = tallies.limit(0) if forgotten == newest - self._batch_seconds else tallies.where(finished)
         newest_forgotten = F.timestamp_seconds(F.greatest(F.max(slot), F.lit(forgotten))).alias("batch_start")
-        mark = tallies.where(finished).agg(newest_forgotten, F.lit(number).alias("fetch"))
+        mark = candidates.agg(newest_forgotten, F.lit(number).alias("fetch"))
         self._tallies.replace(tallies.where(~finished).unionByName(mark, allowMissingColumns=True), write=write)
 
     def _revise(self, tallies: DataFrame, count: int, due: Column, forgotten: int | None, write: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from clicksieve.operators.alerts import as_writes
 from clicksieve.queries.detector_jobs import SHARED_ALERT_TABLE_JOB_SQL, THREE_RULE_JOB_SQL
 from clicksieve.sinks.alerts import AlertLog, AlertStore, ConnectorSink, ConsoleSink, FunctionSink
+from clicksieve.sinks.snapshots import SnapshotTable
 from clicksieve.sinks.table import AppendTable
 from clicksieve.sinks.text import export_alerts
 from clicksieve.sources.topics import FolderTopic
@@ -74,6 +75,28 @@ def test_what_a_judge_keeps_stays_flat_and_late_pieces_are_reported(spark, tmp_p
     assert rows(AppendTable(spark, f"{tmp_path}/late").read(), "ip", "actions") == [("late", 31)]
 
 
+@pytest.mark.parametrize("slots", [(0, 10, 20), (0, 20, 40), (0, 10, 40), (0, 10, 40, 60)])
+def test_a_judge_forgets_exactly_the_slots_before_the_newest_whatever_the_gaps(spark, tmp_path, slots):
+    sink = Calls()
+    judge = SlotJudge(spark, ONE_PASS, str(tmp_path), sink, every_seconds=None, remembered_fetches=0)
+    bursts = [row for slot in slots for ip in ("", None) for row in acts(ip, None, 31, T0 + slot, category=None)]
+    judge.take(action_frame(spark, []), "job-000000000")
+    judge.take(action_frame(spark, bursts).coalesce(1), "job-000000001")
+    judge.flush()
+    assert sink.added == [("",)] * len(slots)
+    kept = rows(SnapshotTable(spark, f"{tmp_path}/tallies").read(), "batch_start", "ip", "actions")
+    assert kept == [(T0 + slots[-2], None, None), (T0 + slots[-1], "", 31)]
+
+
+def test_waiting_tallies_outlast_finished_slots_even_without_an_arrival_time(spark, tmp_path):
+    judge = SlotJudge(spark, ONE_PASS, str(tmp_path), Calls(), every_seconds=10, remembered_fetches=0)
+    slow = [row for slot in (0, 10, 20) for row in acts("slow", "view", 1, T0 + slot)]
+    fetch = action_frame(spark, [*slow, *acts("fast", "view", 1, T0 + 50), (T0, "news", "undated", "view", None)])
+    judge.take(fetch.withColumn("partition_id", F.col("ip") == "fast"), "job-000000000")
+    kept = rows(SnapshotTable(spark, f"{tmp_path}/tallies").read(), "batch_start", "ip")
+    assert kept == [(T0 + 10, None), (T0 + 20, "slow"), (T0 + 50, "fast"), (None, "undated")]
+
+
 def test_a_disproved_alert_leaves_a_store_but_another_slots_alert_for_its_key_stays(spark, tmp_path):
     feed, store = Feed(spark, tmp_path, "topic_messages"), AlertStore(spark, f"{tmp_path}/store")
     earlier_slot = acts("b", "view", 31, arrived=T0 - 10)

@@ -95,6 +95,17 @@ def test_judging_slots_shuffles_their_tallies_once(spark, tmp_path, stages_of):
     assert alerts == [("bot",)]
 
 
+def test_finished_slots_are_forgotten_without_reading_their_tallies_again(spark, tmp_path, stages_of):
+    actions = [row for n in range(20_000) for row in acts(f"ip {n}", "view", 1, T0 + n)]
+    sink = FunctionSink(lambda raised, _: rows(raised))
+    judge = SlotJudge(spark, ONE_PASS, str(tmp_path), sink, every_seconds=None, remembered_fetches=0)
+    settings = {"parquet.page.row.count.limit": "100", "spark.sql.parquet.outputTimestampType": "INT96"}
+    with temporary_settings(spark, settings):
+        judge.take(action_frame(spark, actions), "fetch")
+    scans = [stage.inputRecords() for stage in stages_of(judge.flush) if stage.inputRecords()]
+    assert len(scans) == 3 and sum(scans) < 2.2 * len(actions)
+
+
 def test_rows_are_written_to_two_subfolders_without_being_sorted(spark, tmp_path, stages_of):
     numbers = spark.range(1_000).selectExpr("id", "id % 2 AS side")
     stages = stages_of(lambda: write_parquet(numbers, f"{tmp_path}/out", "side"))
