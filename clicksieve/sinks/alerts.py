guarded_stream_restart_job: write closed windows to a log in one pass

Symptom: every batch of closed windows was cached, counted and then scanned again to be stored, in five stages per delivery.
Evidence: over seven deliveries the plans held 35 scans of cached rows and 29 exchanges, 14 of those only for the counts.
Fix: an AlertLog says that it reads its alerts exactly once, so its write alone runs the batch and saves the state. Its alerts are stamped as that write begins. Other sinks keep the cache and the count.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2301 -> 1412 s, shuffle 0.21 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 3.31 -> 3.29 GB, longest task 20 -> 9 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 4255 -> 3227 s, shuffle 1.19 -> 1.19 GB, spill 0.00 -> 0.00 GB, read 19.85 -> 19.76 GB, longest task 41 -> 18 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 1403 -> 1473 s, shuffle 0.21 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 3.31 -> 3.29 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -34,6 +34,10 @@ class AlertSink(ABC):
     last batch comes again, with the same name as its ``write``.
     """
 
+    # A promise that ``add`` reads all its alerts exactly once, so that a job need not cache and count them first.
+    # They are then stamped before they are computed, which does not suit a sink in which the latest write wins.
+    reads_once = False
+
     @abstractmethod
     def add(self, alerts: DataFrame, write: str | None = None) -> None:
         """Store alerts."""
@@ -144,6 +148,8 @@ class AlertLog(KeyedTable, AlertTable):
     job offers a window's counts instead. The options are those of ``SnapshotTable``.
     """
 
+    reads_once = True
+
     def __init__(self, spark: SparkSession, path: str, details: str = "batch_start timestamp", **options):
         key = [*StructType.fromDDL(details).names, *ALERT_KEY, "reason"]
         super().__init__(spark, path, f"{details}, {ALERT_SCHEMA}", Layout("datets"), key, **options)

@@ -49,7 +49,9 @@ def start_window_detector(
     def store(alerts: DataFrame, write: str) -> None:
         sink.add(as_writes(alerts.withColumnRenamed("window_start", "datets"), ttl_seconds), write)
 
-    return each_result(flagged, "append", store, f"{checkpoint}/windows", name, every_seconds)
+    return each_result(
+        flagged, "append", store, f"{checkpoint}/windows", name, every_seconds, reads_once=sink.reads_once
+    )
 
 
 def start_fraud_job(

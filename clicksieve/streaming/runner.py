@@ -166,21 +166,33 @@ def each_batch(rows: DataFrame, handle: BatchHandler, checkpoint: str, name: str
 
 
 def each_result(
-    rows: DataFrame, mode: str, handle: BatchHandler, checkpoint: str, name: str, every_seconds: int | None
+    rows: DataFrame,
+    mode: str,
+    handle: BatchHandler,
+    checkpoint: str,
+    name: str,
+    every_seconds: int | None,
+    *,
+    reads_once: bool = False,
 ) -> Job:
     """Like ``each_batch``, for the non-empty output of a stateful stream in ``append`` or ``update`` mode.
 
     Each batch is computed in full and once, whatever the function does, because that is what saves its state.
+    A function that ``reads_once``, and to the last row, sees to that itself: it gets every batch, even an
+    empty one, without its being cached and counted first.
     Adaptive execution, which Spark turns off for such a stream, is on again for what the function runs.
     """
 
+    def just_handle(batch: DataFrame, number: int) -> None:
+        with temporary_settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+            _hand_over(handle, batch, number)
+
     def compute_and_handle(batch: DataFrame, number: int) -> None:
         with cached(batch):
             if batch.count():
-                with temporary_settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
-                    _hand_over(handle, batch, number)
+                just_handle(batch, number)
 
-    writer = rows.writeStream.outputMode(mode).foreachBatch(compute_and_handle)
+    writer = rows.writeStream.outputMode(mode).foreachBatch(just_handle if reads_once else compute_and_handle)
     return _start(rows.sparkSession, writer, checkpoint, name, every_seconds)
 
 

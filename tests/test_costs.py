@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from itertools import takewhile
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,10 +12,11 @@ from clicksieve.jobs.traffic import separate_suspect_traffic
 from clicksieve.queries import streams, tuning
 from clicksieve.queries.common import stored_actions
 from clicksieve.session import temporary_settings
-from clicksieve.sinks.alerts import FunctionSink
+from clicksieve.sinks.alerts import AlertLog, FunctionSink
 from clicksieve.sinks.parquet import write_parquet
+from clicksieve.streaming.closed_windows import start_window_detector
 from clicksieve.streaming.micro_batch import ONE_PASS, SlotJudge
-from tests.builders import T0, action_frame, acts, arrow_table, roams, rows, write_tables
+from tests.builders import T0, Feed, action_frame, acts, arrow_table, roams, rows, write_tables
 from tests.compare import assert_same_table, run_sql
 
 VISITS = [row for ip in range(100) for row in roams(f"ip {ip}", 20, T0 + 7 * ip)]
@@ -106,6 +108,15 @@ def test_finished_slots_are_forgotten_without_reading_their_tallies_again(spark,
     assert len(scans) == 3 and sum(scans) < 2.2 * len(actions)
 
 
+def test_closed_windows_go_from_the_state_to_a_log_in_one_pass(spark, tmp_path, stages_of):
+    feed, table = Feed(spark, tmp_path, "ad_actions"), AlertLog(spark, f"{tmp_path}/alerts")
+    feed.deliver(actions := acts("bot", "click", 6) + acts("clock", "view", 1, T0 + 999))
+    stages = stages_of(lambda: start_window_detector(feed.stream(), f"{tmp_path}/checkpoint", table).wait())
+    assert len([stage for stage in stages if stage.numCompleteTasks()]) == 3
+    assert sum(stage.inputRecords() for stage in stages) == len(actions)
+    assert rows(table.read(), "ip", "datets") == [("bot", T0)]
+
+
 def test_rows_are_written_to_two_subfolders_without_being_sorted(spark, tmp_path, stages_of):
     numbers = spark.range(1_000).selectExpr("id", "id % 2 AS side")
     stages = stages_of(lambda: write_parquet(numbers, f"{tmp_path}/out", "side"))

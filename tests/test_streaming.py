@@ -60,6 +60,22 @@ def test_a_window_closes_one_second_after_its_end_and_stays_closed(spark, tmp_pa
     assert after([]) == [("bot", T0, 7)]
 
 
+def test_a_log_gets_what_any_sink_gets_and_nothing_from_batches_without_alerts(spark, tmp_path):
+    feed, sink = Feed(spark, tmp_path, "topic_messages"), Recorder("ip", "datets", "actions")
+    table = AlertLog(spark, f"{tmp_path}/alerts", details="actions bigint")
+
+    def files_after(actions: list[tuple]) -> set:
+        feed.deliver(2 * as_messages(actions))
+        for name, target in {"sink": sink, "table": table}.items():
+            closed_windows.start_fraud_job(feed.stream(), f"{tmp_path}/{name}", target, max_lead_seconds=300).wait()
+        return set((tmp_path / "alerts").rglob("*"))
+
+    empty = set((tmp_path / "alerts").rglob("*"))
+    assert files_after(acts("", None, 16, category=None) + acts(None, "click", 16)) == empty
+    assert files_after(acts("clock", "view", 1, T0 + 999)) == files_after([])
+    assert rows(table.read(), *sink.columns) == sink.alerts == [("", T0, 32)]
+
+
 @pytest.mark.parametrize(("max_lead", "alerts"), [(None, []), (60, [("bot",)])])
 def test_a_clock_in_the_future_blinds_the_job_unless_it_is_ignored(spark, tmp_path, max_lead, alerts):
     feed, sink = Feed(spark, tmp_path, "topic_messages"), Recorder("ip")
